@@ -1,0 +1,19 @@
+"""What the graph algorithms share.
+
+Each takes an edge table with key columns that name the graph, ``src`` and ``dst`` ids and perhaps a
+``weight``. Spark hands every graph of at most ``MAX_TASK_EDGES`` edges to one task, which saves a shuffle per
+iteration. Larger graphs are iterated as joins, with each step stored in the shared checkpoint folder.
+"""
+
+import numpy as np
+import pyarrow as pa
+
+# About 25 MB of arrays.
+MAX_TASK_EDGES = 1_000_000
+
+
+def number_nodes(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending node ids of one graph, and each edge's source and destination as positions in them."""
+    ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
+    nodes, positions = np.unique(ends, return_inverse=True)
+    return nodes, positions[: edges.num_rows], positions[edges.num_rows :]

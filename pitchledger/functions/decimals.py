@@ -1,0 +1,39 @@
+"""Exact arithmetic for published figures.
+
+A floating-point sum depends on the order of its terms, and so on how the data is partitioned. Figures that
+are rounded or compared are therefore summed as decimals, and halves round away from zero.
+"""
+
+
+def exact(value: str) -> str:
+    """A probability or pitch coordinate as the decimal it was written as."""
+    return f"CAST({value} AS DECIMAL(18, 15))"
+
+
+def exact_total(value: str) -> str:
+    """A stored total of up to four decimals, as a decimal."""
+    return f"CAST({value} AS DECIMAL(18, 4))"
+
+
+def as_double(value: str) -> str:
+    """A decimal result as a double, with 0 for a sum over nothing."""
+    return f"coalesce(CAST({value} AS DOUBLE), 0)"
+
+
+def rounded(value: str, digits: int) -> str:
+    """A decimal rounded to ``digits``, as a double."""
+    return f"CAST(round({value}, {digits}) AS DOUBLE)"
+
+
+def rounded_ratio(numerator: str, denominator: str, digits: int) -> str:
+    """A ratio of non-negative integers or decimals, rounded exactly; null if the denominator is 0.
+
+    Adding half the denominator before an integral division rounds without an inexact quotient in between.
+    """
+    unit = 10**digits
+    return f"(({2 * unit} * ({numerator}) + {denominator}) DIV nullif(2 * {denominator}, 0)) / {unit}"
+
+
+def percentage(successes: str, attempts: str) -> str:
+    """A success rate in percent with one decimal; null without attempts."""
+    return rounded_ratio(f"100 * {successes}", attempts, 1)
