@@ -123,14 +123,14 @@ def with_standing(
     if oversized is None:
         return rows.select("*", *in_one_task)
 
-    large = rows.where(oversized).withColumn("_group", F.struct(*keys))
-    counted = large.join(large.groupBy("_group").agg(*named(group_size="count(*)")), "_group")
+    large = rows.where(oversized).withColumn("_keys", F.struct(*keys))
+    counted = large.join(large.groupBy("_keys").agg(*named(group_size="count(*)")), "_keys")
     for name, value in values.items():
-        ties = large.groupBy("_group", *named(_value=value)).count()
-        running = OrderedGroups.of(ties, ["_group"], ["_value"]).with_running_totals(_up_to="count").rows
-        below = running.select("_group", "_value", *named(**{name: "_up_to - count"}))
-        counted = counted.withColumn("_value", F.expr(value)).join(below, ["_group", "_value"]).drop("_value")
-    return rows.where(f"NOT ({oversized})").select("*", *in_one_task).unionByName(counted.drop("_group"))
+        ties = large.groupBy("_keys", *named(_value=value)).count()
+        running = OrderedGroups.of(ties, ["_keys"], ["_value"]).with_running_totals(_up_to="count").rows
+        below = running.select("_keys", "_value", *named(**{name: "_up_to - count"}))
+        counted = counted.withColumn("_value", F.expr(value)).join(below, ["_keys", "_value"]).drop("_value")
+    return rows.where(f"NOT ({oversized})").select("*", *in_one_task).unionByName(counted.drop("_keys"))
 
 
 def _oversized(rows: DataFrame, keys: Sequence[str]) -> str | None:

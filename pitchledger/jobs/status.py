@@ -15,6 +15,7 @@ from pitchledger.sources.warehouse import (
     PLAYER_MATCH_STATS,
     PLAYERS,
     RUNS,
+    WARNINGS,
     Warehouse,
 )
 
@@ -85,6 +86,11 @@ def last_file_report(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(FILE_REPORTS).where(f"run_no = {warehouse.run_count}")
 
 
+def last_warnings(warehouse: Warehouse) -> DataFrame:
+    """The quality warnings about the matches that the latest load stored."""
+    return warehouse.read(WARNINGS).where(f"run_no = {warehouse.run_count}")
+
+
 def quarantine(warehouse: Warehouse) -> DataFrame:
     """The files that failed in the latest load: why, in how many loads, and whether good data is still stored.
 
