@@ -7,7 +7,6 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -35,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (FailedFilesError, AuditError) as error:
         print(error, file=sys.stderr)
         return 1
-    except (questions.BadRequestError, EmptyWarehouseError, AnalysisException) as error:
+    except (questions.BadRequestError, EmptyWarehouseError, FileNotFoundError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 2
     return 0
@@ -50,7 +49,7 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
         metrics=options.metrics,
         delivery=options.delivery,
     )
-    print(", ".join(f"{name}: {value}" for name, value in asdict(summary).items() if value is not None))
+    print(summary)
     summary.raise_on_failure()
 
 

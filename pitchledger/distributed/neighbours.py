@@ -78,10 +78,10 @@ def nearest_neighbours(
 
     # Equal points share one search, and only the first few of them can be anybody's neighbour.
     twin_no = f"row_number() OVER (PARTITION BY {', '.join(coordinates)} ORDER BY id) AS twin_no"
-    eligible, measured = scratch.keep_and_measure(
-        points.selectExpr("id", *coordinates, twin_no).where(f"twin_no <= {wanted}"), size="count(*)"
+    eligible, size = scratch.keep_and_count(
+        points.selectExpr("id", *coordinates, twin_no).where(f"twin_no <= {wanted}")
     )
-    tree = _fit_tree(eligible.select(*coordinates), measured["size"], cell_points)
+    tree = _fit_tree(eligible.select(*coordinates), size, cell_points)
     residents = _visit_cells(with_columns(eligible, radius="-1D"), tree, coordinates).drop("radius")
 
     found = _search_cells(residents.where("twin_no = 1"), residents, coordinates, wanted)

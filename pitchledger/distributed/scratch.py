@@ -3,13 +3,13 @@
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from pitchledger.functions.expressions import named
 from pitchledger.sources.filesystem import NewFolder, unique_name
+from pitchledger.sources.parquet import read_parquet, write_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,13 +29,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
-def write_parquet(rows: DataFrame, path: str, **measures: str) -> dict[str, Any]:
-    """Write a new zstd Parquet folder and return the aggregates ``measures``, taken in the same pass."""
-    observation = Observation()
-    if measures:
-        rows = rows.observe(observation, *named(**measures))
-    rows.write.parquet(path, compression="zstd")
-    return observation.get if measures else {}
+class Counted(NamedTuple):
+    rows: DataFrame
+    size: int
 
 
 class Scratch:
@@ -49,11 +45,15 @@ class Scratch:
         """Compute ``rows`` once and read them back: no lineage, and a size that Spark can plan joins by."""
         return self.keep_and_measure(rows)[0]
 
+    def keep_and_count(self, rows: DataFrame) -> Counted:
+        kept, measured = self.keep_and_measure(rows, size="count(*)")
+        return Counted(kept, measured["size"])
+
     def keep_and_measure(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``keep``, and also return the given aggregates of the rows."""
         path = self._folder.path(unique_name("step"))
         measured = write_parquet(rows, path, **measures)
-        return self._spark.read.schema(rows.schema).parquet(path), measured
+        return read_parquet(self._spark, rows.schema, path), measured
 
     def __enter__(self) -> Self:
         return self

@@ -12,11 +12,21 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def literals(**values: object) -> list[Column]:
+    """One constant column per keyword."""
+    return [F.lit(value).alias(name) for name, value in values.items()]
+
+
 def with_columns(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add or replace one column per keyword. Every expression sees the columns as they were before."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly column through a generator, so that Spark cannot copy its expression into later filters."""
+    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+
+
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, with null where a table lacks a column, so that one aggregation can serve them all."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

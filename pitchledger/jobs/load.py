@@ -11,20 +11,18 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pitchledger.distributed.scratch import Scratch, concurrently
-from pitchledger.functions.expressions import record, with_columns
+from pitchledger.distributed.scratch import Counted, Scratch, concurrently
+from pitchledger.functions.expressions import literals, record, with_columns
 from pitchledger.jobs.metrics import Metrics, refresh_metrics
 from pitchledger.operators.audits import stored_row_counts
 from pitchledger.operators.changes import IS_FAILURE, decide_matches, file_report, next_manifest
-from pitchledger.operators.documents import parse_documents
 from pitchledger.operators.flatten import flatten
 from pitchledger.operators.quality import match_warnings
 from pitchledger.operators.validation import validate
 from pitchledger.sources.landing import Landing
 from pitchledger.sources.store import Keys
-from pitchledger.sources.warehouse import FILE_REPORTS, MANIFEST, RUNS, WARNINGS, MatchChange, Warehouse
+from pitchledger.sources.warehouse import FILE_REPORTS, MANIFEST, WARNINGS, MatchChange, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +32,18 @@ class FailedFilesError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class LoadSummary:
-    """What a load did. The ``file_reports`` and ``warnings`` tables have the details."""
+class Run:
+    """Which load this is: the warehouse's count of it, the supplier's number for the drop, and its time."""
 
     run_no: int
     delivery: int | None
     run_at: datetime
+
+
+@dataclass(frozen=True)
+class LoadSummary(Run):
+    """What a load did. The ``file_reports`` and ``warnings`` tables have the details."""
+
     processed: int
     unchanged: int
     shadowed: int
@@ -56,6 +60,9 @@ class LoadSummary:
         if not self.succeeded:
             raise FailedFilesError(f"{self.failed} file(s) failed in run {self.run_no}")
 
+    def __str__(self) -> str:
+        return ", ".join(f"{name}: {value}" for name, value in asdict(self).items() if value is not None)
+
 
 def run_load(
     landing: Landing,
@@ -68,18 +75,23 @@ def run_load(
 ) -> LoadSummary:
     """Bring the warehouse in line with the landing storage, then refresh the metrics.
 
-    ``full_refresh`` starts from nothing, as if the warehouse were empty. ``delivery`` is the supplier's number
-    for this drop, kept with everything that the run records. A caller who knows which matches can have changed
-    passes their ids as ``only_matches``, with a landing that lists just the files that claim them.
+    ``full_refresh`` starts from nothing, as if the warehouse were empty. ``delivery`` is kept with everything
+    that the run records. A caller who knows which matches can have changed passes their ids as
+    ``only_matches``, with a landing that lists just the files that claim them.
     """
     with Scratch(warehouse.spark, "load") as scratch, warehouse.transaction():
         if full_refresh:
             warehouse.forget_matches()
         if full_refresh or not warehouse.has_usable_manifest():
             warehouse.forget_loads()
+        run = Run(warehouse.run_count + 1, delivery, datetime.now(UTC).replace(microsecond=0))
         scope = None if only_matches is None else warehouse.store_keys(only_matches)
         changes = _find_changes(landing, warehouse, scope, scratch)
-        summary, match_change = _apply_changes(changes, warehouse, scope, delivery)
+        match_change, summary = concurrently(
+            warehouse.spark,
+            partial(_store_changes, changes, warehouse, run, scope),
+            partial(_report_changes, changes, warehouse, run),
+        )
     refresh_metrics(warehouse, metrics, match_change)
     log.log(logging.INFO if summary.succeeded else logging.WARNING, "load finished: %s", summary)
     return summary
@@ -87,19 +99,14 @@ def run_load(
 
 @dataclass(frozen=True)
 class _Changes:
-    """Everything a load is going to do, fixed in scratch tables so that later changes to files cannot alter it."""
+    """Everything a load is going to do, fixed in scratch tables so that files changing meanwhile cannot alter it."""
 
     manifest: DataFrame
     claims: DataFrame
     decisions: DataFrame
     checked: DataFrame
-    removed: DataFrame
-    accepted_count: int
-    removed_count: int
-
-    @property
-    def accepted(self) -> DataFrame:
-        return self.checked.where("fault IS NULL")
+    accepted: Counted
+    removed: Counted
 
 
 def _find_changes(landing: Landing, warehouse: Warehouse, scope: Keys | None, scratch: Scratch) -> _Changes:
@@ -113,66 +120,65 @@ def _find_changes(landing: Landing, warehouse: Warehouse, scope: Keys | None, sc
         pending="count_if(decision = 'pending')",
         unclaimed="count_if(decision = 'unclaimed')",
     )
+    pending = Counted(decisions.where("decision = 'pending'"), decided["pending"])
+    unclaimed = Counted(decisions.where("decision = 'unclaimed'"), decided["unclaimed"])
+    (checked, accepted), removed = concurrently(
+        warehouse.spark,
+        partial(_check_owners, pending, landing, scratch),
+        partial(_confirm_removals, unclaimed, landing, scratch),
+    )
+    return _Changes(manifest, claims, decisions, checked, accepted, removed)
 
-    def check_pending() -> tuple[DataFrame, dict]:
-        pending = decisions.where("decision = 'pending'").selectExpr("match_id AS claim", "path", "sha256", "has_rows")
-        checked = _check(landing.fetch(pending, decided["pending"]))
-        if not decided["pending"]:
-            return checked.limit(0), {"n": 0}
-        return scratch.keep_and_measure(checked, n="count_if(fault IS NULL)")
-
-    def confirm_removals() -> tuple[DataFrame, dict]:
-        unclaimed = decisions.where("decision = 'unclaimed'").selectExpr("match_id", "stored_from AS path")
-        if not decided["unclaimed"]:
-            return unclaimed.limit(0), {"n": 0}
-        return scratch.keep_and_measure(landing.missing(unclaimed), n="count(*)")
-
-    (checked, accepted), (removed, gone) = concurrently(warehouse.spark, check_pending, confirm_removals)
-    return _Changes(manifest, claims, decisions, checked, removed, accepted["n"], gone["n"])
 
+def _check_owners(pending: Counted, landing: Landing, scratch: Scratch) -> tuple[DataFrame, Counted]:
+    """Validate the pending owners, and return all of them and the valid ones.
 
-def _check(files: DataFrame) -> DataFrame:
-    """Validate owners. One that was rewritten since it was scanned may be another match, so it fails for now."""
+    A file that was rewritten since it was scanned may now be another match, so it fails until the next run.
+    """
+    files = landing.fetch(pending.rows.selectExpr("match_id AS claim", "path", "sha256", "has_rows"), pending.size)
     rewritten = record(code="'changed_during_load'", location="'$'", message="'the file changed while it was loaded'")
-    documents = parse_documents(with_columns(files, as_scanned="sha2(content, 256) <=> sha256")).drop("content")
-    return with_columns(validate(documents), fault=f"IF(as_scanned, fault, {rewritten})").drop("as_scanned")
-
-
-def _apply_changes(
-    changes: _Changes, warehouse: Warehouse, scope: Keys | None, delivery: int | None
-) -> tuple[LoadSummary, MatchChange | None]:
-    spark = warehouse.spark
-    run = {"run_no": warehouse.run_count + 1, "delivery": delivery, "run_at": datetime.now(UTC).replace(microsecond=0)}
-    stamp = {name: F.lit(value) for name, value in run.items()}
-
-    def store_matches() -> MatchChange | None:
-        if not changes.accepted_count and not changes.removed_count:
-            return None
-        outdated = changes.accepted.where("has_rows").select("match_id").union(changes.removed.select("match_id"))
-        return warehouse.replace_matches(outdated, flatten(changes.accepted) if changes.accepted_count else None)
-
-    def store_report() -> dict:
-        report = file_report(changes.claims, changes.decisions, changes.checked, changes.removed)
-        counts = {status: f"count_if(status = '{status}')" for status in ("processed", "unchanged", "shadowed", "removed")}
-        return warehouse.append(FILE_REPORTS, report.withColumns(stamp), **counts, failed=f"count_if({IS_FAILURE})").measured
-
-    def store_warnings() -> dict:
-        return warehouse.append(WARNINGS, match_warnings(changes.accepted).withColumns(stamp), warnings="count(*)").measured
-
-    match_change, file_counts, warning_count = concurrently(spark, store_matches, store_report, store_warnings)
-    summary = LoadSummary(**run, **file_counts, **warning_count)
-
-    written = changes.accepted.withColumns(stamp).selectExpr(
+    checked = with_columns(validate(files), fault=f"IF(sha2(content, 256) = sha256, fault, {rewritten})").drop("content")
+    if not pending.size:
+        return checked.limit(0), Counted(checked.limit(0), 0)
+    checked, measured = scratch.keep_and_measure(checked, valid="count_if(fault IS NULL)")
+    return checked, Counted(checked.where("fault IS NULL"), measured["valid"])
+
+
+def _confirm_removals(unclaimed: Counted, landing: Landing, scratch: Scratch) -> Counted:
+    """A match that no scanned file claims stays while its file exists, be it unreadable or in another batch."""
+    sources = unclaimed.rows.selectExpr("match_id", "stored_from AS path")
+    return scratch.keep_and_count(landing.missing(sources)) if unclaimed.size else Counted(sources.limit(0), 0)
+
+
+def _store_changes(changes: _Changes, warehouse: Warehouse, run: Run, scope: Keys | None) -> MatchChange | None:
+    """Write the match data and, after it, the manifest."""
+    accepted, removed = changes.accepted, changes.removed
+    match_change = None
+    if accepted.size or removed.size:
+        outdated = accepted.rows.where("has_rows").select("match_id").union(removed.rows.select("match_id"))
+        match_change = warehouse.replace_matches(outdated, flatten(accepted.rows) if accepted.size else None)
+    records = accepted.rows.selectExpr(
         "path AS source_path",
         "sha256",
         "match_id",
-        "true AS is_owner",
         "size(events.event_id) AS n_events",
         "size(players.player_id) AS n_players",
-        "delivery AS ingested_in",
-        "run_at AS ingested_at",
+    ).select("*", *literals(is_owner=True, ingested_in=run.delivery, ingested_at=run.run_at))
+    manifest = next_manifest(changes.manifest, changes.claims, changes.decisions, records, removed.rows)
+    warehouse.save_manifest(manifest, scope)
+    return match_change
+
+
+def _report_changes(changes: _Changes, warehouse: Warehouse, run: Run) -> LoadSummary:
+    """Write the report per file, the warnings per match and the run's own row."""
+    stamp = literals(run_no=run.run_no, delivery=run.delivery)
+    report = file_report(changes.claims, changes.decisions, changes.checked, changes.removed.rows)
+    counts = {name: f"count_if(status = '{name}')" for name in ("processed", "unchanged", "shadowed", "removed")}
+    files, warnings = concurrently(
+        warehouse.spark,
+        partial(warehouse.append, FILE_REPORTS, report.select("*", *stamp), **counts, failed=f"count_if({IS_FAILURE})"),
+        partial(warehouse.append, WARNINGS, match_warnings(changes.accepted.rows).select("*", *stamp), warnings="count(*)"),
     )
-    manifest = next_manifest(changes.manifest, changes.claims, changes.decisions, written, changes.removed)
-    run_row = spark.range(0, 1, 1, 1).withColumns({name: F.lit(value) for name, value in asdict(summary).items()})
-    concurrently(spark, partial(warehouse.save_manifest, manifest, scope), partial(warehouse.record_run, run_row))
-    return summary, match_change
+    summary = LoadSummary(**asdict(run), **files.measured, **warnings.measured)
+    warehouse.record_run(warehouse.spark.range(1, numPartitions=1).select(*literals(**asdict(summary))))
+    return summary

@@ -11,8 +11,8 @@ from pitchledger.sources.warehouse import MANIFEST, MatchChange, Warehouse
 def upsert_matches(warehouse: Warehouse, exports: DataFrame) -> MatchChange | None:
     """Replace each exported match whole by its newest export. Returns None if there is no export."""
     with Scratch(warehouse.spark, "upsert") as scratch:
-        latest, measured = scratch.keep_and_measure(latest_exports(exports), matches="count(*)")
-        return warehouse.replace_matches(latest, flatten(latest)) if measured["matches"] else None
+        latest, count = scratch.keep_and_count(latest_exports(exports))
+        return warehouse.replace_matches(latest, flatten(latest)) if count else None
 
 
 def delete_vanished_matches(warehouse: Warehouse, listing: DataFrame) -> MatchChange | None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from pitchledger.functions.decimals import as_double, exact_total
+from pitchledger.functions.fixed_point import from_units, to_units
 from pitchledger.functions.events import EVENT_TOTALS
 from pitchledger.functions.expressions import named, stacked, sums, with_columns
 from pitchledger.operators.changes import IS_FAILURE
@@ -62,7 +62,7 @@ def match_inventory(warehouse: Warehouse) -> DataFrame:
         .join(metrics, "match_id", "left")
     )
     zero_filled = {count: f"coalesce({count}, 0)" for count in (*counts, "stat_rows", "player_goals")}
-    return with_columns(inventory, xg=as_double("xg"), **zero_filled)
+    return with_columns(inventory, xg=from_units("xg"), **zero_filled)
 
 
 def metric_totals(warehouse: Warehouse) -> DataFrame:
@@ -71,7 +71,7 @@ def metric_totals(warehouse: Warehouse) -> DataFrame:
         "n_rows": "count(*)",
         "players": "count(DISTINCT player_id)",
         **{column: f"coalesce(sum({column}), 0)" for column in ("minutes", "goals", "passes")},
-        "xg": as_double(f"sum({exact_total('xg')})"),
+        "xg": from_units(f"sum({to_units('xg')})"),
     }
     return stacked(warehouse.read(table).agg(*named(table_name=f"'{table.name}'", **totals)) for table in METRIC_TABLES)
 

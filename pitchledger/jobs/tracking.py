@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from pitchledger import schemas
-from pitchledger.distributed.scratch import write_parquet
 from pitchledger.operators.tracking import player_match_movement, player_season_movement
+from pitchledger.sources.parquet import read_parquet, write_parquet
 from pitchledger.sources.seasons import read_by_season, with_season, write_by_season
 
 
@@ -21,7 +21,7 @@ def archive_tracking(samples: DataFrame, headers: DataFrame, folder: str) -> Dat
 
     def publish(name: str, summary: DataFrame) -> DataFrame:
         write_parquet(summary, f"{folder}/{name}")
-        return spark.read.schema(summary.schema).parquet(f"{folder}/{name}")
+        return read_parquet(spark, summary.schema, f"{folder}/{name}")
 
     per_match = publish("player_matches", player_match_movement(archived.where("season IS NOT NULL")))
     return publish("player_seasons", player_season_movement(per_match))

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from pitchledger.distributed.scratch import Scratch, write_parquet
+from pitchledger.distributed.scratch import Scratch
 from pitchledger.functions.expressions import named, with_columns
 from pitchledger.models.training import DEFAULT_CUT_OFF, Evaluation, Trained, report, with_split
 from pitchledger.operators.teams import relative_ratings, team_results
+from pitchledger.schemas import DOUBLE, LONG, struct
 from pitchledger.sources.filesystem import Folder
+from pitchledger.sources.parquet import read_parquet, write_parquet
 
 # Margins are noisy, so every team starts as if it had drawn this many matches with an average team.
 PRIOR_MATCHES = 8
@@ -47,7 +49,7 @@ def predict_margins(fixtures: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted_margin`` by the model saved at ``folder``. A team that it has not seen counts as average."""
     spark = fixtures.sparkSession
     advantage = float(Folder(spark, folder).read_text("home_advantage.txt"))
-    ratings = spark.read.schema("team_id long, rating double").parquet(f"{folder}/ratings")
+    ratings = read_parquet(spark, struct(team_id=LONG, rating=DOUBLE), f"{folder}/ratings")
     rated = fixtures
     for side in ("home", "away"):
         rated = rated.join(ratings.toDF(f"{side}_team_id", f"{side}_rating"), f"{side}_team_id", "left")

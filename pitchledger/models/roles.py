@@ -5,9 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.distributed.scratch import write_parquet
 from pitchledger.functions.expressions import named
 from pitchledger.operators.styles import STYLE_TRAITS
+from pitchledger.sources.parquet import read_parquet, write_parquet
 
 
 def player_role_clusters(profiles: DataFrame, folder: str, roles: int = 6, seed: int = 1) -> DataFrame:
@@ -17,7 +17,7 @@ def player_role_clusters(profiles: DataFrame, folder: str, roles: int = 6, seed:
         *named(players="count(*)", **{f"mean_{trait}": f"avg({trait})" for trait in STYLE_TRAITS})
     )
     write_parquet(means, f"{folder}/roles")
-    saved = profiles.sparkSession.read.schema(means.schema).parquet(f"{folder}/roles")
+    saved = read_parquet(profiles.sparkSession, means.schema, f"{folder}/roles")
     squares = " + ".join(f"pow({trait} - mean_{trait}, 2)" for trait in STYLE_TRAITS)
     # One row per role is broadcast.
     return assigned.join(F.broadcast(saved), "role").selectExpr(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.decimals import as_double, exact, exact_total, rounded_ratio
+from pitchledger.functions.fixed_point import from_units, rounded, to_units
 from pitchledger.functions.events import IS_SHOT, event_totals
 from pitchledger.functions.expressions import named, sums
 
@@ -29,7 +29,7 @@ def goals_per_competition(headers: DataFrame, events: DataFrame) -> DataFrame:
     return (
         per_match.join(headers, "match_id")
         .groupBy("competition")
-        .agg(*sums("goals", "shots"), *named(avg_xg_per_shot=rounded_ratio("sum(xg)", "sum(rated)", 3)))
+        .agg(*sums("goals", "shots"), *named(avg_xg_per_shot=rounded("try_divide(sum(xg), sum(rated))", 3)))
         .orderBy(F.desc("goals"), "competition")
     )
 
@@ -38,7 +38,7 @@ def xg_calibration(headers: DataFrame, events: DataFrame) -> DataFrame:
     """Expected against scored goals per competition and tenth of xg, with the Brier score."""
     per_match = (
         events.where(f"{IS_SHOT} AND outcome IS NOT NULL AND xg IS NOT NULL")
-        .groupBy("match_id", *named(band=f"CAST(least(greatest(floor(10 * {exact('xg')}), 0), 9) AS INT)"))
+        .groupBy("match_id", *named(band="CAST(least(greatest(floor(10 * xg), 0), 9) AS INT)"))
         .agg(
             *named(
                 **event_totals("shots", "goals"),
@@ -84,7 +84,7 @@ def dashboard_rollup(match_stats: DataFrame) -> DataFrame:
     team = ("competition", "season", "team_id")
     figures = ("minutes", "goals", "shots", "passes", "passes_completed")
     per_match = match_stats.groupBy(*team, "match_id").agg(
-        *sums(*figures), *named(xg=f"sum({exact_total('xg')})")
+        *sums(*figures), *named(xg=f"sum({to_units('xg')})")
     )
     level = "CASE grouping_id() WHEN 0 THEN 'team' WHEN 1 THEN 'season' WHEN 3 THEN 'competition' ELSE 'all' END"
     totals = per_match.rollup(*team).agg(
@@ -98,7 +98,7 @@ def dashboard_rollup(match_stats: DataFrame) -> DataFrame:
         .agg(
             *sums("matches", "players", "minutes", "goals", "shots"),
             *named(
-                xg=as_double("sum(xg)"),
+                xg=from_units("sum(xg)"),
                 pass_completion_pct="try_divide(100 * sum(passes_completed), sum(passes))",
             ),
         )

@@ -1,51 +1,72 @@
-"""From the bytes of a file to a JSON document, and from there to the match that the file claims."""
+"""Reading the bytes of a file as exactly one strict JSON value in UTF-8, typed or as it is.
+
+Spark's parsers stop after the first value and ignore what follows. To notice trailing text, the content is
+parsed as the middle element of a list, between two seals made from its own hash, which it cannot contain.
+Of repeated keys the last counts. Variants need a session setting for that, which is switched on here.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from pitchledger.functions.checks import kind
-from pitchledger.functions.expressions import with_columns
+from pitchledger.functions.expressions import computed_once, with_columns
+from pitchledger.schemas import VARIANT, struct
+
+_SEAL = "xxhash64(content)"
+_SEALED = f"""
+    concat('{{"list":[{{"seal":', {_SEAL}, '}},', try_validate_utf8(string(content)), ',{{"seal":', {_SEAL}, '}}]}}')
+"""
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
 
-def parse_documents(files: DataFrame) -> DataFrame:
-    """Add ``document``, to be read with ``member``. It is null unless ``content`` is one JSON value in UTF-8.
+def with_typed_document(files: DataFrame, name: str, schema: StructType) -> DataFrame:
+    """Add ``content`` as a struct; null unless it is an object whose values all fit ``schema``.
 
-    Spark's parser stops after the first value and ignores what follows. To notice trailing text, the content
-    is parsed as the first element of a list whose second must be the content's own hash. Of repeated keys the
-    last counts, which needs a session setting that is switched on here.
+    This is the fast way to read a file. Keys that the schema does not name are checked for syntax and skipped.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = "string(xxhash64(content))"
-    sealed = f"""try_parse_json(concat('[', try_validate_utf8(string(content)), ',"', {seal}, '"]'))"""
-    unbroken = f"get(filter(array({sealed}), list -> try_variant_get(list, '$[1]', 'string') = {seal}), 0)"
-    return computed_once(files, "document", unbroken)
+    sealed_schema = f"list array<struct<{schema.toDDL()}, seal variant>>, misfit string"
+    intact = " AND ".join(f"try_cast(get(parsed.list, {end}).seal AS BIGINT) = {_SEAL}" for end in (0, 2))
+    typed = f"""
+        transform(array(from_json({_SEALED}, '{sealed_schema}', {_STRICT})),
+                  parsed -> IF(parsed.misfit IS NULL AND {intact}, parsed.list[1], NULL))[0]
+    """
+    return computed_once(_last_key_wins(files), name, typed)
 
 
-def member(path: str, sql_type: str = "variant") -> str:
-    """SQL for the value at a dotted path of ``document``; null if it is absent or does not fit the type."""
-    return f"try_variant_get(document, '$[0]{'.' if path else ''}{path}', '{sql_type}')"
+def with_document(files: DataFrame, wanted: str = "true") -> DataFrame:
+    """Add ``document``, any JSON value, to be read with ``member``; null if it is malformed or not ``wanted``."""
+    intact = " AND ".join(f"try_variant_get(parsed, '$.list[{end}].seal', 'bigint') = {_SEAL}" for end in (0, 2))
+    document = f"IF({wanted}, get(filter(array(try_parse_json({_SEALED})), parsed -> {intact}), 0), NULL)"
+    return computed_once(_last_key_wins(files), "document", document)
 
 
-def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column through a generator, so that Spark cannot copy its expression into later filters."""
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+def member(path: str, sql_type: str = "variant") -> str:
+    """SQL for the value at a dotted path of ``document``; null if it is absent or does not fit the type."""
+    return f"try_variant_get(document, '$.list[1]{'.' if path else ''}{path}', '{sql_type}')"
 
 
-def with_claim(documents: DataFrame) -> DataFrame:
-    """Add ``claim``, the match that a document says it describes.
+def with_claim(files: DataFrame) -> DataFrame:
+    """Add ``claim``, the match that a file says it describes.
 
     This is looser than validation on purpose. A correction with ``"match_id": "7"`` must be reported as a
     failed version of match 7, not be overlooked while the outdated original keeps loading.
     """
+    match_id = "_head.match_id"
     claim = rf"""
-        CASE WHEN {kind("_id")} = 'STRING'
-             THEN try_cast(regexp_extract(string(_id), r'(?U)\A\s*([+-]?[0-9]+)\s*\z') AS BIGINT)
-             WHEN {kind("_id")} != 'DOUBLE' OR double(_id) < pow(2, 63)
-             THEN try_cast(_id AS BIGINT)
-        END
+        CASE WHEN {kind(match_id)} = 'STRING'
+             THEN try_cast(regexp_extract(string({match_id}), r'(?U)\A\s*([+-]?[0-9]+)\s*\z') AS BIGINT)
+             WHEN {kind(match_id)} != 'DOUBLE' OR double({match_id}) < pow(2, 63)
+             THEN try_cast({match_id} AS BIGINT)
+        END AS claim
     """
-    return with_columns(with_columns(documents, _id=member("match_id")), claim=claim).drop("_id")
+    return with_typed_document(files, "_head", struct(match_id=VARIANT)).selectExpr(*files.columns, claim)
 
 
 def fingerprint(files: DataFrame) -> DataFrame:
     """Add the ``size_bytes`` and ``sha256`` of ``content``. Only the bytes count, never a modification time."""
     return with_columns(files, size_bytes="bigint(octet_length(content))", sha256="sha2(content, 256)")
+
+
+def _last_key_wins(files: DataFrame) -> DataFrame:
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return files

@@ -7,7 +7,7 @@ player appears twice. Ties go by that identity, which makes every board repeatab
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.decimals import exact_total, percentage, rounded
+from pitchledger.functions.fixed_point import UNITS, percentage, rounded, to_units
 from pitchledger.functions.expressions import named, sums, with_columns
 
 _CANDIDATE = ("player_id", "competition", "season", "name")
@@ -42,12 +42,12 @@ def _candidates(match_stats: DataFrame) -> DataFrame:
     """The figures of all boards. Spark prunes those that a board does not use."""
     totals = match_stats.groupBy(*_CANDIDATE).agg(
         *sums("goals", "shots", "passes", "tackles", "tackles_won"),
-        *named(completed="sum(passes_completed)", xg=f"sum({exact_total('xg')})", matches="count(*)"),
+        *named(completed="sum(passes_completed)", xg=f"sum({to_units('xg')})", matches="count(*)"),
     )
     return with_columns(
         totals,
         xg=rounded("xg", 2),
-        goals_minus_xg=rounded("goals - xg", 2),
+        goals_minus_xg=rounded(f"goals * {UNITS} - xg", 2),
         pass_completion_pct=percentage("completed", "passes"),
         tackle_win_pct=percentage("tackles_won", "tackles"),
     )

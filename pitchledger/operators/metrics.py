@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pitchledger import schemas
-from pitchledger.functions.decimals import exact_total, percentage, rounded, rounded_ratio
+from pitchledger.functions.fixed_point import UNITS, percentage, rounded, rounded_ratio, to_units
 from pitchledger.functions.events import EVENT_TOTALS
 from pitchledger.functions.expressions import named, or_zero, sums, with_columns
 
@@ -16,7 +16,7 @@ MIN_MINUTES_FOR_RATES = 30
 def player_event_counts(events: DataFrame) -> DataFrame:
     """All event totals per match and acting player, in one pass. Works on a table or a stream.
 
-    ``xg`` is an unrounded decimal, null without a rated shot.
+    ``xg`` is in fixed-point units, and null without a rated shot.
     """
     return events.where("match_id IS NOT NULL").groupBy("match_id", "player_id").agg(*named(**EVENT_TOTALS))
 
@@ -38,7 +38,7 @@ def player_match_stats(headers: DataFrame, rosters: DataFrame, events: DataFrame
     return with_columns(
         counted.select(*entries.columns, *or_zero(*EVENT_TOTALS)),
         xg=rounded("xg", 4),
-        goals_minus_xg=rounded("goals - xg", 4),
+        goals_minus_xg=rounded(f"goals * {UNITS} - xg", 4),
         pass_completion_pct=percentage("passes_completed", "passes"),
         tackle_win_pct=percentage("tackles_won", "tackles"),
     ).selectExpr(*schemas.PLAYER_MATCH_STATS.names)
@@ -54,23 +54,20 @@ def player_season_stats(match_stats: DataFrame) -> DataFrame:
         *named(
             latest="max_by(struct(name, team_id), struct(match_date, match_id))",
             matches_played="count(*)",
-            xg=f"sum({exact_total('xg')})",
+            xg=f"sum({to_units('xg')})",
         ),
     )
+    rated_minutes = f"IF(minutes >= {MIN_MINUTES_FOR_RATES}, minutes, NULL)"
     return with_columns(
         totals,
         name="latest.name",
         team_id="latest.team_id",
         xg=rounded("xg", 3),
-        goals_minus_xg=rounded("goals - xg", 3),
+        goals_minus_xg=rounded(f"goals * {UNITS} - xg", 3),
         shot_conversion_pct=percentage("goals", "shots"),
         pass_completion_pct=percentage("passes_completed", "passes"),
         tackle_win_pct=percentage("tackles_won", "tackles"),
-        goals_per90=_per90("goals"),
-        xg_per90=_per90("xg"),
-        tackles_won_per90=_per90("tackles_won"),
+        goals_per90=rounded_ratio("90 * goals", rated_minutes, 3),
+        xg_per90=rounded(f"90 * xg / {rated_minutes}", 3),
+        tackles_won_per90=rounded_ratio("90 * tackles_won", rated_minutes, 3),
     ).selectExpr(*schemas.PLAYER_SEASON_STATS.names)
-
-
-def _per90(total: str) -> str:
-    return f"IF(minutes >= {MIN_MINUTES_FOR_RATES}, {rounded_ratio(f'90 * {total}', 'minutes', 3)}, NULL)"

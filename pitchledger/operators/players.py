@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pitchledger.distributed.ordered import OrderedGroups, with_standing
-from pitchledger.functions.decimals import as_double, exact_total
+from pitchledger.functions.fixed_point import from_units, to_units
 from pitchledger.functions.expressions import named
 from pitchledger.operators.metrics import MIN_MINUTES_FOR_RATES, PLAYER_SEASON, roster_entries
 
@@ -13,12 +13,12 @@ CAREER_ORDER = ("match_date", "match_id")
 def player_form(match_stats: DataFrame, appearances: int = 5) -> DataFrame:
     """Each appearance with the player's minutes, goals and xg over their last ``appearances`` up to it."""
     played = match_stats.where("minutes > 0").select("player_id", *CAREER_ORDER, "minutes", "goals", "xg")
-    form_xg = as_double("form_xg")
+    form_xg = from_units("form_xg")
     return (
         OrderedGroups.of(played, ["player_id"], CAREER_ORDER)
         .with_running_totals(appearance_no="1")
         .with_trailing(
-            appearances, form_minutes="sum(minutes)", form_goals="sum(goals)", form_xg=f"sum({exact_total('xg')})"
+            appearances, form_minutes="sum(minutes)", form_goals="sum(goals)", form_xg=f"sum({to_units('xg')})"
         )
         .rows.selectExpr(
             "player_id",

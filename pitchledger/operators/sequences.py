@@ -6,7 +6,7 @@ All of it looks at on-ball events (passes, shots and dribbles) in play order.
 from pyspark.sql import DataFrame
 
 from pitchledger.distributed.ordered import OrderedGroups
-from pitchledger.functions.decimals import as_double, exact
+from pitchledger.functions.fixed_point import UNITS, from_units, to_units
 from pitchledger.functions.events import CLOCK_SECOND, FINAL_THIRD_START, IS_ON_BALL, IS_PASS, PLAY_ORDER
 from pitchledger.functions.expressions import named, sums, with_columns
 from pitchledger.operators.metrics import PLAYER_SEASON
@@ -28,11 +28,7 @@ def progressive_passes(headers: DataFrame, events: DataFrame) -> DataFrame:
     """
     passes = with_next_on_ball(events, "team_id", "player_id", "x").where(IS_PASS)
     in_final_third = f"x > {FINAL_THIRD_START}"
-    # Doubles settle all but the gains that are within rounding error of the threshold.
-    gains_ground = (
-        f"IF(abs(next_x - x - {PROGRESSIVE_GAIN}) > 1e-9, next_x - x > {PROGRESSIVE_GAIN},"
-        f" {exact('next_x')} - {exact('x')} >= {PROGRESSIVE_GAIN})"
-    )
+    gains_ground = f"{to_units('next_x')} - {to_units('x')} >= {PROGRESSIVE_GAIN} * {UNITS}"
     return _per_player_season(
         headers,
         passes,
@@ -55,9 +51,9 @@ def chance_creation(headers: DataFrame, events: DataFrame) -> DataFrame:
         key_passes,
         key_passes="count(*)",
         assists="count_if(next_outcome = 'goal')",
-        xa=f"sum({exact('next_xg')})",
+        xa=f"sum({to_units('next_xg')})",
     )
-    return with_columns(created, xa=as_double("xa"))
+    return with_columns(created, xa=from_units("xa"))
 
 
 def possession_chains(events: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Strict validation of match documents. One fault rejects the whole match, and the first is reported.
 
-Every rule is a Spark expression over one document, so validation needs neither a shuffle nor Python.
+Every rule is a Spark expression over one document, so validation needs neither a shuffle nor Python. It has two
+stages. A typed parse and a quick screen pass the documents that are plainly sound. Only the others are parsed
+again as variants and examined rule by rule, which is several times slower but can tell what is wrong and where.
 """
 
 from pyspark.sql import DataFrame
@@ -9,8 +11,8 @@ from pyspark.sql.types import StructType
 from pitchledger import schemas
 from pitchledger.functions.checks import Check, Value, first_fault
 from pitchledger.functions.events import OUTCOMES
-from pitchledger.functions.expressions import record, with_columns, words
-from pitchledger.operators.documents import computed_once, member
+from pitchledger.functions.expressions import computed_once, record, with_columns, words
+from pitchledger.operators.documents import member, with_document, with_typed_document
 
 # Inclusive bounds of the numeric fields.
 MINUTES_PLAYED = (0, 130)
@@ -27,21 +29,74 @@ NOT_CORRECTED = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 # Every object casts to a struct without fields, and nothing else does.
 _ANY_OBJECT = "struct<>"
+_AS_SENT = schemas.struct(**{field.name: field.dataType for field in schemas.MATCH} | {"corrected": schemas.VARIANT})
 
 
-def validate(documents: DataFrame) -> DataFrame:
-    """Replace ``document`` by ``fault`` and the columns of ``schemas.MATCH``; one or the other is null."""
-    lists = with_columns(
-        documents, _players=_untyped_list("players", schemas.PLAYER), _events=_untyped_list("events", schemas.EVENT)
+def validate(files: DataFrame) -> DataFrame:
+    """Add the ``fault`` of each file's ``content``, or else the columns of ``schemas.MATCH``."""
+    screened = computed_once(with_typed_document(files, "_sent", _AS_SENT), "_sound", _is_plainly_sound("_sent"))
+    doubtful = with_document(screened, wanted="NOT _sound").selectExpr(
+        "*", _untyped_list("players", schemas.PLAYER), _untyped_list("events", schemas.EVENT)
     )
-    lists = with_columns(
-        lists,
+    with_ids = with_columns(
+        doubtful,
         _player_ids="try_cast(_players.player_id AS array<bigint>)",
         _event_ids="try_cast(_events.event_id AS array<bigint>)",
     )
-    checked = computed_once(lists, "fault", _document_fault())
-    typed = [f"IF(fault IS NULL, {sql}, NULL) AS {name}" for name, sql in _typed_fields().items()]
-    return checked.selectExpr(*(name for name in documents.columns if name != "document"), "fault", *typed)
+    accepted = [
+        f"CASE WHEN _sound THEN _sent.{field.name} WHEN fault IS NULL"
+        f" THEN {member(field.name, field.dataType.simpleString())} END AS {field.name}"
+        for field in _AS_SENT
+    ]
+    judged = computed_once(with_ids, "fault", f"IF(_sound, CAST(NULL AS {schemas.FAULT.simpleString()}), {_document_fault()})")
+    return _tidy(judged.selectExpr(*files.columns, "fault", *accepted))
+
+
+def _tidy(matches: DataFrame) -> DataFrame:
+    event = {name: f"event.{name}" for name in schemas.EVENT.names}
+    for name, event_type in TYPE_OF_FIELD.items():
+        event[name] = f"IF(event.type = '{event_type}', event.{name}, NULL)"
+    return with_columns(
+        matches,
+        corrected=f"coalesce(to_json(corrected) NOT IN ({words(NOT_CORRECTED)}), false)",
+        events=f"transform(events, event -> {record(**event)})",
+    )
+
+
+def _is_plainly_sound(match: str) -> str:
+    """A condition on a typed document that only valid ones meet, and nearly all of them.
+
+    The typed parse is strict about numbers, but it turns any value into text where text is expected. So text
+    that reads like another JSON value is doubted.
+    """
+
+    def given(*values: str) -> str:
+        return " AND ".join(f"{value} IS NOT NULL" for value in values)
+
+    def text(*values: str) -> str:
+        other_value = r"""r'\A([\[{"]|(|true|false|-?[0-9.]+([eE][+-]?[0-9]+)?)\z)'"""
+        return " AND ".join(f"{value} NOT RLIKE {other_value}" for value in values)
+
+    def within(value: str, bounds: tuple[int, int]) -> str:
+        return f"{value} >= {bounds[0]} AND {value} <= {bounds[1]}"
+
+    return f"""(
+        {given(f"{match}.match_id", f"{match}.home_team.team_id", f"{match}.away_team.team_id")}
+        AND {text(f"{match}.home_team.name", f"{match}.away_team.name", f"{match}.competition", f"{match}.season")}
+        AND {match}.score.home >= 0 AND {match}.score.away >= 0
+        AND {_is_date(f"{match}.match_date")}
+        AND size({match}.players) > 0
+        AND forall({match}.players, p ->
+            {given("p.player_id", "p.team_id")} AND {text("p.name", "p.position")}
+            AND {within("p.minutes", MINUTES_PLAYED)})
+        AND forall({match}.events, e ->
+            {given("e.event_id", "e.team_id", "e.player_id")}
+            AND {within("e.minute", MINUTE)} AND {within("e.second", SECOND)}
+            AND {within("e.x", COORDINATE)} AND {within("e.y", COORDINATE)}
+            AND (e.xg IS NULL OR {within("e.xg", XG)})
+            AND IF(e.outcome IS NULL, e.type IN ({words(OUTCOMES)}), {_is_legal("e.type", "e.outcome")}))
+        AND {_all_differ(f"{match}.players.player_id")} AND {_all_differ(f"{match}.events.event_id")}
+    ) IS TRUE"""
 
 
 def _document_fault() -> str:
@@ -53,7 +108,7 @@ def _document_fault() -> str:
         _first_in("players", _player_checks()),
         first_fault(has_events),
         _first_in("events", _event_checks()),
-        f"IF(size(array_distinct(_event_ids)) < size(_event_ids), {repeated_event}, NULL)",
+        f"IF({_all_differ('_event_ids')}, NULL, {repeated_event})",
     ]
     return f"coalesce({', '.join(in_order)})"
 
@@ -61,10 +116,6 @@ def _document_fault() -> str:
 def _header_checks() -> list[Check]:
     root = Value("document", "'$'")
     home, away, date = _field("score.home"), _field("score.away"), _field("match_date")
-    is_date = (
-        rf"{date.cast('string')} RLIKE r'\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\z'"
-        f" AND try_cast({date.cast('string')} AS DATE) IS NOT NULL"
-    )
     lower_score = f"least({home.cast('bigint')}, {away.cast('bigint')})"
     return [
         *root.reject_if("document IS NULL", "malformed_json", "must be exactly one JSON value in UTF-8"),
@@ -79,7 +130,7 @@ def _header_checks() -> list[Check]:
         *_field("competition").is_text(),
         *_field("season").is_text(),
         *date.is_text(),
-        *date.reject_if(f"NOT ({is_date})", "bad_date", "must be a real date as YYYY-MM-DD"),
+        *date.reject_if(f"NOT {_is_date(date.cast('string'))}", "bad_date", "must be a real date as YYYY-MM-DD"),
     ]
 
 
@@ -103,7 +154,7 @@ def _event_checks() -> list[Check]:
     event_type = _element("events", "type")
     outcome = _element("events", "outcome", optional=True)
     type_name = event_type.cast("string")
-    legal = words(f"{name} {result}" for name, results in OUTCOMES.items() for result in results)
+    is_legal = _is_legal(type_name, outcome.cast("string"))
 
     def specific(field: str) -> Value:
         return _element("events", field, optional=True, applies=f"{type_name} = '{TYPE_OF_FIELD[field]}'")
@@ -112,11 +163,7 @@ def _event_checks() -> list[Check]:
         *event_type.is_text(),
         *event_type.reject_if(f"{type_name} NOT IN ({words(OUTCOMES)})", "unknown_type", "is not an event type"),
         *outcome.is_text(),
-        *outcome.reject_if(
-            f"concat({type_name}, ' ', {outcome.cast('string')}) NOT IN ({legal})",
-            "illegal_outcome",
-            "is not an outcome of this event type",
-        ),
+        *outcome.reject_if(f"NOT {is_legal}", "illegal_outcome", "is not an outcome of this event type"),
         *specific("recipient_id").is_integer(),
         *specific("xg").is_number(XG),
         *_element("events", "minute").is_integer(MINUTE),
@@ -129,21 +176,23 @@ def _event_checks() -> list[Check]:
     ]
 
 
-def _typed_fields() -> dict[str, str]:
-    """SQL for each column of a match whose document has passed."""
-    event = {field.name: f"try_cast(item.{field.name} AS {field.dataType.simpleString()})" for field in schemas.EVENT}
-    for name, event_type in TYPE_OF_FIELD.items():
-        event[name] = f"IF({event['type']} = '{event_type}', {event[name]}, NULL)"
-    return {
-        **{field.name: member(field.name, field.dataType.simpleString()) for field in schemas.MATCH},
-        "corrected": f"coalesce(to_json({member('corrected')}) NOT IN ({words(NOT_CORRECTED)}), false)",
-        "events": f"transform(_events, item -> {record(**event)})",
-    }
+def _is_date(text: str) -> str:
+    return rf"({text} RLIKE r'\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\z' AND try_cast({text} AS DATE) IS NOT NULL)"
+
+
+def _is_legal(event_type: str, outcome: str) -> str:
+    cases = " ".join(f"WHEN '{name}' THEN {outcome} IN ({words(legal)})" for name, legal in OUTCOMES.items())
+    return f"CASE {event_type} {cases} END"
+
+
+def _all_differ(values: str) -> str:
+    return f"size(array_distinct({values})) = size({values})"
 
 
 def _untyped_list(name: str, element: StructType) -> str:
-    """A list as structs of variants; an element that is not an object becomes null."""
-    return member(name, f"array<struct<{', '.join(f'{field}: variant' for field in element.names)}>>")
+    """A list as the column ``_<name>``, with structs of variants; an element that is not an object is null."""
+    fields = ", ".join(f"{field}: variant" for field in element.names)
+    return f"{member(name, f'array<struct<{fields}>>')} AS _{name}"
 
 
 def _field(path: str) -> Value:

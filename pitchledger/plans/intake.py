@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchledger.distributed.scratch import scratch_path
 from pitchledger.distributed.sizing import spread
 from pitchledger.operators import flatten, ownership, quality
-from pitchledger.operators.documents import parse_documents, with_claim
+from pitchledger.operators.documents import with_claim, with_document
 from pitchledger.operators.validation import validate
 from pitchledger.sources.dataset import Dataset
 from pitchledger.sources.folders import FolderLanding, write_files
@@ -32,12 +32,12 @@ def resolve_owners(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every file version ever delivered, with the place of its first fault."""
-    return validate(_all_documents(Dataset(spark, folder))).selectExpr("version_id", "fault IS NULL AS valid", "fault.*")
+    return validate(_delivered_files(Dataset(spark, folder))).selectExpr("version_id", "fault IS NULL AS valid", "fault.*")
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that the supplier sends and that a load would silently ignore."""
-    return quality.schema_drift(_all_documents(Dataset(spark, folder)))
+    return quality.schema_drift(with_document(_delivered_files(Dataset(spark, folder))))
 
 
 def flatten_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +60,8 @@ def load_warnings(spark: SparkSession, folder: str) -> DataFrame:
     return quality.match_warnings(_loadable_matches(Dataset(spark, folder)))
 
 
-def _all_documents(data: Dataset) -> DataFrame:
-    return parse_documents(spread(data.file_versions.where("content IS NOT NULL"), "version_id"))
+def _delivered_files(data: Dataset) -> DataFrame:
+    return spread(data.file_versions.where("content IS NOT NULL"), "version_id")
 
 
 def _loadable_matches(data: Dataset) -> DataFrame:
@@ -71,5 +71,5 @@ def _loadable_matches(data: Dataset) -> DataFrame:
     pick current versions and owners, never the raw text.
     """
     files = spread(match_files(with_path(data.file_versions), data.batch_ranks()), "path")
-    checked = validate(with_claim(parse_documents(files)))
+    checked = validate(with_claim(files))
     return ownership.owners(current_versions(checked)).where("fault IS NULL")

@@ -9,6 +9,7 @@ INT = T.IntegerType()
 LONG = T.LongType()
 STRING = T.StringType()
 TIMESTAMP = T.TimestampType()
+VARIANT = T.VariantType()
 
 
 def struct(*bases: T.StructType, **fields: T.DataType) -> T.StructType:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitchledger import schemas
+from pitchledger.sources.filesystem import without_wildcards
 
 
 class MatchTables(NamedTuple):
@@ -71,4 +72,4 @@ class Dataset:
         return dict(self._read("source_batches", schemas.SOURCE_BATCHES).collect())
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return self.spark.read.schema(schema).parquet(without_wildcards(self.path(table)))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pitchledger.sources.filesystem import without_wildcards
+
 # RFC 4180. Spark's defaults would escape quotes with backslashes and trim outer spaces.
 _CSV = {
     "header": True,
@@ -21,7 +23,8 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote, refusing files whose header is not that of the schema."""
-    return spark.read.schema(schema).options(**_CSV, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(folder)
+    reader = spark.read.schema(schema).options(**_CSV, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(without_wildcards(folder))
 
 
 def write_json(rows: DataFrame, folder: str) -> None:
@@ -31,7 +34,7 @@ def write_json(rows: DataFrame, folder: str) -> None:
 
 def read_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what ``write_json`` wrote, plus ``n_keys``, which tells a written null from a key left out."""
-    objects = spark.read.text(folder, lineSep="\n").selectExpr(
+    objects = spark.read.text(without_wildcards(folder), lineSep="\n").selectExpr(
         f"from_json(value, '{schema.simpleString()}', map('mode', 'FAILFAST')) AS object",
         "size(json_object_keys(value)) AS n_keys",
     )

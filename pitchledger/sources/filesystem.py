@@ -1,5 +1,6 @@
 """Small metadata operations on any file system that the Spark session can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,12 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._filesystem.exists(self._entry(name))
 
+    def create(self) -> None:
+        """Make the folder, which must not exist yet."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self._filesystem.mkdirs(self._entry(""))
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder; none if it is missing."""
         if not self.exists(name):
@@ -65,5 +72,10 @@ class NewFolder(Folder):
         self._filesystem.delete(self._entry(""), True)
 
 
+def without_wildcards(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take brackets and stars in it as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))
+
+
 def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchledger.distributed.scratch import Scratch
 from pitchledger.distributed.sizing import task_count
 from pitchledger.functions.expressions import named, with_columns
-from pitchledger.operators.documents import fingerprint, parse_documents, with_claim
+from pitchledger.operators.documents import fingerprint, with_claim
 from pitchledger.sources.filesystem import Folder
 from pitchledger.sources.landing import MATCH_FILE_SUFFIX, Batches, batch_ranks
 
@@ -37,7 +37,12 @@ class FolderLanding:
         self._ranks = {name.strip("/"): rank for name, rank in batch_ranks(batches).items()}
 
     def listing(self) -> DataFrame:
-        """``path`` and ``batch_rank`` of the match files at any depth. A missing batch folder only warns."""
+        """``path`` and ``batch_rank`` of the match files at any depth.
+
+        A missing batch folder only warns. A missing root is an error, since every match would look deleted.
+        """
+        if not self._root.exists():
+            raise FileNotFoundError(f"there is no landing storage at {self._root.uri}")
         present = [(name, rank, True) for name, rank in self._ranks.items() if self._root.exists(name)]
         for name in self._ranks.keys() - {name for name, *_ in present}:
             log.warning("batch folder is missing: %s", self._root.path(name))
@@ -56,7 +61,7 @@ class FolderLanding:
         )
         files = fingerprint(self._read(self.listing().join(recorded, "path", "left")))
         unknown_bytes = with_columns(files, content="IF(sha256 <=> known.sha256, NULL, content)")
-        claims = with_claim(parse_documents(unknown_bytes)).selectExpr(
+        claims = with_claim(unknown_bytes).selectExpr(
             "path", "batch_rank", "sha256", "IF(sha256 = known.sha256, known.match_id, claim) AS claim"
         )
         return scratch.keep(claims)
@@ -87,8 +92,7 @@ class FolderLanding:
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row's ``content`` to its ``path`` under the new folder ``root``. Retried tasks do no harm."""
     folder = Folder(files.sparkSession, root)
-    if folder.exists():
-        raise FileExistsError(folder.uri)
+    folder.create()
     uri = folder.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

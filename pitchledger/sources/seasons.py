@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchledger import schemas
+from pitchledger.sources.filesystem import without_wildcards
 
 _FOLDER_OF = {"competition": "competition_folder", "season": "season_folder"}
 
@@ -36,7 +37,8 @@ def read_by_season(
     spark: SparkSession, folder: str, schema: StructType, competition: str | None = None, season: str | None = None
 ) -> DataFrame:
     """Read such a table whole, or only the folders of one competition, season or both."""
-    rows = spark.read.schema(schemas.struct(schema, **dict.fromkeys(_FOLDER_OF.values(), schemas.STRING))).parquet(folder)
+    with_folders = schemas.struct(schema, **dict.fromkeys(_FOLDER_OF.values(), schemas.STRING))
+    rows = spark.read.schema(with_folders).parquet(without_wildcards(folder))
     for column, wanted in zip(_FOLDER_OF.values(), (competition, season)):
         if wanted is not None:
             rows = rows.where(F.col(column) == _folder_name(F.lit(wanted)))

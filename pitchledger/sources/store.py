@@ -14,14 +14,15 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pitchledger.distributed.scratch import write_parquet
+from pitchledger.distributed.scratch import concurrently
 from pitchledger.sources.filesystem import Folder, unique_name
+from pitchledger.sources.parquet import read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -129,6 +130,19 @@ class TableStore:
         self._add_part(table, Part(folder, folder))
         return Written(self._scan(table.schema, [folder]), {})
 
+    def replace(self, keys: DataFrame, rows: Sequence[tuple[Table, DataFrame]]) -> tuple[Keys, list[DataFrame]]:
+        """In each table, put the given rows in place of those with ``keys``; return both as stored.
+
+        All writes run side by side.
+        """
+        writes = (partial(self._write_rows, table, new_rows, {}) for table, new_rows in rows)
+        stored, *written = concurrently(self.spark, partial(self.store_keys, keys), *writes)
+        added = []
+        for (table, _), (folder, _) in zip(rows, written):
+            self._add_part(table, Part(folder, stored.folder if stored.size else None))
+            added.append(self._scan(table.schema, [folder]))
+        return stored, added
+
     def delete(self, table: Table, keys: Keys) -> None:
         if keys.size:
             self._add_part(table, Part(None, keys.folder))
@@ -195,8 +209,7 @@ class TableStore:
         present = [folder for folder in folders if self._exists(folder)]
         for folder in set(folders) - set(present):
             log.warning("stored folder is missing: %s", self._path(folder))
-        rows = self.spark.read.schema(schema).parquet(*map(self._path, present))
-        return rows if present else rows.limit(0)
+        return read_parquet(self.spark, schema, *map(self._path, present))
 
     def _path(self, folder: str) -> str:
         return folder if _is_attached(folder) else self._folder.path(folder)

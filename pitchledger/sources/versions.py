@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitchledger.distributed.scratch import Scratch
 from pitchledger.distributed.sizing import broadcast_if_small, has_few_splits, spread
 from pitchledger.functions.expressions import with_columns
-from pitchledger.operators.documents import fingerprint, parse_documents, with_claim
+from pitchledger.operators.documents import fingerprint, with_claim
 from pitchledger.operators.ownership import last_per
 from pitchledger.schemas import BOOLEAN, INT, LONG, STRING, struct
 from pitchledger.sources.landing import MATCH_FILE_SUFFIX, Batches, batch_ranks
@@ -40,7 +40,7 @@ def match_files(versions: DataFrame, batches: Batches) -> DataFrame:
 
 def describe_versions(versions: DataFrame) -> DataFrame:
     """Add the columns of ``INDEX``. A version never changes, so it needs hashing and parsing only once."""
-    return with_claim(parse_documents(fingerprint(with_path(spread(versions, "version_id")))))
+    return with_claim(fingerprint(with_path(spread(versions, "version_id"))))
 
 
 @dataclass(frozen=True)

@@ -96,13 +96,13 @@ class Warehouse(TableStore):
     def replace_matches(self, match_ids: DataFrame, added: MatchTables | None = None) -> MatchChange:
         """Drop all rows of some matches from the three tables and add the rows of others, or the same."""
         with self.transaction():
-            dropped = self.store_keys(match_ids.select("match_id"))
             if added is None:
+                dropped = self.store_keys(match_ids.select("match_id"))
                 for table in MATCH_TABLES:
                     self.delete(table, dropped)
             else:
-                writes = (partial(self.append, table, rows, dropped) for table, rows in zip(MATCH_TABLES, added))
-                added = MatchTables(*(written.rows for written in concurrently(self.spark, *writes)))
+                dropped, stored = self.replace(match_ids.select("match_id"), list(zip(MATCH_TABLES, added)))
+                added = MatchTables(*stored)
             self.properties["revision"] = self.revision + 1
         return MatchChange(self.revision, dropped, added)
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pitchledger.functions.decimals import as_double
+from pitchledger.functions.fixed_point import from_units
 from pitchledger.functions.events import CLOCK_SECOND, EVENT_TOTALS, IS_GOAL
 from pitchledger.functions.expressions import named, with_columns
 from pitchledger.operators.metrics import player_event_counts
@@ -25,7 +25,7 @@ LIVE_SCORES = Table(
 
 def track_player_figures(events: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep ``PLAYER_FIGURES`` current. An increment writes only the players who acted in it."""
-    figures = with_columns(player_event_counts(events), xg=as_double("xg"))
+    figures = with_columns(player_event_counts(events), xg=from_units("xg"))
     return into_store(figures, store, "player_figures", partial(store.upsert, PLAYER_FIGURES))
 
 

@@ -6,24 +6,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DecimalType
 
 from pitchledger.distributed.scratch import Scratch, concurrently
-from pitchledger.functions.decimals import as_double
+from pitchledger.functions.fixed_point import from_units
 from pitchledger.functions.expressions import named, or_zero, sums, with_columns
 from pitchledger.operators.changes import latest_exports
 from pitchledger.operators.flatten import flatten
 from pitchledger.operators.metrics import PLAYER_SEASON, player_event_counts, roster_entries
 from pitchledger.operators.quality import match_warnings
-from pitchledger.schemas import LONG, MATCH_KEY, PLAYER_SEASON_KEY, STRING, TIMESTAMP, struct
+from pitchledger.schemas import DOUBLE, LONG, MATCH_KEY, PLAYER_SEASON_KEY, STRING, TIMESTAMP, struct
 from pitchledger.sources.store import Table, TableStore
 from pitchledger.sources.warehouse import Warehouse
 from pitchledger.streaming.sink import into_store
 
 LATE_AFTER_HOURS = 24
 
-# Expected goals are kept as decimals, so that taking a match back leaves no rounding residue.
-_TOTALS = struct(matches_played=LONG, minutes=LONG, shots=LONG, goals=LONG, passes=LONG, xg=DecimalType(30, 15))
+# Expected goals are kept in fixed-point units, so that taking a match back leaves no rounding residue.
+_TOTALS = struct(matches_played=LONG, minutes=LONG, shots=LONG, goals=LONG, passes=LONG, xg=DOUBLE)
 
 EXPORTS_IN_FORCE = Table("exports_in_force", struct(MATCH_KEY, export_id=LONG), MATCH_KEY.names)
 CONTRIBUTIONS = Table("contributions", struct(MATCH_KEY, PLAYER_SEASON_KEY, _TOTALS), MATCH_KEY.names)
@@ -67,7 +66,7 @@ def track_season_totals(exports: DataFrame, store: TableStore) -> DataStreamWrit
 
 def season_totals(store: TableStore) -> DataFrame:
     """The totals that ``track_season_totals`` keeps."""
-    return with_columns(store.read(SEASON_TOTALS), xg=as_double("xg"))
+    return with_columns(store.read(SEASON_TOTALS), xg=from_units("xg"))
 
 
 def raise_warnings(exports: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -94,8 +93,8 @@ def _apply_newer(store: TableStore, apply: Callable[[DataFrame], None], incremen
     in_force = store.read(EXPORTS_IN_FORCE).withColumnRenamed("export_id", "in_force")
     candidates = latest_exports(increment).join(in_force, "match_id", "left")
     with Scratch(store.spark, "newer-exports") as scratch:
-        newer, measured = scratch.keep_and_measure(candidates.where("in_force IS NULL OR export_id > in_force"), n="count(*)")
-        if measured["n"]:
+        newer, count = scratch.keep_and_count(candidates.where("in_force IS NULL OR export_id > in_force"))
+        if count:
             concurrently(store.spark, partial(apply, newer), partial(store.upsert, EXPORTS_IN_FORCE, newer))
 
 
