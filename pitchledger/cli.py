@@ -15,14 +15,15 @@ from pitchledger import __version__
 from pitchledger.jobs import questions, status
 from pitchledger.jobs.audit import AuditError, audit_warehouse
 from pitchledger.jobs.compaction import compact
-from pitchledger.jobs.load import FailedFilesError, run_load
+from pitchledger.jobs.load import FailedFilesError, preview_load, run_load
 from pitchledger.jobs.metrics import Metrics, rebuild_metrics
 from pitchledger.session import build_session
 from pitchledger.sources import exports
-from pitchledger.sources.folders import FolderLanding
+from pitchledger.sources.folders import BadBatchError, FolderLanding
 from pitchledger.sources.warehouse import MATCH_TABLES, METRIC_TABLES, EmptyWarehouseError, Warehouse
 
 _WRITERS = {"csv": exports.write_csv, "json": exports.write_json}
+_REFUSALS = (questions.BadRequestError, BadBatchError, EmptyWarehouseError, FileNotFoundError, AnalysisException)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -34,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (FailedFilesError, AuditError) as error:
         print(error, file=sys.stderr)
         return 1
-    except (questions.BadRequestError, EmptyWarehouseError, FileNotFoundError, AnalysisException) as error:
+    except _REFUSALS as error:
         print(error, file=sys.stderr)
         return 2
     return 0
@@ -53,6 +54,12 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     summary.raise_on_failure()
 
 
+def _preview(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Show the files that a load would store, remove or fail, and change nothing."""
+    report = preview_load(FolderLanding(warehouse.spark, options.landing, options.batches), warehouse)
+    _emit(report.where("status NOT IN ('unchanged', 'shadowed')").orderBy("status", "path"), options)
+
+
 def _metrics(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rebuild both player metric tables."""
     warehouse.require_matches()
@@ -136,8 +143,9 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     load = command(_load, has_result=False)
-    load.add_argument("landing", help="the folder that holds the batch folders")
-    load.add_argument("batches", nargs="+", help="the batch folders to scan; later ones win")
+    for scanning in (load, command(_preview)):
+        scanning.add_argument("landing", help="the folder that holds the batch folders")
+        scanning.add_argument("batches", nargs="+", help="the batch folders to scan; later ones win")
     load.add_argument("--full-refresh", action="store_true", help="start from an empty warehouse")
     load.add_argument("--metrics", type=Metrics, choices=list(Metrics), default=Metrics.IF_STALE)
     load.add_argument("--delivery", type=int, help="the supplier's number for this drop")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pitchledger.distributed.graphs import MAX_TASK_EDGES, number_nodes
 from pitchledger.distributed.scratch import Scratch, materialize
 from pitchledger.distributed.sizing import solve_by_size
+from pitchledger.distributed.skew import look_up
 from pitchledger.functions.expressions import named
 
 
@@ -44,7 +45,7 @@ def _across_tasks(edges: DataFrame, keys: list[str]) -> DataFrame:
 
     def with_smallest(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         smallest = links.groupBy(*keys, "src").agg(*named(smallest="least(src, min(dst))"))
-        return links.join(smallest, [*keys, "src"]), smallest
+        return look_up(links, smallest, [*keys, "src"]), smallest
 
     with Scratch(edges.sparkSession, "components") as scratch:
         links = edges.selectExpr(*keys, "greatest(src, dst) AS src", "least(src, dst) AS dst")

@@ -12,10 +12,10 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitchledger.distributed.scratch import Scratch
 from pitchledger.distributed.sizing import task_count
+from pitchledger.distributed.skew import first_per, look_up
 from pitchledger.functions.expressions import named, with_columns
 
 CELL_POINTS = 1_000
@@ -77,31 +77,26 @@ def nearest_neighbours(
     wanted = k + 1
 
     # Equal points share one search, and only the first few of them can be anybody's neighbour.
-    twin_no = f"row_number() OVER (PARTITION BY {', '.join(coordinates)} ORDER BY id) AS twin_no"
-    eligible, size = scratch.keep_and_count(
-        points.selectExpr("id", *coordinates, twin_no).where(f"twin_no <= {wanted}")
-    )
+    eligible, size = scratch.keep_and_count(first_per(points.select("id", *coordinates), coordinates, ["id"], wanted))
     tree = _fit_tree(eligible.select(*coordinates), size, cell_points)
     residents = _visit_cells(with_columns(eligible, radius="-1D"), tree, coordinates).drop("radius")
 
-    found = _search_cells(residents.where("twin_no = 1"), residents, coordinates, wanted)
+    found = _search_cells(residents.where("place = 1"), residents, coordinates, wanted)
     if tree.depth:
         found = scratch.keep(found)
         radius = f"coalesce(get(distances, {wanted - 1}), double('inf')) AS radius"
         visitors = _visit_cells(found.selectExpr(*coordinates, "cell AS home", radius), tree, coordinates)
         found = found.union(_search_cells(visitors.where("cell != home"), residents, coordinates, wanted))
 
-    closeness = f"row_number() OVER (PARTITION BY {', '.join(coordinates)} ORDER BY distance, neighbour_id)"
+    candidates = found.selectExpr(*coordinates, "inline(arrays_zip(distances, ids)) AS (distance, neighbour_id)")
     shortlists = (
-        found.selectExpr(*coordinates, "inline(arrays_zip(distances, ids)) AS (distance, neighbour_id)")
-        .withColumn("closeness", F.expr(closeness))
-        .where(f"closeness <= {wanted}")
+        first_per(candidates, coordinates, ["distance", "neighbour_id"], wanted)
         .groupBy(*coordinates)
         .agg(*named(shortlist="sort_array(collect_list(struct(distance, neighbour_id)))"))
     )
     others = f"slice(filter(shortlist, entry -> entry.neighbour_id != id), 1, {k})"
     return (
-        points.join(shortlists, list(coordinates))
+        look_up(points, shortlists, coordinates)
         .selectExpr("id", f"posexplode({others}) AS (position, entry)")
         .selectExpr("id", "position + 1 AS neighbour_no", "entry.neighbour_id", "entry.distance")
     )

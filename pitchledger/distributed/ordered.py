@@ -1,26 +1,32 @@
 """Window calculations that stay balanced when one group holds a large share of the rows.
 
 Spark evaluates a window partition in one task. That is right for an ordinary match or player, but one
-placeholder id can collect a third of a table. Groups found to be that large are cut into consecutive slices,
-each slice is worked on by its own task, and only a few rows per slice meet to carry values across the cuts.
+placeholder id can collect a third of a table. The rows of groups found to be that large are numbered by a
+distributed sort and cut into slices of equal size. Each slice is a window partition of its own, which borrows
+a few rows from its neighbours or starts from the totals of the slices before it.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.distributed.scratch import Scratch, materialize
+from pitchledger.distributed.scratch import Counted, Scratch, materialize
 from pitchledger.distributed.sizing import oversized_groups, task_count
-from pitchledger.functions.expressions import named
+from pitchledger.distributed.skew import look_up
+from pitchledger.functions.expressions import named, with_columns
 
 # A session setting: the most rows of one group that a window leaves to a single task.
 MAX_WINDOW_ROWS = "spark.pitchledger.maxWindowRows"
 DEFAULT_MAX_WINDOW_ROWS = 100_000
 
-_SLICE = ("_group", "_slice")
+# Several slices per task even out the luck of hashing them to tasks.
+_SLICES_PER_TASK = 8
+# Spark's increasing ids count the rows of a partition in this many bits, below the partition's number.
+_ROW_BITS = 33
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -31,21 +37,24 @@ class OrderedGroups:
 
     keys: Sequence[str]
     order: Sequence[str]
-    whole: DataFrame
-    sliced: DataFrame | None
+    small: DataFrame
+    large: DataFrame | None = None
+    slice_rows: int = 0
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
     ) -> Self:
-        """Count the groups and slice the oversized ones.
+        """Count the groups and number the rows of the oversized ones.
 
         ``sized_by`` is a table that is cheaper to count than ``rows`` and has at least as many rows per group.
         """
         oversized = _oversized(rows if sized_by is None else sized_by, keys)
         if oversized is None:
-            return cls(keys, order, rows, None)
-        return cls(keys, order, rows.where(f"NOT ({oversized})"), _slice(rows.where(oversized), keys, order))
+            return cls(keys, order, rows)
+        large, size = _number(rows.where(oversized), [*keys, *order])
+        slice_rows = size // (_SLICES_PER_TASK * task_count(rows)) + 1
+        return cls(keys, order, rows.where(f"NOT ({oversized})"), large, slice_rows)
 
     def with_adjacent(self, **expressions: str) -> Self:
         """Add values of the row before or after, such as ``next_x="lead(x)"``."""
@@ -58,51 +67,39 @@ class OrderedGroups:
     def with_running_totals(self, **values: str) -> Self:
         """Add the sums of non-null values up to this row; ``number="1"`` numbers the rows."""
         totals = {name: f"sum({value})" for name, value in values.items()}
-        whole = _windowed(self.whole, totals, _over(self.keys, self.order, _SO_FAR))
-        if self.sliced is None:
-            return replace(self, whole=whole)
+        small = _windowed(self.small, totals, _over(self.keys, self.order, _SO_FAR))
+        if self.large is None:
+            return replace(self, small=small)
 
+        piece = ["_group", "_slice"]
+        sliced = with_columns(self.large, _group=f"struct({', '.join(self.keys)})", _slice=self._slice_of("_row"))
         earlier_slices = _over(["_group"], ["_slice"], _BEFORE)
         carries = {f"_carry_{name}": f"coalesce(sum({name}) {earlier_slices}, 0)" for name in values}
-        carried = self.sliced.groupBy(*_SLICE).agg(*named(**totals)).select(*_SLICE, *named(**carries))
-        sliced = (
-            _windowed(self.sliced, totals, _over(_SLICE, self._slice_order, _SO_FAR))
-            .join(carried, list(_SLICE))
-            .withColumns({name: F.expr(f"{name} + _carry_{name}") for name in values})
-            .drop(*carries)
-        )
-        return replace(self, whole=whole, sliced=sliced)
+        carried = sliced.groupBy(*piece).agg(*named(**totals)).select(*piece, *named(**carries))
+        within_slices = _windowed(sliced, totals, _over(piece, ["_row"], _SO_FAR)).join(carried, piece)
+        large = with_columns(within_slices, **{name: f"{name} + _carry_{name}" for name in values})
+        return replace(self, small=small, large=large.drop(*piece, *carries))
 
     @property
     def rows(self) -> DataFrame:
-        if self.sliced is None:
-            return self.whole
-        return self.whole.unionByName(self.sliced.drop(*_SLICE, "_copy"))
-
-    @property
-    def _slice_order(self) -> list[str]:
-        return [*self.order, "_copy"]
+        return self.small if self.large is None else self.small.unionByName(self.large.drop("_row"))
 
     def _with_nearby(self, reach: int, frame: str, expressions: dict[str, str]) -> Self:
         """Add window expressions that look at most ``reach`` rows away.
 
-        Only rows within ``reach`` of a cut need another slice. They are worked out apart, in a window over
-        just the rows within twice that distance of the cuts.
+        A row also goes to every other slice within its reach, where it is seen but not kept.
         """
-        whole = _windowed(self.whole, expressions, _over(self.keys, self.order, frame))
-        if self.sliced is None:
-            return replace(self, whole=whole)
-
-        in_slice = _over(_SLICE, self._slice_order)
+        small = _windowed(self.small, expressions, _over(self.keys, self.order, frame))
+        if self.large is None:
+            return replace(self, small=small)
 
-        def within(distance: int) -> str:
-            return f"(lag(_copy, {distance}) {in_slice} IS NULL OR lead(_copy, {distance}) {in_slice} IS NULL)"
+        first, last = self._slice_of(f"_row - {reach}"), self._slice_of(f"_row + {reach}")
+        lent = self.large.selectExpr("*", f"explode(sequence({first}, {last})) AS _slice")
+        windowed = _windowed(lent, expressions, _over(["_slice", *self.keys], ["_row"], frame))
+        return replace(self, small=small, large=windowed.where(f"_slice = {self._slice_of('_row')}").drop("_slice"))
 
-        marked = self.sliced.select("*", *named(_at_cut=within(reach), _near_cut=within(2 * reach)))
-        inner = _windowed(marked, expressions, _over(_SLICE, self._slice_order, frame))
-        seams = _windowed(marked.where("_near_cut"), expressions, _over(["_group"], self._slice_order, frame))
-        sliced = inner.where("NOT _at_cut").unionByName(seams.where("_at_cut")).drop("_at_cut", "_near_cut")
-        return replace(self, whole=whole, sliced=sliced)
+    def _slice_of(self, row_number: str) -> str:
+        return f"({row_number}) DIV {self.slice_rows}"
 
 
 def with_standing(
@@ -124,12 +121,12 @@ def with_standing(
         return rows.select("*", *in_one_task)
 
     large = rows.where(oversized).withColumn("_keys", F.struct(*keys))
-    counted = large.join(large.groupBy("_keys").agg(*named(group_size="count(*)")), "_keys")
+    counted = look_up(large, large.groupBy("_keys").agg(*named(group_size="count(*)")), ["_keys"])
     for name, value in values.items():
         ties = large.groupBy("_keys", *named(_value=value)).count()
         running = OrderedGroups.of(ties, ["_keys"], ["_value"]).with_running_totals(_up_to="count").rows
         below = running.select("_keys", "_value", *named(**{name: "_up_to - count"}))
-        counted = counted.withColumn("_value", F.expr(value)).join(below, ["_keys", "_value"]).drop("_value")
+        counted = look_up(with_columns(counted, _value=value), below, ["_keys", "_value"]).drop("_value")
     return rows.where(f"NOT ({oversized})").select("*", *in_one_task).unionByName(counted.drop("_keys"))
 
 
@@ -138,16 +135,20 @@ def _oversized(rows: DataFrame, keys: Sequence[str]) -> str | None:
     return oversized_groups(rows, keys, limit)
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut groups into numbered ranges of about equal size; ``_copy`` lets a cut fall between equal rows.
+def _number(rows: DataFrame, order: Sequence[str]) -> Counted:
+    """Add ``_row``, each row's place in the order from 0. ``_copy`` lets the sort spread even equal rows.
 
-    Neither row ids nor range bounds come out the same when recomputed, so each is stored before it is used.
+    Neither ids nor range bounds come out the same when recomputed, so each is stored before it is used.
     """
-    with Scratch(rows.sparkSession, "numbered") as scratch:
-        numbered = scratch.keep(rows.withColumn("_copy", F.monotonically_increasing_id()))
-        ranges = numbered.repartitionByRange(task_count(rows), *keys, *order, "_copy")
-        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
-    return sliced.withColumn("_group", F.struct(*keys))
+    with Scratch(rows.sparkSession, "copies") as scratch:
+        distinct = scratch.keep(rows.withColumn("_copy", F.monotonically_increasing_id()))
+        ranges = distinct.repartitionByRange(task_count(rows), *order, "_copy").sortWithinPartitions(*order)
+        placed = materialize(ranges.drop("_copy").withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    task = f"int(shiftright(_row, {_ROW_BITS}))"
+    sizes = dict(placed.groupBy(F.expr(task)).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(task_count(rows))), initial=0))
+    row = f"array({', '.join(map(str, starts))})[{task}] + _row % {2**_ROW_BITS}"
+    return Counted(with_columns(placed, _row=row), starts[-1])
 
 
 def _over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pitchledger.distributed.graphs import MAX_TASK_EDGES, number_nodes
 from pitchledger.distributed.scratch import Scratch, materialize
 from pitchledger.distributed.sizing import solve_by_size
+from pitchledger.distributed.skew import look_up
 from pitchledger.functions.expressions import named, sums
 
 
@@ -52,7 +53,7 @@ def _across_tasks(edges: DataFrame, keys: list[str], damping: float, tolerance:
     with Scratch(edges.sparkSession, "pagerank") as scratch:
         outflow = edges.groupBy(*keys, "src").agg(*named(outflow="sum(weight)"))
         links = scratch.keep(
-            edges.join(outflow, [*keys, "src"]).select(
+            look_up(edges, outflow, [*keys, "src"]).select(
                 *keys, "dst", *named(node="src", share=f"{damping}D * weight / outflow")
             )
         )
@@ -62,7 +63,7 @@ def _across_tasks(edges: DataFrame, keys: list[str], damping: float, tolerance:
             # Whatever did not travel along an edge is shared evenly.
             rest = inflow.groupBy(*keys).agg(*named(rest="(1 - sum(received)) / count(*)"))
             ranks, measured = scratch.keep_and_measure(
-                inflow.join(rest, keys).select(*keys, "node", "previous", *named(rank="received + rest")),
+                look_up(inflow, rest, keys).select(*keys, "node", "previous", *named(rank="received + rest")),
                 change="max(abs(rank - previous))",
             )
             if measured["change"] <= tolerance:

@@ -8,6 +8,7 @@ from typing import Any, NamedTuple, Self
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchledger.distributed.sizing import is_local
 from pitchledger.sources.filesystem import NewFolder, unique_name
 from pitchledger.sources.parquet import read_parquet, write_parquet
 
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pitchledger-"))
     return context.getCheckpointDir()

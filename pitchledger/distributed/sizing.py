@@ -3,35 +3,42 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows of a few hundred bytes (a path, a hash and some ids), so about 100 MB.
 MAX_BROADCAST_ROWS = 300_000
 MAX_LISTED_GROUPS = 1_000
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their counted number allows it; beyond that the join shuffles."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
-def has_few_splits(scan: DataFrame) -> bool:
-    """Whether a table scan would leave cores idle. True of small inputs only."""
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate without running anything. For a table scan it follows from the size of the files."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def task_count(rows: DataFrame) -> int:
     """How many tasks to use where the cost lies in the work per row, which adaptive execution cannot see."""
     spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
-def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Use every core for costly per-row work on a small input. A large input is not shuffled."""
-    if not has_few_splits(scan):
-        return scan
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *key)
+def spread(rows: DataFrame, *key: str, sized_by: DataFrame | None = None) -> DataFrame:
+    """Use every core for costly work per row on an input too small to be split. A large one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(rows if sized_by is None else sized_by) < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores, *key) if is_small else rows
 
 
 def oversized_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> str | None:

@@ -1,11 +1,14 @@
 """An independent check of a warehouse folder, to run after loads."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.operators.audits import invariant_checks
-from pitchledger.sources.warehouse import MANIFEST, Warehouse
+from pitchledger.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 class AuditError(RuntimeError):
@@ -31,6 +34,8 @@ class Audit:
 def audit_warehouse(spark: SparkSession, root: str) -> Audit:
     """Run every check on the published state of the warehouse at ``root``, however many of them fail."""
     warehouse = Warehouse(spark, root)
-    verdicts = invariant_checks(warehouse.match_tables, warehouse.read(MANIFEST)).toArrow().sort_by("check_name")
+    verdicts = invariant_checks(warehouse.match_tables, warehouse.manifest).toArrow().sort_by("check_name")
     failed = tuple(check["check_name"] for check in verdicts.to_pylist() if not check["passed"])
+    if failed:
+        log.warning("the warehouse at %s fails these checks: %s", root, ", ".join(failed))
     return Audit(spark.createDataFrame(verdicts), failed)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pitchledger.distributed.scratch import concurrently
 from pitchledger.functions.expressions import named, stacked
 from pitchledger.sources.dataset import MatchTables
-from pitchledger.sources.seasons import read_by_season, with_season, write_by_season
+from pitchledger.sources.seasons import write_by_season
 from pitchledger.sources.warehouse import EVENTS, MATCHES, PLAYERS
 
 
@@ -20,9 +20,7 @@ def compact(tables: MatchTables, folder: str) -> DataFrame:
     spark = tables.headers.sparkSession
 
     def compact_table(name: str, source: DataFrame, order: tuple[str, ...]) -> DataFrame:
-        rows = source if source is tables.headers else with_season(source, tables.headers)
-        write_by_season(rows, f"{folder}/{name}", order)
-        written = read_by_season(spark, f"{folder}/{name}", rows.schema)
+        written = write_by_season(source, tables.headers, f"{folder}/{name}", order)
         if (found := written.count()) != (expected := source.count()):
             raise RowsLostError(f"{name} has {found} rows after compaction instead of {expected}")
         return written.selectExpr(

@@ -16,13 +16,13 @@ from pitchledger.distributed.scratch import Counted, Scratch, concurrently
 from pitchledger.functions.expressions import literals, record, with_columns
 from pitchledger.jobs.metrics import Metrics, refresh_metrics
 from pitchledger.operators.audits import stored_row_counts
-from pitchledger.operators.changes import IS_FAILURE, decide_matches, file_report, next_manifest
+from pitchledger.operators.changes import IS_FAILURE, classify_files, file_report, surviving_records
 from pitchledger.operators.flatten import flatten
 from pitchledger.operators.quality import match_warnings
 from pitchledger.operators.validation import validate
 from pitchledger.sources.landing import Landing
 from pitchledger.sources.store import Keys
-from pitchledger.sources.warehouse import FILE_REPORTS, MANIFEST, WARNINGS, MatchChange, Warehouse
+from pitchledger.sources.warehouse import FILE_REPORTS, WARNINGS, MatchChange, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -97,13 +97,17 @@ def run_load(
     return summary
 
 
+def preview_load(landing: Landing, warehouse: Warehouse) -> DataFrame:
+    """The report per file that a load would now give, without changing the warehouse."""
+    changes = _find_changes(landing, warehouse, None, Scratch(warehouse.spark, "load-preview"))
+    return file_report(changes.files, changes.checked, changes.removed.rows)
+
+
 @dataclass(frozen=True)
 class _Changes:
     """Everything a load is going to do, fixed in scratch tables so that files changing meanwhile cannot alter it."""
 
-    manifest: DataFrame
-    claims: DataFrame
-    decisions: DataFrame
+    files: DataFrame
     checked: DataFrame
     accepted: Counted
     removed: Counted
@@ -113,21 +117,21 @@ def _find_changes(landing: Landing, warehouse: Warehouse, scope: Keys | None, sc
     def in_scope(rows: DataFrame) -> DataFrame:
         return rows if scope is None else rows.join(scope.rows, "match_id", "left_semi")
 
-    manifest = in_scope(warehouse.read(MANIFEST))
-    claims = landing.claims(manifest, scratch)
-    decisions, decided = scratch.keep_and_measure(
-        decide_matches(claims, manifest, in_scope(stored_row_counts(warehouse.match_tables))),
-        pending="count_if(decision = 'pending')",
-        unclaimed="count_if(decision = 'unclaimed')",
+    manifest = in_scope(warehouse.manifest)
+    stored_counts = in_scope(stored_row_counts(warehouse.match_tables))
+    files, counts = scratch.keep_and_measure(
+        classify_files(landing.claims(manifest, scratch), manifest, stored_counts),
+        pending="count_if(status = 'pending')",
+        unclaimed="count_if(status = 'unclaimed')",
     )
-    pending = Counted(decisions.where("decision = 'pending'"), decided["pending"])
-    unclaimed = Counted(decisions.where("decision = 'unclaimed'"), decided["unclaimed"])
+    pending = Counted(files.where("status = 'pending'"), counts["pending"])
+    unclaimed = Counted(files.where("status = 'unclaimed'").select("match_id", "path"), counts["unclaimed"])
     (checked, accepted), removed = concurrently(
         warehouse.spark,
         partial(_check_owners, pending, landing, scratch),
         partial(_confirm_removals, unclaimed, landing, scratch),
     )
-    return _Changes(manifest, claims, decisions, checked, accepted, removed)
+    return _Changes(files, checked, accepted, removed)
 
 
 def _check_owners(pending: Counted, landing: Landing, scratch: Scratch) -> tuple[DataFrame, Counted]:
@@ -135,9 +139,11 @@ def _check_owners(pending: Counted, landing: Landing, scratch: Scratch) -> tuple
 
     A file that was rewritten since it was scanned may now be another match, so it fails until the next run.
     """
-    files = landing.fetch(pending.rows.selectExpr("match_id AS claim", "path", "sha256", "has_rows"), pending.size)
+    files = landing.fetch(pending.rows.drop("record", "status").withColumnRenamed("match_id", "claim"), pending.size)
     rewritten = record(code="'changed_during_load'", location="'$'", message="'the file changed while it was loaded'")
-    checked = with_columns(validate(files), fault=f"IF(sha2(content, 256) = sha256, fault, {rewritten})").drop("content")
+    checked = with_columns(validate(files), fault=f"IF(sha2(content, 256) = sha256, fault, {rewritten})").drop(
+        "content"
+    )
     if not pending.size:
         return checked.limit(0), Counted(checked.limit(0), 0)
     checked, measured = scratch.keep_and_measure(checked, valid="count_if(fault IS NULL)")
@@ -146,8 +152,9 @@ def _check_owners(pending: Counted, landing: Landing, scratch: Scratch) -> tuple
 
 def _confirm_removals(unclaimed: Counted, landing: Landing, scratch: Scratch) -> Counted:
     """A match that no scanned file claims stays while its file exists, be it unreadable or in another batch."""
-    sources = unclaimed.rows.selectExpr("match_id", "stored_from AS path")
-    return scratch.keep_and_count(landing.missing(sources)) if unclaimed.size else Counted(sources.limit(0), 0)
+    if not unclaimed.size:
+        return Counted(unclaimed.rows.limit(0), 0)
+    return scratch.keep_and_count(landing.missing(unclaimed.rows))
 
 
 def _store_changes(changes: _Changes, warehouse: Warehouse, run: Run, scope: Keys | None) -> MatchChange | None:
@@ -164,20 +171,22 @@ def _store_changes(changes: _Changes, warehouse: Warehouse, run: Run, scope: Key
         "size(events.event_id) AS n_events",
         "size(players.player_id) AS n_players",
     ).select("*", *literals(is_owner=True, ingested_in=run.delivery, ingested_at=run.run_at))
-    manifest = next_manifest(changes.manifest, changes.claims, changes.decisions, records, removed.rows)
-    warehouse.save_manifest(manifest, scope)
+    changed = accepted.rows.select("match_id").union(removed.rows.select("match_id"))
+    warehouse.save_manifest(surviving_records(changes.files, changed).unionByName(records), scope)
     return match_change
 
 
 def _report_changes(changes: _Changes, warehouse: Warehouse, run: Run) -> LoadSummary:
     """Write the report per file, the warnings per match and the run's own row."""
     stamp = literals(run_no=run.run_no, delivery=run.delivery)
-    report = file_report(changes.claims, changes.decisions, changes.checked, changes.removed.rows)
+    report = file_report(changes.files, changes.checked, changes.removed.rows)
     counts = {name: f"count_if(status = '{name}')" for name in ("processed", "unchanged", "shadowed", "removed")}
     files, warnings = concurrently(
         warehouse.spark,
         partial(warehouse.append, FILE_REPORTS, report.select("*", *stamp), **counts, failed=f"count_if({IS_FAILURE})"),
-        partial(warehouse.append, WARNINGS, match_warnings(changes.accepted.rows).select("*", *stamp), warnings="count(*)"),
+        partial(
+            warehouse.append, WARNINGS, match_warnings(changes.accepted.rows).select("*", *stamp), warnings="count(*)"
+        ),
     )
     summary = LoadSummary(**asdict(run), **files.measured, **warnings.measured)
     warehouse.record_run(warehouse.spark.range(1, numPartitions=1).select(*literals(**asdict(summary))))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from pitchledger.distributed.scratch import Scratch
-from pitchledger.operators.changes import latest_exports, vanished_matches
+from pitchledger.operators.changes import vanished_matches
+from pitchledger.operators.corrections import latest_exports
 from pitchledger.operators.flatten import flatten
 from pitchledger.sources.warehouse import MANIFEST, MatchChange, Warehouse
 
@@ -17,8 +18,8 @@ def upsert_matches(warehouse: Warehouse, exports: DataFrame) -> MatchChange | No
 
 def delete_vanished_matches(warehouse: Warehouse, listing: DataFrame) -> MatchChange | None:
     """Remove the matches all of whose files are missing from ``listing``. Returns None if there is none."""
-    vanished = vanished_matches(warehouse.read(MANIFEST), listing)
-    if not warehouse.has_usable_manifest() or vanished.isEmpty():
+    vanished = vanished_matches(warehouse.manifest, listing)
+    if vanished.isEmpty():
         return None
     with warehouse.transaction():
         change = warehouse.replace_matches(vanished)

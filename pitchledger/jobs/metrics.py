@@ -27,7 +27,9 @@ class Metrics(StrEnum):
     FORCE = "force"
 
 
-def refresh_metrics(warehouse: Warehouse, policy: Metrics = Metrics.IF_STALE, change: MatchChange | None = None) -> bool:
+def refresh_metrics(
+    warehouse: Warehouse, policy: Metrics = Metrics.IF_STALE, change: MatchChange | None = None
+) -> bool:
     """Bring the metric tables up to date if they are missing, behind or forced, and tell whether it did.
 
     If ``change`` is all that they are behind by, only what it touched is recomputed.
@@ -68,7 +70,9 @@ def update_metrics(warehouse: Warehouse, change: MatchChange) -> DataFrame:
             update_matches = partial(warehouse.delete, PLAYER_MATCH_STATS, change.dropped)
         else:
             seasons = seasons.union(roster_entries(change.added.headers, change.added.rosters).select(*PLAYER_SEASON))
-            update_matches = partial(warehouse.append, PLAYER_MATCH_STATS, player_match_stats(*change.added), change.dropped)
+            update_matches = partial(
+                warehouse.append, PLAYER_MATCH_STATS, player_match_stats(*change.added), change.dropped
+            )
         touched, _ = concurrently(warehouse.spark, partial(warehouse.store_keys, seasons.distinct()), update_matches)
 
         their_matches = warehouse.read(PLAYER_MATCH_STATS).join(touched.rows, PLAYER_SEASON, "left_semi")

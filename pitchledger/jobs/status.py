@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from pitchledger.functions.fixed_point import from_units, to_units
 from pitchledger.functions.events import EVENT_TOTALS
 from pitchledger.functions.expressions import named, stacked, sums, with_columns
+from pitchledger.functions.fixed_point import from_units, to_units
 from pitchledger.operators.changes import IS_FAILURE
 from pitchledger.sources.warehouse import (
     EVENTS,
     FILE_REPORTS,
-    MANIFEST,
     MATCHES,
     METRIC_TABLES,
     PLAYER_MATCH_STATS,
@@ -24,7 +23,7 @@ def warehouse_status(warehouse: Warehouse) -> DataFrame:
     """One row: how often and when the warehouse was loaded, and what its manifest says it holds."""
     facts = [
         warehouse.read(RUNS).selectExpr("true AS is_run", "run_at"),
-        warehouse.read(MANIFEST).select("is_owner", "n_events"),
+        warehouse.manifest.select("is_owner", "n_events"),
         warehouse.read(MATCHES).where("corrected").select("corrected"),
     ]
     return stacked(facts).agg(
@@ -54,8 +53,12 @@ def match_inventory(warehouse: Warehouse) -> DataFrame:
         ]
     )
     totals = rows.where("match_id IS NOT NULL").groupBy("match_id").agg(*sums(*counts), *named(xg=EVENT_TOTALS["xg"]))
-    metrics = warehouse.read(PLAYER_MATCH_STATS).groupBy("match_id").agg(*named(stat_rows="count(*)", player_goals="sum(goals)"))
-    sources = warehouse.read(MANIFEST).where("is_owner")
+    metrics = (
+        warehouse.read(PLAYER_MATCH_STATS)
+        .groupBy("match_id")
+        .agg(*named(stat_rows="count(*)", player_goals="sum(goals)"))
+    )
+    sources = warehouse.manifest.where("is_owner")
     inventory = (
         totals.join(headers, "match_id", "left")
         .join(sources.selectExpr("match_id", "source_path", "sha256", "ingested_in AS written_in"), "match_id", "left")
@@ -96,7 +99,7 @@ def quarantine(warehouse: Warehouse) -> DataFrame:
 
     That data is the claimed match for an invalid file, and any match stored from the path for an unreadable one.
     """
-    owners = warehouse.read(MANIFEST).where("is_owner")
+    owners = warehouse.manifest.where("is_owner")
     failures = warehouse.read(FILE_REPORTS).where(IS_FAILURE)
     repeats = failures.groupBy("path").agg(*named(failed_runs="count(*)"))
     latest = last_file_report(warehouse)
@@ -106,5 +109,7 @@ def quarantine(warehouse: Warehouse) -> DataFrame:
     return (
         invalid.unionByName(unreadable)
         .join(repeats, "path")
-        .selectExpr("path", "match_id", "code", "location", "failed_runs", "kept IS NOT NULL AS last_good_kept", "message")
+        .selectExpr(
+            "path", "match_id", "code", "location", "failed_runs", "kept IS NOT NULL AS last_good_kept", "message"
+        )
     )

@@ -5,23 +5,22 @@ from pyspark.sql import DataFrame
 from pitchledger import schemas
 from pitchledger.operators.tracking import player_match_movement, player_season_movement
 from pitchledger.sources.parquet import read_parquet, write_parquet
-from pitchledger.sources.seasons import read_by_season, with_season, write_by_season
+from pitchledger.sources.seasons import write_by_season
 
 
-def archive_tracking(samples: DataFrame, headers: DataFrame, folder: str) -> DataFrame:
+def archive_tracking(samples: DataFrame, headers: DataFrame, rosters: DataFrame, folder: str) -> DataFrame:
     """Write ``samples``, ``player_matches`` and ``player_seasons`` under a new folder and return the last.
 
     Samples lie in folders by competition and season, sorted by match, player and clock, so that a filter on one
     match skips almost all row groups. Those without a header are archived but not summarised.
     """
     spark = samples.sparkSession
-    placed = with_season(samples.select(*schemas.POSITION_SAMPLES.names), headers)
-    write_by_season(placed, f"{folder}/samples", ["match_id", "player_id", "clock"])
-    archived = read_by_season(spark, f"{folder}/samples", placed.schema)
+    samples = samples.select(*schemas.POSITION_SAMPLES.names)
+    archived = write_by_season(samples, headers, f"{folder}/samples", ["match_id", "player_id", "clock"])
 
     def publish(name: str, summary: DataFrame) -> DataFrame:
         write_parquet(summary, f"{folder}/{name}")
         return read_parquet(spark, summary.schema, f"{folder}/{name}")
 
-    per_match = publish("player_matches", player_match_movement(archived.where("season IS NOT NULL")))
+    per_match = publish("player_matches", player_match_movement(archived.where("season IS NOT NULL"), rosters))
     return publish("player_seasons", player_season_movement(per_match))

@@ -29,7 +29,9 @@ def shot_goal_model(headers: DataFrame, events: DataFrame, folder: str, cut_off:
     return _train_and_score(with_split(headers, cut_off), shots, "is_goal", "p_goal", folder)
 
 
-def pass_completion_model(headers: DataFrame, events: DataFrame, folder: str, cut_off: str = DEFAULT_CUT_OFF) -> Trained:
+def pass_completion_model(
+    headers: DataFrame, events: DataFrame, folder: str, cut_off: str = DEFAULT_CUT_OFF
+) -> Trained:
     """The chance that each pass would be completed, against which passers can be judged."""
     passes = events.where(IS_PASS).selectExpr(
         "match_id", "event_id", "player_id", "x", "y", "outcome = 'complete' AS completed"
@@ -56,7 +58,9 @@ def _train_and_score(matches: DataFrame, attempts: DataFrame, label: str, column
         fit_classifier(cells.where("NOT held_out"), _FEATURES, 2, folder)
         probability = load_probability(folder)
         baseline = _bounded(f"{measured['base_rate'] or 0}D")
-        losses = cells.where("held_out").selectExpr("coalesce(sum(weight), 0)", _log_loss(probability), _log_loss(baseline))
+        losses = cells.where("held_out").selectExpr(
+            "coalesce(sum(weight), 0)", _log_loss(probability), _log_loss(baseline)
+        )
         evaluation = report(spark, folder, Evaluation("log_loss", *losses.first()))
     return Trained(with_columns(attempts, **{column: probability}), evaluation)
 

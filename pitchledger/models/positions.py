@@ -42,7 +42,9 @@ def position_model(
         .selectExpr("match_id", "player_id", "position", "held_out", label, *_TRAITS),
         commonest="mode(IF(held_out, NULL, label), true)",
     )
-    examples = entries.where("label IS NOT NULL AND NOT held_out").groupBy("label", *_TRAITS).agg(*named(weight="count(*)"))
+    examples = (
+        entries.where("label IS NOT NULL AND NOT held_out").groupBy("label", *_TRAITS).agg(*named(weight="count(*)"))
+    )
     fit_classifier(examples, list(_TRAITS), len(FIELD_POSITIONS), folder)
 
     scores = zip(load_scores(list(_TRAITS), folder), FIELD_POSITIONS)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.distributed.scratch import materialize
+from pitchledger.distributed.skew import first_per
 from pitchledger.functions.expressions import named, or_zero, stacked, sums, words
 from pitchledger.operators.matches import score_reconciliation
 from pitchledger.sources.dataset import MatchTables
@@ -82,15 +83,19 @@ def manifest_disagreements(tables: MatchTables, manifest: DataFrame) -> DataFram
 def broken_references(tables: MatchTables) -> DataFrame:
     """Per match and problem, the rows that point to a missing match, side or player."""
     headers = tables.headers.select("match_id", "home_team_id", "away_team_id")
-    rosters = tables.rosters.where("match_id IS NOT NULL")
-    # Every id that an event mentions is looked up once per match, however many events mention it.
+    # Events are counted per id that they mention, so each id is looked up once per match.
+    actors = tables.events.groupBy("match_id", "team_id", "player_id").count()
+    recipients = tables.events.where("recipient_id IS NOT NULL").groupBy("match_id", "recipient_id").count()
+    roles = [
+        actors.selectExpr("match_id", "stack(2, team_id, count, 0L, player_id, 0L, count) AS (id, as_team, as_actor)"),
+        recipients.toDF("match_id", "id", "as_recipient"),
+        tables.rosters.selectExpr("match_id", "player_id AS id", "1L AS as_listed"),
+    ]
     mentions = (
-        tables.events.where("match_id IS NOT NULL")
-        .selectExpr("match_id", "stack(3, 'team', team_id, 'actor', player_id, 'recipient', recipient_id) AS (role, id)")
-        .where("id IS NOT NULL")
-        .union(rosters.selectExpr("match_id", "'listed'", "player_id"))
+        stacked(roles)
+        .where("match_id IS NOT NULL")
         .groupBy("match_id", "id")
-        .agg(*named(**{f"as_{role}": f"count_if(role = '{role}')" for role in ("team", "actor", "recipient", "listed")}))
+        .agg(*sums("as_team", "as_actor", "as_recipient", "as_listed"))
     )
     headless = {"event_without_header": "sum(as_actor)", "roster_without_header": "sum(as_listed)"}
     with_header = {
@@ -133,13 +138,8 @@ def invariant_checks(tables: MatchTables, manifest: DataFrame) -> DataFrame:
         .unpivot("match_id", list(amounts), "check_name", "amount")
         .where("amount > 0")
     )
-    # Spark keeps only each task's first rows for a ranking that is cut short, so no check fills one task.
-    samples = (
-        findings.where(f"check_name IN ({words(by_match)}) AND match_id IS NOT NULL")
-        .selectExpr("*", "row_number() OVER (PARTITION BY check_name ORDER BY match_id) AS position")
-        .where(f"position <= {SAMPLE_SIZE}")
-        .selectExpr("check_name", "0L", "match_id")
-    )
+    offenders = findings.where(f"check_name IN ({words(by_match)}) AND match_id IS NOT NULL")
+    samples = first_per(offenders, ["check_name"], ["match_id"], SAMPLE_SIZE).selectExpr("check_name", "0L", "match_id")
     every_check = manifest.sparkSession.sql(f"SELECT explode(array({words(amounts)})), 0L, NULL")
     return (
         findings.selectExpr("check_name", "amount", "bigint(NULL) AS sample_id")

@@ -1,94 +1,81 @@
-"""What a load or a merge changes: decisions per match, the report per file, and the next manifest."""
+"""Change capture: what a load has to do about each file, what it then reports, and the manifest it leaves."""
 
 from pyspark.sql import DataFrame
 
-from pitchledger import schemas
-from pitchledger.functions.expressions import named, or_zero
-from pitchledger.operators.flatten import flatten
-from pitchledger.operators.ownership import last_per, owners
-from pitchledger.sources.dataset import MatchTables
+from pitchledger.distributed.skew import look_up
+from pitchledger.functions.expressions import named, stacked, with_columns
+from pitchledger.operators.ownership import owners
 
 IS_FAILURE = "status IN ('unreadable', 'invalid')"
 
 
-def decide_matches(claims: DataFrame, manifest: DataFrame, stored_counts: DataFrame) -> DataFrame:
-    """One row per match that is claimed or recorded, with its owner's ``path`` and ``sha256`` and a ``decision``.
+def classify_files(claims: DataFrame, manifest: DataFrame, stored_counts: DataFrame) -> DataFrame:
+    """Pair scanned files with their manifest ``record`` by ``path`` and ``match_id``, and give each a ``status``.
 
-    - ``unchanged``: it is stored from this path and these bytes, and all its recorded rows are still there.
-    - ``pending``: its owner has to be validated and, if it passes, stored.
-    - ``unclaimed``: no scanned file claims it. It goes only if the file it is ``stored_from`` has gone too.
+    - ``unreadable``: the file claims no match.
+    - ``shadowed``: another file owns its match.
+    - ``unchanged``: its match is stored from this path and these bytes, and the rows are all still there.
+    - ``pending``: any other owner. It has to be validated and, if it passes, stored.
+    - ``unclaimed``: a match was stored from here, and no scanned file claims it any more.
+    - null: any other record without a scanned file.
     """
-    claimed = owners(claims).selectExpr("claim AS match_id", "path", "sha256")
-    recorded = manifest.where("is_owner").selectExpr(
-        "match_id",
-        "source_path AS stored_from",
-        "sha256 AS stored_sha256",
-        "array(1L, n_players, n_events) AS recorded_rows",
-    )
-    stored = stored_counts.selectExpr("match_id", "array(n_headers, n_players, n_events) AS stored_rows")
-    decision = """
-        CASE WHEN path IS NULL THEN 'unclaimed'
-             WHEN path = stored_from AND sha256 = stored_sha256 AND stored_rows = recorded_rows THEN 'unchanged'
+    scanned = with_columns(claims.withColumnRenamed("claim", "match_id"), scanned="true")
+    recorded = manifest.selectExpr("source_path AS path", "match_id", "struct(* EXCEPT (source_path)) AS record")
+    claimed = owners(claims).selectExpr("claim AS match_id", "path AS owner_path")
+    status = """
+        CASE WHEN scanned IS NULL THEN IF(record.is_owner AND owner_path IS NULL, 'unclaimed', NULL)
+             WHEN match_id IS NULL THEN 'unreadable'
+             WHEN path != owner_path THEN 'shadowed'
+             WHEN record.is_owner AND sha256 = record.sha256
+                  AND n_headers = 1 AND n_players = record.n_players AND n_events = record.n_events THEN 'unchanged'
              ELSE 'pending'
-        END AS decision
+        END
     """
+    paired = scanned.join(recorded, ["path", "match_id"], "full")
     return (
-        claimed.join(recorded, "match_id", "full")
-        .join(stored, "match_id", "left")
-        .selectExpr("match_id", "path", "sha256", "stored_from", "stored_rows IS NOT NULL AS has_rows", decision)
+        look_up(paired, claimed.join(stored_counts, "match_id", "left"), ["match_id"], "left")
+        .select(*paired.columns, *named(has_rows="n_headers IS NOT NULL", status=status))
+        .drop("scanned")
     )
 
 
-def file_report(claims: DataFrame, decisions: DataFrame, checked: DataFrame, removed: DataFrame) -> DataFrame:
-    """What a load did with every scanned file and removed match, and why a file failed."""
-    verdicts = decisions.selectExpr("match_id", "path AS owner_path", "decision").join(
-        checked.selectExpr("claim AS match_id", "fault"), "match_id", "left"
-    )
-    status = """
-        CASE WHEN path != owner_path THEN 'shadowed'
-             WHEN decision = 'unchanged' THEN 'unchanged'
-             WHEN fault IS NOT NULL THEN 'invalid'
-             ELSE 'processed'
-        END AS status
-    """
-    claimants = (
-        claims.selectExpr("path", "claim AS match_id")
-        .join(verdicts, "match_id")
-        .selectExpr("path", "match_id", status, "IF(path = owner_path, fault, NULL) AS fault")
-        .selectExpr("path", "match_id", "status", "fault.*")
+def file_report(files: DataFrame, checked: DataFrame, removed: DataFrame) -> DataFrame:
+    """What a load did with every scanned file and removed match, once the pending ``files`` are ``checked``."""
+    settled = files.where("status IN ('unreadable', 'shadowed', 'unchanged')").selectExpr(
+        "path",
+        "match_id",
+        "status",
+        "IF(status = 'unreadable', 'unreadable_match_id', NULL) AS code",
+        "string(NULL) AS location",
+        "IF(status = 'unreadable', 'no match id can be read from the file', NULL) AS message",
     )
-    unreadable = claims.where("claim IS NULL").selectExpr(
-        "path", "NULL", "'unreadable'", "'unreadable_match_id'", "NULL", "'no match id can be read from the file'"
+    validated = checked.selectExpr(
+        "path", "claim AS match_id", "IF(fault IS NULL, 'processed', 'invalid') AS status", "fault.*"
     )
-    gone = removed.selectExpr("path", "match_id", "'removed'", "NULL", "NULL", "NULL")
-    return claimants.union(unreadable).union(gone)
+    return stacked([settled, validated, removed.selectExpr("path", "match_id", "'removed' AS status")])
 
 
-def next_manifest(
-    manifest: DataFrame, claims: DataFrame, decisions: DataFrame, written: DataFrame, removed: DataFrame
-) -> DataFrame:
-    """The manifest after a load that stored the owner records ``written`` and dropped the matches ``removed``.
+def surviving_records(files: DataFrame, changed_matches: DataFrame) -> DataFrame:
+    """The next manifest, less the records of the files that a load has just stored.
 
-    An owner record always describes the stored version of its match, even after that file or a later owner has
-    failed. Other shadowed files are recorded with their current hash and what is known of their last load.
+    An owner record describes the stored version of its match until that is replaced or removed, even if the
+    file or a later owner has failed. Other shadowed files get their current hash and keep their last counts.
     """
-    record_key = ["source_path", "match_id"]
-    superseded = written.select("match_id").union(removed.select("match_id"))
-    stored = manifest.where("is_owner").join(superseded, "match_id", "left_anti").unionByName(written)
-    shadowed = (
-        claims.selectExpr("path AS source_path", "claim AS match_id", "sha256")
-        .join(decisions.select("match_id", "path"), "match_id")
-        .where("source_path != path")
-        .join(stored, record_key, "left_anti")
-        .join(manifest.drop("sha256"), record_key, "left")
-        .select(
-            *record_key,
-            *("sha256", "ingested_in", "ingested_at"),
-            *named(is_owner="false"),
-            *or_zero("n_events", "n_players"),
+    still_stored = "(record.is_owner AND changed IS NULL) IS TRUE"
+    return (
+        files.join(changed_matches.selectExpr("match_id", "true AS changed"), "match_id", "left")
+        .where(f"{still_stored} OR status = 'shadowed'")
+        .selectExpr(
+            "path AS source_path",
+            f"IF({still_stored}, record.sha256, sha256) AS sha256",
+            "match_id",
+            f"{still_stored} AS is_owner",
+            "coalesce(record.n_events, 0) AS n_events",
+            "coalesce(record.n_players, 0) AS n_players",
+            "record.ingested_in",
+            "record.ingested_at",
         )
     )
-    return stored.unionByName(shadowed)
 
 
 def vanished_matches(manifest: DataFrame, listing: DataFrame) -> DataFrame:
@@ -100,54 +87,3 @@ def vanished_matches(manifest: DataFrame, listing: DataFrame) -> DataFrame:
         .where("vanished")
         .select("match_id")
     )
-
-
-def latest_exports(exports: DataFrame) -> DataFrame:
-    """Each match's export with the highest id, once."""
-    return last_per(exports, "match_id", ["export_id"])
-
-
-def correction_diff(stored: MatchTables, exports: DataFrame) -> DataFrame:
-    """What each stored match's latest export would change in its header, events and roster."""
-    incoming = flatten(latest_exports(exports))
-    described = [column for column in schemas.HEADERS.names if column not in ("match_id", "corrected")]
-
-    def header(headers: DataFrame, name: str) -> DataFrame:
-        return headers.selectExpr("match_id", f"struct({', '.join(described)}) AS {name}")
-
-    headers = header(stored.headers, "old").join(header(incoming.headers, "new"), "match_id")
-    exported = exports.select("match_id")
-    events = _row_changes(stored.events.join(exported, "match_id", "left_semi"), incoming.events, "event_id", "events")
-    players = _row_changes(
-        stored.rosters.join(exported, "match_id", "left_semi"), incoming.rosters, "player_id", "players"
-    )
-    return (
-        headers.join(events, "match_id", "left")
-        .join(players, "match_id", "left")
-        .select(
-            "match_id",
-            *named(
-                header_changed="old != new",
-                score_changed="old.score_home != new.score_home OR old.score_away != new.score_away",
-            ),
-            *or_zero(*events.columns[1:], *players.columns[1:]),
-        )
-    )
-
-
-def _row_changes(old: DataFrame, new: DataFrame, row_id: str, label: str) -> DataFrame:
-    """Per match, how many ids only ``new`` has, only ``old`` has, or both have with rows that differ."""
-    rows = old.selectExpr("*", "true AS is_old").unionByName(new.selectExpr("*", "false AS is_old"))
-    whole_row = f"struct({', '.join(old.columns)})"
-    counts = {
-        f"{label}_added": "count_if(NOT in_old)",
-        f"{label}_removed": "count_if(NOT in_new)",
-        f"{label}_changed": "count_if(in_old AND in_new AND differs)",
-    }
-    return (
-        rows.where(f"{row_id} IS NOT NULL")
-        .groupBy("match_id", row_id)
-        .agg(*named(in_old="any(is_old)", in_new="any(NOT is_old)", differs=f"min({whole_row}) != max({whole_row})"))
-        .groupBy("match_id")
-        .agg(*named(**counts))
-    )

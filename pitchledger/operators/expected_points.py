@@ -12,28 +12,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pitchledger.distributed.scratch import materialize
+from pitchledger.distributed.sizing import oversized_groups, task_count
+from pitchledger.distributed.skew import look_up
 from pitchledger.functions.events import IS_SHOT
-from pitchledger.functions.expressions import named
+from pitchledger.functions.expressions import named, with_columns
 from pitchledger.operators.teams import POINTS_PER_WIN
 
-# A match with more chances than this is cut into bundles of about this size, which are then merged.
-BUNDLE_CHANCES = 512
-MERGE_FAN_IN = 32
+# Adding chances one by one takes quadratic time. A match with more than this many is therefore dealt out to
+# small bundles, whose distributions are merged as a tree.
+MAX_CHANCES = 512
+BUNDLES_PER_MAX_CHANCES = 16
+MERGE_FAN_IN = 128
 COPY_BLOCK = 500_000
 
 
-def expected_points(headers: DataFrame, events: DataFrame, bundle_chances: int = BUNDLE_CHANCES) -> DataFrame:
+def expected_points(headers: DataFrame, events: DataFrame, max_chances: int = MAX_CHANCES) -> DataFrame:
     """Per match, the probabilities of the three results and the points that each side could expect."""
     shots = events.where(f"{IS_SHOT} AND xg IS NOT NULL AND match_id IS NOT NULL").select("match_id", "team_id", "xg")
-    sizes = shots.groupBy("match_id").agg(*named(bundles=f"ceil(count(*) / {bundle_chances})"))
-    crowded = sizes.where("bundles > 1")
-    most_bundles = crowded.selectExpr("max(bundles)").first()[0]
-    if most_bundles is None:
-        leads = _convolve_chances(_chances(headers, shots), "match_id")
-    else:
-        ordinary = _convolve_chances(_chances(headers, shots.join(crowded, "match_id", "left_anti")), "match_id")
-        bundled = _chances(headers, _into_bundles(shots.join(crowded, "match_id")))
-        leads = ordinary.unionByName(_merge_bundles(_convolve_chances(bundled, "match_id", "bundle"), most_bundles))
+    crowded = oversized_groups(shots, ["match_id"], max_chances)
+    leads = _convolve_chances(_chances(headers, shots.where(f"NOT ({crowded or 'false'})")), "match_id")
+    if crowded:
+        bundle_chances = math.ceil(max_chances / BUNDLES_PER_MAX_CHANCES)
+        leads = leads.unionByName(_convolve_in_bundles(headers, shots.where(crowded), bundle_chances))
 
     def probability(comparison: str, without_chances: int) -> str:
         selected = f"filter(odds, (p, i) -> lowest + i {comparison} 0)"
@@ -73,26 +74,29 @@ def _convolve_chances(chances: DataFrame, *keys: str) -> DataFrame:
     return chances.groupBy(*keys).agg(*named(lowest="sum(lowest)", odds=odds))
 
 
-def _into_bundles(shots: DataFrame) -> DataFrame:
-    """Deal a match's shots out to its ``bundles`` by a hash, so that a retried task deals the same way.
+def _convolve_in_bundles(headers: DataFrame, shots: DataFrame, bundle_chances: int) -> DataFrame:
+    """One distribution per match, with no task holding more than a bundle of its chances.
 
-    Equal shots would all get one hash, so they are counted and then numbered afresh, a block at a time.
+    Shots are dealt by a hash, so that a retried task deals the same way. Equal shots would all get one hash, so
+    they are counted and then numbered afresh, a block at a time.
     """
-    return (
-        shots.groupBy("match_id", "bundles", "team_id", "xg")
-        .count()
+    tasks = task_count(shots)
+    alike = materialize(shots.groupBy("match_id", "team_id", "xg").count(), "crowded-shots")
+    sizes = alike.groupBy("match_id").agg(*named(bundles=f"ceil(sum(count) / {bundle_chances})"))
+    dealt = (
+        look_up(alike, sizes, ["match_id"])
         .selectExpr("*", f"explode(sequence(0, count - 1, {COPY_BLOCK})) AS block_start")
-        .repartition("match_id", "team_id", "xg", "block_start")
+        .repartition(tasks, "match_id", "team_id", "xg", "block_start")
         .selectExpr("*", f"explode(sequence(block_start, least(block_start + {COPY_BLOCK}, count) - 1)) AS copy")
-        .selectExpr("match_id", "team_id", "xg", f"pmod(xxhash64(team_id, xg, copy), bundles) AS bundle")
+        .selectExpr("match_id", "team_id", "xg", "pmod(xxhash64(team_id, xg, copy), bundles) AS bundle")
     )
-
-
-def _merge_bundles(leads: DataFrame, bundles: int) -> DataFrame:
-    """Convolve each match's bundles as a tree, a few at a time."""
+    leads = _convolve_chances(_chances(headers, dealt).repartition(tasks, "match_id", "bundle"), "match_id", "bundle")
+    bundles = sizes.selectExpr("max(bundles)").first()[0]
     while bundles > 1:
         leads = (
-            leads.groupBy("match_id", *named(bundle=f"bundle DIV {MERGE_FAN_IN}"))
+            with_columns(leads, bundle=f"bundle DIV {MERGE_FAN_IN}")
+            .repartition(tasks, "match_id", "bundle")
+            .groupBy("match_id", "bundle")
             .agg(*named(lowest="sum(lowest)", parts="sort_array(collect_list(odds))"))
             .mapInArrow(_convolve_parts, "match_id long, bundle long, lowest long, odds array<double>")
         )

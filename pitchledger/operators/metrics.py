@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from pitchledger import schemas
-from pitchledger.functions.fixed_point import UNITS, percentage, rounded, rounded_ratio, to_units
 from pitchledger.functions.events import EVENT_TOTALS
 from pitchledger.functions.expressions import named, or_zero, sums, with_columns
+from pitchledger.functions.fixed_point import UNITS, from_units, percentage, rounded, rounded_ratio, to_units
 
 PLAYER_SEASON = schemas.PLAYER_SEASON_KEY.names
 
@@ -14,10 +14,12 @@ MIN_MINUTES_FOR_RATES = 30
 
 
 def player_event_counts(events: DataFrame) -> DataFrame:
-    """All event totals per match and acting player, in one pass. Works on a table or a stream.
+    """All event totals per match and acting player, on the roster or not. Works on a table or a stream."""
+    return with_columns(exact_event_counts(events), xg=from_units("xg"))
 
-    ``xg`` is in fixed-point units, and null without a rated shot.
-    """
+
+def exact_event_counts(events: DataFrame) -> DataFrame:
+    """The same for further arithmetic: ``xg`` is in fixed-point units, and null without a rated shot."""
     return events.where("match_id IS NOT NULL").groupBy("match_id", "player_id").agg(*named(**EVENT_TOTALS))
 
 
@@ -34,7 +36,7 @@ def player_match_stats(headers: DataFrame, rosters: DataFrame, events: DataFrame
     aggregated before the join, so only their totals are shuffled.
     """
     entries = roster_entries(headers, rosters)
-    counted = entries.join(player_event_counts(events), ["match_id", "player_id"], "left")
+    counted = entries.join(exact_event_counts(events), ["match_id", "player_id"], "left")
     return with_columns(
         counted.select(*entries.columns, *or_zero(*EVENT_TOTALS)),
         xg=rounded("xg", 4),

@@ -4,19 +4,9 @@ The owner is the claimant in the batch with the highest rank, then the one with
 times play no part, so a broken correction is reported instead of being passed over for its original.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-
-def last_per(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The greatest row by ``order`` for each ``key``.
-
-    Spark applies the cut in every task before the shuffle, so a key with many rows is no burden.
-    """
-    descending = ", ".join(f"{column} DESC" for column in order)
-    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {descending}) AS _place")
-    return ranked.where("_place = 1").drop("_place")
+from pitchledger.distributed.skew import last_per, look_up
 
 
 def owners(claims: DataFrame) -> DataFrame:
@@ -28,4 +18,5 @@ def file_roles(claims: DataFrame) -> DataFrame:
     """Each file as the owner of its match, shadowed by the owner, or unreadable."""
     winners = owners(claims).selectExpr("claim", "path AS owner_path")
     role = "CASE WHEN claim IS NULL THEN 'unreadable' WHEN path = owner_path THEN 'owner' ELSE 'shadowed' END"
-    return claims.join(winners, "claim", "left").selectExpr("path", "claim AS match_id", f"{role} AS role", "owner_path")
+    with_owner = look_up(claims, winners, ["claim"], "left")
+    return with_owner.selectExpr("path", "claim AS match_id", f"{role} AS role", "owner_path")

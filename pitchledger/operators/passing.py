@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.distributed.pagerank import pagerank
 from pitchledger.distributed.scratch import materialize
+from pitchledger.distributed.skew import look_up
 from pitchledger.functions.events import IS_COMPLETED_PASS
 from pitchledger.functions.expressions import named, sums
 
@@ -17,7 +18,7 @@ def pass_network(headers: DataFrame, events: DataFrame) -> DataFrame:
     links = materialize(_links(headers, events), "pass-links")
     made = links.groupBy(*SQUAD, "player_id").agg(*named(made="sum(passes)"))
     both_ways = f"PARTITION BY {', '.join(SQUAD)}, least({', '.join(PAIR)}), greatest({', '.join(PAIR)})"
-    return links.join(made, [*SQUAD, "player_id"]).select(
+    return look_up(links, made, [*SQUAD, "player_id"]).select(
         *links.columns, *named(share="passes / made", return_passes=f"sum(passes) OVER ({both_ways}) - passes")
     )
 

@@ -1,10 +1,10 @@
-"""Signs of trouble that do not stop a load: suspect matches, and keys that the load would ignore."""
+"""The quality of the supplier's feed: suspect matches, common faults, and keys that a load would ignore."""
 
 from pyspark.sql import DataFrame
 
 from pitchledger import schemas
 from pitchledger.functions.events import KNOWN_POSITIONS
-from pitchledger.functions.expressions import named, sums, words
+from pitchledger.functions.expressions import computed_once, named, words
 from pitchledger.operators.documents import member
 
 LISTED_ORPHANS = 10
@@ -12,10 +12,21 @@ LISTED_ORPHANS = 10
 # The objects of a document with the keys that each may have.
 _OBJECT_LEVELS = {"root": schemas.MATCH, "home_team": schemas.TEAM, "away_team": schemas.TEAM, "score": schemas.SCORE}
 _LIST_LEVELS = {"players": schemas.PLAYER, "events": schemas.EVENT}
+_DELIVERY_SPAN = {"first_delivery": "min(delivery)", "last_delivery": "max(delivery)"}
 
 
 def match_warnings(matches: DataFrame, *carried: str) -> DataFrame:
-    """``match_id``, ``code`` and ``detail`` of each warning about whole matches, after the ``carried`` columns.
+    """``match_id``, ``code`` and ``detail`` of each warning about whole matches, after the ``carried`` columns."""
+    return warning_rows(with_warnings(matches), *carried)
+
+
+def warning_rows(matches: DataFrame, *carried: str) -> DataFrame:
+    """One row per entry that applies in the result of ``with_warnings``."""
+    return matches.selectExpr(*carried, "match_id", "explode(warnings) AS (code, detail)").where("detail IS NOT NULL")
+
+
+def with_warnings(matches: DataFrame) -> DataFrame:
+    """Add ``warnings``, a map from each code to its detail, which is null if the match is sound in that respect.
 
     Each match is judged on its own, so this works on a table or a stream and needs no shuffle.
     """
@@ -46,10 +57,18 @@ def match_warnings(matches: DataFrame, *carried: str) -> DataFrame:
             'missing_outcome',
             IF(undecided > 0, concat(undecided, ' event(s) have no outcome'), NULL))
     """
+    return computed_once(matches.select("*", *facts), "warnings", details).select(*matches.columns, "warnings")
+
+
+def fault_summary(checked: DataFrame) -> DataFrame:
+    """Validated file versions counted by the ``code`` and ``field`` of their fault, for feedback to the supplier.
+
+    A field is a location without its list positions, and the oldest version serves as an example.
+    """
     return (
-        matches.select(*carried, "match_id", "score", *facts)
-        .selectExpr(*carried, "match_id", f"explode({details}) AS (code, detail)")
-        .where("detail IS NOT NULL")
+        checked.where("fault IS NOT NULL")
+        .groupBy(*named(code="fault.code", field=r"regexp_replace(fault.location, r'\[\d+\]', '[]')"))
+        .agg(*named(versions="count(*)", **_DELIVERY_SPAN, example_version_id="min(version_id)"))
     )
 
 
@@ -75,9 +94,5 @@ def schema_drift(documents: DataFrame) -> DataFrame:
         .groupBy("level", "field", "version_id", "delivery")
         .agg(*named(occurrences="count(*)"))
         .groupBy("level", "field")
-        .agg(
-            *named(versions="count(*)"),
-            *sums("occurrences"),
-            *named(first_delivery="min(delivery)", last_delivery="max(delivery)"),
-        )
+        .agg(*named(versions="count(*)", occurrences="sum(occurrences)", **_DELIVERY_SPAN))
     )

@@ -6,9 +6,9 @@ All of it looks at on-ball events (passes, shots and dribbles) in play order.
 from pyspark.sql import DataFrame
 
 from pitchledger.distributed.ordered import OrderedGroups
-from pitchledger.functions.fixed_point import UNITS, from_units, to_units
 from pitchledger.functions.events import CLOCK_SECOND, FINAL_THIRD_START, IS_ON_BALL, IS_PASS, PLAY_ORDER
 from pitchledger.functions.expressions import named, sums, with_columns
+from pitchledger.functions.fixed_point import UNITS, from_units, to_units
 from pitchledger.operators.metrics import PLAYER_SEASON
 
 PROGRESSIVE_GAIN = 10
@@ -60,7 +60,9 @@ def possession_chains(events: DataFrame) -> DataFrame:
     """Unbroken spells of one team on the ball. A shot, an incomplete action or the other team ends one."""
     releases_ball = "type = 'shot' OR outcome <=> 'incomplete'"
     # Endings are aggregated as numbers, which keeps the aggregation hashed rather than sorted.
-    ending_no = "CASE WHEN outcome = 'goal' THEN 1 WHEN type = 'shot' THEN 2 WHEN outcome = 'incomplete' THEN 3 ELSE 4 END"
+    ending_no = (
+        "CASE WHEN outcome = 'goal' THEN 1 WHEN type = 'shot' THEN 2 WHEN outcome = 'incomplete' THEN 3 ELSE 4 END"
+    )
     chains = (
         _on_ball(events)
         .with_adjacent(holder=f"lag(IF({releases_ball}, NULL, team_id))")

@@ -1,7 +1,6 @@
 """Standings and ratings of teams, from declared scores."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchledger.distributed.linear import solve_linear
 from pitchledger.distributed.ordered import with_standing
 from pitchledger.distributed.scratch import Scratch, materialize
-from pitchledger.functions.expressions import named, record, sums, with_columns
+from pitchledger.functions.expressions import named, record, stacked, sums, with_columns
 from pitchledger.operators.matches import VIEWPOINTS
 
 POINTS_PER_WIN = 3
@@ -104,10 +103,12 @@ def team_elo(headers: DataFrame) -> DataFrame:
     history = [scratch.keep(meetings.select("team_id").distinct().select("team_id", *unrated))]
     for month in sorted(measured["months"]):
         history.append(scratch.keep(_play_month(history[-1], meetings.where(F.col("match_month") == month))))
-    return reduce(DataFrame.unionByName, history).where("matches > 0")
+    return stacked(history).where("matches > 0")
 
 
 def _play_month(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
+    """One row per team is an evenly spread side to build hash joins from, however many matches a team plays."""
+    ratings = ratings.hint("shuffle_hash")
     own = ratings.selectExpr("team_id", "rating_after AS rating_before")
     opponents = ratings.selectExpr("team_id AS opponent_id", "rating_after AS opponent_rating")
     expected = f"matches / (1 + pow(10, (opponent_rating - rating_before) / {ELO_SCALE}))"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from pitchledger.distributed.ordered import OrderedGroups
 from pitchledger.functions.events import FINAL_THIRD_START, metres
-from pitchledger.functions.expressions import named, sums
+from pitchledger.functions.expressions import named, or_zero, sums
 from pitchledger.operators.metrics import PLAYER_SEASON
 
 # Over a longer gap between samples the player's path is unknown, so it adds neither time nor distance.
@@ -16,15 +16,16 @@ MAX_GAP_SECONDS = 30
 MAX_SPEED = 12
 
 
-def player_match_movement(samples: DataFrame) -> DataFrame:
+def player_match_movement(samples: DataFrame, rosters: DataFrame) -> DataFrame:
     """Per player and match: where they were on average, and how far they ran while they were tracked.
 
-    The samples carry their match's ``competition`` and ``season``.
+    The samples carry their match's ``competition`` and ``season``. ``minutes`` from the roster, 0 for a player who
+    is not on it, show how much of their playing time was tracked.
     """
     stride = metres("x - last_x", "y - last_y")
     elapsed = "clock - last_clock"
     tracked = f"{elapsed} <= {MAX_GAP_SECONDS} AND {stride} <= {MAX_SPEED} * ({elapsed})"
-    return (
+    movement = (
         OrderedGroups.of(samples, ["match_id", "player_id"], ["clock", "x", "y"])
         .with_adjacent(last_clock="lag(clock)", last_x="lag(x)", last_y="lag(y)")
         .rows.groupBy("match_id", *PLAYER_SEASON)
@@ -39,6 +40,7 @@ def player_match_movement(samples: DataFrame) -> DataFrame:
             )
         )
     )
+    return movement.join(rosters, ["match_id", "player_id"], "left").select(*movement.columns, *or_zero("minutes"))
 
 
 def player_season_movement(match_movement: DataFrame) -> DataFrame:
@@ -46,6 +48,6 @@ def player_season_movement(match_movement: DataFrame) -> DataFrame:
     means = {mean: f"sum({mean} * samples) / sum(samples)" for mean in ("mean_x", "mean_y")}
     return match_movement.groupBy(*PLAYER_SEASON).agg(
         *named(matches="count(*)"),
-        *sums("samples", "final_third_samples", "tracked_seconds", "distance_m"),
+        *sums("minutes", "samples", "final_third_samples", "tracked_seconds", "distance_m"),
         *named(**means),
     )

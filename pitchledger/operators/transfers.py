@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from pitchledger.distributed.components import connected_components
 from pitchledger.distributed.scratch import Scratch
+from pitchledger.distributed.skew import look_up
 from pitchledger.functions.expressions import named
 from pitchledger.operators.metrics import roster_entries
 
@@ -16,13 +17,13 @@ def transfer_components(headers: DataFrame, rosters: DataFrame) -> DataFrame:
     scratch = Scratch(headers.sparkSession, "transfers")
     listings = roster_entries(headers, rosters).select("season", "team_id", "player_id").distinct()
     careers = listings.groupBy(*_PLAYER).agg(*named(clubs="count(*)", first_club="min(team_id)"))
-    listings = scratch.keep(listings.join(careers, _PLAYER))
+    listings = scratch.keep(look_up(listings, careers, _PLAYER))
     movers = listings.where("clubs > 1")
 
     # Tying each of a player's clubs to one of them connects the same teams as tying every pair.
     ties = movers.selectExpr("season", "team_id AS src", "first_club AS dst")
     members = scratch.keep(connected_components(ties, ["season"]).withColumnRenamed("node", "team_id"))
-    networks = members.join(members.groupBy("season", "component").count(), ["season", "component"])
+    networks = look_up(members, members.groupBy("season", "component").count(), ["season", "component"])
     return (
         listings.select(*_TEAM)
         .distinct()
@@ -50,7 +51,7 @@ def _direct_links(movers: DataFrame) -> DataFrame:
     )
     clubs = movers.selectExpr(*_PLAYER, "team_id AS club")
     further = (
-        movers.join(widest, _TEAM)
+        look_up(movers, widest, _TEAM)
         .where("player_id != widest_id")
         .join(clubs, _PLAYER)
         .join(clubs.withColumnRenamed("player_id", "widest_id"), ["season", "widest_id", "club"], "left_anti")

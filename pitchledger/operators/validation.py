@@ -48,7 +48,9 @@ def validate(files: DataFrame) -> DataFrame:
         f" THEN {member(field.name, field.dataType.simpleString())} END AS {field.name}"
         for field in _AS_SENT
     ]
-    judged = computed_once(with_ids, "fault", f"IF(_sound, CAST(NULL AS {schemas.FAULT.simpleString()}), {_document_fault()})")
+    judged = computed_once(
+        with_ids, "fault", f"IF(_sound, CAST(NULL AS {schemas.FAULT.simpleString()}), {_document_fault()})"
+    )
     return _tidy(judged.selectExpr(*files.columns, "fault", *accepted))
 
 
@@ -56,10 +58,11 @@ def _tidy(matches: DataFrame) -> DataFrame:
     event = {name: f"event.{name}" for name in schemas.EVENT.names}
     for name, event_type in TYPE_OF_FIELD.items():
         event[name] = f"IF(event.type = '{event_type}', event.{name}, NULL)"
+    misplaced = " OR ".join(f"event.{name} IS NOT NULL AND {event[name]} IS NULL" for name in TYPE_OF_FIELD)
     return with_columns(
         matches,
         corrected=f"coalesce(to_json(corrected) NOT IN ({words(NOT_CORRECTED)}), false)",
-        events=f"transform(events, event -> {record(**event)})",
+        events=f"IF(exists(events, event -> {misplaced}), transform(events, event -> {record(**event)}), events)",
     )
 
 

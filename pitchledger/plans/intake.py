@@ -32,7 +32,14 @@ def resolve_owners(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every file version ever delivered, with the place of its first fault."""
-    return validate(_delivered_files(Dataset(spark, folder))).selectExpr("version_id", "fault IS NULL AS valid", "fault.*")
+    return validate(_delivered_files(Dataset(spark, folder))).selectExpr(
+        "version_id", "fault IS NULL AS valid", "fault.*"
+    )
+
+
+def fault_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which rules the supplier's files break, in which field, how often and since when."""
+    return quality.fault_summary(validate(_delivered_files(Dataset(spark, folder))))
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,34 +49,36 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The header rows of all loadable matches."""
-    return flatten.match_headers(_loadable_matches(Dataset(spark, folder)))
+    return flatten.match_headers(_loadable(_checked_versions(Dataset(spark, folder))))
 
 
 def unnest_players(spark: SparkSession, folder: str) -> DataFrame:
     """The roster rows of all loadable matches."""
-    return flatten.match_rosters(_loadable_matches(Dataset(spark, folder)))
+    return flatten.match_rosters(_loadable(_checked_versions(Dataset(spark, folder))))
 
 
 def unnest_events(spark: SparkSession, folder: str) -> DataFrame:
     """The event rows of all loadable matches, numbered by the clock."""
-    return flatten.numbered_events(_loadable_matches(Dataset(spark, folder)))
+    return flatten.numbered_events(_loadable(_checked_versions(Dataset(spark, folder))))
 
 
 def load_warnings(spark: SparkSession, folder: str) -> DataFrame:
     """What is suspect about loadable matches: scores, actors, positions and outcomes that do not add up."""
-    return quality.match_warnings(_loadable_matches(Dataset(spark, folder)))
+    return quality.warning_rows(_loadable(quality.with_warnings(_checked_versions(Dataset(spark, folder)))))
 
 
 def _delivered_files(data: Dataset) -> DataFrame:
     return spread(data.file_versions.where("content IS NOT NULL"), "version_id")
 
 
-def _loadable_matches(data: Dataset) -> DataFrame:
-    """The valid owners in the final storage, as whole matches.
+def _checked_versions(data: Dataset) -> DataFrame:
+    return validate(with_claim(spread(match_files(with_path(data.file_versions), data.batch_ranks()), "path")))
+
+
+def _loadable(checked: DataFrame) -> DataFrame:
+    """The valid owners in the final storage.
 
-    Every file is parsed once, where it lies. Only the typed columns that the caller uses are then shuffled to
-    pick current versions and owners, never the raw text.
+    They are picked after every file was parsed where it lies. That way only the typed columns that the caller
+    uses are shuffled, never the raw text.
     """
-    files = spread(match_files(with_path(data.file_versions), data.batch_ranks()), "path")
-    checked = validate(with_claim(files))
     return ownership.owners(current_versions(checked)).where("fault IS NULL")

@@ -8,10 +8,12 @@ from pitchledger.distributed.scratch import scratch_path
 from pitchledger.functions.expressions import stacked
 from pitchledger.jobs import status
 from pitchledger.jobs.audit import audit_warehouse
-from pitchledger.jobs.load import LoadSummary, run_load
+from pitchledger.jobs.load import LoadSummary, preview_load, run_load
 from pitchledger.jobs.metrics import Metrics
 from pitchledger.plans.intake import restore_storage
+from pitchledger.schemas import BOOLEAN, INT, LONG, STRING, struct
 from pitchledger.sources.dataset import Dataset
+from pitchledger.sources.parquet import no_rows
 from pitchledger.sources.versions import VersionLanding
 from pitchledger.sources.warehouse import FILE_REPORTS, MANIFEST, PLAYER_SEASON_STATS, Warehouse
 
@@ -19,13 +21,22 @@ INITIAL_BATCH = "raw"
 
 _SCORE = ("score_home", "score_away")
 _ROW_COUNTS = ("n_players", "n_events")
+_DELIVERY_CHECKS = struct(delivery=INT, check_name=STRING, violations=LONG, sample_ids=STRING, passed=BOOLEAN)
 
 
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     """The matches stored by a first load from the files of the first delivery."""
     inventory = status.match_inventory(_load_first_delivery(Dataset(spark, folder)))
     return inventory.select(
-        "match_id", "source_path", "sha256", "competition", "season", "match_date", *_SCORE, *_ROW_COUNTS, "player_goals"
+        "match_id",
+        "source_path",
+        "sha256",
+        "competition",
+        "season",
+        "match_date",
+        *_SCORE,
+        *_ROW_COUNTS,
+        "player_goals",
     )
 
 
@@ -79,7 +90,15 @@ def load_then_audit(spark: SparkSession, folder: str) -> DataFrame:
         audit_warehouse(spark, warehouse.root).checks.selectExpr(f"{load.delivery} AS delivery", "*")
         for load in _weekly_loads(landing_of(Dataset(spark, folder)), warehouse, Metrics.SKIP)
     ]
-    return stacked(audits or [audit_warehouse(spark, warehouse.root).checks.selectExpr("0 AS delivery", "*").limit(0)])
+    return stacked([no_rows(spark, _DELIVERY_CHECKS), *audits])
+
+
+def preview_last_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run: what loading the last delivery would do to a warehouse built from the storage before it."""
+    landing, warehouse = landing_of(Dataset(spark, folder)), new_warehouse(spark)
+    if len(landing.deliveries) > 1:
+        run_load(landing.after(landing.deliveries[-2]), warehouse, metrics=Metrics.SKIP)
+    return preview_load(landing, warehouse)
 
 
 def load_update_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +171,11 @@ def _second_load(spark: SparkSession, first: VersionLanding, second: VersionLand
     """The matches stored after two loads, with their owner's ``status`` in the second and their state ``before``."""
     warehouse = new_warehouse(spark)
     run_load(first, warehouse, metrics=Metrics.SKIP)
-    before = status.match_inventory(warehouse).selectExpr("match_id", "struct(score_home, score_away, n_events) AS before")
+    before = status.match_inventory(warehouse).selectExpr(
+        "match_id", "struct(score_home, score_away, n_events) AS before"
+    )
     run_load(second, warehouse, metrics=Metrics.SKIP)
-    loaded = status.last_file_report(warehouse).where("status IN ('processed', 'unchanged')").select("match_id", "status")
+    loaded = (
+        status.last_file_report(warehouse).where("status IN ('processed', 'unchanged')").select("match_id", "status")
+    )
     return status.match_inventory(warehouse).join(loaded, "match_id", "left").join(before, "match_id", "left")

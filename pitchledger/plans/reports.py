@@ -6,6 +6,11 @@ from pitchledger.operators import competitions, leaderboards, matches, metrics
 from pitchledger.sources.dataset import Dataset
 
 
+def player_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """What every acting player did in every match, including those whom the rosters, and so the metrics, miss."""
+    return metrics.player_event_counts(Dataset(spark, folder).events)
+
+
 def player_match_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Finishing, passing, tackling, dribbling and foul figures for every listed player in every match."""
     return metrics.player_match_stats(*Dataset(spark, folder).match_tables)

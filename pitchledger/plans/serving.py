@@ -1,11 +1,10 @@
 """Handing a dataset's results to their users: named questions, SQL, dashboard extracts and files."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger import schemas
-from pitchledger.distributed.scratch import concurrently, scratch_path
+from pitchledger.distributed.scratch import scratch_path
+from pitchledger.functions.expressions import literals, named, stacked
 from pitchledger.jobs import extracts, questions
 from pitchledger.jobs.metrics import rebuild_metrics
 from pitchledger.operators import sketches
@@ -52,10 +51,9 @@ def question_health_check(spark: SparkSession, folder: str) -> DataFrame:
     first_match = data.headers.selectExpr("min(match_id)").first()[0]
     parameters = {"limit": 500, "min_shots": 5, "min_passes": 50, "min_tackles": 5, "match_id": first_match}
     requests = [*((name, parameters) for name in questions.QUESTIONS), ("match_summary", {}), ("top_keepers", {})]
-    outcomes = concurrently(spark, *(partial(_try_question, warehouse, *request) for request in requests))
-    return spark.createDataFrame(
-        [(number, *outcome) for number, outcome in enumerate(outcomes, 1)],
-        "request_no int, query_name string, status string, n_rows long, first_competition string",
+    return stacked(
+        _try_question(warehouse, name, arguments).select(*literals(request_no=number, query_name=name), "*")
+        for number, (name, arguments) in enumerate(requests, 1)
     )
 
 
@@ -89,10 +87,12 @@ def export_json(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _try_question(warehouse: Warehouse, name: str, parameters: dict) -> tuple:
+def _try_question(warehouse: Warehouse, name: str, parameters: dict) -> DataFrame:
     try:
         answer = questions.ask(warehouse, name, **parameters)
     except (questions.BadRequestError, EmptyWarehouseError):
-        return name, "refused", None, None
-    first = answer.first()
-    return name, "ok", answer.count(), first.competition if first else None
+        return warehouse.spark.sql(
+            "SELECT 'refused' AS status, bigint(NULL) AS n_rows, string(NULL) AS first_competition"
+        )
+    in_order = answer.selectExpr("competition", "monotonically_increasing_id() AS position")
+    return in_order.agg(*named(status="'ok'", n_rows="count(*)", first_competition="min_by(competition, position)"))

@@ -6,7 +6,7 @@ from pitchledger.distributed.scratch import scratch_path
 from pitchledger.functions.expressions import named, or_zero, stacked
 from pitchledger.jobs import audit, compaction, merge, status
 from pitchledger.jobs.metrics import Metrics, rebuild_metrics, refresh_metrics, update_metrics
-from pitchledger.operators import audits, changes
+from pitchledger.operators import audits, corrections
 from pitchledger.operators.metrics import PLAYER_SEASON
 from pitchledger.sources.dataset import Dataset
 from pitchledger.sources.store import Table
@@ -64,7 +64,7 @@ def delete_matches(spark: SparkSession, folder: str) -> DataFrame:
 def correction_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What each waiting re-export would change in its stored match."""
     data = Dataset(spark, folder)
-    return changes.correction_diff(data.match_tables, data.exports)
+    return corrections.correction_diff(data.match_tables, data.exports)
 
 
 def rebuilt_metric_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,13 +6,16 @@ its match with it. Here paths are rows like any others, and tasks open them thro
 """
 
 import logging
+import posixpath
 import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchledger.distributed.scratch import Scratch
 from pitchledger.distributed.sizing import task_count
@@ -28,13 +31,25 @@ FILES_PER_READ = 64
 _ENTRY = pa.schema([("path", pa.string()), ("batch_rank", pa.int32()), ("is_folder", pa.bool_())])
 
 
+class BadBatchError(ValueError):
+    """A batch folder would not give every file exactly one stable path."""
+
+
 class FolderLanding:
-    """The batch folders ``batches`` under ``root``; later batches, or those of higher rank, win."""
+    """The batch folders ``batches`` under ``root``; later batches, or those of higher rank, win.
 
-    def __init__(self, spark: SparkSession, root: str, batches: Batches):
+    No file system can split the listing of one folder between tasks. Where a folder holds many millions of
+    files, pass the storage's own ``inventory``, a table with each file's ``source_path`` below the root.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, batches: Batches, inventory: DataFrame | None = None):
         self._spark = spark
         self._root = Folder(spark, root)
-        self._ranks = {name.strip("/"): rank for name, rank in batch_ranks(batches).items()}
+        self._ranks = {posixpath.normpath(name): rank for name, rank in batch_ranks(batches).items()}
+        self._inventory = inventory
+        for name in self._ranks:
+            if name.split("/")[0] in ("", ".", "..") or any(name.startswith(f"{other}/") for other in self._ranks):
+                raise BadBatchError(f"a batch must be a folder below the root and outside other batches: {name}")
 
     def listing(self) -> DataFrame:
         """``path`` and ``batch_rank`` of the match files at any depth.
@@ -43,11 +58,16 @@ class FolderLanding:
         """
         if not self._root.exists():
             raise FileNotFoundError(f"there is no landing storage at {self._root.uri}")
-        present = [(name, rank, True) for name, rank in self._ranks.items() if self._root.exists(name)]
-        for name in self._ranks.keys() - {name for name, *_ in present}:
-            log.warning("batch folder is missing: %s", self._root.path(name))
-        batches = self._spark.createDataFrame(pa.Table.from_pylist([dict(zip(_ENTRY.names, p)) for p in present], _ENTRY))
-        children = _open_folders(batches, self._root.uri, recursive=False)
+        if self._inventory is not None:
+            return self._from_inventory(self._inventory.selectExpr("source_path AS path"))
+        batches = []
+        for name, rank in self._ranks.items():
+            if self._root.exists(name):
+                batches.append({"path": name, "batch_rank": rank, "is_folder": True})
+            else:
+                log.warning("batch folder is missing: %s", self._root.path(name))
+        entries = self._spark.createDataFrame(pa.Table.from_pylist(batches, _ENTRY))
+        children = _open_folders(entries, self._root.uri, recursive=False)
         files = _open_folders(self._by_path(children), self._root.uri, recursive=True)
         return files.where("NOT is_folder").drop("is_folder")
 
@@ -80,6 +100,11 @@ class FolderLanding:
 
         return self._by_path(files).mapInArrow(absent, files.schema)
 
+    def _from_inventory(self, files: DataFrame) -> DataFrame:
+        ranks = [F.when(files.path.startswith(f"{name}/"), rank) for name, rank in self._ranks.items()]
+        ranked = files.withColumn("batch_rank", F.coalesce(*ranks, F.lit(None).cast("int")))
+        return ranked.where(f"batch_rank IS NOT NULL AND endswith(path, '{MATCH_FILE_SUFFIX}')")
+
     def _read(self, files: DataFrame) -> DataFrame:
         return _read_files(self._by_path(files), self._root.uri)
 
@@ -126,12 +151,13 @@ def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage = _open_root(root)
         for batch in batches:
-            yield batch.filter(pa.compute.invert(batch["is_folder"])).cast(_ENTRY)
+            yield batch.filter(pc.invert(batch["is_folder"])).cast(_ENTRY)
             for folder in batch.filter(batch["is_folder"]).to_pylist():
+                selector = fs.FileSelector(folder["path"], allow_not_found=True, recursive=recursive)
                 found = [
                     {**folder, "path": entry.path, "is_folder": not entry.is_file}
-                    for entry in storage.get_file_info(fs.FileSelector(folder["path"], True, recursive))
-                    if entry.type == fs.FileType.Directory or entry.is_file and entry.path.endswith(MATCH_FILE_SUFFIX)
+                    for entry in storage.get_file_info(selector)
+                    if entry.type == fs.FileType.Directory or (entry.is_file and entry.path.endswith(MATCH_FILE_SUFFIX))
                 ]
                 yield from pa.Table.from_pylist(found, _ENTRY).to_batches(10_000)
 

@@ -31,7 +31,7 @@ class Landing(Protocol):
         """
 
     def fetch(self, files: DataFrame, file_count: int) -> DataFrame:
-        """Add the ``content`` of each ``path``."""
+        """Add the ``content`` to some rows of ``claims``, which come with all the columns they had there."""
 
     def missing(self, files: DataFrame) -> DataFrame:
         """The rows whose ``path`` is nowhere in the storage, whether or not its batch is scanned."""

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from pitchledger.distributed.sizing import estimated_bytes
 from pitchledger.functions.expressions import named
 from pitchledger.sources.filesystem import without_wildcards
 
@@ -27,9 +28,13 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     Spark starts a task for every tiny file, and each task writes tiny files again. Tiny files are therefore
     read together. That has no effect on a table of any real size.
     """
-    rows = spark.read.schema(schema).parquet(*map(without_wildcards, paths))
     if not paths:
-        return rows.limit(0)
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = max(1, math.ceil(size / MIN_BYTES_PER_TASK))
+        return no_rows(spark, schema)
+    rows = spark.read.schema(schema).parquet(*map(without_wildcards, paths))
+    tasks = max(1, math.ceil(estimated_bytes(rows) / MIN_BYTES_PER_TASK))
     return rows.coalesce(tasks) if tasks < spark.sparkContext.defaultParallelism else rows
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Spark knows to be empty, so that it drops the joins and unions with it."""
+    return spark.read.schema(schema).parquet().limit(0)

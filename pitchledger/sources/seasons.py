@@ -17,20 +17,18 @@ from pitchledger.sources.filesystem import without_wildcards
 _FOLDER_OF = {"competition": "competition_folder", "season": "season_folder"}
 
 
-def with_season(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """Add the ``competition`` and ``season`` of each row's match; null for rows without a header."""
-    return rows.join(headers.select("match_id", *_FOLDER_OF), "match_id", "left")
+def write_by_season(rows: DataFrame, headers: DataFrame, folder: str, order: Sequence[str]) -> DataFrame:
+    """Write rows as few large files per competition and season of their match, and return them as stored.
 
-
-def write_by_season(rows: DataFrame, folder: str, order: Sequence[str]) -> None:
-    """Write a new table as few large files per competition and season, sorted by ``order``.
-
-    Tasks get equal ranges of the sorted rows, so a large season is split and a small one stays in one file.
+    Rows without a header go under null. Tasks get equal ranges of the rows sorted by ``order``, so a large
+    season is split and a small one stays in one file.
     """
-    folders = list(_FOLDER_OF.values())
-    placed = rows.withColumns({column: _folder_name(F.col(text)) for text, column in _FOLDER_OF.items()})
+    folders = {column: _folder_name(F.col(text)) for text, column in _FOLDER_OF.items()}
+    places = headers.select("match_id", *_FOLDER_OF).withColumns(folders)
+    placed = headers.withColumns(folders) if rows is headers else rows.join(places, "match_id", "left")
     arranged = placed.repartitionByRange(*folders, *order).sortWithinPartitions(*folders, *order)
     arranged.write.partitionBy(*folders).parquet(folder, compression="zstd")
+    return read_by_season(rows.sparkSession, folder, placed.drop(*folders).schema)
 
 
 def read_by_season(

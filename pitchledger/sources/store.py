@@ -26,7 +26,8 @@ from pitchledger.sources.parquet import read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
 
-# After this many changes they are rewritten as one, which keeps plans small. The first, large part stays.
+# Every change that replaces rows adds a join to reads. Beyond this many, all changes are rewritten as one, while
+# the table's first and largest part stays as it is.
 MAX_CHANGES = 12
 
 _COMMITS = "commits"
@@ -174,11 +175,10 @@ class TableStore:
 
     def _add_part(self, table: Table, part: Part) -> None:
         first, *changes = *self._parts.get(table.name, []), part
-        if len(changes) > MAX_CHANGES:
+        replaced = [change.replaces for change in changes if change.replaces]
+        if len(replaced) > MAX_CHANGES:
             folder, _ = self._write_rows(table, self._read_parts(table, changes).hint("rebalance", *table.key), {})
-            replaced = [change.replaces for change in changes if change.replaces]
-            keys = self.store_keys(self._scan_keys(table, replaced).distinct()).folder if replaced else None
-            changes = [Part(folder, keys)]
+            changes = [Part(folder, self.store_keys(self._scan_keys(table, replaced).distinct()).folder)]
         self._set_parts(table, [first, *changes])
 
     def _set_parts(self, table: Table, parts: list[Part]) -> None:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.distributed.scratch import Scratch
-from pitchledger.distributed.sizing import broadcast_if_small, has_few_splits, spread
+from pitchledger.distributed.sizing import broadcast_if_small, spread
+from pitchledger.distributed.skew import last_per
 from pitchledger.functions.expressions import with_columns
 from pitchledger.operators.documents import fingerprint, with_claim
-from pitchledger.operators.ownership import last_per
 from pitchledger.schemas import BOOLEAN, INT, LONG, STRING, struct
 from pitchledger.sources.landing import MATCH_FILE_SUFFIX, Batches, batch_ranks
 
@@ -62,7 +62,9 @@ class VersionLanding:
         return cls(versions, index, batches, tuple(sorted(measured["deliveries"])))
 
     @classmethod
-    def changed_by(cls, delivery: int, described: DataFrame, batches: Batches, scratch: Scratch) -> tuple[Self, DataFrame]:
+    def changed_by(
+        cls, delivery: int, described: DataFrame, batches: Batches, scratch: Scratch
+    ) -> tuple[Self, DataFrame]:
         """The part of the storage that one delivery concerns, and the ids of the matches in it.
 
         These are the matches that a delivered path claims or has ever claimed, with all their current claimants.
@@ -77,7 +79,8 @@ class VersionLanding:
         )
         earlier = concerned.where(f"NOT {is_new}").select("version_id").take(MAX_FILTER_IDS + 1)
         if len(earlier) <= MAX_FILTER_IDS:
-            described = described.where(f"{is_new} OR version_id IN ({', '.join(['NULL', *(str(row[0]) for row in earlier)])})")
+            ids = ", ".join(str(row.version_id) for row in earlier) or "NULL"
+            described = described.where(f"{is_new} OR version_id IN ({ids})")
         return cls(described, concerned, batches), claimed.toDF("match_id")
 
     def after(self, delivery: int | None) -> Self:
@@ -89,18 +92,15 @@ class VersionLanding:
 
     def current_claims(self) -> DataFrame:
         files = current_versions(match_files(self.index, self.batches), self.delivery)
-        return files.select("path", "batch_rank", "sha256", "claim")
+        return files.select("path", "batch_rank", "sha256", "claim", "version_id")
 
     def claims(self, manifest: DataFrame, scratch: Scratch) -> DataFrame:
         return self.current_claims()
 
     def fetch(self, files: DataFrame, file_count: int) -> DataFrame:
-        wanted = files.join(current_versions(self.index, self.delivery).select("path", "version_id"), "path")
         contents = self.versions.select("version_id", "content")
-        fetched = contents.join(broadcast_if_small(wanted, file_count), "version_id").drop("version_id")
-        if has_few_splits(contents):
-            return fetched.repartition(contents.sparkSession.sparkContext.defaultParallelism, "path")
-        return fetched
+        fetched = contents.join(broadcast_if_small(files, file_count), "version_id")
+        return spread(fetched, "path", sized_by=self.versions)
 
     def missing(self, files: DataFrame) -> DataFrame:
         return files.join(current_versions(self.index, self.delivery), "path", "left_anti")

@@ -11,6 +11,7 @@ from pitchledger import schemas
 from pitchledger.distributed.scratch import concurrently
 from pitchledger.functions.events import CLOCK_ORDER
 from pitchledger.sources.dataset import Dataset, MatchTables
+from pitchledger.sources.parquet import no_rows
 from pitchledger.sources.store import Keys, Table, TableStore
 
 log = logging.getLogger(__name__)
@@ -89,6 +90,11 @@ class Warehouse(TableStore):
     def match_tables(self) -> MatchTables:
         return MatchTables(*map(self.read, MATCH_TABLES))
 
+    @property
+    def manifest(self) -> DataFrame:
+        """The manifest's records; none if it cannot be used."""
+        return self.read(MANIFEST) if self.has_usable_manifest() else no_rows(self.spark, MANIFEST.schema)
+
     def require_matches(self) -> None:
         if self.read(MATCHES).isEmpty():
             raise EmptyWarehouseError(f"the warehouse at {self.root} holds no matches; run a load first")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pitchledger.functions.fixed_point import from_units
+from pitchledger.distributed.skew import distinct_stream
 from pitchledger.functions.events import CLOCK_SECOND, EVENT_TOTALS, IS_GOAL
 from pitchledger.functions.expressions import named, with_columns
 from pitchledger.operators.metrics import player_event_counts
@@ -19,14 +19,15 @@ PLAYER_FIGURES = Table(
     ("match_id", "player_id"),
 )
 LIVE_SCORES = Table(
-    "live_scores", struct(MATCH_KEY, home_goals=LONG, away_goals=LONG, last_second=LONG, agrees=BOOLEAN), MATCH_KEY.names
+    "live_scores",
+    struct(MATCH_KEY, home_goals=LONG, away_goals=LONG, last_second=LONG, agrees=BOOLEAN),
+    MATCH_KEY.names,
 )
 
 
 def track_player_figures(events: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep ``PLAYER_FIGURES`` current. An increment writes only the players who acted in it."""
-    figures = with_columns(player_event_counts(events), xg=from_units("xg"))
-    return into_store(figures, store, "player_figures", partial(store.upsert, PLAYER_FIGURES))
+    return into_store(player_event_counts(events), store, "player_figures", partial(store.upsert, PLAYER_FIGURES))
 
 
 def track_live_scores(events: DataFrame, headers: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -36,9 +37,7 @@ def track_live_scores(events: DataFrame, headers: DataFrame, store: TableStore)
     """
     identified = events.where("match_id IS NOT NULL AND event_id IS NOT NULL")
     goals = (
-        identified.where(IS_GOAL)
-        .select("match_id", "event_id", "team_id")
-        .dropDuplicates()
+        distinct_stream(identified.where(IS_GOAL).select("match_id", "event_id", "team_id"))
         .join(headers, "match_id")
         .selectExpr("match_id", "team_id = home_team_id AS for_home", "team_id = away_team_id AS for_away")
     )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pitchledger.distributed.scratch import Scratch, concurrently
-from pitchledger.functions.fixed_point import from_units
+from pitchledger.distributed.skew import distinct_stream
 from pitchledger.functions.expressions import named, or_zero, sums, with_columns
-from pitchledger.operators.changes import latest_exports
+from pitchledger.functions.fixed_point import from_units
+from pitchledger.operators.corrections import latest_exports
 from pitchledger.operators.flatten import flatten
-from pitchledger.operators.metrics import PLAYER_SEASON, player_event_counts, roster_entries
+from pitchledger.operators.metrics import PLAYER_SEASON, exact_event_counts, roster_entries
 from pitchledger.operators.quality import match_warnings
 from pitchledger.schemas import DOUBLE, LONG, MATCH_KEY, PLAYER_SEASON_KEY, STRING, TIMESTAMP, struct
 from pitchledger.sources.store import Table, TableStore
@@ -30,7 +31,9 @@ SEASON_TOTALS = Table("season_totals", struct(PLAYER_SEASON_KEY, _TOTALS), PLAYE
 EXPORT_WARNINGS = Table("export_warnings", struct(export_id=LONG, code=STRING, match_id=LONG, detail=STRING))
 EXPORT_ACTIVITY = Table(
     "export_activity",
-    struct(period_start=TIMESTAMP, competition=STRING, exports=LONG, corrections=LONG, late_exports=LONG, n_events=LONG),
+    struct(
+        period_start=TIMESTAMP, competition=STRING, exports=LONG, corrections=LONG, late_exports=LONG, n_events=LONG
+    ),
     ("period_start", "competition"),
 )
 
@@ -71,18 +74,19 @@ def season_totals(store: TableStore) -> DataFrame:
 
 def raise_warnings(exports: DataFrame, store: TableStore) -> DataStreamWriter:
     """Append each export's quality warnings to ``EXPORT_WARNINGS`` once. Sound exports leave no state behind."""
-    warnings = match_warnings(exports, "export_id").dropDuplicates(["export_id", "code"])
+    warnings = distinct_stream(match_warnings(exports, "export_id"))
     return into_store(warnings, store, "export_warnings", partial(store.append, EXPORT_WARNINGS))
 
 
 def track_activity(exports: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep ``EXPORT_ACTIVITY``: counts per competition for the seven days from every UTC midnight."""
     late = f"unix_micros(received_at) - unix_micros(exported_at) > {LATE_AFTER_HOURS * 3600 * 10**6} AS late"
+    facts = exports.selectExpr("export_id", "exported_at", "competition", "corrected", late, "size(events) AS n_events")
+    counts = named(exports="count(*)", corrections="count_if(corrected)", late_exports="count_if(late)")
     activity = (
-        exports.selectExpr("export_id", "exported_at", "competition", "corrected", late, "size(events.event_id) AS n")
-        .dropDuplicates(["export_id"])
+        distinct_stream(facts)
         .groupBy(F.window("exported_at", "7 days", "1 day"), "competition")
-        .agg(*named(exports="count(*)", corrections="count_if(corrected)", late_exports="count_if(late)", n_events="sum(n)"))
+        .agg(*counts, *sums("n_events"))
         .selectExpr("window.start AS period_start", "*")
     )
     return into_store(activity, store, "export_activity", partial(store.upsert, EXPORT_ACTIVITY))
@@ -101,8 +105,6 @@ def _apply_newer(store: TableStore, apply: Callable[[DataFrame], None], incremen
 def _contributions(exports: DataFrame) -> DataFrame:
     """What each listed player of each export adds to their season."""
     headers, rosters, events = flatten(exports)
-    return (
-        roster_entries(headers, rosters)
-        .join(player_event_counts(events), ["match_id", "player_id"], "left")
-        .select("match_id", *PLAYER_SEASON, *named(matches_played="1"), "minutes", *or_zero("shots", "goals", "passes", "xg"))
-    )
+    entries = roster_entries(headers, rosters).select("match_id", *PLAYER_SEASON, *named(matches_played="1"), "minutes")
+    counted = entries.join(exact_event_counts(events), ["match_id", "player_id"], "left")
+    return counted.select(*entries.columns, *or_zero("shots", "goals", "passes", "xg"))

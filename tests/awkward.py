@@ -9,7 +9,19 @@ from tests.builders import JUNE, document, encode, event, export, file_versions,
 
 COMPETITIONS = ["Coastal League", "Coastal League", "COASTAL LEAGUE", "Coastal League ", "Pohár/%20=\"1\"", "杯" * 300]
 SEASONS = ["2024", "02024", "2024-2025"]
-NAMES = ["Ann Ode", "Ann Ode", ' "Quoted", Jr ', "Back\\slash\\", "Two\nLines", "Cr\r\nLf\r", "Ðóra 🙂", "null", '""', " ", "#"]
+NAMES = [
+    "Ann Ode",
+    "Ann Ode",
+    ' "Quoted", Jr ',
+    "Back\\slash\\",
+    "Two\nLines",
+    "Cr\r\nLf\r",
+    "Ðóra 🙂",
+    "null",
+    '""',
+    " ",
+    "#",
+]
 POSITIONS = ["GK", "DF", "MF", "FW", "SUB", "mf", "W'B"]
 MATCH_IDS = [-(2**62), -1, 0, *range(1, 36), 2**53 + 1, 2**63 - 1]
 PLAYER_IDS = [-3, 0, *range(1, 22), 2**60 + 1, 2**60 + 2]
@@ -106,7 +118,9 @@ def _whole_match(chance: random.Random, match_id: int) -> dict:
         away_team={"team_id": teams[1], "name": chance.choice(NAMES)},
         corrected=chance.choice([None, True, False]),
         players=_roster(chance, teams),
-        events=[_event(chance, event_id, teams) for event_id in chance.sample(range(-5, 200), chance.choice([0, 3, 120]))],
+        events=[
+            _event(chance, event_id, teams) for event_id in chance.sample(range(-5, 200), chance.choice([0, 3, 120]))
+        ],
     )
 
 
@@ -129,7 +143,9 @@ def _files(chance: random.Random) -> list[dict]:
     for delivery in (2, 3, 7):
         for path in chance.choices(paths, k=90):
             earlier = latest.get(path)
-            match = _whole_match(chance, earlier[0] if earlier and chance.random() < 0.8 else chance.choice([1] * 12 + MATCH_IDS))
+            match = _whole_match(
+                chance, earlier[0] if earlier and chance.random() < 0.8 else chance.choice([1] * 12 + MATCH_IDS)
+            )
             sound = encode(match)
             broken = [
                 b"",

@@ -88,7 +88,10 @@ def encode(match: dict, **options) -> bytes:
 
 def export(export_id: int, match: dict, hours_late: float = 1) -> dict:
     exported_at = JUNE + timedelta(hours=7 * export_id)
-    return {"export_id": export_id, "exported_at": exported_at, "received_at": exported_at + timedelta(hours=hours_late)} | match
+    return (
+        {"export_id": export_id, "exported_at": exported_at, "received_at": exported_at + timedelta(hours=hours_late)}
+        | match
+    )
 
 
 def file_versions(*changes: tuple[int, str, bytes | None]) -> list[dict]:
@@ -97,7 +100,9 @@ def file_versions(*changes: tuple[int, str, bytes | None]) -> list[dict]:
     for version_id, (delivery, path, content) in enumerate(changes, 1):
         batch, *folders, name = path.split("/")
         place = {"batch": batch, "folder": "/".join(folders), "file_name": name}
-        versions.append({"version_id": version_id, "delivery": delivery, "modified_at": JUNE, "content": content} | place)
+        versions.append(
+            {"version_id": version_id, "delivery": delivery, "modified_at": JUNE, "content": content} | place
+        )
     return versions
 
 

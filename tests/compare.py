@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -16,6 +18,12 @@ def rows(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

@@ -106,12 +106,17 @@ def header_row(match: dict) -> dict:
     row = {name: match[name] for name in ("match_id", "competition", "season", "match_date")}
     for side in ("home", "away"):
         team = match[f"{side}_team"]
-        row |= {f"{side}_team_id": team["team_id"], f"{side}_team_name": team["name"], f"score_{side}": match["score"][side]}
+        row |= {
+            f"{side}_team_id": team["team_id"], f"{side}_team_name": team["name"], f"score_{side}": match["score"][side]
+        }
     return row | {"corrected": match.get("corrected") not in (None, False, "", [], {})}
 
 
 def roster_rows(match: dict) -> list[dict]:
-    return [{name: (entry | {"match_id": match["match_id"]})[name] for name in schemas.ROSTERS.names} for entry in match["players"]]
+    return [
+        {name: (entry | {"match_id": match["match_id"]})[name] for name in schemas.ROSTERS.names}
+        for entry in match["players"]
+    ]
 
 
 def event_rows(match: dict) -> list[dict]:
@@ -140,7 +145,9 @@ def warning_rows(match: dict) -> list[dict]:
         "unknown_position": odd_codes and "positions not in known set: ['" + "', '".join(odd_codes) + "']",
         "missing_outcome": undecided and f"{undecided} event(s) have no outcome",
     }
-    return [{"match_id": match["match_id"], "code": code, "detail": detail} for code, detail in details.items() if detail]
+    return [
+        {"match_id": match["match_id"], "code": code, "detail": detail} for code, detail in details.items() if detail
+    ]
 
 
 @dataclass
@@ -199,7 +206,9 @@ class Ledger:
                 known[file.path, file.claim] = sizes | {"ingested_in": delivery}
         recorded = [(file, False) for file, status in report if status == "shadowed"]
         self.manifest = {
-            (file.path, file.claim): known.get((file.path, file.claim), {"n_events": 0, "n_players": 0, "ingested_in": None})
+            (file.path, file.claim): known.get(
+                (file.path, file.claim), {"n_events": 0, "n_players": 0, "ingested_in": None}
+            )
             | {"path": file.path, "match_id": file.claim, "sha256": file.sha256, "is_owner": is_owner}
             for file, is_owner in recorded + [(file, True) for file in self.stored.values()]
         }
@@ -227,6 +236,10 @@ class Ledger:
             listed = [entry["player_id"] for entry in file.match["players"]]
             scorers = [row["player_id"] for row in event_rows(file.match) if row["outcome"] == "goal"]
             record = self.manifest[file.path, match_id]
-            facts = {"source_path": file.path, "written_in": record["ingested_in"], "n_headers": 1, "stat_rows": len(listed)}
-            described.append(header_row(file.match) | record | facts | {"player_goals": sum(map(listed.count, scorers))})
+            facts = {
+                "source_path": file.path, "written_in": record["ingested_in"], "n_headers": 1, "stat_rows": len(listed)
+            }
+            described.append(
+                header_row(file.match) | record | facts | {"player_goals": sum(map(listed.count, scorers))}
+            )
         return described

@@ -30,15 +30,21 @@ def test_expected_points_equal_an_enumeration_of_all_outcomes(spark):
 
 def test_bundling_the_chances_of_crowded_matches_changes_no_probability(spark, awkward):
     data = Dataset(spark, awkward)
-    bundled = expected_points(data.headers, data.events, bundle_chances=3)
+    bundled = expected_points(data.headers, data.events, max_chances=3)
     assert_rows(bundled, rows(expected_points(data.headers, data.events)), tolerance=1e-12)
 
 
 def test_a_gain_of_exactly_ten_is_progressive(spark):
-    plays = [event(1, 8, "pass", "complete", recipient_id=9, x=6.4), event(2, 24, "tackle", "lost"), event(3, 9, "dribble", None, x=16.4)]
+    plays = [
+        event(1, 8, "pass", "complete", recipient_id=9, x=6.4),
+        event(2, 24, "tackle", "lost"),
+        event(3, 9, "dribble", None, x=16.4),
+    ]
     headers, _, events = match_tables(spark, [header(1)], events=in_match(1, *plays))
     assert 16.4 - 6.4 < 10
-    assert sequences.progressive_passes(headers, events).select("player_id", "received", "progressive").collect() == [(8, 1, 1)]
+    assert sequences.progressive_passes(headers, events).select("player_id", "received", "progressive").collect() == [
+        (8, 1, 1)
+    ]
 
 
 def test_threat_flows_back_along_moves_and_is_zero_where_no_goal_can_follow(spark):
@@ -83,7 +89,7 @@ def test_player_estimates_beyond_the_sketch_capacity_are_close_and_ignore_repeat
 def test_tracking_summaries_skip_gaps_and_jumps(spark, tmp_path):
     track = [(1, 0, 60), (1, 4, 70), (1, 100, 0), (1, 101, 90), (2, 0, 10), (2, 10, 30), (77, 0, 0)]
     samples = [{"match_id": match_id, "player_id": 9, "clock": clock, "x": x, "y": 50} for match_id, clock, x in track]
-    headers = frame(spark, schemas.HEADERS, [header(1), header(2)])
-    summary = archive_tracking(frame(spark, schemas.POSITION_SAMPLES, samples), headers, str(tmp_path))
-    assert summary.drop("competition", "season").collect() == [pytest.approx((9, 2, 6, 2, 14, 31.5, 260 / 6, 50))]
+    headers, rosters, _ = match_tables(spark, [header(1), header(2)], in_match(1, player(9)))
+    summary = archive_tracking(frame(spark, schemas.POSITION_SAMPLES, samples), headers, rosters, str(tmp_path))
+    assert summary.drop("competition", "season").collect() == [pytest.approx((9, 2, 90, 6, 2, 14, 31.5, 260 / 6, 50))]
     assert spark.read.parquet(str(tmp_path / "samples")).count() == len(track)

@@ -15,7 +15,8 @@ from pitchledger.distributed.neighbours import nearest_neighbours
 from pitchledger.distributed.ordered import OrderedGroups, with_standing
 from pitchledger.distributed.pagerank import pagerank
 from pitchledger.distributed.scratch import Scratch, shared_folder
-from tests.compare import assert_rows, rows
+from pitchledger.distributed.skew import look_up
+from tests.compare import assert_rows, physical_plan, rows
 
 
 def table(spark, columns: str, values: list[tuple]):
@@ -40,7 +41,10 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_sliced_windows_equal_plain_ones(spark, tiny_windows, monkeypatch, listed_groups):
     monkeypatch.setattr(sizing, "MAX_LISTED_GROUPS", listed_groups)
     chance = random.Random(1)
-    values = [(chance.choice(["hot", "hot", None, "warm", f"cold {n % 30}"]), chance.choice([None, n]), n % 9) for n in range(200)]
+    values = [
+        (chance.choice(["hot", "hot", None, "warm", f"cold {n % 30}"]), chance.choice([None, n]), n % 9)
+        for n in range(200)
+    ]
     data = table(spark, "key at value", values + [("hot", 5, 5)] * 100)
     groups = OrderedGroups.of(data, ["key"], ["at", "value"])
     found = groups.with_adjacent(before="lag(at)", after="lead(at)").with_trailing(40, recent="sum(value)")
@@ -54,7 +58,8 @@ def test_sliced_windows_equal_plain_ones(spark, tiny_windows, monkeypatch, liste
         f"sum(value) {over} ROWS UNBOUNDED PRECEDING) AS total",
     )
     assert_rows(found.with_running_totals(total="value").rows, rows(expected))
-    assert max(size for _, size in groups.sliced.groupBy("_slice").count().collect()) < 60
+    numbers = sorted(row["_row"] for row in groups.large.collect())
+    assert numbers == list(range(len(numbers))) and groups.slice_rows < 10
 
 
 def test_standing_in_large_groups_counts_strictly_smaller_values(spark, tiny_windows):
@@ -67,13 +72,28 @@ def test_standing_in_large_groups_counts_strictly_smaller_values(spark, tiny_win
     assert_rows(with_standing(table(spark, "key value", values), ["key"], below="value"), expected)
 
 
+def test_a_hot_key_of_a_lookup_is_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    data = session.range(200_000, numPartitions=8).selectExpr("id", "IF(id % 50 = 0, id, 1) AS key")
+    joined = look_up(data, data.groupBy("key").count(), ["key"]).selectExpr("max(id + count)")
+    assert joined.collect() == [(199_999 + 196_000,)]
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_pagerank_across_tasks(spark):
     chance = random.Random(2)
-    links = [("large", a, b, chance.randint(1, 9)) for a in range(8) for b in range(10) if a != b] + [("small", 1, 2, 3)]
+    links = [("large", a, b, chance.randint(1, 9)) for a in range(8) for b in range(10) if a != b] + [
+        ("small", 1, 2, 3)
+    ]
     edges = table(spark, "graph src dst weight", links)
     found = pagerank(edges, ["graph"], tolerance=1e-9, max_task_edges=5)
     assert_rows(found, rows(pagerank(edges, ["graph"])), tolerance=1e-8)
-    assert dict(found.where("graph = 'small'").select("node", "rank").collect()) == pytest.approx({1: 20 / 57, 2: 37 / 57})
+    assert dict(found.where("graph = 'small'").select("node", "rank").collect()) == pytest.approx(
+        {1: 20 / 57, 2: 37 / 57}
+    )
 
 
 @pytest.mark.parametrize("max_task_edges", [10, 1000])

@@ -13,7 +13,7 @@ from pitchledger.jobs import status
 from pitchledger.jobs.audit import AuditError, audit_warehouse
 from pitchledger.jobs.load import FailedFilesError, LoadSummary, run_load
 from pitchledger.jobs.metrics import Metrics
-from pitchledger.sources.folders import FolderLanding, write_files
+from pitchledger.sources.folders import BadBatchError, FolderLanding, write_files
 from pitchledger.sources.store import Table
 from pitchledger.sources.warehouse import MANIFEST, MATCHES, PLAYER_SEASON_STATS, Warehouse
 from tests.builders import document, encode, event
@@ -84,7 +84,11 @@ def test_only_a_changed_match_is_written_even_if_just_white_space_changed(club):
 
 
 def test_events_are_stored_compressed_and_in_clock_order(club):
-    events = [event(1, 8, "foul", "won", minute=80), event(3, 8, "foul", "won", second=5), event(2, 8, "foul", "won", second=5)]
+    events = [
+        event(1, 8, "foul", "won", minute=80),
+        event(3, 8, "foul", "won", second=5),
+        event(2, 8, "foul", "won", second=5),
+    ]
     club.deliver("update/3.json", document(3, goals=0, events=events))
     club.load(["update"])
     (file,) = (pq.ParquetFile(path) for path in (club.root / "events").rglob("*.parquet"))
@@ -227,6 +231,21 @@ def test_the_scan_finds_every_json_file_once(club, caplog):
     assert scan.count() == 5 and "late" in caplog.text
 
 
+def test_an_inventory_can_stand_in_for_the_listing(club):
+    paths = ["raw/Coastal League/1.json", "raw/gone.json", "raw/notes.txt", "raw_old/3.json"]
+    inventory = club.spark.createDataFrame([(path,) for path in paths], "source_path string")
+    summary = run_load(
+        FolderLanding(club.spark, club.landing, ["raw"], inventory), club.warehouse, metrics=Metrics.SKIP
+    )
+    assert (work(summary), club.scores()) == ({"processed": 1, "failed": 1}, {1: 1})
+
+
+@pytest.mark.parametrize("batches", [["raw", "raw/cups"], ["../raw"], ["/data/raw"], ["."]])
+def test_batches_must_be_separate_folders_below_the_root(club, batches):
+    with pytest.raises(BadBatchError):
+        club.load(batches)
+
+
 def test_files_are_never_written_outside_their_new_folder(spark, tmp_path):
     escaping = spark.sql("SELECT 'raw/../../x.json' AS path, binary('{}') AS content")
     with pytest.raises(Exception, match="leads out of the storage"):

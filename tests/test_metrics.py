@@ -22,7 +22,9 @@ def tables(spark):
         *in_match(77, player(9)),
     ]
     events = [
-        *in_match(1, event(1, 9, "shot", "goal", xg=0.1), event(2, 9, "shot", "saved", xg=0.20005), event(3, 9, "shot", None)),
+        *in_match(
+            1, event(1, 9, "shot", "goal", xg=0.1), event(2, 9, "shot", "saved", xg=0.20005), event(3, 9, "shot", None)
+        ),
         *in_match(1, event(4, 8, "pass", "complete"), event(4, 8, "pass", "complete"), event(5, 8, "pass", None)),
         *in_match(1, event(6, 8, "dribble", "complete"), event(7, 8, "foul", "won"), event(8, 8, None, "complete")),
         *in_match(1, event(9, 15, "shot", "goal", xg=0.9)),
@@ -47,7 +49,9 @@ def test_match_metrics(match_stats):
     assert match_stats.dtypes == [(field.name, field.dataType.simpleString()) for field in schemas.PLAYER_MATCH_STATS]
     assert sorted(stats) == [(1, 8), (1, 9), (1, 24), (2, 9), (2, 24), (3, 9)]
     assert includes(stats[1, 9], goals=1, shots=3, shots_on_target=2, xg=0.3001, goals_minus_xg=0.7)
-    assert includes(stats[1, 8], passes=3, passes_completed=2, pass_completion_pct=66.7, dribbles_completed=1, fouls_won=1)
+    assert includes(
+        stats[1, 8], passes=3, passes_completed=2, pass_completion_pct=66.7, dribbles_completed=1, fouls_won=1
+    )
     assert includes(stats[1, 24], shots=0, xg=0.0, pass_completion_pct=None, tackle_win_pct=None)
     assert includes(stats[2, 24], tackles=16, tackles_won=1, tackle_win_pct=6.3)
 
@@ -79,12 +83,18 @@ def test_volume_floors_are_inclusive_and_never_admit_a_player_without_attempts(m
 
 def test_goals_off_the_roster_reconcile_and_goals_of_neither_side_count_nowhere(tables):
     report = matches.reconciliation_report(tables.headers, tables.events)
-    assert report.select("match_id", "events_home_goals", "reconciles").collect() == [(1, 2, True), (2, 0, True), (3, 0, True)]
+    assert report.select("match_id", "events_home_goals", "reconciles").collect() == [
+        (1, 2, True), (2, 0, True), (3, 0, True)
+    ]
 
 
 def test_match_summary(tables):
     def summary(match_id):
-        return matches.match_summary(tables.headers, tables.events, match_id).select("result", "corrected", "events").collect()
+        return (
+            matches.match_summary(tables.headers, tables.events, match_id)
+            .select("result", "corrected", "events")
+            .collect()
+        )
 
     assert summary(1) == [("Harbour Town 2-0 Hill Rovers", False, 10)]
     assert summary(3) == [("Harbour Town 0-0 Hill Rovers", True, 0)]
@@ -99,6 +109,8 @@ def test_fixed_point_rounding_equals_decimal_arithmetic(spark):
 
     cases = spark.range(160_000).selectExpr("id % 400 AS a", "id DIV 400 + 1 AS b", "id - 80000 AS n")
     units = to_units("n / 1e5")
-    for a, b, n, share, two, four in cases.selectExpr("*", percentage("a", "b"), rounded(units, 2), rounded(units, 4)).collect():
+    for a, b, n, share, two, four in cases.selectExpr(
+        "*", percentage("a", "b"), rounded(units, 2), rounded(units, 4)
+    ).collect():
         assert share == half_up(Decimal(100 * a) / b, 1)
         assert (two, four) == (half_up(Decimal(n) / 10**5, 2), half_up(Decimal(n) / 10**5, 4))

@@ -33,7 +33,9 @@ def style_profiles(folder: str) -> dict[int, np.ndarray]:
 
 
 def result_probabilities(folder: str) -> list[dict]:
-    shots = grouped([e for e in table(folder, "match_events") if e["type"] == "shot" and e["xg"] is not None], "match_id", "team_id")
+    shots = grouped(
+        [e for e in table(folder, "match_events") if e["type"] == "shot" and e["xg"] is not None], "match_id", "team_id"
+    )
     expected = []
     for match in table(folder, "match_headers"):
         goals = []
@@ -179,7 +181,8 @@ def test_xg_quantiles(spark, dataset):
 
 def test_distinct_players_are_exact_below_the_sketch_capacity(spark, dataset):
     sql = """
-        SELECT CASE grouping(competition, season) WHEN 0 THEN 'season' WHEN 1 THEN 'competition' ELSE 'all' END AS level,
+        SELECT CASE grouping(competition, season)
+                   WHEN 0 THEN 'season' WHEN 1 THEN 'competition' ELSE 'all' END AS level,
                competition, season, count(*) AS n_events, count(DISTINCT player_id) AS players
         FROM match_events JOIN match_headers USING (match_id)
         GROUP BY ROLLUP (competition, season) HAVING count(*) > 0

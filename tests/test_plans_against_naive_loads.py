@@ -1,6 +1,7 @@
 """The plans over the supplier's files agree with a plain Python reading of the same rules."""
 
 import math
+import re
 from collections import defaultdict
 
 import pytest
@@ -58,6 +59,23 @@ def test_validate_documents(spark, dataset, history):
     )
 
 
+def test_fault_summary(spark, dataset, history):
+    sightings = defaultdict(list)
+    for version in history.versions:
+        if version["file"] and version["file"].fault:
+            code, location = version["file"].fault
+            sightings[code, re.sub(r"\d", "", location)].append(version)
+    assert_rows(
+        intake.fault_summary(spark, dataset),
+        (
+            {"code": code, "field": field, "versions": len(seen), "example_version_id": seen[0]["version_id"]}
+            | {"first_delivery": min(row["delivery"] for row in seen)}
+            | {"last_delivery": max(row["delivery"] for row in seen)}
+            for (code, field), seen in sightings.items()
+        ),
+    )
+
+
 def test_resolve_owners(spark, dataset, fresh):
     roles = [(file, status if status in ("shadowed", "unreadable") else "owner") for file, status in fresh.reports[0]]
     owner_paths = {file.claim: file.path for file, role in roles if role == "owner"}
@@ -75,7 +93,10 @@ def test_resolve_owners(spark, dataset, fresh):
     [
         (intake.flatten_matches, lambda match: [naive.header_row(match)]),
         (intake.unnest_players, naive.roster_rows),
-        (intake.unnest_events, lambda match: [row | {"event_no": n} for n, row in enumerate(naive.event_rows(match), 1)]),
+        (
+            intake.unnest_events,
+            lambda match: [row | {"event_no": n} for n, row in enumerate(naive.event_rows(match), 1)],
+        ),
         (intake.load_warnings, naive.warning_rows),
     ],
 )
@@ -134,7 +155,9 @@ def test_load_run_summary(spark, dataset, history, weekly):
     expected = []
     for run, delivery in enumerate(history.deliveries):
         counts = weekly.counts(run)
-        warnings = sum(len(naive.warning_rows(file.match)) for file, status in weekly.reports[run] if status == "processed")
+        warnings = sum(
+            len(naive.warning_rows(file.match)) for file, status in weekly.reports[run] if status == "processed"
+        )
         verdicts = {"data_changed": bool(counts["processed"] or counts["removed"]), "succeeded": not counts["failed"]}
         expected.append({"delivery": delivery, "warnings": warnings} | counts | verdicts)
     assert_rows(loads.load_run_summary(spark, dataset), expected)
@@ -174,6 +197,16 @@ def test_load_then_audit(spark, dataset, history, tmp_path):
     assert_rows(loads.load_then_audit(spark, dataset), expected)
 
 
+def test_preview_last_delivery(spark, dataset, history):
+    ledger = Ledger()
+    for delivery in [*history.deliveries[-2:-1], math.inf]:
+        ledger.load(history.storage(delivery), history.ranks)
+    assert_rows(
+        loads.preview_last_delivery(spark, dataset).select("path", "match_id", "status"),
+        ({"path": file.path, "match_id": file.claim, "status": status} for file, status in ledger.reports[-1]),
+    )
+
+
 def test_load_update_batch(spark, dataset, history):
     before, after, statuses = two_loads(history, {"raw": 1}, history.ranks)
     score = "{score_home}-{score_away}".format_map

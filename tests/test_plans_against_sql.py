@@ -26,6 +26,7 @@ WINDOWED_PLANS = [
     analysis.possession_chains,
 ]
 OTHER_PLANS = [
+    reports.player_event_counts,
     reports.player_match_stats,
     reports.player_season_stats,
     reports.first_corrected_match_summary,

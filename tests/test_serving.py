@@ -66,13 +66,22 @@ def test_exit_codes_tell_refusals_from_findings(loaded, tmp_path, capsys):
     assert main(["audit", str(tmp_path)]) == 1
 
 
+def test_a_preview_changes_nothing(loaded, capsys):
+    before = sorted(Path(loaded).rglob("*"))
+    assert main(["preview", loaded, str(Path(loaded).parent), "raw"]) == 0
+    assert "unreadable" in capsys.readouterr().out
+    assert sorted(Path(loaded).rglob("*")) == before
+
+
 def test_an_answer_can_be_written_as_files(loaded, tmp_path):
     assert main(["ask", loaded, "matches_per_competition", "--csv", str(tmp_path / "out")]) == 0
     (file,) = (tmp_path / "out").glob("*.csv")
     assert file.read_text() == "competition,season,matches,total_goals\nCoastal League,2024-2025,2,3\n"
 
 
-@pytest.mark.parametrize("parameters", [{"limit": "1; DROP TABLE events"}, {"limit": -1}, {"min_shot": 3}, {"limit": True}])
+@pytest.mark.parametrize(
+    "parameters", [{"limit": "1; DROP TABLE events"}, {"limit": -1}, {"min_shot": 3}, {"limit": True}]
+)
 def test_parameters_are_numbers_with_known_names(spark, loaded, parameters):
     with pytest.raises(questions.BadRequestError):
         questions.ask(Warehouse(spark, loaded), "top_xg", **parameters)
@@ -80,7 +89,9 @@ def test_parameters_are_numbers_with_known_names(spark, loaded, parameters):
 
 def test_sql_parameters_are_values(spark, loaded):
     sql = "SELECT count(*) FROM players WHERE name = :name"
-    counts = [questions.run_sql(Warehouse(spark, loaded), sql, name=name).first()[0] for name in ("Player 9", "' OR ''='")]
+    counts = [
+        questions.run_sql(Warehouse(spark, loaded), sql, name=name).first()[0] for name in ("Player 9", "' OR ''='")
+    ]
     assert counts == [2, 0]
 
 
@@ -133,11 +144,17 @@ def test_compacted_events_are_sorted_and_a_season_is_read_alone(spark, awkward,
     tables = Dataset(spark, awkward).match_tables
     compact(tables, str(tmp_path))
     for file in (tmp_path / "match_events").rglob("*.parquet"):
-        clocks = [(row["match_id"] or 0, row["minute"], row["second"]) for row in pq.ParquetFile(file).read().to_pylist() if row["season"]]
+        clocks = [
+            (row["match_id"] or 0, row["minute"], row["second"])
+            for row in pq.ParquetFile(file).read().to_pylist()
+            if row["season"]
+        ]
         assert clocks == sorted(clocks)
     folders = [path.name.lower() for path in (tmp_path / "match_headers").glob("*=*")]
     assert len(set(folders)) == tables.headers.select("competition").distinct().count()
 
     season = read_by_season(spark, str(tmp_path / "match_headers"), schemas.HEADERS, "Coastal League", "02024")
-    assert sorted(season.collect()) == sorted(tables.headers.where("competition = 'Coastal League' AND season = '02024'").collect())
+    assert sorted(season.collect()) == sorted(
+        tables.headers.where("competition = 'Coastal League' AND season = '02024'").collect()
+    )
     assert len({Path(row[0]).parent for row in season.selectExpr("input_file_name()").collect()}) == 1

@@ -57,7 +57,9 @@ def test_a_superseded_export_is_taken_back_completely(spark, tmp_path, warehouse
 
 
 def test_newest_first_is_as_good_as_oldest_first(spark, awkward, warehouse):
-    replay(Dataset(spark, awkward).exports, "-(export_id DIV 14)", partial(exports.track_season_totals, store=warehouse))
+    replay(
+        Dataset(spark, awkward).exports, "-(export_id DIV 14)", partial(exports.track_season_totals, store=warehouse)
+    )
     assert_matches_sql(exports.season_totals(warehouse), awkward, "export_season_totals")
 
 
@@ -71,7 +73,9 @@ def test_a_goal_counts_once_however_late_it_is_repeated(spark, tmp_path, warehou
 
 
 @pytest.mark.parametrize("crash_after_publishing", [False, True])
-def test_a_crash_neither_loses_nor_doubles_an_increment(spark, tmp_path, warehouse, monkeypatch, crash_after_publishing):
+def test_a_crash_neither_loses_nor_doubles_an_increment(
+    spark, tmp_path, warehouse, monkeypatch, crash_after_publishing
+):
     publish = TableStore._publish
 
     def crash(store: TableStore) -> None:
@@ -100,14 +104,18 @@ def test_several_deliveries_in_one_increment_are_loaded_in_turn(spark, tmp_path,
     )
     job = partial(files.load_deliveries, warehouse=warehouse, batches=["raw", "fix"])
     Feed(spark, tmp_path, schemas.FILE_VERSIONS, job).send(*versions)
-    assert sorted(stored_versions(warehouse).select("match_id", "written_in", "score_home").collect()) == [(1, 2, 1), (2, 1, 2)]
+    assert sorted(stored_versions(warehouse).select("match_id", "written_in", "score_home").collect()) == [
+        (1, 2, 1), (2, 1, 2)
+    ]
     assert warehouse.read(PLAYER_SEASON_STATS).where("player_id = 9").first().goals == 3
 
 
 def test_every_file_is_routed_once(spark, dataset, history):
     def routed(file) -> dict:
         if file.fault:
-            return {"route": "quarantined", "match_id": None, "n_players": None, "n_events": None, "code": file.fault[0]}
+            return {
+                "route": "quarantined", "match_id": None, "n_players": None, "n_events": None, "code": file.fault[0]
+            }
         sizes = {"n_players": len(file.match["players"]), "n_events": len(file.match["events"])}
         return {"route": "accepted", "match_id": file.claim, "code": None} | sizes
 

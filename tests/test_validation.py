@@ -62,7 +62,11 @@ MALFORMED = [
     SOUND.replace(b'"', b"'"),
     SOUND[:-1] + b",}",
     b"/* export */" + SOUND,
-    *(altered((place, text)) for place in ("events[0].x", "venue") for text in ("NaN", "-Infinity", "01", "1.", "+1", '"\\x"')),
+    *(
+        altered((place, text))
+        for place in ("events[0].x", "venue")
+        for text in ("NaN", "-Infinity", "01", "1.", "+1", '"\\x"')
+    ),
 ]
 # Location, JSON text, and the code of the fault that is then reported at that location.
 FAULTS = [
@@ -71,7 +75,11 @@ FAULTS = [
     *(("match_id", text, "wrong_type") for text in ("true", "1.0", "1e0", '"1"', "null", "[1]", str(2**63))),
     *(("competition", text, "wrong_type") for text in ('""', "7", "-1.5e999", "false", "{}", '["x"]', "null")),
     *(("players", text, "wrong_type") for text in ("[]", "{}", "null", '"[]"')),
-    *((place, text, "wrong_type") for place in ("score", "players[2]", "events[1]") for text in ("null", "[]", "3", '""')),
+    *(
+        (place, text, "wrong_type")
+        for place in ("score", "players[2]", "events[1]")
+        for text in ("null", "[]", "3", '""')
+    ),
     ("events", "{}", "wrong_type"),
     ("players[0].name", "10", "wrong_type"),
     ("players[0].position", '""', "wrong_type"),
@@ -97,7 +105,11 @@ FAULTS = [
 ]
 HARMLESS = [
     *(("events[0].x", text) for text in ("0", "100", "1e2", "-0.0", "100.000000000000000001")),
-    *((place, text) for place in ("events[0].outcome", "events[0].recipient_id", "events[2].xg") for text in ("null", ABSENT)),
+    *(
+        (place, text)
+        for place in ("events[0].outcome", "events[0].recipient_id", "events[2].xg")
+        for text in ("null", ABSENT)
+    ),
     *(("players[0].name", text) for text in ('"7"', '"true"', '"{x}"', '" "', '"\\"Ace\\""', '"\\ud83d\\ude42"')),
     *(("events[1].xg", text) for text in ('"high"', "7", "0.5", '{"a": [1]}')),
     ("events[2].recipient_id", "4"),
@@ -134,17 +146,22 @@ CLAIMS = {
     '" +007\\n"': 7,
     '"-7"': -7,
     str(2**63 - 1): 2**63 - 1,
-} | dict.fromkeys([ABSENT, "null", '""', '"7.0"', '"1_0"', '"٧"', '"- 7"', "[7]", str(2**63), f'"{2**63}"', "9.223372036854775808e18", "1e999"])
-CORRECTED = dict.fromkeys([ABSENT, "null", "false", "0", "-0", "0.00", "0e5", "-0e0", '""', "[ ]", "{}"], False) | dict.fromkeys(
-    ["true", "2", "0.1", "1e-9", '"false"', '"0"', '" "', "[0]", '{"a": null}'], True
-)
+    **dict.fromkeys([ABSENT, "null", '""', '"7.0"', '"1_0"', '"٧"', '"- 7"', "[7]"]),
+    **dict.fromkeys([str(2**63), f'"{2**63}"', "9.223372036854775808e18", "1e999"]),
+}
+CORRECTED = {
+    **dict.fromkeys([ABSENT, "null", "false", "0", "-0", "0.00", "0e5", "-0e0", '""', "[ ]", "{}"], False),
+    **dict.fromkeys(["true", "2", "0.1", "1e-9", '"false"', '"0"', '" "', "[0]", '{"a": null}'], True),
+}
 
 
 @pytest.fixture(scope="module")
 def verdicts(spark) -> dict[bytes, dict]:
     changes = [[case[:2]] for case in FAULTS + HARMLESS] + [case[:2] for case in FIRST_OF_TWO]
     changes += [[("match_id", text)] for text in CLAIMS] + [[("corrected", text)] for text in CORRECTED]
-    return examine(spark, [*MALFORMED, b"[]", b"7", b"null", b"[" + SOUND + b"]", *(altered(*change) for change in changes)])
+    return examine(
+        spark, [*MALFORMED, b"[]", b"7", b"null", b"[" + SOUND + b"]", *(altered(*change) for change in changes)]
+    )
 
 
 @pytest.mark.parametrize("number", range(len(MALFORMED)))
@@ -191,7 +208,9 @@ def test_random_damage_gets_the_same_verdicts_as_plain_python(spark):
     places += [f"players[{i}].{key}" for i in range(3) for key in base["players"][0]]
     places += [f"events[{i}].{key}" for i in range(3) for key in [*base["events"][0], "xg"]]
     texts = [text for _, text, *_ in FAULTS + HARMLESS] + ['"shot"', '"won"', "9", "2", "59", "0.5"]
-    contents = [altered(*((place, chance.choice(texts)) for place in chance.sample(places[10:], 2))) for _ in range(1500)]
+    contents = [
+        altered(*((place, chance.choice(texts)) for place in chance.sample(places[10:], 2))) for _ in range(1500)
+    ]
     contents += [altered((place, text)) for place in places for text in set(texts)]
     for _ in range(3000):
         start = chance.randrange(len(SOUND))
@@ -241,7 +260,9 @@ def test_schema_drift_counts_unknown_keys_of_objects_only(spark):
         b'[{"venue": 1}]',
         b'{"venue": 1} trailing',
     ]
-    found = quality.schema_drift(with_document(files(spark, contents))).select("level", "field", "versions", "occurrences")
+    found = quality.schema_drift(with_document(files(spark, contents))).select(
+        "level", "field", "versions", "occurrences"
+    )
     assert sorted(found.collect()) == [
         ("events", "Foot", 1, 2),
         ("players", "number", 1, 1),
