@@ -5,27 +5,28 @@ Spark's casts are forgiving: ``"1"``, ``1.5`` and ``true`` all become the intege
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
-
-from pitchledger.functions.expressions import record
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
 class Check:
-    """A SQL condition under which a document is rejected, and the fault that is then reported."""
+    """A SQL condition under which a document is rejected, and what is then reported."""
 
     fails: str
-    fault: str
+    code: str
+    location: str
+    complaint: str
 
 
-def first_fault(checks: Iterable[Check]) -> str:
-    """The fault of the first check that fails, else null. Later checks may rely on earlier ones."""
-    return "CASE " + " ".join(f"WHEN {check.fails} THEN {check.fault}" for check in checks) + " END"
+def first_failure(checks: Iterable[Check]) -> str:
+    """Code, location and complaint of the first check that fails, as an array; later ones may rely on earlier."""
+    cases = (f"WHEN {c.fails} THEN array('{c.code}', '{c.location}', '{c.complaint}')" for c in checks)
+    return f"CASE {' '.join(cases)} END"
 
 
 @dataclass(frozen=True)
 class Value:
-    """A place in a document. ``sql`` reads its variant, and ``location`` is SQL for its path in reports.
+    """A place in a document. ``sql`` reads its variant, and ``location`` names it in reports.
 
     It is checked only where ``applies`` holds, and an ``optional`` one may be absent or null.
     """
@@ -33,16 +34,14 @@ class Value:
     sql: str
     location: str
     optional: bool = False
-    applies: str = "true"
+    applies: str | None = None
 
     def cast(self, sql_type: str) -> str:
         return f"try_cast({self.sql} AS {sql_type})"
 
     def reject_if(self, condition: str, code: str, complaint: str) -> list[Check]:
-        given = f"{self.sql} IS NOT NULL AND NOT is_variant_null({self.sql})" if self.optional else "true"
-        message = f"concat({self.location}, ' {complaint}')"
-        fault = record(code=f"'{code}'", location=self.location, message=message)
-        return [Check(f"{self.applies} AND {given} AND ({condition})", fault)]
+        guards = [self.applies, self.optional and f"{kind(self.sql)} != 'VOID'"]
+        return [Check(" AND ".join([*filter(None, guards), f"({condition})"]), code, self.location, complaint)]
 
     def is_shaped(self, fits: str, expected: str) -> list[Check]:
         """The value must be present and of the type that the condition ``fits`` accepts."""
@@ -52,7 +51,8 @@ class Value:
 
     def is_container(self, fits: str, expected: str) -> list[Check]:
         """Like ``is_shaped`` for an object or list, which is costly to extract and is left alone if it fits."""
-        return [Check(f"NOT ({fits}) AND {check.fails}", check.fault) for check in self.is_shaped(fits, expected)]
+        missing, mistyped = self.is_shaped(fits, expected)
+        return [replace(missing, fails=f"{mistyped.fails} AND {missing.fails}"), mistyped]
 
     def is_text(self) -> list[Check]:
         return self.is_shaped(f"{kind(self.sql)} = 'STRING' AND {self.cast('string')} != ''", "a non-empty string")

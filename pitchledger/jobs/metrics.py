@@ -36,7 +36,7 @@ def refresh_metrics(
     """
     if policy == Metrics.SKIP:
         return False
-    usable = policy != Metrics.FORCE and all(map(warehouse.has, METRIC_TABLES))
+    usable = policy != Metrics.FORCE and all(map(warehouse.is_intact, METRIC_TABLES))
     reflected = warehouse.properties.get(_REFLECTED) if usable else None
     if reflected == warehouse.revision:
         return False

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from pitchledger import schemas
-from pitchledger.functions.checks import Check, Value, first_fault
+from pitchledger.functions.checks import Check, Value, first_failure
 from pitchledger.functions.events import OUTCOMES
 from pitchledger.functions.expressions import computed_once, record, with_columns, words
 from pitchledger.operators.documents import member, with_document, with_typed_document
@@ -44,14 +44,13 @@ def validate(files: DataFrame) -> DataFrame:
         _event_ids="try_cast(_events.event_id AS array<bigint>)",
     )
     accepted = [
-        f"CASE WHEN _sound THEN _sent.{field.name} WHEN fault IS NULL"
+        f"CASE WHEN _sound THEN _sent.{field.name} WHEN _failure IS NULL"
         f" THEN {member(field.name, field.dataType.simpleString())} END AS {field.name}"
         for field in _AS_SENT
     ]
-    judged = computed_once(
-        with_ids, "fault", f"IF(_sound, CAST(NULL AS {schemas.FAULT.simpleString()}), {_document_fault()})"
-    )
-    return _tidy(judged.selectExpr(*files.columns, "fault", *accepted))
+    judged = computed_once(with_ids, "_failure", f"IF(_sound, CAST(NULL AS array<string>), {_diagnosis()})")
+    fault = record(code="_failure[0]", location="_failure[1]", message="concat(_failure[1], ' ', _failure[2])")
+    return _tidy(judged.selectExpr(*files.columns, f"IF(_failure IS NULL, NULL, {fault}) AS fault", *accepted))
 
 
 def _tidy(matches: DataFrame) -> DataFrame:
@@ -102,14 +101,15 @@ def _is_plainly_sound(match: str) -> str:
     ) IS TRUE"""
 
 
-def _document_fault() -> str:
+def _diagnosis() -> str:
+    """The first failed check of ``document``, in the order in which the rules are published."""
     has_players = _field("players").is_container("_players IS NOT NULL AND size(_players) > 0", "a non-empty list")
     has_events = _field("events").is_container("_events IS NOT NULL", "a list")
-    repeated_event = _first_in("events", _is_unique(_element("events", "event_id"), "_event_ids"))
+    repeated_event = _first_in("events", _is_unique(_element("event_id"), "_event_ids"))
     in_order = [
-        first_fault(_header_checks() + has_players),
+        first_failure(_header_checks() + has_players),
         _first_in("players", _player_checks()),
-        first_fault(has_events),
+        first_failure(has_events),
         _first_in("events", _event_checks()),
         f"IF({_all_differ('_event_ids')}, NULL, {repeated_event})",
     ]
@@ -117,7 +117,7 @@ def _document_fault() -> str:
 
 
 def _header_checks() -> list[Check]:
-    root = Value("document", "'$'")
+    root = Value("document", "$")
     home, away, date = _field("score.home"), _field("score.away"), _field("match_date")
     lower_score = f"least({home.cast('bigint')}, {away.cast('bigint')})"
     return [
@@ -142,25 +142,25 @@ def _team_checks(side: str) -> list[Check]:
 
 
 def _player_checks() -> list[Check]:
-    player_id = _element("players", "player_id")
+    player_id = _element("player_id")
     return [
         *player_id.is_integer(),
         *_is_unique(player_id, "_player_ids"),
-        *_element("players", "position").is_text(),
-        *_element("players", "minutes").is_integer(MINUTES_PLAYED),
-        *_element("players", "name").is_text(),
-        *_element("players", "team_id").is_integer(),
+        *_element("position").is_text(),
+        *_element("minutes").is_integer(MINUTES_PLAYED),
+        *_element("name").is_text(),
+        *_element("team_id").is_integer(),
     ]
 
 
 def _event_checks() -> list[Check]:
-    event_type = _element("events", "type")
-    outcome = _element("events", "outcome", optional=True)
+    event_type = _element("type")
+    outcome = _element("outcome", optional=True)
     type_name = event_type.cast("string")
     is_legal = _is_legal(type_name, outcome.cast("string"))
 
     def specific(field: str) -> Value:
-        return _element("events", field, optional=True, applies=f"{type_name} = '{TYPE_OF_FIELD[field]}'")
+        return _element(field, optional=True, applies=f"{type_name} = '{TYPE_OF_FIELD[field]}'")
 
     return [
         *event_type.is_text(),
@@ -169,13 +169,13 @@ def _event_checks() -> list[Check]:
         *outcome.reject_if(f"NOT {is_legal}", "illegal_outcome", "is not an outcome of this event type"),
         *specific("recipient_id").is_integer(),
         *specific("xg").is_number(XG),
-        *_element("events", "minute").is_integer(MINUTE),
-        *_element("events", "second").is_integer(SECOND),
-        *_element("events", "event_id").is_integer(),
-        *_element("events", "team_id").is_integer(),
-        *_element("events", "player_id").is_integer(),
-        *_element("events", "x").is_number(COORDINATE),
-        *_element("events", "y").is_number(COORDINATE),
+        *_element("minute").is_integer(MINUTE),
+        *_element("second").is_integer(SECOND),
+        *_element("event_id").is_integer(),
+        *_element("team_id").is_integer(),
+        *_element("player_id").is_integer(),
+        *_element("x").is_number(COORDINATE),
+        *_element("y").is_number(COORDINATE),
     ]
 
 
@@ -199,16 +199,16 @@ def _untyped_list(name: str, element: StructType) -> str:
 
 
 def _field(path: str) -> Value:
-    return Value(member(path), f"'{path}'")
+    return Value(member(path), path)
 
 
 def _is_object(path: str) -> list[Check]:
     return _field(path).is_container(f"{member(path, _ANY_OBJECT)} IS NOT NULL", "an object")
 
 
-def _element(list_name: str, field: str, **options) -> Value:
+def _element(field: str, **options) -> Value:
     """A field of the list element ``item`` at position ``i``, as bound by ``_first_in``."""
-    return Value(f"item.{field}", f"concat('{list_name}[', i, '].{field}')", **options)
+    return Value(f"item.{field}", f".{field}", **options)
 
 
 def _is_unique(element_id: Value, all_ids: str) -> list[Check]:
@@ -217,7 +217,8 @@ def _is_unique(element_id: Value, all_ids: str) -> list[Check]:
 
 
 def _first_in(list_name: str, checks: list[Check]) -> str:
-    """The first fault among a list's elements, each of which must be an object that passes ``checks``."""
-    item = Value("item", f"concat('{list_name}[', i, ']')")
-    fault = first_fault(item.reject_if("item IS NULL", "wrong_type", "must be an object") + checks)
-    return f"get(array_compact(transform(_{list_name}, (item, i) -> {fault})), 0)"
+    """The first failure among a list's elements, each of which must be an object that passes ``checks``."""
+    is_object = Value("item", "").reject_if("item IS NULL", "wrong_type", "must be an object")
+    failures = f"transform(_{list_name}, (item, i) -> {first_failure(is_object + checks)})"
+    located = f"array(failure[0], concat('{list_name}[', i, ']', failure[1]), failure[2])"
+    return f"get(array_compact(transform({failures}, (failure, i) -> IF(failure IS NULL, NULL, {located}))), 0)"

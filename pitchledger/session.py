@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the aggregation after it a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load compiles several hundred classes, and the next load or increment needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -105,9 +105,12 @@ class TableStore:
             self._in_transaction = False
 
     def has(self, table: Table) -> bool:
+        """Whether the table has been written and any of it is still there."""
+        return any(map(self._exists, self._row_folders(table)))
+
+    def is_intact(self, table: Table) -> bool:
         """Whether the table has been written and none of its folders is lost."""
-        parts = self._parts.get(table.name)
-        return bool(parts) and all(self._exists(part.rows) for part in parts if part.rows)
+        return self.has(table) and all(map(self._exists, self._row_folders(table)))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, none if it was never written. Later changes do not affect the result."""
@@ -167,6 +170,9 @@ class TableStore:
         present = [f"{parent}/{name}" for parent in (*self._parts, _KEYS) for name in self._folder.names(parent)]
         return [self._path(folder) for folder in present if folder not in in_use]
 
+    def _row_folders(self, table: Table) -> list[str]:
+        return [part.rows for part in self._parts.get(table.name, []) if part.rows]
+
     def _write_rows(self, table: Table, rows: DataFrame, measures: dict[str, str]) -> tuple[str, dict[str, Any]]:
         typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema))
         ordered = typed.sortWithinPartitions(*table.order) if table.order else typed

@@ -119,10 +119,12 @@ class Warehouse(TableStore):
 
     def has_usable_manifest(self) -> bool:
         """False if the manifest is missing or of another version. Unknown fields in it are just not read."""
+        if not self.is_intact(MANIFEST):
+            return False
         version = self.properties.get("manifest_version")
-        if self.has(MANIFEST) and version != MANIFEST_VERSION:
+        if version != MANIFEST_VERSION:
             log.warning("ignoring a manifest of version %s; this release reads %s", version, MANIFEST_VERSION)
-        return self.has(MANIFEST) and version == MANIFEST_VERSION
+        return version == MANIFEST_VERSION
 
     def save_manifest(self, records: DataFrame, scope: Keys | None = None) -> None:
         """Replace the whole manifest, or only the records of the matches in ``scope``."""

@@ -12,6 +12,19 @@ from tests.builders import write_dataset
 from tests.naive_intake import History
 
 
+def pytest_addoption(parser):
+    parser.addoption("--exhaustive", action="store_true", help="run costly tests on every dataset")
+
+
+def pytest_collection_modifyitems(config, items):
+    """Tests that run whole loads or streams use the awkward dataset, and the others only on request."""
+    if config.getoption("--exhaustive", default=False):
+        return
+    extra = [test for test in items if "costly" in test.keywords and test.callspec.params["dataset"] != "awkward"]
+    config.hook.pytest_deselected(items=extra)
+    items[:] = [test for test in items if test not in extra]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {

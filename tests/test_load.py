@@ -13,6 +13,7 @@ from pitchledger.jobs import status
 from pitchledger.jobs.audit import AuditError, audit_warehouse
 from pitchledger.jobs.load import FailedFilesError, LoadSummary, run_load
 from pitchledger.jobs.metrics import Metrics
+from pitchledger.jobs.questions import run_sql
 from pitchledger.sources.folders import BadBatchError, FolderLanding, write_files
 from pitchledger.sources.store import Table
 from pitchledger.sources.warehouse import MANIFEST, MATCHES, PLAYER_SEASON_STATS, Warehouse
@@ -52,12 +53,19 @@ class Club:
         return audit_warehouse(self.spark, self.root).failed
 
 
-@pytest.fixture
-def club(spark, tmp_path) -> Club:
-    club = Club(spark, tmp_path)
+@pytest.fixture(scope="module")
+def first_week(spark, tmp_path_factory) -> Path:
+    club = Club(spark, tmp_path_factory.mktemp("first-week"))
     club.deliver("raw/Coastal League/1.json", document(1, goals=1))
     club.deliver("raw/Coastal League/2.json", document(2, goals=2))
-    return club
+    assert work(club.load(metrics=Metrics.IF_STALE)) == {"processed": 2}
+    return club.root.parent
+
+
+@pytest.fixture
+def club(spark, first_week, tmp_path) -> Club:
+    """Matches 1 and 2, won by that many goals, loaded once with metrics."""
+    return Club(spark, shutil.copytree(first_week, tmp_path / "club"))
 
 
 def work(summary: LoadSummary) -> dict[str, int]:
@@ -66,7 +74,6 @@ def work(summary: LoadSummary) -> dict[str, int]:
 
 
 def test_a_rerun_on_the_same_bytes_writes_no_data(club):
-    assert work(club.load(metrics=Metrics.IF_STALE)) == {"processed": 2}
     written = club.data_files()
     os.utime(club.landing / "raw/Coastal League/1.json", (1, 1))
     rerun = club.load(metrics=Metrics.IF_STALE)
@@ -75,7 +82,6 @@ def test_a_rerun_on_the_same_bytes_writes_no_data(club):
 
 
 def test_only_a_changed_match_is_written_even_if_just_white_space_changed(club):
-    club.load()
     written = club.data_files()
     club.deliver("raw/Coastal League/2.json", encode(document(2, goals=2), indent=2))
     assert work(club.load()) == {"processed": 1, "unchanged": 1}
@@ -83,7 +89,8 @@ def test_only_a_changed_match_is_written_even_if_just_white_space_changed(club):
     assert {match_id for file in new_files for match_id in pq.read_table(file)["match_id"].to_pylist()} == {2}
 
 
-def test_events_are_stored_compressed_and_in_clock_order(club):
+def test_events_are_stored_compressed_and_in_clock_order(spark, tmp_path):
+    club = Club(spark, tmp_path)
     events = [
         event(1, 8, "foul", "won", minute=80),
         event(3, 8, "foul", "won", second=5),
@@ -97,7 +104,6 @@ def test_events_are_stored_compressed_and_in_clock_order(club):
 
 
 def test_a_correction_wins_until_it_is_withdrawn(club):
-    club.load(metrics=Metrics.IF_STALE)
     correction = club.deliver("update/any name.json", document(2, goals=0, events=[], competition="Cup"))
     assert work(club.load(metrics=Metrics.IF_STALE)) == {"processed": 1, "unchanged": 1, "shadowed": 1}
     assert (club.scores(), club.season_goals()) == ({1: 1, 2: 0}, 1)
@@ -108,7 +114,6 @@ def test_a_correction_wins_until_it_is_withdrawn(club):
 
 
 def test_failed_files_are_reported_and_their_last_good_version_stays(club):
-    club.load()
     club.deliver("raw/Coastal League/1.json", b"")
     club.deliver("update/2.json", document(2, goals=5, match_date="soon"))
     club.deliver("raw/3.json", document(3))
@@ -139,7 +144,6 @@ def test_a_match_goes_only_when_its_file_is_really_gone(club):
 
 
 def test_a_mistyped_landing_root_does_not_empty_the_warehouse(club):
-    club.load()
     club.landing = club.landing.with_name("elsewhere")
     with pytest.raises(FileNotFoundError, match="elsewhere"):
         club.load()
@@ -147,7 +151,6 @@ def test_a_mistyped_landing_root_does_not_empty_the_warehouse(club):
 
 
 def test_a_full_refresh_forgets_last_good_versions_and_the_run_count(club):
-    club.load()
     club.deliver("raw/Coastal League/1.json", b"{")
     summary = club.load(full_refresh=True, metrics=Metrics.IF_STALE)
     assert (summary.run_no, work(summary)) == (1, {"processed": 1, "failed": 1})
@@ -163,6 +166,7 @@ def test_lost_output_fails_the_audit_and_is_reloaded(club):
     assert work(club.load()) == {"processed": 2, "unchanged": 1}
     assert club.failed_checks() == ()
     assert {row.n_players for row in status.match_inventory(club.warehouse).collect()} == {3}
+    assert run_sql(club.warehouse, "SELECT * FROM events").count() == 7
 
 
 @pytest.mark.parametrize("step", ["sources.warehouse.Warehouse.save_manifest", "jobs.metrics.player_season_stats"])
@@ -170,7 +174,6 @@ def test_a_stopped_load_is_finished_by_the_next(club, monkeypatch, step):
     def stop(*arguments):
         raise InterruptedError
 
-    club.load(metrics=Metrics.IF_STALE)
     club.deliver("update/2.json", document(2, goals=4))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(f"pitchledger.{step}", stop)
@@ -181,7 +184,6 @@ def test_a_stopped_load_is_finished_by_the_next(club, monkeypatch, step):
 
 
 def test_skipped_or_lost_metrics_are_caught_up_by_an_idle_run(club):
-    club.load(metrics=Metrics.IF_STALE)
     club.deliver("update/2.json", document(2, goals=4))
     club.load(metrics=Metrics.SKIP)
     assert club.season_goals() == 3
@@ -193,7 +195,6 @@ def test_skipped_or_lost_metrics_are_caught_up_by_an_idle_run(club):
 
 
 def test_unknown_manifest_fields_are_ignored_but_another_version_is_not_trusted(club, caplog):
-    club.load()
     warehouse = club.warehouse
     with warehouse.transaction():
         widened = Table(MANIFEST.name, schemas.struct(MANIFEST.schema, remark=schemas.STRING))
@@ -212,8 +213,9 @@ def test_a_file_that_changes_during_the_load_waits_for_the_next(club):
             club.deliver("raw/Coastal League/1.json", document(2, goals=9))
             return super().fetch(*arguments)
 
+    club.deliver("raw/Coastal League/1.json", document(1, goals=6))
     summary = run_load(Overtaken(club.spark, club.landing, ["raw"]), club.warehouse, metrics=Metrics.SKIP)
-    assert (work(summary), club.scores()) == ({"processed": 1, "failed": 1}, {2: 2})
+    assert (work(summary), club.scores()) == ({"unchanged": 1, "failed": 1}, {1: 1, 2: 2})
 
 
 def test_the_scan_finds_every_json_file_once(club, caplog):
@@ -232,12 +234,14 @@ def test_the_scan_finds_every_json_file_once(club, caplog):
 
 
 def test_an_inventory_can_stand_in_for_the_listing(club):
-    paths = ["raw/Coastal League/1.json", "raw/gone.json", "raw/notes.txt", "raw_old/3.json"]
+    club.deliver("raw/3.json", document(3, goals=3))
+    club.deliver("raw/not listed yet.json", document(4))
+    paths = ["raw/3.json", "raw/gone.json", "raw/notes.txt", "raw_old/3.json"]
     inventory = club.spark.createDataFrame([(path,) for path in paths], "source_path string")
     summary = run_load(
         FolderLanding(club.spark, club.landing, ["raw"], inventory), club.warehouse, metrics=Metrics.SKIP
     )
-    assert (work(summary), club.scores()) == ({"processed": 1, "failed": 1}, {1: 1})
+    assert (work(summary), club.scores()) == ({"processed": 1, "failed": 1}, {1: 1, 2: 2, 3: 3})
 
 
 @pytest.mark.parametrize("batches", [["raw", "raw/cups"], ["../raw"], ["/data/raw"], ["."]])

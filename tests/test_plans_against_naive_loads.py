@@ -3,6 +3,7 @@
 import math
 import re
 from collections import defaultdict
+from functools import cache
 
 import pytest
 
@@ -14,6 +15,14 @@ from tests.compare import assert_columns, assert_matches_sql, assert_rows, rows,
 from tests.naive_intake import History, Ledger
 
 
+@pytest.fixture(scope="module", autouse=True)
+def shared_weekly_loads():
+    """Several plans make the same loads and differ only in what they read back, so those are made once."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(loads, "_load_weekly", cache(loads._load_weekly))
+        yield
+
+
 @pytest.fixture
 def weekly(history) -> Ledger:
     ledger = Ledger()
@@ -126,20 +135,24 @@ def test_schema_drift(spark, dataset, history):
     )
 
 
+@pytest.mark.costly
 def test_initial_load(spark, dataset, history):
     ledger = Ledger().load(history.storage(min(history.deliveries, default=math.inf)), history.ranks)
     assert_columns(loads.initial_load(spark, dataset), ledger.inventory())
 
 
+@pytest.mark.costly
 def test_full_refresh(spark, dataset, fresh):
     assert_columns(loads.full_refresh(spark, dataset), (row | {"runs": 1} for row in fresh.inventory()))
 
 
 @pytest.mark.parametrize("plan", [loads.incremental_load, streams.stream_file_load])
+@pytest.mark.costly
 def test_matches_after_all_deliveries(spark, dataset, weekly, plan):
     assert_columns(plan(spark, dataset), weekly.inventory())
 
 
+@pytest.mark.costly
 def test_load_run_report(spark, dataset, history, weekly):
     assert_rows(
         loads.load_run_report(spark, dataset),
@@ -151,6 +164,7 @@ def test_load_run_report(spark, dataset, history, weekly):
     )
 
 
+@pytest.mark.costly
 def test_load_run_summary(spark, dataset, history, weekly):
     expected = []
     for run, delivery in enumerate(history.deliveries):
@@ -163,6 +177,7 @@ def test_load_run_summary(spark, dataset, history, weekly):
     assert_rows(loads.load_run_summary(spark, dataset), expected)
 
 
+@pytest.mark.costly
 def test_quarantine_failures(spark, dataset, weekly):
     failures = [[file for file, status in report if status in ("unreadable", "invalid")] for report in weekly.reports]
     source_paths = {file.path for file in weekly.stored.values()}
@@ -177,6 +192,7 @@ def test_quarantine_failures(spark, dataset, weekly):
     assert_rows(loads.quarantine_failures(spark, dataset).drop("message"), expected)
 
 
+@pytest.mark.costly
 def test_update_manifest(spark, dataset, weekly):
     records = rows(loads.update_manifest(spark, dataset))
     stamps = {(record["ingested_in"], record.pop("ingested_at")) for record in records}
@@ -185,10 +201,12 @@ def test_update_manifest(spark, dataset, weekly):
     assert all((delivery is None) == (time is None) for delivery, time in stamps)
 
 
+@pytest.mark.costly
 def test_files_to_season_stats(spark, dataset, weekly, tmp_path):
     assert_matches_sql(loads.files_to_season_stats(spark, dataset), as_dataset(weekly, tmp_path), "player_season_stats")
 
 
+@pytest.mark.costly
 def test_load_then_audit(spark, dataset, history, tmp_path):
     ledger, expected = Ledger(), []
     for delivery in history.deliveries:
@@ -197,6 +215,7 @@ def test_load_then_audit(spark, dataset, history, tmp_path):
     assert_rows(loads.load_then_audit(spark, dataset), expected)
 
 
+@pytest.mark.costly
 def test_preview_last_delivery(spark, dataset, history):
     ledger = Ledger()
     for delivery in [*history.deliveries[-2:-1], math.inf]:
@@ -207,6 +226,7 @@ def test_preview_last_delivery(spark, dataset, history):
     )
 
 
+@pytest.mark.costly
 def test_load_update_batch(spark, dataset, history):
     before, after, statuses = two_loads(history, {"raw": 1}, history.ranks)
     score = "{score_home}-{score_away}".format_map
@@ -222,6 +242,7 @@ def test_load_update_batch(spark, dataset, history):
     )
 
 
+@pytest.mark.costly
 def test_narrower_run(spark, dataset, history):
     before, after, statuses = two_loads(history, history.ranks, {"raw": 1})
 

@@ -37,11 +37,7 @@ OTHER_PLANS = [
     analysis.pass_network,
     analysis.frequent_pass_pairs,
     intake.scan_source_files,
-    upkeep.upsert_matches,
-    upkeep.delete_matches,
     upkeep.correction_diff,
-    upkeep.partial_metric_refresh,
-    upkeep.metric_refresh_cycle,
     upkeep.audit_warehouse,
     upkeep.audit_duplicate_event_ids,
     upkeep.audit_manifest_consistency,
@@ -50,6 +46,12 @@ OTHER_PLANS = [
     serving.dashboard_rollup,
     serving.export_json,
 ]
+STORING_PLANS = [
+    upkeep.upsert_matches,
+    upkeep.delete_matches,
+    upkeep.partial_metric_refresh,
+    upkeep.metric_refresh_cycle,
+]
 # Plans that compute what a statement of another name states.
 STATEMENT_OF = {
     upkeep.rebuilt_metric_totals: "metric_totals",
@@ -60,9 +62,10 @@ STATEMENT_OF = {
     streams.stream_player_event_counts: "player_event_counts",
     streams.stream_live_scores: "live_scores",
 }
+COSTLY_PLANS = [pytest.param(plan, marks=pytest.mark.costly) for plan in [*STORING_PLANS, *STATEMENT_OF]]
 
 
-@pytest.mark.parametrize("plan", [*ORDERED_PLANS, *WINDOWED_PLANS, *OTHER_PLANS, *STATEMENT_OF])
+@pytest.mark.parametrize("plan", [*ORDERED_PLANS, *WINDOWED_PLANS, *OTHER_PLANS, *COSTLY_PLANS])
 def test_plan_equals_its_statement(spark, dataset, plan):
     assert_matches_sql(plan(spark, dataset), dataset, STATEMENT_OF.get(plan, plan.__name__), plan in ORDERED_PLANS)
 
