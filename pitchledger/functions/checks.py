@@ -26,19 +26,17 @@ def first_failure(checks: Iterable[Check]) -> str:
 
 @dataclass(frozen=True)
 class Value:
-    """A place in a document. ``sql`` reads its variant, and ``location`` names it in reports.
+    """A place in a document. ``sql`` reads its variant, ``typed`` its cast value, and ``location`` names it.
 
     It is checked only where ``applies`` holds, and an ``optional`` one may be absent or null.
     """
 
     sql: str
+    typed: str
     location: str
     optional: bool = False
     applies: str | None = None
 
-    def cast(self, sql_type: str) -> str:
-        return f"try_cast({self.sql} AS {sql_type})"
-
     def reject_if(self, condition: str, code: str, complaint: str) -> list[Check]:
         guards = [self.applies, self.optional and f"{kind(self.sql)} != 'VOID'"]
         return [Check(" AND ".join([*filter(None, guards), f"({condition})"]), code, self.location, complaint)]
@@ -55,19 +53,22 @@ class Value:
         return [replace(missing, fails=f"{mistyped.fails} AND {missing.fails}"), mistyped]
 
     def is_text(self) -> list[Check]:
-        return self.is_shaped(f"{kind(self.sql)} = 'STRING' AND {self.cast('string')} != ''", "a non-empty string")
+        return self.is_shaped(f"{kind(self.sql)} = 'STRING' AND {self.typed} != ''", "a non-empty string")
 
     def is_integer(self, bounds: tuple[int, int] | None = None) -> list[Check]:
         checks = self.is_shaped(f"{kind(self.sql)} = 'BIGINT'", "a 64-bit integer")
-        return checks + self._is_within("bigint", *bounds) if bounds else checks
+        return checks + self._is_within(bounds) if bounds else checks
 
     def is_number(self, bounds: tuple[int, int]) -> list[Check]:
         numeric = f"substring_index({kind(self.sql)}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-        return self.is_shaped(numeric, "a number") + self._is_within("double", *bounds)
+        return self.is_shaped(numeric, "a number") + self._is_within(bounds)
+
+    def _is_within(self, bounds: tuple[int, int]) -> list[Check]:
+        return self.reject_if(f"NOT {within(self.typed, bounds)}", "out_of_range", "must be {} to {}".format(*bounds))
+
 
-    def _is_within(self, sql_type: str, low: int, high: int) -> list[Check]:
-        value = self.cast(sql_type)
-        return self.reject_if(f"{value} < {low} OR {value} > {high}", "out_of_range", f"must be {low} to {high}")
+def within(number: str, bounds: tuple[int, int]) -> str:
+    return f"({number} >= {bounds[0]} AND {number} <= {bounds[1]})"
 
 
 def kind(variant: str) -> str:

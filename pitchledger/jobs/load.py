@@ -141,9 +141,8 @@ def _check_owners(pending: Counted, landing: Landing, scratch: Scratch) -> tuple
     """
     files = landing.fetch(pending.rows.drop("record", "status").withColumnRenamed("match_id", "claim"), pending.size)
     rewritten = record(code="'changed_during_load'", location="'$'", message="'the file changed while it was loaded'")
-    checked = with_columns(validate(files), fault=f"IF(sha2(content, 256) = sha256, fault, {rewritten})").drop(
-        "content"
-    )
+    fault = f"IF(sha2(content, 256) = sha256, fault, {rewritten})"
+    checked = with_columns(validate(files), fault=fault).drop("content")
     if not pending.size:
         return checked.limit(0), Counted(checked.limit(0), 0)
     checked, measured = scratch.keep_and_measure(checked, valid="count_if(fault IS NULL)")
@@ -179,15 +178,14 @@ def _store_changes(changes: _Changes, warehouse: Warehouse, run: Run, scope: Key
 def _report_changes(changes: _Changes, warehouse: Warehouse, run: Run) -> LoadSummary:
     """Write the report per file, the warnings per match and the run's own row."""
     stamp = literals(run_no=run.run_no, delivery=run.delivery)
-    report = file_report(changes.files, changes.checked, changes.removed.rows)
+    report = file_report(changes.files, changes.checked, changes.removed.rows).select("*", *stamp)
+    warnings = match_warnings(changes.accepted.rows).select("*", *stamp)
     counts = {name: f"count_if(status = '{name}')" for name in ("processed", "unchanged", "shadowed", "removed")}
-    files, warnings = concurrently(
+    reported, warned = concurrently(
         warehouse.spark,
-        partial(warehouse.append, FILE_REPORTS, report.select("*", *stamp), **counts, failed=f"count_if({IS_FAILURE})"),
-        partial(
-            warehouse.append, WARNINGS, match_warnings(changes.accepted.rows).select("*", *stamp), warnings="count(*)"
-        ),
+        partial(warehouse.append, FILE_REPORTS, report, **counts, failed=f"count_if({IS_FAILURE})"),
+        partial(warehouse.append, WARNINGS, warnings, warnings="count(*)"),
     )
-    summary = LoadSummary(**asdict(run), **files.measured, **warnings.measured)
+    summary = LoadSummary(**asdict(run), **reported.measured, **warned.measured)
     warehouse.record_run(warehouse.spark.range(1, numPartitions=1).select(*literals(**asdict(summary))))
     return summary

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 
 from pitchledger.distributed.scratch import Scratch
-from pitchledger.functions.expressions import named, with_columns
+from pitchledger.distributed.skew import look_up
+from pitchledger.functions.expressions import named
 from pitchledger.models.training import DEFAULT_CUT_OFF, Evaluation, Trained, report, with_split
-from pitchledger.operators.teams import relative_ratings, team_results
+from pitchledger.operators.teams import team_results
 from pitchledger.schemas import DOUBLE, LONG, struct
 from pitchledger.sources.filesystem import Folder
 from pitchledger.sources.parquet import read_parquet, write_parquet
 
 # Margins are noisy, so every team starts as if it had drawn this many matches with an average team.
 PRIOR_MATCHES = 8
+OPPONENT_SWEEPS = 2
 
 
 def match_result_model(headers: DataFrame, folder: str, cut_off: str = DEFAULT_CUT_OFF) -> Trained:
@@ -29,7 +31,11 @@ def match_result_model(headers: DataFrame, folder: str, cut_off: str = DEFAULT_C
 
 
 def fit_margins(headers: DataFrame, folder: str) -> float:
-    """Save team ratings and the home advantage, which is the mean margin and is also returned."""
+    """Save team ratings and the home advantage, which is the mean margin and is also returned.
+
+    A rating starts as the team's mean lead. Each sweep then credits it with the ratings of the opponents it
+    met, which approaches a ridge regression of margins on teams.
+    """
     spark = headers.sparkSession
     with Scratch(spark, "meetings") as scratch:
         meetings, measured = scratch.keep_and_measure(
@@ -39,8 +45,12 @@ def fit_margins(headers: DataFrame, folder: str) -> float:
             advantage="coalesce(sum(IF(at_home, margin, 0)) / sum(IF(at_home, played, 0)), 0)",
         )
         advantage = measured["advantage"]
-        leads = with_columns(meetings, pool="'all'", lead=f"margin - IF(at_home, 1, -1) * played * {advantage}D")
-        write_parquet(relative_ratings(leads, ["pool"], PRIOR_MATCHES).drop("pool"), f"{folder}/ratings")
+        lead = f"margin - IF(at_home, 1, -1) * played * {advantage}D"
+        ratings = _mean_per_team(meetings, lead)
+        for _ in range(OPPONENT_SWEEPS):
+            opponents = ratings.withColumnRenamed("team_id", "opponent_id")
+            ratings = _mean_per_team(look_up(meetings, opponents, ["opponent_id"]), f"{lead} + played * rating")
+        write_parquet(ratings, f"{folder}/ratings")
     Folder(spark, folder).publish_text("home_advantage.txt", str(advantage))
     return advantage
 
@@ -55,3 +65,7 @@ def predict_margins(fixtures: DataFrame, folder: str) -> DataFrame:
         rated = rated.join(ratings.toDF(f"{side}_team_id", f"{side}_rating"), f"{side}_team_id", "left")
     margin = f"{advantage}D + coalesce(home_rating, 0) - coalesce(away_rating, 0) AS predicted_margin"
     return rated.selectExpr(*fixtures.columns, margin)
+
+
+def _mean_per_team(meetings: DataFrame, total: str) -> DataFrame:
+    return meetings.groupBy("team_id").agg(*named(rating=f"sum({total}) / (sum(played) + {PRIOR_MATCHES})"))

@@ -1,7 +1,5 @@
 """Standings and ratings of teams, from declared scores."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,27 +60,19 @@ def league_table(headers: DataFrame) -> DataFrame:
 
 
 def team_strengths(headers: DataFrame) -> DataFrame:
-    """Colley ratings per season: win rates around 0.5, corrected for the strength of the opponents."""
+    """Colley ratings per season: win rates around 0.5, corrected for the strength of the opponents.
+
+    Each team gives one equation: (2 + played) * rating - the sum of its opponents' ratings = 1 + (won - lost) / 2.
+    """
     meetings = materialize(
         team_results(headers).groupBy("season", "team_id", "opponent_id").agg(*named(**_RECORD)), "meetings"
     )
-    # Colley's equations, written for each rating's distance from the prior of 0.5.
-    offsets = relative_ratings(with_columns(meetings, lead="(won - lost) / 2"), ["season"], shrinkage=2)
     records = meetings.groupBy("season", "team_id").agg(*sums(*_RECORD))
-    return with_columns(records.join(offsets, ["season", "team_id"]), rating="0.5 + rating")
-
-
-def relative_ratings(meetings: DataFrame, keys: Sequence[str], shrinkage: float) -> DataFrame:
-    """The ``rating`` per key and ``team_id`` whose differences best explain the teams' leads over each other.
-
-    ``meetings`` has both directions of every pairing, with the matches ``played`` and the team's total ``lead``
-    in them. This is ridge regression: ``shrinkage`` level matches against an average team pull towards 0.
-    """
-    against = meetings.select(*keys, *named(src="team_id", dst="opponent_id", weight="-played", constant="lead"))
-    own = meetings.groupBy(*keys, *named(src="team_id", dst="team_id")).agg(
-        *named(weight=f"{shrinkage}D + sum(played)", constant="0")
-    )
-    return solve_linear(against.union(own), keys).withColumnsRenamed({"node": "team_id", "value": "rating"})
+    own_terms = named(src="team_id", dst="team_id", weight="2 + played", constant="1 + (won - lost) / 2")
+    opponent_terms = named(src="team_id", dst="opponent_id", weight="-played", constant="0")
+    equations = records.select("season", *own_terms).union(meetings.select("season", *opponent_terms))
+    ratings = solve_linear(equations, ["season"]).withColumnsRenamed({"node": "team_id", "value": "rating"})
+    return records.join(ratings, ["season", "team_id"])
 
 
 def team_elo(headers: DataFrame) -> DataFrame:

@@ -6,10 +6,9 @@ again as variants and examined rule by rule, which is several times slower but c
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from pitchledger import schemas
-from pitchledger.functions.checks import Check, Value, first_failure
+from pitchledger.functions.checks import Check, Value, first_failure, within
 from pitchledger.functions.events import OUTCOMES
 from pitchledger.functions.expressions import computed_once, record, with_columns, words
 from pitchledger.operators.documents import member, with_document, with_typed_document
@@ -35,25 +34,18 @@ _AS_SENT = schemas.struct(**{field.name: field.dataType for field in schemas.MAT
 def validate(files: DataFrame) -> DataFrame:
     """Add the ``fault`` of each file's ``content``, or else the columns of ``schemas.MATCH``."""
     screened = computed_once(with_typed_document(files, "_sent", _AS_SENT), "_sound", _is_plainly_sound("_sent"))
-    doubtful = with_document(screened, wanted="NOT _sound").selectExpr(
-        "*", _untyped_list("players", schemas.PLAYER), _untyped_list("events", schemas.EVENT)
-    )
-    with_ids = with_columns(
-        doubtful,
-        _player_ids="try_cast(_players.player_id AS array<bigint>)",
-        _event_ids="try_cast(_events.event_id AS array<bigint>)",
-    )
+    diagnosed = _diagnose(with_document(screened, wanted="NOT _sound"))
+    fault = record(code="_failure[0]", location="_failure[1]", message="concat(_failure[1], ' ', _failure[2])")
     accepted = [
         f"CASE WHEN _sound THEN _sent.{field.name} WHEN _failure IS NULL"
         f" THEN {member(field.name, field.dataType.simpleString())} END AS {field.name}"
         for field in _AS_SENT
     ]
-    judged = computed_once(with_ids, "_failure", f"IF(_sound, CAST(NULL AS array<string>), {_diagnosis()})")
-    fault = record(code="_failure[0]", location="_failure[1]", message="concat(_failure[1], ' ', _failure[2])")
-    return _tidy(judged.selectExpr(*files.columns, f"IF(_failure IS NULL, NULL, {fault}) AS fault", *accepted))
+    return _tidy(diagnosed.selectExpr(*files.columns, f"IF(_failure IS NULL, NULL, {fault}) AS fault", *accepted))
 
 
 def _tidy(matches: DataFrame) -> DataFrame:
+    """Turn ``corrected`` into a flag, and blank the fields that an event's type does not have."""
     event = {name: f"event.{name}" for name in schemas.EVENT.names}
     for name, event_type in TYPE_OF_FIELD.items():
         event[name] = f"IF(event.type = '{event_type}', event.{name}, NULL)"
@@ -79,9 +71,6 @@ def _is_plainly_sound(match: str) -> str:
         other_value = r"""r'\A([\[{"]|(|true|false|-?[0-9.]+([eE][+-]?[0-9]+)?)\z)'"""
         return " AND ".join(f"{value} NOT RLIKE {other_value}" for value in values)
 
-    def within(value: str, bounds: tuple[int, int]) -> str:
-        return f"{value} >= {bounds[0]} AND {value} <= {bounds[1]}"
-
     return f"""(
         {given(f"{match}.match_id", f"{match}.home_team.team_id", f"{match}.away_team.team_id")}
         AND {text(f"{match}.home_team.name", f"{match}.away_team.name", f"{match}.competition", f"{match}.season")}
@@ -101,44 +90,64 @@ def _is_plainly_sound(match: str) -> str:
     ) IS TRUE"""
 
 
-def _diagnosis() -> str:
-    """The first failed check of ``document``, in the order in which the rules are published."""
+def _diagnose(documents: DataFrame) -> DataFrame:
+    """Add ``_failure``, the first failed check of each doubtful document, in the order that the rules are stated.
+
+    A list is unpacked only if the header passes: once as variants, to see what each value is, and once typed.
+    """
+    lists = {}
+    for name, element in (("players", schemas.PLAYER), ("events", schemas.EVENT)):
+        untyped = schemas.struct(**dict.fromkeys(element.names, schemas.VARIANT))
+        for column, form in ((f"_{name}", untyped), (f"_typed_{name}", element)):
+            lists[column] = f"IF(_in_header IS NULL, {member(name, f'array<{form.simpleString()}>')}, NULL)"
+    unpacked = with_columns(with_columns(documents, _in_header=first_failure(_header_checks())), **lists)
+    unpacked = with_columns(
+        unpacked,
+        _player_ids="array_distinct(_typed_players.player_id)",
+        _event_ids="array_distinct(_typed_events.event_id)",
+    )
+
     has_players = _field("players").is_container("_players IS NOT NULL AND size(_players) > 0", "a non-empty list")
     has_events = _field("events").is_container("_events IS NOT NULL", "a list")
-    repeated_event = _first_in("events", _is_unique(_element("event_id"), "_event_ids"))
     in_order = [
-        first_failure(_header_checks() + has_players),
+        "_in_header",
+        first_failure(has_players),
         _first_in("players", _player_checks()),
         first_failure(has_events),
         _first_in("events", _event_checks()),
-        f"IF({_all_differ('_event_ids')}, NULL, {repeated_event})",
+        _first_in("events", _is_unique(_element("event_id"), "_event_ids")),
     ]
-    return f"coalesce({', '.join(in_order)})"
+    failure = f"IF(_sound, CAST(NULL AS array<string>), coalesce({', '.join(in_order)}))"
+    return computed_once(unpacked, "_failure", failure)
 
 
 def _header_checks() -> list[Check]:
-    root = Value("document", "$")
-    home, away, date = _field("score.home"), _field("score.away"), _field("match_date")
-    lower_score = f"least({home.cast('bigint')}, {away.cast('bigint')})"
+    root = Value("document", member("", _ANY_OBJECT), "$")
+    home, away = _field("score.home", "bigint"), _field("score.away", "bigint")
+    date = _field("match_date", "string")
     return [
         *root.reject_if("document IS NULL", "malformed_json", "must be exactly one JSON value in UTF-8"),
-        *root.reject_if(f"{member('', _ANY_OBJECT)} IS NULL", "wrong_type", "must be an object"),
-        *_field("match_id").is_integer(),
+        *root.reject_if(f"{root.typed} IS NULL", "wrong_type", "must be an object"),
+        *_field("match_id", "bigint").is_integer(),
         *_team_checks("home_team"),
         *_team_checks("away_team"),
-        *_is_object("score"),
+        *_is_object(_field("score")),
         *home.is_integer(),
         *away.is_integer(),
-        *_field("score").reject_if(f"{lower_score} < 0", "out_of_range", "must not be negative"),
-        *_field("competition").is_text(),
-        *_field("season").is_text(),
+        *_field("score").reject_if(f"least({home.typed}, {away.typed}) < 0", "out_of_range", "must not be negative"),
+        *_field("competition", "string").is_text(),
+        *_field("season", "string").is_text(),
         *date.is_text(),
-        *date.reject_if(f"NOT {_is_date(date.cast('string'))}", "bad_date", "must be a real date as YYYY-MM-DD"),
+        *date.reject_if(f"NOT {_is_date(date.typed)}", "bad_date", "must be a real date as YYYY-MM-DD"),
     ]
 
 
 def _team_checks(side: str) -> list[Check]:
-    return _is_object(side) + _field(f"{side}.team_id").is_integer() + _field(f"{side}.name").is_text()
+    return [
+        *_is_object(_field(side)),
+        *_field(f"{side}.team_id", "bigint").is_integer(),
+        *_field(f"{side}.name", "string").is_text(),
+    ]
 
 
 def _player_checks() -> list[Check]:
@@ -156,8 +165,8 @@ def _player_checks() -> list[Check]:
 def _event_checks() -> list[Check]:
     event_type = _element("type")
     outcome = _element("outcome", optional=True)
-    type_name = event_type.cast("string")
-    is_legal = _is_legal(type_name, outcome.cast("string"))
+    type_name = event_type.typed
+    is_legal = _is_legal(type_name, outcome.typed)
 
     def specific(field: str) -> Value:
         return _element(field, optional=True, applies=f"{type_name} = '{TYPE_OF_FIELD[field]}'")
@@ -192,33 +201,29 @@ def _all_differ(values: str) -> str:
     return f"size(array_distinct({values})) = size({values})"
 
 
-def _untyped_list(name: str, element: StructType) -> str:
-    """A list as the column ``_<name>``, with structs of variants; an element that is not an object is null."""
-    fields = ", ".join(f"{field}: variant" for field in element.names)
-    return f"{member(name, f'array<struct<{fields}>>')} AS _{name}"
-
+def _field(path: str, sql_type: str = _ANY_OBJECT) -> Value:
+    return Value(member(path), member(path, sql_type), path)
 
-def _field(path: str) -> Value:
-    return Value(member(path), path)
 
-
-def _is_object(path: str) -> list[Check]:
-    return _field(path).is_container(f"{member(path, _ANY_OBJECT)} IS NOT NULL", "an object")
+def _element(field: str, **options) -> Value:
+    """A field of the list element at position ``i``, as bound by ``_first_in``."""
+    return Value(f"item.sent.{field}", f"item.typed.{field}", f".{field}", **options)
 
 
-def _element(field: str, **options) -> Value:
-    """A field of the list element ``item`` at position ``i``, as bound by ``_first_in``."""
-    return Value(f"item.{field}", f".{field}", **options)
+def _is_object(value: Value) -> list[Check]:
+    return value.is_container(f"{value.typed} IS NOT NULL", "an object")
 
 
-def _is_unique(element_id: Value, all_ids: str) -> list[Check]:
-    seen_before = f"array_position({all_ids}, {element_id.cast('bigint')}) <= i"
-    return element_id.reject_if(seen_before, "duplicate_id", "repeats an earlier id")
+def _is_unique(element_id: Value, distinct_ids: str) -> list[Check]:
+    """A list and its distinct values, kept in order, part ways exactly at the first repeat."""
+    parted = f"NOT get({distinct_ids}, i) <=> {element_id.typed}"
+    return element_id.reject_if(parted, "duplicate_id", "repeats an earlier id")
 
 
 def _first_in(list_name: str, checks: list[Check]) -> str:
     """The first failure among a list's elements, each of which must be an object that passes ``checks``."""
-    is_object = Value("item", "").reject_if("item IS NULL", "wrong_type", "must be an object")
-    failures = f"transform(_{list_name}, (item, i) -> {first_failure(is_object + checks)})"
+    is_object = Value("item.sent", "item.typed", "").reject_if("item.sent IS NULL", "wrong_type", "must be an object")
+    items = f"zip_with(_{list_name}, _typed_{list_name}, (sent, typed) -> struct(sent, typed))"
+    failures = f"transform({items}, (item, i) -> {first_failure(is_object + checks)})"
     located = f"array(failure[0], concat('{list_name}[', i, ']', failure[1]), failure[2])"
     return f"get(array_compact(transform({failures}, (failure, i) -> IF(failure IS NULL, NULL, {located}))), 0)"
