@@ -29,7 +29,7 @@ class Question:
 
     @property
     def description(self) -> str:
-        return inspect.getdoc(self.operator).splitlines()[0]
+        return inspect.getdoc(self.operator).splitlines()[0].replace("``", "")
 
 
 QUESTIONS = {

@@ -54,8 +54,9 @@ def _candidates(match_stats: DataFrame) -> DataFrame:
 
 
 def _board(candidates: DataFrame, ranked_by: list[str], limit: int, shown: list[str]) -> DataFrame:
-    """Every task keeps its own best ``limit`` rows, and only the overall best are numbered."""
+    """Every task keeps its own best ``limit`` rows, and only the overall best are gathered and numbered."""
     best = candidates.orderBy(*map(F.desc, ranked_by), *_CANDIDATE).limit(limit)
-    order = ", ".join([*(f"{column} DESC" for column in ranked_by), *_CANDIDATE])
-    place = f"row_number() OVER (ORDER BY {order}) AS place"
-    return best.selectExpr(place, "name", "competition", "season", *shown)
+    entry = ", ".join([*(f"-{column} AS minus_{column}" for column in ranked_by), *_CANDIDATE, *shown])
+    numbered = best.selectExpr(f"posexplode(sort_array(collect_list(struct({entry})))) AS (position, entry)")
+    places = numbered.selectExpr("position + 1 AS place", "entry.*")
+    return places.select("place", "name", "competition", "season", *shown)

@@ -63,7 +63,7 @@ def score_reconciliation(headers: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def reconciliation_report(headers: DataFrame, events: DataFrame) -> DataFrame:
-    """``score_reconciliation`` for reading: failures first, then by match id."""
+    """Declared scores against the goals in the events, failures first and then by match id."""
     return score_reconciliation(headers, events).orderBy("reconciles", "match_id")
 
 

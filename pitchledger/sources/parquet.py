@@ -37,4 +37,4 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that Spark knows to be empty, so that it drops the joins and unions with it."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.sql(f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>)) LIMIT 0")

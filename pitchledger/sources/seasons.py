@@ -24,8 +24,10 @@ def write_by_season(rows: DataFrame, headers: DataFrame, folder: str, order: Seq
     season is split and a small one stays in one file.
     """
     folders = {column: _folder_name(F.col(text)) for text, column in _FOLDER_OF.items()}
-    places = headers.select("match_id", *_FOLDER_OF).withColumns(folders)
-    placed = headers.withColumns(folders) if rows is headers else rows.join(places, "match_id", "left")
+    if _FOLDER_OF.keys() <= set(rows.columns):
+        placed = rows.withColumns(folders)
+    else:
+        placed = rows.join(headers.select("match_id", *_FOLDER_OF).withColumns(folders), "match_id", "left")
     arranged = placed.repartitionByRange(*folders, *order).sortWithinPartitions(*folders, *order)
     arranged.write.partitionBy(*folders).parquet(folder, compression="zstd")
     return read_by_season(rows.sparkSession, folder, placed.drop(*folders).schema)

@@ -1,11 +1,13 @@
 """Playing a stored table through a streaming job, to backfill the job's tables or to rehearse a change to it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pitchledger.distributed.scratch import scratch_path
+from pitchledger.distributed.sizing import task_count
 from pitchledger.functions.expressions import with_columns
 from pitchledger.sources.filesystem import Folder
 
@@ -26,7 +28,9 @@ def replay(rows: DataFrame, increment: str, job: Callable[[DataFrame], DataStrea
     for number in sorted(numbers):
         feed.move(f"waiting/increment={number}", f"arrived/{number}")
         stream = spark.readStream.schema(rows.schema).parquet(feed.path("arrived"), recursiveFileLookup=True)
-        job(stream).trigger(availableNow=True).start().awaitTermination()
+        with _state_partitions(spark, task_count(rows)):
+            query = job(stream).trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def by_arrival(exports: DataFrame, increments: int = 3) -> str:
@@ -35,3 +39,15 @@ def by_arrival(exports: DataFrame, increments: int = 3) -> str:
     fractions = [step / increments for step in range(1, increments)]
     bounds = exports.selectExpr(f"{arrival} AS arrival").approxQuantile("arrival", fractions, 0.01)
     return " + ".join(["0", *(f"int({arrival} > {bound}D)" for bound in bounds)])
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream keeps the shuffle partitions that it starts with, and each costs files in every increment."""
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(count, int(configured)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
