@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from pitchledger.distributed.scratch import concurrently
+from pitchledger.functions.expressions import stacked
 from pitchledger.operators.metrics import PLAYER_SEASON, player_match_stats, player_season_stats, roster_entries
 from pitchledger.sources.warehouse import (
     METRIC_TABLES,
@@ -64,16 +65,19 @@ def update_metrics(warehouse: Warehouse, change: MatchChange) -> DataFrame:
     if warehouse.properties.get(_REFLECTED) != change.revision - 1:
         raise ValueError("the metric tables were not current before this change; rebuild them instead")
     with warehouse.transaction():
-        former = warehouse.read(PLAYER_MATCH_STATS).join(change.dropped.rows, "match_id", "left_semi")
-        seasons = former.select(*PLAYER_SEASON)
+        changed = change.dropped.rows
         if change.added is None:
+            new_seasons = []
             update_matches = partial(warehouse.delete, PLAYER_MATCH_STATS, change.dropped)
         else:
-            seasons = seasons.union(roster_entries(change.added.headers, change.added.rosters).select(*PLAYER_SEASON))
-            update_matches = partial(
-                warehouse.append, PLAYER_MATCH_STATS, player_match_stats(*change.added), change.dropped
-            )
-        touched, _ = concurrently(warehouse.spark, partial(warehouse.store_keys, seasons.distinct()), update_matches)
+            # A match whose stored rows were lost is added without being dropped, and may still have metrics.
+            changed = changed.union(change.added.headers.select("match_id"))
+            new_seasons = [roster_entries(change.added.headers, change.added.rosters)]
+            new_stats = player_match_stats(*change.added)
+            update_matches = partial(warehouse.replace, changed, [(PLAYER_MATCH_STATS, new_stats)])
+        former = warehouse.read(PLAYER_MATCH_STATS).join(changed, "match_id", "left_semi")
+        seasons = stacked(rows.select(*PLAYER_SEASON) for rows in [former, *new_seasons]).distinct()
+        touched, _ = concurrently(warehouse.spark, partial(warehouse.store_keys, seasons), update_matches)
 
         their_matches = warehouse.read(PLAYER_MATCH_STATS).join(touched.rows, PLAYER_SEASON, "left_semi")
         warehouse.append(PLAYER_SEASON_STATS, player_season_stats(their_matches), touched)

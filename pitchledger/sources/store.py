@@ -18,6 +18,7 @@ from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchledger.distributed.scratch import concurrently
@@ -175,7 +176,7 @@ class TableStore:
 
     def _write_rows(self, table: Table, rows: DataFrame, measures: dict[str, str]) -> tuple[str, dict[str, Any]]:
         typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema))
-        ordered = typed.sortWithinPartitions(*table.order) if table.order else typed
+        ordered = typed.sortWithinPartitions(*map(F.expr, table.order)) if table.order else typed
         folder = f"{table.name}/{unique_name('part')}"
         return folder, write_parquet(ordered, self._path(folder), **measures)
 

@@ -22,8 +22,10 @@ _MATCH = ("match_id",)
 MATCHES = Table("matches", schemas.HEADERS, _MATCH, order=_MATCH)
 PLAYERS = Table("players", schemas.ROSTERS, _MATCH, order=(*_MATCH, "player_id"))
 EVENTS = Table("events", schemas.EVENTS, _MATCH, order=(*_MATCH, *CLOCK_ORDER))
-PLAYER_MATCH_STATS = Table("player_match_stats", schemas.PLAYER_MATCH_STATS, _MATCH)
-PLAYER_SEASON_STATS = Table("player_season_stats", schemas.PLAYER_SEASON_STATS, schemas.PLAYER_SEASON_KEY.names)
+PLAYER_MATCH_STATS = Table("player_match_stats", schemas.PLAYER_MATCH_STATS, _MATCH, order=PLAYERS.order)
+PLAYER_SEASON_STATS = Table(
+    "player_season_stats", schemas.PLAYER_SEASON_STATS, schemas.PLAYER_SEASON_KEY.names, order=("-goals", "-xg")
+)
 MANIFEST = Table("manifest", schemas.MANIFEST, _MATCH)
 RUNS = Table("runs", schemas.RUNS)
 FILE_REPORTS = Table("file_reports", schemas.FILE_REPORTS)

@@ -169,6 +169,14 @@ def test_lost_output_fails_the_audit_and_is_reloaded(club):
     assert run_sql(club.warehouse, "SELECT * FROM events").count() == 7
 
 
+def test_a_match_lost_from_all_three_tables_is_not_doubled_in_the_metrics(club):
+    for table in ("matches", "players", "events"):
+        for file in (club.root / table).rglob("*.parquet"):
+            file.unlink()
+    assert work(club.load(metrics=Metrics.IF_STALE)) == {"processed": 2}
+    assert club.season_goals() == 3
+
+
 @pytest.mark.parametrize("step", ["sources.warehouse.Warehouse.save_manifest", "jobs.metrics.player_season_stats"])
 def test_a_stopped_load_is_finished_by_the_next(club, monkeypatch, step):
     def stop(*arguments):

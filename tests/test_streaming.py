@@ -1,5 +1,6 @@
 """Streaming results do not depend on increments, arrival order or restarts."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -92,6 +93,14 @@ def test_a_crash_neither_loses_nor_doubles_an_increment(
     assert sorted(row.export_id for row in warehouse.read(exports.EXPORT_WARNINGS).collect()) == [1, 2]
 
 
+def test_a_stream_that_lost_its_checkpoint_is_refused(spark, tmp_path, warehouse):
+    feed = Feed(spark, tmp_path, schemas.EVENTS, partial(events.track_player_figures, store=warehouse))
+    feed.send(*in_match(1, event(1, 9, "shot", "goal")))
+    shutil.rmtree(Path(warehouse.root) / "checkpoints")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        feed.send(*in_match(1, event(2, 9, "shot", "goal")))
+
+
 def test_several_deliveries_in_one_increment_are_loaded_in_turn(spark, tmp_path, warehouse):
     versions = file_versions(
         (1, "raw/a/1.json", encode(document(1, goals=1))),
