@@ -43,18 +43,22 @@ def transfer_components(headers: DataFrame, rosters: DataFrame) -> DataFrame:
 def _direct_links(movers: DataFrame) -> DataFrame:
     """How many other teams share a player with each team.
 
-    The clubs of a team's most travelled player are counted, not listed, so a placeholder id that every club
-    uses never turns into pairs of clubs. Only what the team's other players add to them is looked up.
+    The clubs of a team's most travelled player are counted, not listed, so placeholder ids that every club
+    uses never turn into pairs of clubs. Only what the team's other players add to them is looked up.
     """
     widest = movers.groupBy(*_TEAM).agg(
         *named(widest_id="max_by(player_id, struct(clubs, player_id))", reach="max(clubs) - 1")
     )
     clubs = movers.selectExpr(*_PLAYER, "team_id AS club")
-    further = (
-        look_up(movers, widest, _TEAM)
-        .where("player_id != widest_id")
-        .join(clubs, _PLAYER)
+    others = look_up(movers, widest, _TEAM).where("player_id != widest_id")
+    beside_widest = [*_PLAYER, "widest_id"]
+    added_clubs = (
+        look_up(clubs, others.select(*beside_widest).distinct(), _PLAYER)
         .join(clubs.withColumnRenamed("player_id", "widest_id"), ["season", "widest_id", "club"], "left_anti")
+        .select(*beside_widest, "club")
+    )
+    further = (
+        look_up(others, added_clubs, beside_widest)
         .groupBy(*_TEAM)
         .agg(*named(further="count(DISTINCT club)"))
     )

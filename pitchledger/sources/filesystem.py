@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -63,11 +64,17 @@ class Folder:
 
 
 class NewFolder(Folder):
-    """A folder under a fresh random name. As nothing else can be in it, it may be discarded."""
+    """A folder under a fresh random name. As nothing else can be in it, a ``with`` block removes it at its end."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         super().__init__(spark, f"{parent}/{unique_name(purpose)}")
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.discard()
+
     def discard(self) -> None:
         self._filesystem.delete(self._entry(""), True)
 

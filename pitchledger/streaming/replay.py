@@ -6,10 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pitchledger.distributed.scratch import scratch_path
+from pitchledger.distributed.scratch import shared_folder
 from pitchledger.distributed.sizing import task_count
 from pitchledger.functions.expressions import with_columns
-from pitchledger.sources.filesystem import Folder
+from pitchledger.sources.filesystem import NewFolder
 
 # Increments for events: the first half, the second, and whatever comes after.
 BY_MATCH_PERIOD = "least(minute DIV 45, 2)"
@@ -22,15 +22,15 @@ def replay(rows: DataFrame, increment: str, job: Callable[[DataFrame], DataStrea
     increment after the first resumes from the job's checkpoint.
     """
     spark = rows.sparkSession
-    feed = Folder(spark, scratch_path(spark, "feed"))
-    with_columns(rows, increment=increment).write.partitionBy("increment").parquet(feed.path("waiting"))
-    numbers = [int(name.partition("=")[2]) for name in feed.names("waiting") if name.startswith("increment=")]
-    for number in sorted(numbers):
-        feed.move(f"waiting/increment={number}", f"arrived/{number}")
-        stream = spark.readStream.schema(rows.schema).parquet(feed.path("arrived"), recursiveFileLookup=True)
-        with _state_partitions(spark, task_count(rows)):
-            query = job(stream).trigger(availableNow=True).start()
-        query.awaitTermination()
+    with NewFolder(spark, shared_folder(spark), "feed") as feed:
+        with_columns(rows, increment=increment).write.partitionBy("increment").parquet(feed.path("waiting"))
+        numbers = [int(name.partition("=")[2]) for name in feed.names("waiting") if name.startswith("increment=")]
+        for number in sorted(numbers):
+            feed.move(f"waiting/increment={number}", f"arrived/{number}")
+            stream = spark.readStream.schema(rows.schema).parquet(feed.path("arrived"), recursiveFileLookup=True)
+            with _state_partitions(spark, task_count(rows)):
+                query = job(stream).trigger(availableNow=True).start()
+            query.awaitTermination()
 
 
 def by_arrival(exports: DataFrame, increments: int = 3) -> str:

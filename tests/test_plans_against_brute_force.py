@@ -7,7 +7,7 @@ import pytest
 
 from pitchledger.plans import analysis, learning, serving
 from pitchledger.plans.sql import statement
-from tests.compare import assert_rows, rows, run_sql, sql_rows, table
+from tests.compare import assert_matches_sql, assert_rows, rows, run_sql, sql_rows, table
 
 
 def grouped(members: list[dict], *keys: str) -> dict[tuple, list[dict]]:
@@ -18,14 +18,7 @@ def grouped(members: list[dict], *keys: str) -> dict[tuple, list[dict]]:
 
 
 def style_profiles(folder: str) -> dict[int, np.ndarray]:
-    traits = run_sql(
-        folder,
-        """
-        SELECT player_id, [avg(x), avg(abs(y - 50)), avg((type = 'pass')::INT), avg((type = 'shot')::INT),
-                           avg((type = 'tackle')::INT)] AS traits
-        FROM match_events WHERE type IS NOT NULL GROUP BY player_id HAVING count(*) >= 50
-        """,
-    ).to_pydict()
+    traits = run_sql(folder, statement("style_traits")).to_pydict()
     if not traits["player_id"]:
         return {}
     values = np.array(traits["traits"])
@@ -163,11 +156,7 @@ def test_player_role_clusters(spark, dataset):
 
 
 def test_xg_quantiles(spark, dataset):
-    sql = """
-        SELECT competition, season, list(xg) AS xg FROM match_events JOIN match_headers USING (match_id)
-        WHERE type = 'shot' AND xg IS NOT NULL GROUP BY ALL
-    """
-    shots = {(row["competition"], row["season"]): np.array(row["xg"]) for row in run_sql(dataset, sql).to_pylist()}
+    shots = {(row["competition"], row["season"]): np.array(row["xg"]) for row in sql_rows(dataset, "xg_per_season")}
     found = grouped(rows(analysis.xg_quantiles(spark, dataset).orderBy("pct")), "competition", "season")
     assert found.keys() == shots.keys()
     for key, marks in found.items():
@@ -180,11 +169,4 @@ def test_xg_quantiles(spark, dataset):
 
 
 def test_distinct_players_are_exact_below_the_sketch_capacity(spark, dataset):
-    sql = """
-        SELECT CASE grouping(competition, season)
-                   WHEN 0 THEN 'season' WHEN 1 THEN 'competition' ELSE 'all' END AS level,
-               competition, season, count(*) AS n_events, count(DISTINCT player_id) AS players
-        FROM match_events JOIN match_headers USING (match_id)
-        GROUP BY ROLLUP (competition, season) HAVING count(*) > 0
-    """
-    assert_rows(serving.distinct_players(spark, dataset), run_sql(dataset, sql).to_pylist())
+    assert_matches_sql(serving.distinct_players(spark, dataset), dataset, "exact_distinct_players")
