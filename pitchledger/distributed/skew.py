@@ -29,14 +29,14 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
     return rows.selectExpr("*", place).where(f"place <= {count}")
 
 
-def distinct_stream(rows: DataFrame) -> DataFrame:
-    """Each row of a stream of flat rows once, however late it is repeated.
+def distinct_stream(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key of a stream of flat rows, however late it is repeated.
 
-    A stream's ``distinct`` has no step before its shuffle, so every Arrow batch first drops its own repeats.
+    Streaming deduplication has no step before its shuffle, so every Arrow batch first drops its own copies.
     """
 
     def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(drop_repeats, rows.schema.toNullable()).distinct()
+    return rows.mapInArrow(drop_repeats, rows.schema.toNullable()).dropDuplicates(list(keys))

@@ -97,7 +97,8 @@ def team_elo(headers: DataFrame) -> DataFrame:
 
 
 def _play_month(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
-    """One row per team is an evenly spread side to build hash joins from, however many matches a team plays."""
+    """Every team's rating after one month's meetings; ``matches`` is null for a team that was idle."""
+    # With one row per team, ratings are an evenly spread side to build hash joins from.
     ratings = ratings.hint("shuffle_hash")
     own = ratings.selectExpr("team_id", "rating_after AS rating_before")
     opponents = ratings.selectExpr("team_id AS opponent_id", "rating_after AS opponent_rating")

@@ -36,8 +36,9 @@ def track_live_scores(events: DataFrame, headers: DataFrame, store: TableStore)
     A repeat cannot move the clock, so only goals are remembered for deduplication, not every event.
     """
     identified = events.where("match_id IS NOT NULL AND event_id IS NOT NULL")
+    goal_key = ["match_id", "event_id", "team_id"]
     goals = (
-        distinct_stream(identified.where(IS_GOAL).select("match_id", "event_id", "team_id"))
+        distinct_stream(identified.where(IS_GOAL).select(*goal_key), goal_key)
         .join(headers, "match_id")
         .selectExpr("match_id", "team_id = home_team_id AS for_home", "team_id = away_team_id AS for_away")
     )

@@ -74,7 +74,7 @@ def season_totals(store: TableStore) -> DataFrame:
 
 def raise_warnings(exports: DataFrame, store: TableStore) -> DataStreamWriter:
     """Append each export's quality warnings to ``EXPORT_WARNINGS`` once. Sound exports leave no state behind."""
-    warnings = distinct_stream(match_warnings(exports, "export_id"))
+    warnings = distinct_stream(match_warnings(exports, "export_id"), ["export_id", "code"])
     return into_store(warnings, store, "export_warnings", partial(store.append, EXPORT_WARNINGS))
 
 
@@ -84,7 +84,7 @@ def track_activity(exports: DataFrame, store: TableStore) -> DataStreamWriter:
     facts = exports.selectExpr("export_id", "exported_at", "competition", "corrected", late, "size(events) AS n_events")
     counts = named(exports="count(*)", corrections="count_if(corrected)", late_exports="count_if(late)")
     activity = (
-        distinct_stream(facts)
+        distinct_stream(facts, ["export_id"])
         .groupBy(F.window("exported_at", "7 days", "1 day"), "competition")
         .agg(*counts, *sums("n_events"))
         .selectExpr("window.start AS period_start", "*")

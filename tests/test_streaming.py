@@ -64,6 +64,13 @@ def test_newest_first_is_as_good_as_oldest_first(spark, awkward, warehouse):
     assert_matches_sql(exports.season_totals(warehouse), awkward, "export_season_totals")
 
 
+def test_an_export_that_is_sent_again_days_later_counts_once(spark, tmp_path, warehouse):
+    feed = Feed(spark, tmp_path, schemas.EXPORTS, partial(exports.track_activity, store=warehouse))
+    feed.send(export(1, document(), hours_late=24))
+    feed.send(export(1, document(), hours_late=500))
+    assert warehouse.read(exports.EXPORT_ACTIVITY).select("exports", "late_exports").collect() == [(1, 0)] * 7
+
+
 def test_a_goal_counts_once_however_late_it_is_repeated(spark, tmp_path, warehouse):
     headers = frame(spark, schemas.HEADERS, [header(1, score_home=1, score_away=1)])
     feed = Feed(spark, tmp_path, schemas.EVENTS, partial(events.track_live_scores, headers=headers, store=warehouse))
