@@ -11,15 +11,17 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from pitchledger import __version__
+from pitchledger import __version__, schemas
 from pitchledger.jobs import questions, status
 from pitchledger.jobs.audit import AuditError, audit_warehouse
 from pitchledger.jobs.compaction import compact
 from pitchledger.jobs.load import FailedFilesError, preview_load, run_load
-from pitchledger.jobs.metrics import Metrics, rebuild_metrics
+from pitchledger.jobs.merge import delete_vanished_matches, upsert_matches
+from pitchledger.jobs.metrics import Metrics, rebuild_metrics, refresh_metrics
 from pitchledger.session import build_session
 from pitchledger.sources import exports
 from pitchledger.sources.folders import BadBatchError, FolderLanding
+from pitchledger.sources.parquet import read_parquet
 from pitchledger.sources.warehouse import MATCH_TABLES, METRIC_TABLES, EmptyWarehouseError, Warehouse
 
 _WRITERS = {"csv": exports.write_csv, "json": exports.write_json}
@@ -60,6 +62,23 @@ def _preview(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _emit(report.where("status NOT IN ('unchanged', 'shadowed')").orderBy("status", "path"), options)
 
 
+def _merge(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Replace matches by their newest export and refresh the player metrics."""
+    change = upsert_matches(warehouse, read_parquet(warehouse.spark, schemas.EXPORTS, options.exports))
+    refresh_metrics(warehouse, options.metrics, change)
+    print(f"merged: {change.dropped.size if change else 0}")
+
+
+def _prune(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Remove the matches whose files a storage listing no longer has, and refresh the player metrics."""
+    listing = read_parquet(warehouse.spark, schemas.STORAGE_LISTING, options.listing)
+    if listing.where("source_path IS NOT NULL").isEmpty():
+        raise questions.BadRequestError(f"{options.listing} lists no source_path, so every match would be removed")
+    change = delete_vanished_matches(warehouse, listing)
+    refresh_metrics(warehouse, options.metrics, change)
+    print(f"removed: {change.dropped.size if change else 0}")
+
+
 def _metrics(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rebuild both player metric tables."""
     warehouse.require_matches()
@@ -147,8 +166,12 @@ def _parser() -> argparse.ArgumentParser:
         scanning.add_argument("landing", help="the folder that holds the batch folders")
         scanning.add_argument("batches", nargs="+", help="the batch folders to scan; later ones win")
     load.add_argument("--full-refresh", action="store_true", help="start from an empty warehouse")
-    load.add_argument("--metrics", type=Metrics, choices=list(Metrics), default=Metrics.IF_STALE)
     load.add_argument("--delivery", type=int, help="the supplier's number for this drop")
+    merge, prune = command(_merge, has_result=False), command(_prune, has_result=False)
+    merge.add_argument("exports", help="a Parquet table of whole matches, each with an export_id")
+    prune.add_argument("listing", help="a Parquet table with the source_path of every file in the storage")
+    for changing in (load, merge, prune):
+        changing.add_argument("--metrics", type=Metrics, choices=list(Metrics), default=Metrics.IF_STALE)
 
     listing = "\n".join(f"  {name:30}{question.description}" for name, question in questions.QUESTIONS.items())
     ask = command(_ask, epilog=f"questions:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)

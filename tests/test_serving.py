@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,7 +20,7 @@ from pitchledger.sources.dataset import Dataset
 from pitchledger.sources.seasons import read_by_season
 from pitchledger.sources.warehouse import EmptyWarehouseError, Warehouse
 from tests.awkward import NAMES
-from tests.builders import document, encode, frame
+from tests.builders import document, encode, export, frame, write_dataset
 from tests.compare import assert_rows, run_sql
 
 PEOPLE = schemas.struct(name=schemas.STRING, rate=schemas.DOUBLE)
@@ -73,6 +74,17 @@ def test_a_preview_changes_nothing(loaded, capsys):
     assert sorted(Path(loaded).rglob("*")) == before
 
 
+def test_exports_are_merged_and_vanished_matches_pruned(spark, loaded, tmp_path, capsys):
+    root = str(shutil.copytree(loaded, tmp_path / "warehouse"))
+    tables = {"match_exports": [export(1, document(7, goals=5))], "archive_listing": [{"source_path": "raw/1.json"}]}
+    data = Dataset(spark, write_dataset(tmp_path / "data", **tables))
+    assert main(["merge", root, data.path("match_exports")]) == 0
+    assert main(["prune", root, data.path("match_exports")]) == 2
+    assert main(["prune", root, data.path("archive_listing")]) == 0
+    assert capsys.readouterr().out == "merged: 1\nremoved: 1\n"
+    assert questions.ask(Warehouse(spark, root), "top_scorers").first().goals == 7
+
+
 def test_an_answer_can_be_written_as_files(loaded, tmp_path):
     assert main(["ask", loaded, "matches_per_competition", "--csv", str(tmp_path / "out")]) == 0
     (file,) = (tmp_path / "out").glob("*.csv")
