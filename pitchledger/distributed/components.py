@@ -1,68 +1,77 @@
-"""Connected components of many graphs at once."""
+"""Connected components of many graphs at once.
 
-from collections.abc import Sequence
-from functools import partial
+Every task first shrinks the edges it happens to hold to stars. Large-star and small-star steps then join the
+stars across tasks; see Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
+edges never grows, even a long chain takes only logarithmically many steps, and no graph has to fit one task.
+"""
+
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitchledger.distributed.graphs import MAX_TASK_EDGES, number_nodes
-from pitchledger.distributed.scratch import Scratch, materialize
-from pitchledger.distributed.sizing import solve_by_size
+from pitchledger.distributed.batches import packed
+from pitchledger.distributed.scratch import Scratch
 from pitchledger.distributed.skew import look_up
 from pitchledger.functions.expressions import named
 
+# About 30 MB of arrays.
+EDGES_AT_ONCE = 250_000
+
+
+def connected_components(
+    edges: DataFrame, keys: Sequence[str], scratch: Scratch, edges_at_once: int = EDGES_AT_ONCE
+) -> DataFrame:
+    """Every ``node`` on an edge to another with its ``component``, the smallest id it is connected to.
+
+    ``keys`` name the graph of an edge from ``src`` to ``dst``. The result lasts as long as ``scratch``.
+    """
 
-def connected_components(edges: DataFrame, keys: Sequence[str], max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """Every ``node`` on an edge to another with its ``component``, the smallest id it is connected to."""
-    return solve_by_size(
-        edges.select(*keys, "src", "dst").where("src != dst"),
-        keys,
-        in_task=_in_task,
-        columns="node long, component long",
-        across_tasks=partial(_across_tasks, keys=list(keys)),
-        max_task_rows=max_task_edges,
-    )
+    def contracted(links: DataFrame) -> DataFrame:
+        return scratch.keep(_contract(links, keys, edges_at_once).distinct())
 
+    def with_smallest(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        smallest = links.groupBy(*keys, "src").agg(*named(smallest="least(src, min(dst))"))
+        return look_up(links, smallest, [*keys, "src"]), smallest
 
-def _in_task(edges: pa.Table) -> dict:
-    nodes, src, dst = number_nodes(edges)
-    root = np.arange(len(nodes))
+    links = contracted(edges.where("src != dst").selectExpr(*keys, "bigint(src) AS src", "bigint(dst) AS dst"))
+    while not _all_stars(links, keys):
+        around, _ = with_smallest(links.selectExpr(*keys, "stack(2, src, dst, dst, src) AS (src, dst)"))
+        lifted = around.where("dst > src").selectExpr(*keys, "dst AS src", "smallest AS dst")
+        below, own = with_smallest(scratch.keep(lifted))
+        links = contracted(below.where("dst != smallest").selectExpr(*keys, "dst AS src", "smallest AS dst").union(own))
+    return links.selectExpr(*keys, "explode(array(src, dst)) AS node", "dst AS component").distinct()
+
+
+def unite(root: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Add edges between positions to a forest in which each position points at the smallest one of its tree."""
     while (root[src] != root[dst]).any():
         np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
         while (root[root] != root).any():
             root = root[root]
-    return {"node": nodes, "component": nodes[root]}
+    return root
 
 
-def _across_tasks(edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Alternate large-star and small-star steps until every component is a star around its smallest id.
+def _contract(edges: DataFrame, keys: Sequence[str], edges_at_once: int) -> DataFrame:
+    """Edges that connect the same nodes, and point at the smallest id that one lot of edges can reach."""
 
-    See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never
-    grows, and even a long chain takes only logarithmically many steps. Edges point to the smaller id.
-    """
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (batch.slice(at, edges_at_once) for batch in batches for at in range(0, len(batch), edges_at_once))
+        for lot in map(pa.Table.from_batches, packed(pieces, len, edges_at_once)):
+            ends = pa.concat_tables(pa.table(lot.drop(other).columns, [*keys, "src"]) for other in ("dst", "src"))
+            nodes = ends.to_pandas(types_mapper=pd.ArrowDtype).groupby([*keys, "src"], dropna=False).ngroup().to_numpy()
+            example = np.unique(nodes, return_index=True)[1]
+            root = unite(np.arange(len(example)), *np.split(nodes, 2))
+            moved = np.flatnonzero(root != np.arange(len(root)))
+            hubs = ends["src"].take(example[root[moved]])
+            yield from ends.take(example[moved]).append_column("dst", hubs).to_batches()
+
+    return edges.mapInArrow(contract, edges.schema.toNullable())
 
-    def with_smallest(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-        smallest = links.groupBy(*keys, "src").agg(*named(smallest="least(src, min(dst))"))
-        return look_up(links, smallest, [*keys, "src"]), smallest
 
-    with Scratch(edges.sparkSession, "components") as scratch:
-        links = edges.selectExpr(*keys, "greatest(src, dst) AS src", "least(src, dst) AS dst")
-        while True:
-            around, _ = with_smallest(links.selectExpr(*keys, "stack(2, src, dst, dst, src) AS (src, dst)"))
-            links = scratch.keep(
-                around.where("dst > src").selectExpr(*keys, "dst AS src", "smallest AS dst").distinct()
-            )
-            below, own = with_smallest(links)
-            moved = below.where("dst != smallest").selectExpr(*keys, "dst AS src", "smallest AS dst")
-            links = scratch.keep(moved.union(own).distinct())
-            if _all_stars(links, keys):
-                members = links.selectExpr(*keys, "explode(array(src, dst)) AS node", "dst AS component")
-                return materialize(members.distinct(), "components")
-
-
-def _all_stars(links: DataFrame, keys: list[str]) -> bool:
+def _all_stars(links: DataFrame, keys: Sequence[str]) -> bool:
     """Whether no node that points to another has a second edge."""
     ends = links.selectExpr(*keys, "stack(2, src, true, dst, false) AS (node, points)")
     nodes = ends.groupBy(*keys, "node").agg(*named(unsettled="any(points) AND count(*) > 1"))

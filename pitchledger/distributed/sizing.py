@@ -31,7 +31,8 @@ def task_count(rows: DataFrame) -> int:
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside the driver's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def spread(rows: DataFrame, *key: str, sized_by: DataFrame | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ def transfer_components(headers: DataFrame, rosters: DataFrame) -> DataFrame:
 
     # Tying each of a player's clubs to one of them connects the same teams as tying every pair.
     ties = movers.selectExpr("season", "team_id AS src", "first_club AS dst")
-    members = scratch.keep(connected_components(ties, ["season"]).withColumnRenamed("node", "team_id"))
+    members = scratch.keep(connected_components(ties, ["season"], scratch).withColumnRenamed("node", "team_id"))
     networks = look_up(members, members.groupBy("season", "component").count(), ["season", "component"])
     return (
         listings.select(*_TEAM)

@@ -3,7 +3,9 @@
 import re
 import uuid
 from typing import Self
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -79,6 +81,15 @@ class NewFolder(Folder):
         self._filesystem.delete(self._entry(""), True)
 
 
+def arrow_folder(uri: str) -> fs.FileSystem:
+    """The folder with a Hadoop URI as an Arrow file system of its own, for use inside tasks."""
+    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
+    if scheme == "file":
+        return fs.SubTreeFileSystem(path, fs.LocalFileSystem())
+    filesystem, base = fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}{quote(path)}")
+    return fs.SubTreeFileSystem(base, filesystem)
+
+
 def without_wildcards(path: str) -> str:
     """A path for Spark's readers, which would otherwise take brackets and stars in it as a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))

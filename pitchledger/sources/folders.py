@@ -7,9 +7,7 @@ its match with it. Here paths are rows like any others, and tasks open them thro
 
 import logging
 import posixpath
-import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +19,7 @@ from pitchledger.distributed.scratch import Scratch
 from pitchledger.distributed.sizing import task_count
 from pitchledger.functions.expressions import named, with_columns
 from pitchledger.operators.documents import fingerprint, with_claim
-from pitchledger.sources.filesystem import Folder
+from pitchledger.sources.filesystem import Folder, arrow_folder
 from pitchledger.sources.landing import MATCH_FILE_SUFFIX, Batches, batch_ranks
 
 log = logging.getLogger(__name__)
@@ -93,7 +91,7 @@ class FolderLanding:
         root = self._root.uri
 
         def absent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            storage = _open_root(root)
+            storage = arrow_folder(root)
             for batch in batches:
                 found = storage.get_file_info(batch["path"].to_pylist())
                 yield batch.filter(pa.array([not entry.is_file for entry in found], pa.bool_()))
@@ -121,7 +119,7 @@ def write_files(files: DataFrame, root: str) -> None:
     uri = folder.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, made = _open_root(uri), set()
+        storage, made = arrow_folder(uri), set()
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 if ".." in path.split("/"):
@@ -136,20 +134,11 @@ def write_files(files: DataFrame, root: str) -> None:
     files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def _open_root(uri: str) -> fs.FileSystem:
-    """The folder with a Hadoop URI as an Arrow file system of its own."""
-    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
-    if scheme == "file":
-        return fs.SubTreeFileSystem(path, fs.LocalFileSystem())
-    filesystem, base = fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}{quote(path)}")
-    return fs.SubTreeFileSystem(base, filesystem)
-
-
 def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     """Replace every folder among the entries by the match files and folders in it."""
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = _open_root(root)
+        storage = arrow_folder(root)
         for batch in batches:
             yield batch.filter(pc.invert(batch["is_folder"])).cast(_ENTRY)
             for folder in batch.filter(batch["is_folder"]).to_pylist():
@@ -175,7 +164,7 @@ def _read_files(files: DataFrame, root: str) -> DataFrame:
             return None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = _open_root(root)
+        storage = arrow_folder(root)
         for batch in batches:
             for start in range(0, batch.num_rows, FILES_PER_READ):
                 few = batch.slice(start, FILES_PER_READ)

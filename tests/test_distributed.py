@@ -109,12 +109,13 @@ def test_linear_systems(spark, max_task_edges):
     assert_rows(solve_linear(data, ["system"], max_task_edges=max_task_edges), expected)
 
 
-@pytest.mark.parametrize("max_task_edges", [5, 1000])
-def test_components_of_a_long_chain_a_hub_and_a_second_graph(spark, max_task_edges):
+@pytest.mark.parametrize("edges_at_once", [3, 1000])
+def test_components_of_a_long_chain_a_hub_and_a_second_graph(spark, edges_at_once):
     chain = random.Random(3).sample(range(-20, 60), 80)
     links = [("a", *pair) for pair in zip(chain, chain[1:])] + [("a", 999, spoke) for spoke in range(100, 130)]
     links += [("a", 500, 500), ("b", 7, 999), ("b", 999, 7)]
-    found = connected_components(table(spark, "graph src dst", links), ["graph"], max_task_edges)
+    random.Random(4).shuffle(links)
+    found = connected_components(table(spark, "graph src dst", links), ["graph"], Scratch(spark, "test"), edges_at_once)
     expected = [("a", node, -20) for node in chain] + [("a", node, 100) for node in [999, *range(100, 130)]]
     assert sorted(found.collect()) == sorted([*expected, ("b", 7, 7), ("b", 999, 7)])
 
