@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.distributed.skew import look_up
 from pitchledger.functions.expressions import computed_once, named, with_columns
-from pitchledger.llm.documents import KEY, Steps, keyed, texts, unpacked
+from pitchledger.llm.documents import KEY, Steps, keyed, texts, unpacked, with_facts
 
 # Rows of four numbers, so about 100 MB. A larger index is joined by a shuffle.
 MAX_BROADCAST_ENTRIES = 1_500_000
@@ -40,13 +40,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
     Further options: ``threshold`` (0.5), ``shingle_words`` (3), and the Hamming ``radius`` (7) and ``blocks`` (4).
     For hundreds of thousands of items, take fewer and thus longer blocks with a smaller radius.
     """
-    rows = keyed(docs).join(_matches(docs, benchmark, **options), KEY, "left")
+    rows = with_facts(keyed(docs), _matches(docs, benchmark, **options), "left")
     return unpacked(rows, matches="coalesce(matches, array())")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows for which ``find_contamination`` finds no match."""
-    return unpacked(keyed(docs).join(_matches(docs, benchmark, **options), KEY, "left_anti"))
+    return unpacked(with_facts(keyed(docs), _matches(docs, benchmark, **options), "left_anti"))
 
 
 def with_simhash(rows: DataFrame, widest: int) -> DataFrame:
@@ -157,7 +157,7 @@ def _verified(docs: DataFrame, suspects: DataFrame, items: DataFrame, shingle_wo
     hits = suspects.selectExpr(*KEY, "inline(hits)").join(items.selectExpr("item", "size(words) AS length"), "item")
     hit = "struct(item, greatest(start, 0) AS start, start + length AS stop)"
     by_document = hits.groupBy(*KEY).agg(*named(hits=f"collect_list({hit})"))
-    suspected = look_up(keyed(docs).select(*KEY, "row.text"), by_document, KEY)
+    suspected = with_facts(keyed(docs).select(*KEY, "row.text"), by_document)
     shingles = _shingles("hit.start", "least(hit.stop, size(words))", shingle_words)
     windows = with_columns(suspected, words=_WORDS).selectExpr(
         *KEY, f"inline(transform(hits, hit -> struct(hit.item, hit.start, {shingles}))) AS (item, start, shingles)"

@@ -3,15 +3,19 @@
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchledger.distributed.scratch import Scratch
 from pitchledger.distributed.sizing import spread
-from pitchledger.functions.expressions import named
+from pitchledger.functions.expressions import named, stacked
 from pitchledger.session import with_settings
 
 # Two numbers that are never null. They tell rows apart even where ids are missing or were given twice.
 KEY = ["doc", "mark"]
-_KEY_COLUMNS = {"doc": f"coalesce(bigint(doc_id), {2**63 - 1})", "mark": "xxhash64(doc_id IS NULL, text)"}
+NO_ID = 2**63 - 1
+_KEY_COLUMNS = {"doc": f"coalesce(bigint(doc_id), {NO_ID})", "mark": "xxhash64(doc_id IS NULL, text)"}
+# At most this many rows of two numbers are broadcast, about 40 MB.
+_BITMAP_WORDS = 2**20
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -24,6 +28,20 @@ def texts(docs: DataFrame) -> DataFrame:
     return spread(docs.select(*named(**_KEY_COLUMNS, text="coalesce(text, '')")), *KEY, sized_by=docs)
 
 
+def with_facts(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join keyed rows to stored ``facts`` about some of them, without shuffling the texts of the others.
+
+    A bitmap of the facts' keys is broadcast, and only rows that hit it take part in the join. Its size is fixed, so
+    with very many facts it merely lets more rows through. ``how`` is ``inner``, ``left`` or ``left_anti``.
+    """
+    slot = f"xxhash64({', '.join(KEY)})"
+    word, bit = f"pmod(shiftright({slot}, 6), {_BITMAP_WORDS})", f"shiftleft(1L, int({slot} & 63))"
+    bitmap = F.broadcast(facts.groupBy(*named(bitmap_word=word)).agg(*named(bitmap_bits=f"bit_or({bit})")))
+    hit = F.expr(f"{word} = bitmap_word AND ({bit} & bitmap_bits) != 0")
+    joined = rows.join(bitmap, hit, "left_semi").join(facts.hint("merge"), KEY, how)
+    return joined if how == "inner" else stacked([joined, rows.join(bitmap, hit, "left_anti")])
+
+
 def unpacked(rows: DataFrame, **results: str) -> DataFrame:
     """The columns inside ``row``, followed by one SQL expression per keyword. A result replaces its namesake."""
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
