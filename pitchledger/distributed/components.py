@@ -68,7 +68,8 @@ def _contract(edges: DataFrame, keys: Sequence[str], edges_at_once: int) -> Data
             hubs = ends["src"].take(example[root[moved]])
             yield from ends.take(example[moved]).append_column("dst", hubs).to_batches()
 
-    return edges.mapInArrow(contract, edges.schema.toNullable())
+    # Sorted, a task that is run again forms the same lots and so yields the same edges.
+    return edges.sortWithinPartitions(*keys, "dst", "src").mapInArrow(contract, edges.schema.toNullable())
 
 
 def _all_stars(links: DataFrame, keys: Sequence[str]) -> bool:

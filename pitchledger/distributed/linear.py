@@ -1,79 +1,63 @@
-"""Sparse symmetric positive definite systems, by conjugate gradients with a diagonal preconditioner."""
+"""Sparse symmetric positive definite systems, by conjugate gradients with a diagonal preconditioner.
 
-from collections.abc import Sequence
-from functools import partial
+The unknowns are rows of a table at every size. In the form of Chronopoulos and Gear, "s-Step Iterative Methods for
+Symmetric Linear Systems" (1989), a step needs one product with the matrix and all its sums at the same moment. So a
+step is a single write to the shared folder, and the sums are taken while it is written.
+"""
+
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitchledger.distributed.graphs import MAX_TASK_EDGES, number_nodes
 from pitchledger.distributed.scratch import Scratch, materialize
-from pitchledger.distributed.sizing import solve_by_size
-from pitchledger.functions.expressions import named, with_columns
+from pitchledger.functions.expressions import sums
 
 MAX_STEPS = 10_000
 
+_STATE = ("diagonal", "value", "residual", "direction", "bend", "image")
+
 
 def solve_linear(
-    entries: DataFrame, keys: Sequence[str], tolerance: float = 1e-10, max_task_edges: int = MAX_TASK_EDGES
+    equations: DataFrame, unknown: Sequence[str], multiply: Callable[[DataFrame], DataFrame], tolerance: float = 1e-10
 ) -> DataFrame:
-    """The ``value`` of every unknown ``node`` in one system of equations per key.
+    """The ``value`` of every unknown, once no equation is off by more than ``tolerance``.
 
-    An entry adds ``weight`` times unknown ``dst`` to the left side of equation ``src``, and ``constant`` to its
-    right side. Iteration ends when no equation is off by more than ``tolerance``.
+    ``equations`` has the key columns ``unknown``, the matrix's ``diagonal`` and the right side ``constant``.
+    ``multiply`` maps a table of keys and ``value`` to rows of keys and terms, which add up to the product of the
+    matrix with those values. Independent systems are solved together as one.
     """
-    return solve_by_size(
-        entries.select(*keys, "src", "dst", "weight", "constant"),
-        keys,
-        in_task=partial(_in_task, tolerance=tolerance),
-        columns="node long, value double",
-        across_tasks=partial(_across_tasks, keys=list(keys), tolerance=tolerance),
-        max_task_rows=max_task_edges,
-    )
-
-
-def _in_task(entries: pa.Table, tolerance: float) -> dict:
-    nodes, src, dst = number_nodes(entries)
-    weight = entries["weight"].to_numpy()
-    diagonal = np.bincount(src, weight * (src == dst))
-    residual = np.bincount(src, entries["constant"].to_numpy())
-    value, direction = np.zeros(len(nodes)), residual / diagonal
-    energy = residual @ direction
-    for _ in range(MAX_STEPS):
-        if np.abs(residual).max() <= tolerance:
-            return {"node": nodes, "value": value}
-        image = np.bincount(src, weight * direction[dst])
-        stride = energy / (direction @ image)
-        value, residual = value + stride * direction, residual - stride * image
-        previous, energy = energy, residual @ (residual / diagonal)
-        direction = residual / diagonal + energy / previous * direction
-    raise ArithmeticError(f"no solution after {MAX_STEPS} steps")
-
-
-def _across_tasks(entries: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
-    """All systems together are one block-diagonal system, so a step needs only a few global sums."""
-    node = [*keys, "node"]
-    with Scratch(entries.sparkSession, "linear") as scratch:
-        equations = entries.groupBy(*keys, *named(node="src")).agg(
-            *named(diagonal="sum(IF(src = dst, weight, 0))", residual="double(sum(constant))")
-        )
-        state = scratch.keep(with_columns(equations, value="0D", direction="0D"))
-        energy = 1.0
+    with Scratch(equations.sparkSession, "linear") as scratch:
+        start = {**dict.fromkeys(_STATE, "0D"), "diagonal": "double(diagonal)", "residual": "double(constant)"}
+        state = scratch.keep(equations.selectExpr(*unknown, *(f"{sql} AS {name}" for name, sql in start.items())))
+        energy = curvature = None
         for _ in range(MAX_STEPS):
-            previous = energy
-            energy, error = state.selectExpr("sum(residual * residual / diagonal)", "max(abs(residual))").first()
-            if error <= tolerance:
-                return materialize(state.select(*node, "value"), "solution")
-            state = with_columns(state, direction=f"residual / diagonal + {energy / previous}D * direction")
-            images = (
-                entries.join(state.selectExpr(*keys, "node AS dst", "direction"), [*keys, "dst"])
-                .groupBy(*keys, *named(node="src"))
-                .agg(*named(image="sum(weight * direction)"))
+            terms = multiply(state.selectExpr(*unknown, "residual / diagonal AS value")).toDF(*unknown, "image")
+            terms = terms.selectExpr(*unknown, *["0D"] * (len(_STATE) - 1), "image")
+            state, measured = scratch.keep_and_measure(
+                state.union(terms).groupBy(*unknown).agg(*sums(*_STATE)),
+                error="coalesce(max(abs(residual)), 0)",
+                energy="sum(residual * residual / diagonal)",
+                curvature="sum(image * residual / diagonal)",
             )
-            state, measured = scratch.keep_and_measure(state.join(images, node), bend="sum(direction * image)")
-            stride = f"{energy / measured['bend']}D"
-            state = with_columns(
-                state, value=f"value + {stride} * direction", residual=f"residual - {stride} * image"
-            ).drop("image")
+            if measured["error"] <= tolerance:
+                return materialize(state.select(*unknown, "value"), "solution")
+            carry = measured["energy"] / energy if energy else 0.0
+            energy, curvature = measured["energy"], measured["curvature"] - carry**2 * (curvature or 0)
+            state = _advance(state, unknown, carry, energy / curvature)
     raise ArithmeticError(f"no solution after {MAX_STEPS} steps")
+
+
+def _advance(state: DataFrame, unknown: Sequence[str], carry: float, stride: float) -> DataFrame:
+    """Move along the next ``direction``, whose product with the matrix is ``bend``."""
+    # Plain numbers would be compiled into the code anew for every step. Looked up in an array, they are data.
+    carried, moved = (f"array({number!r}D)[int(isnull(diagonal))]" for number in (carry, stride))
+    direction, bend = f"(residual / diagonal + {carried} * direction)", f"(image + {carried} * bend)"
+    return state.selectExpr(
+        *unknown,
+        "diagonal",
+        f"value + {moved} * {direction} AS value",
+        f"residual - {moved} * {bend} AS residual",
+        f"{direction} AS direction",
+        f"{bend} AS bend",
+        "0D AS image",
+    )

@@ -1,4 +1,8 @@
-"""Weighted PageRank of many graphs at once."""
+"""Weighted PageRank of many graphs at once.
+
+Graphs are many and mostly small, so Spark hands each of at most ``MAX_TASK_EDGES`` edges to a task, which saves a
+shuffle per iteration. Larger ones are iterated as joins, with each step stored in the shared checkpoint folder.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,12 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitchledger.distributed.graphs import MAX_TASK_EDGES, number_nodes
 from pitchledger.distributed.scratch import Scratch, materialize
 from pitchledger.distributed.sizing import solve_by_size
 from pitchledger.distributed.skew import look_up
 from pitchledger.functions.expressions import named, sums
 
+# About 25 MB of arrays.
+MAX_TASK_EDGES = 1_000_000
+
 
 def pagerank(
     edges: DataFrame,
@@ -37,7 +43,8 @@ def pagerank(
 
 
 def _in_task(edges: pa.Table, damping: float, tolerance: float) -> dict:
-    nodes, src, dst = number_nodes(edges)
+    nodes, ends = np.unique(np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()]), return_inverse=True)
+    src, dst = np.split(ends, 2)
     size = len(nodes)
     weight = edges["weight"].to_numpy()
     share = damping * weight / np.bincount(src, weight)[src]

@@ -1,10 +1,13 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any, NamedTuple, Self
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,11 +39,15 @@ class Counted(NamedTuple):
 
 
 class Scratch:
-    """A private folder for one job's intermediate tables. As a context manager it cleans up after itself."""
+    """A private folder for one job's intermediate tables.
+
+    It is removed at the end of a ``with`` block or, as a lazy result may depend on it until then, of the process.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self._folder = NewFolder(spark, shared_folder(spark), purpose)
+        atexit.register(self._discard_at_exit)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and read them back: no lineage, and a size that Spark can plan joins by."""
@@ -60,8 +67,14 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
+        atexit.unregister(self._discard_at_exit)
         self._folder.discard()
 
+    def _discard_at_exit(self) -> None:
+        """The JVM may be gone by now. The folder then stays."""
+        with suppress(Py4JError, ConnectionError):
+            self._folder.discard()
+
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Keep one intermediate table that a lazy result still depends on."""

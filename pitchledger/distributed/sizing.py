@@ -42,6 +42,13 @@ def spread(rows: DataFrame, *key: str, sized_by: DataFrame | None = None) -> Dat
     return rows.repartition(cores, *key) if is_small else rows
 
 
+def covering_ranges(keys: DataFrame, column: str, ranges: int = 32) -> str:
+    """A SQL condition of bounded length that all the integer keys meet, and by which a Parquet scan can skip files."""
+    ranged = keys.repartitionByRange(ranges, column).groupBy(F.spark_partition_id().alias("range"))
+    bounds = ranged.agg(F.min(column), F.max(column)).dropna().collect()
+    return " OR ".join(f"{column} BETWEEN {low} AND {high}" for _, low, high in sorted(bounds)) or "false"
+
+
 def oversized_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> str | None:
     """A SQL condition that holds for every group with more than ``max_rows`` rows; None if there is none.
 

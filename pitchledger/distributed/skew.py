@@ -29,6 +29,13 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
     return rows.selectExpr("*", place).where(f"place <= {count}")
 
 
+def repeated(rows: DataFrame, times: str, lot: int = 10_000) -> DataFrame:
+    """Each row as often as the SQL ``times`` says. Many copies of one row are made in lots by different tasks."""
+    lots = rows.where(f"{times} > 0").selectExpr("*", f"explode(sequence(0L, {times} - 1, {lot}L)) AS _made")
+    copies = lots.hint("rebalance").selectExpr("*", f"explode(array_repeat(0, int(least({times} - _made, {lot}))))")
+    return copies.select(*rows.columns)
+
+
 def distinct_stream(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each key of a stream of flat rows, however late it is repeated.
 

@@ -68,11 +68,16 @@ def team_strengths(headers: DataFrame) -> DataFrame:
         team_results(headers).groupBy("season", "team_id", "opponent_id").agg(*named(**_RECORD)), "meetings"
     )
     records = meetings.groupBy("season", "team_id").agg(*sums(*_RECORD))
-    own_terms = named(src="team_id", dst="team_id", weight="2 + played", constant="1 + (won - lost) / 2")
-    opponent_terms = named(src="team_id", dst="opponent_id", weight="-played", constant="0")
-    equations = records.select("season", *own_terms).union(meetings.select("season", *opponent_terms))
-    ratings = solve_linear(equations, ["season"]).withColumnsRenamed({"node": "team_id", "value": "rating"})
-    return records.join(ratings, ["season", "team_id"])
+    equations = with_columns(records, diagonal="2 + played", constant="1 + (won - lost) / 2")
+    own_terms = equations.selectExpr("season", "team_id", "team_id AS opponent_id", "diagonal AS weight")
+    with Scratch(headers.sparkSession, "colley") as scratch:
+        matrix = scratch.keep(own_terms.union(meetings.selectExpr("season", "team_id", "opponent_id", "-played")))
+
+        def multiply(ratings: DataFrame) -> DataFrame:
+            return matrix.join(ratings, ["season", "team_id"]).selectExpr("season", "opponent_id", "weight * value")
+
+        ratings = solve_linear(equations, ["season", "team_id"], multiply)
+    return records.join(ratings.withColumnRenamed("value", "rating"), ["season", "team_id"])
 
 
 def team_elo(headers: DataFrame) -> DataFrame:

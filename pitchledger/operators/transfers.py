@@ -8,6 +8,9 @@ from pitchledger.distributed.skew import look_up
 from pitchledger.functions.expressions import named
 from pitchledger.operators.metrics import roster_entries
 
+# A player with at most this many clubs in a season is cheap to follow from each of them.
+FEW_CLUBS = 16
+
 _TEAM = ["season", "team_id"]
 _PLAYER = ["season", "player_id"]
 
@@ -28,7 +31,7 @@ def transfer_components(headers: DataFrame, rosters: DataFrame) -> DataFrame:
         listings.select(*_TEAM)
         .distinct()
         .join(networks, _TEAM, "left")
-        .join(_direct_links(movers), _TEAM, "left")
+        .join(_direct_links(movers, scratch), _TEAM, "left")
         .select(
             *_TEAM,
             *named(
@@ -40,26 +43,33 @@ def transfer_components(headers: DataFrame, rosters: DataFrame) -> DataFrame:
     )
 
 
-def _direct_links(movers: DataFrame) -> DataFrame:
+def _direct_links(movers: DataFrame, scratch: Scratch) -> DataFrame:
     """How many other teams share a player with each team.
 
     The clubs of a team's most travelled player are counted, not listed, so placeholder ids that every club
-    uses never turn into pairs of clubs. Only what the team's other players add to them is looked up.
+    uses never turn into pairs of clubs. What its other much-travelled players add is counted once for each
+    different crew of them, however many teams share it. Only the few clubs of the rest are listed per team.
     """
     widest = movers.groupBy(*_TEAM).agg(
         *named(widest_id="max_by(player_id, struct(clubs, player_id))", reach="max(clubs) - 1")
     )
     clubs = movers.selectExpr(*_PLAYER, "team_id AS club")
-    others = look_up(movers, widest, _TEAM).where("player_id != widest_id")
+    others = scratch.keep(look_up(movers, widest, _TEAM).where("player_id != widest_id"))
     beside_widest = [*_PLAYER, "widest_id"]
-    added_clubs = (
+    added_clubs = scratch.keep(
         look_up(clubs, others.select(*beside_widest).distinct(), _PLAYER)
         .join(clubs.withColumnRenamed("player_id", "widest_id"), ["season", "widest_id", "club"], "left_anti")
         .select(*beside_widest, "club")
     )
-    further = (
-        look_up(others, added_clubs, beside_widest)
-        .groupBy(*_TEAM)
-        .agg(*named(further="count(DISTINCT club)"))
-    )
-    return widest.join(further, _TEAM, "left").select(*_TEAM, *named(linked_teams="reach + coalesce(further, 0)"))
+
+    travellers = others.where(f"clubs > {FEW_CLUBS}")
+    crews = travellers.groupBy(*_TEAM).agg(*named(crew="bit_xor(xxhash64(season, widest_id, player_id))"))
+    members = look_up(travellers, crews, _TEAM).select("crew", *beside_widest).distinct()
+    reached = look_up(added_clubs, members, beside_widest).select("crew", "club").distinct()
+    by_crew = look_up(crews, reached.groupBy("crew").count(), ["crew"]).select(*_TEAM, "count")
+
+    nearby = look_up(others.where(f"clubs <= {FEW_CLUBS}"), added_clubs, beside_widest).select(*_TEAM, "club")
+    further = look_up(nearby.distinct(), crews, _TEAM, "left").fillna({"crew": 0})
+    further = further.join(reached, ["crew", "club"], "left_anti").selectExpr(*_TEAM, "1L")
+    counts = widest.select(*_TEAM, "reach").union(by_crew).union(further)
+    return counts.groupBy(*_TEAM).agg(*named(linked_teams="sum(reach)"))

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 
 import pytest
 
@@ -69,6 +70,17 @@ def test_a_player_listed_by_many_clubs_links_each_of_them_once(spark):
     assert sorted(found.select("network_id", "network_teams").distinct().collect()) == [(1, 7), (8, 1)]
 
 
+def test_direct_links_through_players_with_long_overlapping_lists_of_clubs(spark):
+    chance = random.Random(1)
+    careers = [range(0, 120), range(80, 190), range(170, 200), *(chance.sample(range(220), 2) for _ in range(150))]
+    listings = [(who, team) for who, teams in enumerate(careers) for team in teams]
+    rosters = [row for n, (who, team) in enumerate(listings) for row in in_match(n, player(who, team_id=team))]
+    headers, rosters, _ = match_tables(spark, map(header, range(len(listings))), rosters)
+    assert dict(transfers.transfer_components(headers, rosters).select("team_id", "linked_teams").collect()) == {
+        team: len({club for teams in careers if team in teams for club in teams}) - 1 for _, team in listings
+    }
+
+
 def test_a_trait_that_all_players_share_scores_zero(spark):
     plays = [event(1, who, "pass", None, x=0.1 * who, y=0.7) for who in (1, 3) for _ in range(49 + who)]
     profiles = style_profiles(match_tables(spark, events=[*plays, event(1, 5, "shot", None)]).events)

@@ -15,7 +15,7 @@ from pitchledger.distributed.neighbours import nearest_neighbours
 from pitchledger.distributed.ordered import OrderedGroups, with_standing
 from pitchledger.distributed.pagerank import pagerank
 from pitchledger.distributed.scratch import Scratch, shared_folder
-from pitchledger.distributed.skew import look_up
+from pitchledger.distributed.skew import look_up, repeated
 from tests.compare import assert_rows, physical_plan, rows
 
 
@@ -96,17 +96,27 @@ def test_pagerank_across_tasks(spark):
     )
 
 
-@pytest.mark.parametrize("max_task_edges", [10, 1000])
-def test_linear_systems(spark, max_task_edges):
-    entries, expected = [], []
+def test_linear_systems(spark):
+    entries, equations, expected = [], [], []
     for system, size in enumerate([2, 4, 5]):
         noise = np.random.default_rng(size).normal(size=(size + 1, size))
         matrix, constants = noise[1:] @ noise[1:].T + 5 * np.eye(size), noise[0]
-        entries += [(system, i, j, matrix[i, j], constants[i] / size) for i in range(size) for j in range(size)]
+        entries += [(system, i, j, matrix[i, j]) for i in range(size) for j in range(size)]
+        equations += [(system, i, matrix[i, i], constants[i]) for i in range(size)]
         solution = np.linalg.solve(matrix, constants)
         expected += [{"system": system, "node": node, "value": value} for node, value in enumerate(solution)]
-    data = table(spark, "system src dst weight constant", entries)
-    assert_rows(solve_linear(data, ["system"], max_task_edges=max_task_edges), expected)
+    weights = table(spark, "system equation node weight", entries)
+
+    def multiply(values):
+        return weights.join(values, ["system", "node"]).selectExpr("system", "equation", "weight * value")
+
+    found = solve_linear(table(spark, "system node diagonal constant", equations), ["system", "node"], multiply)
+    assert_rows(found, expected)
+
+
+def test_many_copies_of_a_row_are_made_in_lots(spark):
+    copies = repeated(table(spark, "name times", [("none", 0), ("one", 1), ("many", 10)]), "times", lot=3)
+    assert sorted(row.name for row in copies.collect()) == ["many"] * 10 + ["one"]
 
 
 @pytest.mark.parametrize("edges_at_once", [3, 1000])
