@@ -8,7 +8,7 @@ again as variants and examined rule by rule, which is several times slower but c
 from pyspark.sql import DataFrame
 
 from pitchledger import schemas
-from pitchledger.functions.checks import Check, Value, first_failure, within
+from pitchledger.functions.checks import Check, Value, first_failure, kind, within
 from pitchledger.functions.events import OUTCOMES
 from pitchledger.functions.expressions import computed_once, record, with_columns, words
 from pitchledger.operators.documents import member, with_document, with_typed_document
@@ -28,7 +28,12 @@ NOT_CORRECTED = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 # Every object casts to a struct without fields, and nothing else does.
 _ANY_OBJECT = "struct<>"
-_AS_SENT = schemas.struct(**{field.name: field.dataType for field in schemas.MATCH} | {"corrected": schemas.VARIANT})
+# The few texts of the header are read as variants, which tell the season "2024" from the number.
+_UNTYPED = dict.fromkeys(("competition", "season", "corrected"), schemas.VARIANT) | dict.fromkeys(
+    ("home_team", "away_team"), schemas.struct(team_id=schemas.LONG, name=schemas.VARIANT)
+)
+_TYPED = {field.name: field.dataType for field in schemas.MATCH} | {"corrected": schemas.VARIANT}
+_AS_SENT = schemas.struct(**_TYPED | _UNTYPED)
 
 
 def validate(files: DataFrame) -> DataFrame:
@@ -37,9 +42,9 @@ def validate(files: DataFrame) -> DataFrame:
     diagnosed = _diagnose(with_document(screened, wanted="NOT _sound"))
     fault = record(code="_failure[0]", location="_failure[1]", message="concat(_failure[1], ' ', _failure[2])")
     accepted = [
-        f"CASE WHEN _sound THEN _sent.{field.name} WHEN _failure IS NULL"
-        f" THEN {member(field.name, field.dataType.simpleString())} END AS {field.name}"
-        for field in _AS_SENT
+        f"CASE WHEN _sound THEN CAST(_sent.{name} AS {form.simpleString()}) WHEN _failure IS NULL"
+        f" THEN {member(name, form.simpleString())} END AS {name}"
+        for name, form in _TYPED.items()
     ]
     return _tidy(diagnosed.selectExpr(*files.columns, f"IF(_failure IS NULL, NULL, {fault}) AS fault", *accepted))
 
@@ -60,8 +65,8 @@ def _tidy(matches: DataFrame) -> DataFrame:
 def _is_plainly_sound(match: str) -> str:
     """A condition on a typed document that only valid ones meet, and nearly all of them.
 
-    The typed parse is strict about numbers, but it turns any value into text where text is expected. So text
-    that reads like another JSON value is doubted.
+    The typed parse is strict about numbers, but it turns any value into text where text is expected. So a
+    player's text that reads like another JSON value is doubted.
     """
 
     def given(*values: str) -> str:
@@ -71,9 +76,10 @@ def _is_plainly_sound(match: str) -> str:
         other_value = r"""r'\A([\[{"]|(|true|false|-?[0-9.]+([eE][+-]?[0-9]+)?)\z)'"""
         return " AND ".join(f"{value} NOT RLIKE {other_value}" for value in values)
 
+    header_texts = [f"{match}.{path}" for path in ("home_team.name", "away_team.name", "competition", "season")]
     return f"""(
         {given(f"{match}.match_id", f"{match}.home_team.team_id", f"{match}.away_team.team_id")}
-        AND {text(f"{match}.home_team.name", f"{match}.away_team.name", f"{match}.competition", f"{match}.season")}
+        AND {" AND ".join(f"{kind(value)} = 'STRING' AND string({value}) != ''" for value in header_texts)}
         AND {match}.score.home >= 0 AND {match}.score.away >= 0
         AND {_is_date(f"{match}.match_date")}
         AND size({match}.players) > 0

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from pitchledger.operators import flatten, quality
+from pitchledger.operators import flatten, quality, validation
 from pitchledger.operators.documents import with_claim, with_document
 from pitchledger.operators.validation import validate
 from pitchledger.schemas import BINARY, INT, LONG, MATCH, struct
@@ -224,6 +224,13 @@ def test_random_damage_gets_the_same_verdicts_as_plain_python(spark):
                 assert view(verdict) == view(naive.parse(content)), content
 
 
+def test_header_texts_that_look_like_numbers_need_no_diagnosis(spark, monkeypatch):
+    monkeypatch.setattr(validation, "with_document", lambda rows, wanted: with_document(rows, "false"))
+    content = encode(document(season="2024", competition="true", home_team={"team_id": 1, "name": "1860"}))
+    verdict = examine(spark, [content])[content]
+    assert (verdict["fault"], verdict["season"], verdict["home_team"]["name"]) == (None, "2024", "1860")
+
+
 def test_fields_of_other_event_types_are_dropped_and_events_are_numbered_by_the_clock(spark):
     events = [
         event(1, 8, "tackle", "won", minute=50, xg=0.4, recipient_id=9),
