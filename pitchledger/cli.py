@@ -13,19 +13,32 @@ from pyspark.sql import DataFrame
 
 from pitchledger import __version__, schemas
 from pitchledger.jobs import questions, status
-from pitchledger.jobs.audit import AuditError, audit_warehouse
+from pitchledger.jobs.archive import OldDeliveryError, archive_files, restore_files
+from pitchledger.jobs.audit import AuditError, audit_metrics, audit_warehouse
 from pitchledger.jobs.compaction import compact
 from pitchledger.jobs.load import FailedFilesError, preview_load, run_load
 from pitchledger.jobs.merge import delete_vanished_matches, upsert_matches
 from pitchledger.jobs.metrics import Metrics, rebuild_metrics, refresh_metrics
+from pitchledger.jobs.publishing import publish_season_changes
+from pitchledger.jobs.purge import purge
+from pitchledger.jobs.repair import repair_tables
 from pitchledger.session import build_session
 from pitchledger.sources import exports
 from pitchledger.sources.folders import BadBatchError, FolderLanding
 from pitchledger.sources.parquet import read_parquet
-from pitchledger.sources.warehouse import MATCH_TABLES, METRIC_TABLES, EmptyWarehouseError, Warehouse
+from pitchledger.sources.store import DamagedTableError, TableStore
+from pitchledger.sources.warehouse import EmptyWarehouseError, Warehouse
 
 _WRITERS = {"csv": exports.write_csv, "json": exports.write_json}
-_REFUSALS = (questions.BadRequestError, BadBatchError, EmptyWarehouseError, FileNotFoundError, AnalysisException)
+_REFUSALS = (
+    AnalysisException,
+    BadBatchError,
+    DamagedTableError,
+    EmptyWarehouseError,
+    FileNotFoundError,
+    OldDeliveryError,
+    questions.BadRequestError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -46,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load new and changed match files and refresh the player metrics."""
     summary = run_load(
-        FolderLanding(warehouse.spark, options.landing, options.batches),
+        _landing(warehouse, options),
         warehouse,
         full_refresh=options.full_refresh,
         metrics=options.metrics,
@@ -58,7 +71,7 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _preview(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Show the files that a load would store, remove or fail, and change nothing."""
-    report = preview_load(FolderLanding(warehouse.spark, options.landing, options.batches), warehouse)
+    report = preview_load(_landing(warehouse, options), warehouse)
     _emit(report.where("status NOT IN ('unchanged', 'shadowed')").orderBy("status", "path"), options)
 
 
@@ -118,8 +131,8 @@ def _warnings(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _audit(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Check the stored tables and the manifest against each other."""
-    audit = audit_warehouse(warehouse.spark, warehouse.root)
+    """Check the stored tables and the manifest against each other, or the metrics against a full rebuild."""
+    audit = (audit_metrics if options.metrics else audit_warehouse)(warehouse.spark, warehouse.root)
     _emit(audit.checks, options)
     audit.raise_on_failure()
 
@@ -130,12 +143,40 @@ def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _tidy(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Rewrite the tables without their replaced rows, and list the folders that may then be removed."""
-    warehouse.rewrite(*filter(warehouse.has, (*MATCH_TABLES, *METRIC_TABLES)))
-    for folder in warehouse.unreferenced_folders():
+    """Rewrite the tables without their replaced rows, and list the folders of earlier runs that may then be removed."""
+    for folder in purge(warehouse):
         print(folder)
 
 
+def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Move doubled, keyless and headerless rows to a quarantine and refresh the player metrics."""
+    warehouse.require_matches()
+    print(f"quarantined: {repair_tables(warehouse)}")
+
+
+def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Append the player seasons that are new, changed or gone to the feed of changes."""
+    print(f"published: {publish_season_changes(warehouse, options.delivery)}")
+
+
+def _archive(archive: TableStore, options: argparse.Namespace) -> None:
+    """Keep the match files as they are now in a raw archive."""
+    archive_files(_landing(archive, options), archive, options.delivery)
+
+
+def _restore(archive: TableStore, options: argparse.Namespace) -> None:
+    """Lay out the files of an archived delivery again."""
+    restore_files(archive, options.delivery, options.target)
+
+
+def _landing(store: TableStore, options: argparse.Namespace) -> FolderLanding:
+    root, *batches = [None, *options.folders] if options.separate else options.folders
+    if not batches:
+        raise BadBatchError(f"name the batch folders below {root}, or pass --separate to scan it as one")
+    inventory = options.inventory and read_parquet(store.spark, schemas.STORAGE_LISTING, options.inventory)
+    return FolderLanding(store.spark, root, batches, inventory)
+
+
 def _emit(result: DataFrame, options: argparse.Namespace) -> None:
     """Have the executors write the whole result, or show its first rows."""
     for name, write in _WRITERS.items():
@@ -149,11 +190,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(handler, has_result: bool = True, **help_options) -> argparse.ArgumentParser:
+    def command(handler, has_result: bool = True, store: str = "warehouse", **help_options) -> argparse.ArgumentParser:
         name, summary = handler.__name__.strip("_"), handler.__doc__
         own = commands.add_parser(name, help=summary, description=summary, **help_options)
         own.set_defaults(command=handler)
-        own.add_argument("warehouse", help="the warehouse folder")
+        own.add_argument("warehouse", metavar=store, help=f"the {store} folder")
         if has_result:
             output = own.add_mutually_exclusive_group()
             output.add_argument("--rows", type=int, default=50, help="how many rows to show")
@@ -162,11 +203,16 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     load = command(_load, has_result=False)
-    for scanning in (load, command(_preview)):
-        scanning.add_argument("landing", help="the folder that holds the batch folders")
-        scanning.add_argument("batches", nargs="+", help="the batch folders to scan; later ones win")
+    archive, restore = (command(handler, has_result=False, store="archive") for handler in (_archive, _restore))
+    for scanning in (load, command(_preview), archive):
+        scanning.add_argument("folders", nargs="+", help="a landing folder, then the batches in it; later ones win")
+        scanning.add_argument("--separate", action="store_true", help="all folders are batches, wherever they lie")
+        scanning.add_argument("--inventory", help="a Parquet table of each file's source_path, to save listing them")
     load.add_argument("--full-refresh", action="store_true", help="start from an empty warehouse")
-    load.add_argument("--delivery", type=int, help="the supplier's number for this drop")
+    restore.add_argument("target", help="a new folder for the files")
+    for dated in (load, command(_publish, has_result=False), archive, restore):
+        needed = dated in (archive, restore)
+        dated.add_argument("--delivery", type=int, required=needed, help="the supplier's number for the drop")
     merge, prune = command(_merge, has_result=False), command(_prune, has_result=False)
     merge.add_argument("exports", help="a Parquet table of whole matches, each with an export_id")
     prune.add_argument("listing", help="a Parquet table with the source_path of every file in the storage")
@@ -181,8 +227,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_sql).add_argument("statement")
     command(_compact).add_argument("target", help="a new folder for the copy")
-    for handler in (_status, _runs, _failures, _warnings, _audit):
+    command(_audit).add_argument("--metrics", action="store_true", help="check the two metric tables instead")
+    for handler in (_status, _runs, _failures, _warnings):
         command(handler)
-    for handler in (_metrics, _tidy):
+    for handler in (_metrics, _repair, _tidy):
         command(handler, has_result=False)
     return parser

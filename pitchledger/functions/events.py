@@ -1,6 +1,6 @@
 """The vocabulary of match events, and expressions over event rows."""
 
-from pitchledger.functions.fixed_point import to_units
+from pitchledger.functions.fixed_point import exact
 
 # The five event types with their legal outcomes, and the position codes that raise no warning.
 OUTCOMES = {
@@ -29,7 +29,7 @@ EVENT_TOTALS = {
     "goals": f"count_if({IS_GOAL})",
     "shots": f"count_if({IS_SHOT})",
     "shots_on_target": f"count_if({IS_SHOT} AND outcome IN ('goal', 'saved'))",
-    "xg": f"sum(IF({IS_SHOT}, {to_units('xg')}, NULL))",
+    "xg": f"sum(IF({IS_SHOT}, {exact('xg')}, NULL))",
     "passes": f"count_if({IS_PASS})",
     "passes_completed": f"count_if({IS_COMPLETED_PASS})",
     "tackles": "count_if(type = 'tackle')",

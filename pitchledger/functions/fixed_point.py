@@ -1,17 +1,36 @@
-"""Decimal arithmetic for published figures, at the speed of machine numbers.
+"""Decimal arithmetic for published figures.
 
 A sum of fractions in floating point depends on the order of its terms, and so on how the data is partitioned.
-Values are therefore first scaled to whole ``UNITS``. Doubles add whole numbers exactly up to 2^53, which is a
-total of 900,000; past that they lose their sixteenth digit instead of overflowing. Halves round away from zero.
+Raw values, which may have any digits, are therefore added as wide decimals and rounded once at the end. Values that
+were already published with ``DIGITS`` decimals are added as whole ``UNITS``, which is as exact and much faster.
+Halves round away from zero.
 """
 
-DIGITS = 10
-UNITS = f"1e{DIGITS}"
+DIGITS = 4
+UNITS = 10**DIGITS
+
+# Room for all 17 digits of any double from 1e-7 up, and for sums of up to ten million million.
+EXACT = "DECIMAL(37, 24)"
+
+
+def exact(value: str) -> str:
+    """A number as the decimal that it was written as."""
+    return f"CAST({value} AS {EXACT})"
+
+
+def from_exact(decimal: str) -> str:
+    """Back to an ordinary number, with 0 for a sum over nothing."""
+    return f"coalesce(double({decimal}), 0)"
+
+
+def rounded_exact(decimal: str, digits: int) -> str:
+    """A decimal as an ordinary number with ``digits`` decimals."""
+    return f"double(round({decimal}, {digits}))"
 
 
 def to_units(value: str) -> str:
-    """A number with up to ``DIGITS`` decimals as the whole number of units that it was written as."""
-    return f"rint(({value}) * {UNITS})"
+    """A published number as the whole number of units that it was rounded to."""
+    return f"bigint(rint(({value}) * {UNITS}))"
 
 
 def from_units(units: str) -> str:

@@ -1,12 +1,23 @@
-"""An independent check of a warehouse folder, to run after loads."""
+"""Independent checks of a warehouse folder, to run after loads. They change nothing."""
 
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchledger.distributed.scratch import Scratch
+from pitchledger.functions.expressions import stacked
 from pitchledger.operators.audits import invariant_checks
-from pitchledger.sources.warehouse import Warehouse
+from pitchledger.operators.differences import difference_counts
+from pitchledger.operators.metrics import player_match_stats, player_season_stats
+from pitchledger.sources.warehouse import (
+    LOAD_TABLES,
+    MATCH_TABLES,
+    METRIC_TABLES,
+    PLAYER_MATCH_STATS,
+    PLAYER_SEASON_STATS,
+    Warehouse,
+)
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +43,34 @@ class Audit:
 
 
 def audit_warehouse(spark: SparkSession, root: str) -> Audit:
-    """Run every check on the published state of the warehouse at ``root``, however many of them fail."""
+    """Run every check on the published state of the warehouse at ``root``, however many of them fail.
+
+    A table that has lost files is checked by what is left, and fails the audit as ``lost_<table>``.
+    """
     warehouse = Warehouse(spark, root)
-    verdicts = invariant_checks(warehouse.match_tables, warehouse.manifest).toArrow().sort_by("check_name")
+    verdicts = invariant_checks(warehouse.salvaged_match_tables, warehouse.manifest).toArrow().sort_by("check_name")
     failed = tuple(check["check_name"] for check in verdicts.to_pylist() if not check["passed"])
+    failed += tuple(f"lost_{t.name}" for t in (*MATCH_TABLES, *METRIC_TABLES, *LOAD_TABLES) if warehouse.is_damaged(t))
     if failed:
         log.warning("the warehouse at %s fails these checks: %s", root, ", ".join(failed))
     return Audit(spark.createDataFrame(verdicts), failed)
+
+
+def audit_metrics(spark: SparkSession, root: str) -> Audit:
+    """Compare both metric tables at ``root`` with a full rebuild. One that is missing or has lost files fails."""
+    warehouse = Warehouse(spark, root)
+    with Scratch(spark, "expected-metrics") as scratch:
+        per_match = scratch.keep(player_match_stats(*warehouse.match_tables))
+        comparisons = [
+            (PLAYER_MATCH_STATS, per_match, ("match_id", "player_id")),
+            (PLAYER_SEASON_STATS, player_season_stats(per_match), PLAYER_SEASON_STATS.key),
+        ]
+        equal = "missing_keys + extra_keys + differing_keys + repeated_keys = 0"
+        verdicts = stacked(
+            difference_counts(warehouse.salvage(table), expected, key).selectExpr(
+                f"'{table.name}' AS table_name", "*", f"{warehouse.is_intact(table)} AND {equal} AS passed"
+            )
+            for table, expected, key in comparisons
+        ).toArrow()
+    failed = tuple(check["table_name"] for check in verdicts.to_pylist() if not check["passed"])
+    return Audit(spark.createDataFrame(verdicts), failed)

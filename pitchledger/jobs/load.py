@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from pitchledger.distributed.scratch import Counted, Scratch, concurrently
+from pitchledger.distributed.sizing import covering_ranges
 from pitchledger.functions.expressions import literals, record, with_columns
 from pitchledger.jobs.metrics import Metrics, refresh_metrics
 from pitchledger.operators.audits import stored_row_counts
@@ -20,6 +21,7 @@ from pitchledger.operators.changes import IS_FAILURE, classify_files, file_repor
 from pitchledger.operators.flatten import flatten
 from pitchledger.operators.quality import match_warnings
 from pitchledger.operators.validation import validate
+from pitchledger.sources.dataset import MatchTables
 from pitchledger.sources.landing import Landing
 from pitchledger.sources.store import Keys
 from pitchledger.sources.warehouse import FILE_REPORTS, WARNINGS, MatchChange, Warehouse
@@ -77,16 +79,19 @@ def run_load(
 
     ``full_refresh`` starts from nothing, as if the warehouse were empty. ``delivery`` is kept with everything
     that the run records. A caller who knows which matches can have changed passes their ids as
-    ``only_matches``, with a landing that lists just the files that claim them.
+    ``only_matches``, with a landing that lists just the files that claim them. Any other load also repairs tables
+    that have lost files.
     """
     with Scratch(warehouse.spark, "load") as scratch, warehouse.transaction():
         if full_refresh:
             warehouse.forget_matches()
         if full_refresh or not warehouse.has_usable_manifest():
             warehouse.forget_loads()
+        if only_matches is None:
+            warehouse.write_off_losses()
         run = Run(warehouse.run_count + 1, delivery, datetime.now(UTC).replace(microsecond=0))
         scope = None if only_matches is None else warehouse.store_keys(only_matches)
-        changes = _find_changes(landing, warehouse, scope, scratch)
+        changes = _find_changes(landing, warehouse, warehouse.match_tables, scope, scratch)
         match_change, summary = concurrently(
             warehouse.spark,
             partial(_store_changes, changes, warehouse, run, scope),
@@ -99,7 +104,8 @@ def run_load(
 
 def preview_load(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """The report per file that a load would now give, without changing the warehouse."""
-    changes = _find_changes(landing, warehouse, None, Scratch(warehouse.spark, "load-preview"))
+    scratch = Scratch(warehouse.spark, "load-preview")
+    changes = _find_changes(landing, warehouse, warehouse.salvaged_match_tables, None, scratch)
     return file_report(changes.files, changes.checked, changes.removed.rows)
 
 
@@ -113,12 +119,15 @@ class _Changes:
     removed: Counted
 
 
-def _find_changes(landing: Landing, warehouse: Warehouse, scope: Keys | None, scratch: Scratch) -> _Changes:
-    def in_scope(rows: DataFrame) -> DataFrame:
-        return rows if scope is None else rows.join(scope.rows, "match_id", "left_semi")
-
-    manifest = in_scope(warehouse.manifest)
-    stored_counts = in_scope(stored_row_counts(warehouse.match_tables))
+def _find_changes(
+    landing: Landing, warehouse: Warehouse, stored: MatchTables, scope: Keys | None, scratch: Scratch
+) -> _Changes:
+    manifest, stored_counts = warehouse.manifest, stored_row_counts(stored)
+    if scope is not None:
+        nearby = covering_ranges(scope.rows, "match_id")
+        manifest, stored_counts = (
+            rows.where(nearby).join(scope.rows, "match_id", "left_semi") for rows in (manifest, stored_counts)
+        )
     files, counts = scratch.keep_and_measure(
         classify_files(landing.claims(manifest, scratch), manifest, stored_counts),
         pending="count_if(status = 'pending')",

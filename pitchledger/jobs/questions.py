@@ -11,6 +11,9 @@ from pitchledger.operators import competitions, leaderboards, matches
 from pitchledger.sources.store import Table
 from pitchledger.sources.warehouse import EVENTS, MATCH_TABLES, MATCHES, METRIC_TABLES, PLAYER_MATCH_STATS, Warehouse
 
+# A leaderboard is numbered in one task. Longer lists are a matter for SQL.
+MAX_LIMIT = 100_000
+
 
 class BadRequestError(ValueError):
     """A question that cannot be answered as it was asked."""
@@ -69,7 +72,7 @@ def run_sql(warehouse: Warehouse, statement: str, **parameters: Any) -> DataFram
 
 
 def register_views(warehouse: Warehouse) -> list[str]:
-    """Offer each match and metric table that exists as a temporary view, and return the names."""
+    """Offer each match and metric table that exists as a temporary view, and return the names. Damage is refused."""
     offered = []
     for table in (*MATCH_TABLES, *METRIC_TABLES):
         if warehouse.has(table):
@@ -84,7 +87,7 @@ def _arguments(name: str, given: dict[str, Any]) -> dict[str, int]:
     for key, value in given.items():
         if key not in PARAMETERS:
             raise BadRequestError(f"there is no parameter named {key!r}; choose from {', '.join(PARAMETERS)}")
-        if type(value) is not int or (key == "limit" and value < 0):
+        if type(value) is not int or (key == "limit" and not 0 <= value <= MAX_LIMIT):
             raise BadRequestError(f"{value!r} is not a valid {key}")
     used = QUESTIONS[name].parameters
     for parameter in used:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pitchledger.functions.events import EVENT_TOTALS
 from pitchledger.functions.expressions import named, stacked, sums, with_columns
-from pitchledger.functions.fixed_point import from_units, to_units
+from pitchledger.functions.fixed_point import from_exact, from_units, to_units
 from pitchledger.operators.changes import IS_FAILURE
 from pitchledger.sources.warehouse import (
     EVENTS,
@@ -65,7 +65,7 @@ def match_inventory(warehouse: Warehouse) -> DataFrame:
         .join(metrics, "match_id", "left")
     )
     zero_filled = {count: f"coalesce({count}, 0)" for count in (*counts, "stat_rows", "player_goals")}
-    return with_columns(inventory, xg=from_units("xg"), **zero_filled)
+    return with_columns(inventory, xg=from_exact("xg"), **zero_filled)
 
 
 def metric_totals(warehouse: Warehouse) -> DataFrame:

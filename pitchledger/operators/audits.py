@@ -52,6 +52,12 @@ def duplicate_event_ids(events: DataFrame) -> DataFrame:
     return found.select(*offenders.columns, *or_zero("repeated_ids", "conflicting_ids"))
 
 
+def matches_with_repeated_ids(events: DataFrame) -> DataFrame:
+    """The ids of the matches that have more event rows than different event ids."""
+    counted = _id_blocks(events).groupBy("match_id").agg(*sums("n_rows", "distinct_ids"))
+    return counted.where("n_rows != distinct_ids").select("match_id")
+
+
 def manifest_disagreements(tables: MatchTables, manifest: DataFrame) -> DataFrame:
     """Matches that the manifest owns but that are not stored, the reverse, or whose row counts differ."""
     recorded = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.events import IS_SHOT, event_totals
 from pitchledger.functions.expressions import named, sums
-from pitchledger.functions.fixed_point import from_units, rounded, to_units
+from pitchledger.functions.fixed_point import exact, from_units, rounded_exact, to_units
 
 XG_PERCENTILES = (10, 25, 50, 75, 90, 99)
 # The inverse of the greatest rank error of a percentile: a tenth of a percentage point.
@@ -29,7 +29,7 @@ def goals_per_competition(headers: DataFrame, events: DataFrame) -> DataFrame:
     return (
         per_match.join(headers, "match_id")
         .groupBy("competition")
-        .agg(*sums("goals", "shots"), *named(avg_xg_per_shot=rounded("try_divide(sum(xg), sum(rated))", 3)))
+        .agg(*sums("goals", "shots"), *named(avg_xg_per_shot=rounded_exact("try_divide(sum(xg), sum(rated))", 3)))
         .orderBy(F.desc("goals"), "competition")
     )
 
@@ -38,7 +38,7 @@ def xg_calibration(headers: DataFrame, events: DataFrame) -> DataFrame:
     """Expected against scored goals per competition and tenth of xg, with the Brier score."""
     per_match = (
         events.where(f"{IS_SHOT} AND outcome IS NOT NULL AND xg IS NOT NULL")
-        .groupBy("match_id", *named(band="CAST(least(greatest(floor(10 * xg), 0), 9) AS INT)"))
+        .groupBy("match_id", *named(band=f"CAST(least(greatest(10 * floor({exact('xg')}, 1), 0), 9) AS INT)"))
         .agg(
             *named(
                 **event_totals("shots", "goals"),

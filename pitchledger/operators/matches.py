@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitchledger.distributed.ordered import OrderedGroups
 from pitchledger.functions.events import IS_GOAL, IS_SHOT, PLAY_ORDER, event_totals
 from pitchledger.functions.expressions import named, or_zero, record
-from pitchledger.functions.fixed_point import from_units, to_units
+from pitchledger.functions.fixed_point import exact, from_exact
 
 SIDES = ("home", "away")
 # Each side with its opponent.
@@ -78,8 +78,8 @@ def team_match_stats(headers: DataFrame, events: DataFrame) -> DataFrame:
             goals_for=f"score_{own}",
             goals_against=f"score_{other}",
             **{count: f"{own}_{count}" for count in counts},
-            xg_for=from_units(f"{own}_xg"),
-            xg_against=from_units(f"{other}_xg"),
+            xg_for=from_exact(f"{own}_xg"),
+            xg_against=from_exact(f"{other}_xg"),
             pass_share=f"try_divide({own}_passes, home_passes + away_passes)",
         )
         for own, other in VIEWPOINTS
@@ -93,7 +93,7 @@ def match_timeline(headers: DataFrame, events: DataFrame) -> DataFrame:
     all_shots = events.where(f"{IS_SHOT} AND match_id IS NOT NULL")
     shots = all_shots.join(headers.select("match_id", "home_team_id", "away_team_id"), "match_id")
     goals = {f"{side}_goals": f"IF(team_id = {side}_team_id AND outcome = 'goal', 1, 0)" for side in SIDES}
-    xg = {f"{side}_xg": to_units(f"IF(team_id = {side}_team_id, coalesce(xg, 0), 0)") for side in SIDES}
+    xg = {f"{side}_xg": exact(f"IF(team_id = {side}_team_id, coalesce(xg, 0), 0)") for side in SIDES}
     return (
         OrderedGroups.of(shots, ["match_id"], PLAY_ORDER, sized_by=all_shots)
         .with_running_totals(shot_no="1", **goals, **xg)
@@ -101,6 +101,6 @@ def match_timeline(headers: DataFrame, events: DataFrame) -> DataFrame:
             "match_id",
             *named(shot_no="CAST(shot_no AS INT)"),
             *("minute", "second", "team_id", "player_id", "outcome", *goals),
-            *named(**{column: from_units(column) for column in xg}),
+            *named(**{column: from_exact(column) for column in xg}),
         )
     )

@@ -5,7 +5,17 @@ from pyspark.sql import DataFrame
 from pitchledger import schemas
 from pitchledger.functions.events import EVENT_TOTALS
 from pitchledger.functions.expressions import named, or_zero, sums, with_columns
-from pitchledger.functions.fixed_point import UNITS, from_units, percentage, rounded, rounded_ratio, to_units
+from pitchledger.functions.fixed_point import (
+    DIGITS,
+    UNITS,
+    exact,
+    from_exact,
+    percentage,
+    rounded,
+    rounded_exact,
+    rounded_ratio,
+    to_units,
+)
 
 PLAYER_SEASON = schemas.PLAYER_SEASON_KEY.names
 
@@ -15,11 +25,11 @@ MIN_MINUTES_FOR_RATES = 30
 
 def player_event_counts(events: DataFrame) -> DataFrame:
     """All event totals per match and acting player, on the roster or not. Works on a table or a stream."""
-    return with_columns(exact_event_counts(events), xg=from_units("xg"))
+    return with_columns(exact_event_counts(events), xg=from_exact("xg"))
 
 
 def exact_event_counts(events: DataFrame) -> DataFrame:
-    """The same for further arithmetic: ``xg`` is in fixed-point units, and null without a rated shot."""
+    """The same for further arithmetic: ``xg`` is a decimal, and null without a rated shot."""
     return events.where("match_id IS NOT NULL").groupBy("match_id", "player_id").agg(*named(**EVENT_TOTALS))
 
 
@@ -39,8 +49,8 @@ def player_match_stats(headers: DataFrame, rosters: DataFrame, events: DataFrame
     counted = entries.join(exact_event_counts(events), ["match_id", "player_id"], "left")
     return with_columns(
         counted.select(*entries.columns, *or_zero(*EVENT_TOTALS)),
-        xg=rounded("xg", 4),
-        goals_minus_xg=rounded(f"goals * {UNITS} - xg", 4),
+        xg=rounded_exact("xg", DIGITS),
+        goals_minus_xg=rounded_exact(f"{exact('goals')} - {exact('xg')}", DIGITS),
         pass_completion_pct=percentage("passes_completed", "passes"),
         tackle_win_pct=percentage("tackles_won", "tackles"),
     ).selectExpr(*schemas.PLAYER_MATCH_STATS.names)

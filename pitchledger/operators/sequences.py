@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pitchledger.distributed.ordered import OrderedGroups
 from pitchledger.functions.events import CLOCK_SECOND, FINAL_THIRD_START, IS_ON_BALL, IS_PASS, PLAY_ORDER
 from pitchledger.functions.expressions import named, sums, with_columns
-from pitchledger.functions.fixed_point import UNITS, from_units, to_units
+from pitchledger.functions.fixed_point import exact, from_exact
 from pitchledger.operators.metrics import PLAYER_SEASON
 
 PROGRESSIVE_GAIN = 10
@@ -28,7 +28,9 @@ def progressive_passes(headers: DataFrame, events: DataFrame) -> DataFrame:
     """
     passes = with_next_on_ball(events, "team_id", "player_id", "x").where(IS_PASS)
     in_final_third = f"x > {FINAL_THIRD_START}"
-    gains_ground = f"{to_units('next_x')} - {to_units('x')} >= {PROGRESSIVE_GAIN} * {UNITS}"
+    # Decimals are slow, and only a gain right at the limit needs them.
+    surplus, exact_gain = f"next_x - x - {PROGRESSIVE_GAIN}", f"{exact('next_x')} - {exact('x')}"
+    gains_ground = f"IF(abs({surplus}) > 1e-9, {surplus} > 0, {exact_gain} >= {PROGRESSIVE_GAIN})"
     return _per_player_season(
         headers,
         passes,
@@ -51,9 +53,9 @@ def chance_creation(headers: DataFrame, events: DataFrame) -> DataFrame:
         key_passes,
         key_passes="count(*)",
         assists="count_if(next_outcome = 'goal')",
-        xa=f"sum({to_units('next_xg')})",
+        xa=f"sum({exact('next_xg')})",
     )
-    return with_columns(created, xa=from_units("xa"))
+    return with_columns(created, xa=from_exact("xa"))
 
 
 def possession_chains(events: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from pitchledger.distributed.neighbours import nearest_neighbours
 from pitchledger.distributed.scratch import Scratch
 from pitchledger.functions.expressions import named
-from pitchledger.functions.fixed_point import from_units, to_units
+from pitchledger.functions.fixed_point import exact, from_exact
 
 MIN_PROFILE_EVENTS = 50
 
 STYLE_TRAITS = {
-    "depth": from_units(f"avg({to_units('x')})"),
-    "width": from_units(f"avg({to_units('abs(y - 50)')})"),
+    "depth": from_exact(f"avg({exact('x')})"),
+    "width": from_exact(f"avg({exact('abs(y - 50)')})"),
     "pass_share": "count_if(type = 'pass') / count(*)",
     "shot_share": "count_if(type = 'shot') / count(*)",
     "tackle_share": "count_if(type = 'tackle') / count(*)",

@@ -4,13 +4,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pitchledger.distributed.scratch import Scratch
 from pitchledger.functions.events import EVENT_TOTALS, IS_SUCCESS, ZONES_PER_AXIS, zone
 from pitchledger.functions.expressions import named, sums, with_columns
+from pitchledger.operators.metrics import PLAYER_SEASON
 from pitchledger.operators.sequences import with_next_on_ball
 
 _ZONES = ZONES_PER_AXIS**2
 # The destination of an action that does not move the ball to a team-mate.
 _NOWHERE = _ZONES
+_ZONE_NO = f"{ZONES_PER_AXIS} * zone_x + zone_y"
 
 
 def pitch_zones(events: DataFrame) -> DataFrame:
@@ -30,20 +33,51 @@ def expected_threat(headers: DataFrame, events: DataFrame) -> DataFrame:
     Spark reduces the events to counts of moves between zones. That leaves at most 100 by 101 rows per
     competition, whose Markov chain a task solves exactly.
     """
+    return _threats(_routes(events).join(headers, "match_id"))
+
+
+def player_action_values(headers: DataFrame, events: DataFrame) -> DataFrame:
+    """Per player season, the threat gained by passes and dribbles that keep the ball, and that given away with it."""
+    scratch = Scratch(headers.sparkSession, "action-values")
+    routes = scratch.keep(
+        _routes(events, "player_id", "type")
+        .join(headers, "match_id")
+        .groupBy(*PLAYER_SEASON, "type", "origin", "destination")
+        .agg(*sums("actions", "goals", "turnovers"))
+    )
+    threats = scratch.keep(_threats(routes).selectExpr("competition", f"{_ZONE_NO} AS zone", "threat"))
+    valued = routes.where(f"destination != {_NOWHERE} OR turnovers > 0")
+    for end in ("origin", "destination"):
+        valued = valued.join(threats.toDF("competition", end, f"{end}_threat"), ["competition", end], "left")
+    worth = "coalesce(sum(IF(type = '{}', actions * (destination_threat - origin_threat), NULL)), 0)"
+    return valued.groupBy(*PLAYER_SEASON).agg(
+        *named(
+            moves=f"sum(IF(destination = {_NOWHERE}, 0, actions))",
+            turnovers="sum(turnovers)",
+            pass_value=worth.format("pass"),
+            dribble_value=worth.format("dribble"),
+            turnover_cost="sum(turnovers * origin_threat)",
+        )
+    )
+
+
+def _routes(events: DataFrame, *keys: str) -> DataFrame:
+    """On-ball events counted per match, ``keys``, zone of ``origin`` and zone of ``destination``."""
 
     def zone_no(x: str, y: str) -> str:
         return f"{ZONES_PER_AXIS} * {zone(x)} + {zone(y)}"
 
     is_move = "outcome = 'complete' AND next_team_id = team_id"
     route = named(origin=zone_no("x", "y"), destination=f"IF({is_move}, {zone_no('next_x', 'next_y')}, {_NOWHERE})")
-    transitions = (
+    return (
         with_next_on_ball(events, "team_id", "x", "y")
-        .groupBy("match_id", *route)
-        .agg(*named(actions="count(*)", goals=EVENT_TOTALS["goals"]))
-        .join(headers, "match_id")
-        .groupBy("competition", "origin", "destination")
-        .agg(*sums("actions", "goals"))
+        .groupBy("match_id", *keys, *route)
+        .agg(*named(actions="count(*)", goals=EVENT_TOTALS["goals"], turnovers="count_if(outcome = 'incomplete')"))
     )
+
+
+def _threats(routes: DataFrame) -> DataFrame:
+    transitions = routes.groupBy("competition", "origin", "destination").agg(*sums("actions", "goals"))
     return transitions.groupBy("competition").applyInArrow(
         _solve_threat,
         "competition string, zone_x int, zone_y int, actions long, goals long, moves long, threat double",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.operators import competitions, matches, passing, players, sequences, styles, teams, transfers, zones
 from pitchledger.operators.expected_points import expected_points as result_probabilities
+from pitchledger.operators.plus_minus import player_plus_minus as ridge_ratings
 from pitchledger.plans.reports import player_match_stats, player_season_stats
 from pitchledger.sources.dataset import Dataset
 
@@ -123,3 +124,15 @@ def pass_centrality(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_pass_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent passing combinations in the whole event history."""
     return passing.frequent_pass_pairs(Dataset(spark, folder).events)
+
+
+def player_plus_minus(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's effect on the goal margin, allowing for team mates and opponents. It needs no events."""
+    data = Dataset(spark, folder)
+    return ridge_ratings(data.headers, data.rosters)
+
+
+def player_action_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The scoring threat that each player's passes and dribbles gained or gave away in a season."""
+    data = Dataset(spark, folder)
+    return zones.player_action_values(data.headers, data.events)

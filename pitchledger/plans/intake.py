@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchledger.distributed.scratch import scratch_path
+from pitchledger.distributed.scratch import Scratch, scratch_path
 from pitchledger.distributed.sizing import spread
+from pitchledger.jobs.archive import archive_files, file_history
 from pitchledger.operators import flatten, ownership, quality
 from pitchledger.operators.documents import with_claim, with_document
 from pitchledger.operators.validation import validate
 from pitchledger.sources.dataset import Dataset
 from pitchledger.sources.folders import FolderLanding, write_files
-from pitchledger.sources.versions import VersionLanding, current_versions, match_files, with_path
+from pitchledger.sources.store import TableStore
+from pitchledger.sources.versions import VersionLanding, current_versions, match_files, with_content, with_path
 
 
 def restore_storage(data: Dataset, delivery: int | None = None) -> FolderLanding:
@@ -24,6 +26,14 @@ def scan_source_files(spark: SparkSession, folder: str) -> DataFrame:
     return restore_storage(Dataset(spark, folder)).scan()
 
 
+def archived_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the storage after every delivery, and tell which bytes each path held from when until when."""
+    data, archive = Dataset(spark, folder), TableStore(spark, scratch_path(spark, "raw-archive"))
+    for (delivery,) in sorted(data.file_versions.select("delivery").distinct().collect()):
+        archive_files(restore_storage(data, delivery), archive, delivery)
+    return file_history(archive)
+
+
 def resolve_owners(spark: SparkSession, folder: str) -> DataFrame:
     """The match that each file claims, and the one file that owns that match."""
     data = Dataset(spark, folder)
@@ -49,36 +59,32 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The header rows of all loadable matches."""
-    return flatten.match_headers(_loadable(_checked_versions(Dataset(spark, folder))))
+    return flatten.match_headers(_loadable(Dataset(spark, folder)))
 
 
 def unnest_players(spark: SparkSession, folder: str) -> DataFrame:
     """The roster rows of all loadable matches."""
-    return flatten.match_rosters(_loadable(_checked_versions(Dataset(spark, folder))))
+    return flatten.match_rosters(_loadable(Dataset(spark, folder)))
 
 
 def unnest_events(spark: SparkSession, folder: str) -> DataFrame:
     """The event rows of all loadable matches, numbered by the clock."""
-    return flatten.numbered_events(_loadable(_checked_versions(Dataset(spark, folder))))
+    return flatten.numbered_events(_loadable(Dataset(spark, folder)))
 
 
 def load_warnings(spark: SparkSession, folder: str) -> DataFrame:
     """What is suspect about loadable matches: scores, actors, positions and outcomes that do not add up."""
-    return quality.warning_rows(_loadable(quality.with_warnings(_checked_versions(Dataset(spark, folder)))))
+    return quality.warning_rows(quality.with_warnings(_loadable(Dataset(spark, folder))))
 
 
 def _delivered_files(data: Dataset) -> DataFrame:
     return spread(data.file_versions.where("content IS NOT NULL"), "version_id")
 
 
-def _checked_versions(data: Dataset) -> DataFrame:
-    return validate(with_claim(spread(match_files(with_path(data.file_versions), data.batch_ranks()), "path")))
-
-
-def _loadable(checked: DataFrame) -> DataFrame:
-    """The valid owners in the final storage.
-
-    They are picked after every file was parsed where it lies. That way only the typed columns that the caller
-    uses are shuffled, never the raw text.
-    """
-    return ownership.owners(current_versions(checked)).where("fault IS NULL")
+def _loadable(data: Dataset) -> DataFrame:
+    """The valid owners in the final storage. Owners are picked on narrow rows, and only they are validated."""
+    versions = match_files(with_path(data.file_versions), data.batch_ranks())
+    claims = with_claim(spread(versions, "path")).select("version_id", "path", "deletion", "batch_rank", "claim")
+    owners = ownership.owners(current_versions(claims)).select("version_id")
+    contents = with_content(data.file_versions, *Scratch(data.spark, "owners").keep_and_count(owners))
+    return validate(spread(contents, "version_id", sized_by=data.file_versions)).where("fault IS NULL")

@@ -9,7 +9,7 @@ from pitchledger.functions.expressions import stacked
 from pitchledger.jobs import status
 from pitchledger.jobs.audit import audit_warehouse
 from pitchledger.jobs.load import LoadSummary, preview_load, run_load
-from pitchledger.jobs.metrics import Metrics
+from pitchledger.jobs.publishing import SEASON_CHANGES, publish_season_changes
 from pitchledger.plans.intake import restore_storage
 from pitchledger.schemas import BOOLEAN, INT, LONG, STRING, struct
 from pitchledger.sources.dataset import Dataset
@@ -52,12 +52,12 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """The matches stored after one load per delivery, each with the delivery that last wrote it."""
-    return stored_versions(_load_weekly(spark, folder, Metrics.IF_STALE))
+    return stored_versions(_load_weekly(spark, folder))
 
 
 def files_to_season_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The season metrics that the weekly loads keep current."""
-    return _load_weekly(spark, folder, Metrics.IF_STALE).read(PLAYER_SEASON_STATS)
+    return _load_weekly(spark, folder).read(PLAYER_SEASON_STATS)
 
 
 def load_run_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,16 +88,27 @@ def load_then_audit(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     audits = [
         audit_warehouse(spark, warehouse.root).checks.selectExpr(f"{load.delivery} AS delivery", "*")
-        for load in _weekly_loads(landing_of(Dataset(spark, folder)), warehouse, Metrics.SKIP)
+        for load in _weekly_loads(landing_of(Dataset(spark, folder)), warehouse)
     ]
     return stacked([no_rows(spark, _DELIVERY_CHECKS), *audits])
 
 
+def season_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The player season rows that were published as new, changed or gone after each weekly load."""
+    warehouse = new_warehouse(spark)
+    for load in _weekly_loads(landing_of(Dataset(spark, folder)), warehouse):
+        publish_season_changes(warehouse, load.delivery)
+    return warehouse.read(SEASON_CHANGES).select(
+        *("delivery", "player_id", "competition", "season", "change", "changed_columns"),
+        *("name", "team_id", "matches_played", "minutes", "goals", "xg"),
+    )
+
+
 def preview_last_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run: what loading the last delivery would do to a warehouse built from the storage before it."""
     landing, warehouse = landing_of(Dataset(spark, folder)), new_warehouse(spark)
     if len(landing.deliveries) > 1:
-        run_load(landing.after(landing.deliveries[-2]), warehouse, metrics=Metrics.SKIP)
+        run_load(landing.after(landing.deliveries[-2]), warehouse)
     return preview_load(landing, warehouse)
 
 
@@ -156,25 +167,25 @@ def _load_first_delivery(data: Dataset) -> Warehouse:
     return warehouse
 
 
-def _weekly_loads(landing: VersionLanding, warehouse: Warehouse, metrics: Metrics) -> Iterator[LoadSummary]:
+def _weekly_loads(landing: VersionLanding, warehouse: Warehouse) -> Iterator[LoadSummary]:
     for delivery in landing.deliveries:
-        yield run_load(landing.after(delivery), warehouse, metrics=metrics, delivery=delivery)
+        yield run_load(landing.after(delivery), warehouse, delivery=delivery)
 
 
-def _load_weekly(spark: SparkSession, folder: str, metrics: Metrics = Metrics.SKIP) -> Warehouse:
+def _load_weekly(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = new_warehouse(spark)
-    list(_weekly_loads(landing_of(Dataset(spark, folder)), warehouse, metrics))
+    list(_weekly_loads(landing_of(Dataset(spark, folder)), warehouse))
     return warehouse
 
 
 def _second_load(spark: SparkSession, first: VersionLanding, second: VersionLanding) -> DataFrame:
     """The matches stored after two loads, with their owner's ``status`` in the second and their state ``before``."""
     warehouse = new_warehouse(spark)
-    run_load(first, warehouse, metrics=Metrics.SKIP)
+    run_load(first, warehouse)
     before = status.match_inventory(warehouse).selectExpr(
         "match_id", "struct(score_home, score_away, n_events) AS before"
     )
-    run_load(second, warehouse, metrics=Metrics.SKIP)
+    run_load(second, warehouse)
     loaded = (
         status.last_file_report(warehouse).where("status IN ('processed', 'unchanged')").select("match_id", "status")
     )

@@ -2,7 +2,7 @@ SELECT match_id, player_id,
        count(*) FILTER (type = 'shot' AND outcome = 'goal') AS goals,
        count(*) FILTER (type = 'shot') AS shots,
        count(*) FILTER (type = 'shot' AND outcome IN ('goal', 'saved')) AS shots_on_target,
-       coalesce(sum(xg::DECIMAL(18, 12)) FILTER (type = 'shot'), 0)::DOUBLE AS xg,
+       coalesce(sum(xg::VARCHAR::DECIMAL(30, 24)) FILTER (type = 'shot'), 0)::DOUBLE AS xg,
        count(*) FILTER (type = 'pass') AS passes,
        count(*) FILTER (type = 'pass' AND outcome = 'complete') AS passes_completed,
        count(*) FILTER (type = 'tackle') AS tackles,

@@ -1,17 +1,22 @@
-"""Upkeep of a dataset's stored match tables: merges, deletions, metric refreshes, compaction and audits."""
+"""Upkeep of a dataset's stored match tables: merges, deletions, metric refreshes, repairs, purges and audits."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchledger import schemas
 from pitchledger.distributed.scratch import scratch_path
-from pitchledger.functions.expressions import named, or_zero, stacked
-from pitchledger.jobs import audit, compaction, merge, status
+from pitchledger.functions.expressions import literals, named, or_zero, stacked
+from pitchledger.jobs import audit, compaction, merge, repair, status
 from pitchledger.jobs.metrics import Metrics, rebuild_metrics, refresh_metrics, update_metrics
+from pitchledger.jobs.purge import purge
 from pitchledger.operators import audits, corrections
+from pitchledger.operators.changes import vanished_matches
 from pitchledger.operators.metrics import PLAYER_SEASON
 from pitchledger.sources.dataset import Dataset
+from pitchledger.sources.filesystem import without_wildcards
 from pitchledger.sources.store import Table
 from pitchledger.sources.warehouse import (
     MANIFEST,
+    MATCH_TABLES,
     PLAYER_MATCH_STATS,
     PLAYER_SEASON_STATS,
     RUNS,
@@ -113,6 +118,57 @@ def metric_refresh_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return stacked(stored).groupBy("run_no", "rebuilt").agg(*sizes)
 
 
+def purged_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each match's fate, and its rows in all Parquet files on disk, after deletions, a merge and a purge."""
+    data = Dataset(spark, folder)
+    warehouse = copied_warehouse(data, MANIFEST)
+    rebuild_metrics(warehouse)
+    refresh_metrics(warehouse, change=merge.delete_vanished_matches(warehouse, data.storage_listing))
+    refresh_metrics(warehouse, change=merge.upsert_matches(warehouse, data.exports))
+    purge(warehouse)
+
+    counted = dict(zip(("disk_headers", "disk_players", "disk_events"), MATCH_TABLES), disk_stats=PLAYER_MATCH_STATS)
+    reader = spark.read.schema(schemas.MATCH_KEY).option("recursiveFileLookup", True)
+    sightings = [
+        *((name, reader.parquet(without_wildcards(f"{warehouse.root}/{t.name}"))) for name, t in counted.items()),
+        *(("given", rows) for rows in data.match_tables),
+        ("merged", data.exports),
+        ("deleted", vanished_matches(data.manifest, data.storage_listing)),
+    ]
+    fate = "CASE WHEN any(kind = 'merged') THEN 'merged' WHEN any(kind = 'deleted') THEN 'deleted' ELSE 'kept' END"
+    by_match = stacked(rows.select("match_id", *literals(kind=kind)) for kind, rows in sightings).groupBy("match_id")
+    return by_match.agg(*named(fate=fate, **{name: f"count_if(kind = '{name}')" for name in counted}))
+
+
+def metric_audits(spark: SparkSession, folder: str) -> DataFrame:
+    """How far both metric tables are from a full rebuild after a merge, and again after their partial refresh."""
+    data = Dataset(spark, folder)
+    warehouse = attached_warehouse(data)
+    rebuild_metrics(warehouse)
+    change = merge.upsert_matches(warehouse, data.exports)
+    stale = audit.audit_metrics(spark, warehouse.root).checks
+    refresh_metrics(warehouse, change=change)
+    refreshed = audit.audit_metrics(spark, warehouse.root).checks
+    return stale.selectExpr("'stale' AS stage", "*").union(refreshed.selectExpr("'refreshed'", "*"))
+
+
+def repaired_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per match after a repair: the rows kept, those quarantined for each reason, and its refreshed metrics."""
+    warehouse = attached_warehouse(Dataset(spark, folder))
+    repair.repair_tables(warehouse)
+    headers, rosters, events = warehouse.match_tables
+    facts = [
+        headers.select("match_id"),
+        rosters.selectExpr("match_id", "'n_players' AS kind"),
+        events.selectExpr("match_id", "'n_events' AS kind"),
+        warehouse.read(repair.QUARANTINED_ROWS).selectExpr("match_id", "reason AS kind"),
+        warehouse.read(PLAYER_MATCH_STATS).select("match_id", "goals", "passes"),
+    ]
+    counts = {kind: f"count_if(kind = '{kind}')" for kind in ("n_players", "n_events", *repair.REASONS)}
+    totals = {f"player_{figure}": f"coalesce(sum({figure}), 0)" for figure in ("goals", "passes")}
+    return stacked(facts).groupBy("match_id").agg(*named(**counts, **totals))
+
+
 def compact_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, matches and files per table, competition and season in a compacted copy of the match tables."""
     return compaction.compact(Dataset(spark, folder).match_tables, scratch_path(spark, "compacted"))

@@ -4,6 +4,7 @@ from pyspark.sql import types as T
 
 BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
+DECIMAL = T.DecimalType(37, 24)
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()
 LONG = T.LongType()

@@ -5,10 +5,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# No row is too late for the streaming jobs, so their state only grows. It is kept on disk instead of on the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 SETTINGS = {
+    **STATE_STORE,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Of a document's repeated keys the last counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a skewed join even where that costs the aggregation after it a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load compiles several hundred classes, and the next load or increment needs the same ones again.

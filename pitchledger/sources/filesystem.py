@@ -37,6 +37,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._filesystem.listStatus(self._entry(name)))
 
+    def count(self, pattern: str) -> int:
+        """How many entries match a pattern with wildcards."""
+        return len(self._filesystem.globStatus(self._path_class(f"{without_wildcards(self.uri)}/{pattern}")) or ())
+
     def read_text(self, name: str) -> str:
         stream = self._filesystem.open(self._entry(name))
         try:

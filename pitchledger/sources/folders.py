@@ -6,8 +6,13 @@ its match with it. Here paths are rows like any others, and tasks open them thro
 """
 
 import logging
+import os
 import posixpath
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,9 +20,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchledger.distributed.batches import packed
 from pitchledger.distributed.scratch import Scratch
 from pitchledger.distributed.sizing import task_count
-from pitchledger.functions.expressions import named, with_columns
+from pitchledger.functions.expressions import named, stacked, with_columns
 from pitchledger.operators.documents import fingerprint, with_claim
 from pitchledger.sources.filesystem import Folder, arrow_folder
 from pitchledger.sources.landing import MATCH_FILE_SUFFIX, Batches, batch_ranks
@@ -25,7 +31,11 @@ from pitchledger.sources.landing import MATCH_FILE_SUFFIX, Batches, batch_ranks
 log = logging.getLogger(__name__)
 
 FILES_PER_READ = 64
+# An object store answers slowly, but many requests at once.
+PARALLEL_REQUESTS = 16
 
+_LEVELS_PER_JOB = 3
+_ENTRIES_PER_BATCH = 10_000
 _ENTRY = pa.schema([("path", pa.string()), ("batch_rank", pa.int32()), ("is_folder", pa.bool_())])
 
 
@@ -36,48 +46,62 @@ class BadBatchError(ValueError):
 class FolderLanding:
     """The batch folders ``batches`` under ``root``; later batches, or those of higher rank, win.
 
-    No file system can split the listing of one folder between tasks. Where a folder holds many millions of
-    files, pass the storage's own ``inventory``, a table with each file's ``source_path`` below the root.
+    Without a root, each batch is the location of a folder anywhere, on any file system. Folders are listed level by
+    level, each level spread over all tasks. No file system can split the listing of a single folder, so where one
+    holds many millions of files, pass the storage's own ``inventory``, a table with each file's ``source_path``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, batches: Batches, inventory: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str | None, batches: Batches, inventory: DataFrame | None = None):
         self._spark = spark
-        self._root = Folder(spark, root)
-        self._ranks = {posixpath.normpath(name): rank for name, rank in batch_ranks(batches).items()}
         self._inventory = inventory
+        self._prefix = "" if root is None else Folder(spark, root).path("")
+        self._ranks = {
+            posixpath.normpath(name) if self._prefix else Folder(spark, name).uri: rank
+            for name, rank in sorted(batch_ranks(batches).items(), key=itemgetter(1))
+        }
         for name in self._ranks:
             if name.split("/")[0] in ("", ".", "..") or any(name.startswith(f"{other}/") for other in self._ranks):
                 raise BadBatchError(f"a batch must be a folder below the root and outside other batches: {name}")
 
-    def listing(self) -> DataFrame:
+    def listing(self, scratch: Scratch) -> DataFrame:
         """``path`` and ``batch_rank`` of the match files at any depth.
 
         A missing batch folder only warns. A missing root is an error, since every match would look deleted.
         """
-        if not self._root.exists():
-            raise FileNotFoundError(f"there is no landing storage at {self._root.uri}")
+        if self._prefix and not Folder(self._spark, self._prefix).exists():
+            raise FileNotFoundError(f"there is no landing storage at {self._prefix}")
         if self._inventory is not None:
             return self._from_inventory(self._inventory.selectExpr("source_path AS path"))
         batches = []
         for name, rank in self._ranks.items():
-            if self._root.exists(name):
+            if Folder(self._spark, self._prefix + name).exists():
                 batches.append({"path": name, "batch_rank": rank, "is_folder": True})
             else:
-                log.warning("batch folder is missing: %s", self._root.path(name))
-        entries = self._spark.createDataFrame(pa.Table.from_pylist(batches, _ENTRY))
-        children = _open_folders(entries, self._root.uri, recursive=False)
-        files = _open_folders(self._by_path(children), self._root.uri, recursive=True)
-        return files.where("NOT is_folder").drop("is_folder")
-
-    def scan(self) -> DataFrame:
+                log.warning("batch folder is missing: %s", self._prefix + name)
+        folders, found = self._spark.createDataFrame(pa.Table.from_pylist(batches, _ENTRY)), []
+        while True:
+            entries = _open_folders(folders, self._prefix)
+            for _ in range(_LEVELS_PER_JOB - 1):
+                entries = _open_folders(self._by_path(entries), self._prefix)
+            entries, measured = scratch.keep_and_measure(entries, deeper="any(is_folder)")
+            found.append(entries)
+            if not measured["deeper"]:
+                return stacked(found).where("NOT is_folder").drop("is_folder")
+            folders = self._by_path(entries.where("is_folder"))
+
+    def scan(self, scratch: Scratch | None = None) -> DataFrame:
         """``path``, ``batch_rank``, ``size_bytes`` and ``sha256`` of every match file."""
-        return fingerprint(self._read(self.listing())).drop("content")
+        return fingerprint(self.read(self.listing(scratch or Scratch(self._spark, "listing")))).drop("content")
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """Add the ``content`` of each ``path``; null for a file that has vanished or is forbidden."""
+        return _read_files(self._by_path(files), self._prefix)
 
     def claims(self, manifest: DataFrame, scratch: Scratch) -> DataFrame:
         recorded = manifest.groupBy(*named(path="source_path")).agg(
             *named(known="max_by(struct(sha256, match_id), struct(NOT is_owner, ingested_at))")
         )
-        files = fingerprint(self._read(self.listing().join(recorded, "path", "left")))
+        files = fingerprint(self.read(self.listing(scratch).join(recorded, "path", "left")))
         unknown_bytes = with_columns(files, content="IF(sha256 <=> known.sha256, NULL, content)")
         claims = with_claim(unknown_bytes).selectExpr(
             "path", "batch_rank", "sha256", "IF(sha256 = known.sha256, known.match_id, claim) AS claim"
@@ -85,16 +109,16 @@ class FolderLanding:
         return scratch.keep(claims)
 
     def fetch(self, files: DataFrame, file_count: int) -> DataFrame:
-        return _read_files(files.repartition(max(1, min(file_count, task_count(files))), "path"), self._root.uri)
+        return _read_files(files.repartitionByRange(max(1, min(file_count, task_count(files))), "claim"), self._prefix)
 
     def missing(self, files: DataFrame) -> DataFrame:
-        root = self._root.uri
+        prefix = self._prefix
 
         def absent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            storage = arrow_folder(root)
+            storage = _Storage(prefix)
             for batch in batches:
-                found = storage.get_file_info(batch["path"].to_pylist())
-                yield batch.filter(pa.array([not entry.is_file for entry in found], pa.bool_()))
+                present = storage.each(storage.is_file, batch["path"].to_pylist())
+                yield batch.filter(pc.invert(pa.array(present, pa.bool_())))
 
         return self._by_path(files).mapInArrow(absent, files.schema)
 
@@ -103,9 +127,6 @@ class FolderLanding:
         ranked = files.withColumn("batch_rank", F.coalesce(*ranks, F.lit(None).cast("int")))
         return ranked.where(f"batch_rank IS NOT NULL AND endswith(path, '{MATCH_FILE_SUFFIX}')")
 
-    def _read(self, files: DataFrame) -> DataFrame:
-        return _read_files(self._by_path(files), self._root.uri)
-
     @staticmethod
     def _by_path(files: DataFrame) -> DataFrame:
         """Share paths out evenly, however many of them one folder holds."""
@@ -134,41 +155,78 @@ def write_files(files: DataFrame, root: str) -> None:
     files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
-    """Replace every folder among the entries by the match files and folders in it."""
+class _Storage:
+    """A task's access to the files whose URIs are ``prefix`` and a path."""
+
+    def __init__(self, prefix: str):
+        self._prefix = prefix
+        self._filesystems: dict[str, fs.FileSystem] = {}
+
+    def each(self, request: Callable[[str], object], paths: list[str]) -> list:
+        if all(map(self._is_local, paths)):
+            return list(map(request, paths))
+        with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+            return list(pool.map(request, paths))
+
+    def children(self, path: str) -> Iterator[tuple[str, bool]]:
+        """The name of each file and folder in a folder, and whether it is a folder. Local listings are streamed."""
+        filesystem, inner = self._locate(path)
+        if self._is_local(path):
+            with suppress(FileNotFoundError), os.scandir(f"/{inner}") as entries:
+                yield from ((entry.name, entry.is_dir()) for entry in entries if entry.is_dir() or entry.is_file())
+        else:
+            for entry in filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True)):
+                yield entry.base_name, not entry.is_file
+
+    def is_file(self, path: str) -> bool:
+        filesystem, inner = self._locate(path)
+        return filesystem.get_file_info(inner).is_file
+
+    def read(self, path: str) -> bytes | None:
+        """None for a file that has vanished or is forbidden. Other errors fail the task."""
+        filesystem, inner = self._locate(path)
+        try:
+            with filesystem.open_input_file(inner) as stream:
+                return stream.readall()
+        except (FileNotFoundError, PermissionError):
+            return None
+
+    def _is_local(self, path: str) -> bool:
+        return (self._prefix + path).startswith("file:")
+
+    def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        top, inner = re.fullmatch(r"([^:]+:(?://[^/]*)?/)(.*)", self._prefix + path, re.DOTALL).groups()
+        if top not in self._filesystems:
+            self._filesystems[top] = arrow_folder(top)
+        return self._filesystems[top], inner
+
+
+def _open_folders(entries: DataFrame, prefix: str) -> DataFrame:
+    """Replace every folder among the entries by the match files and folders directly in it."""
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = arrow_folder(root)
+        storage = _Storage(prefix)
         for batch in batches:
             yield batch.filter(pc.invert(batch["is_folder"])).cast(_ENTRY)
-            for folder in batch.filter(batch["is_folder"]).to_pylist():
-                selector = fs.FileSelector(folder["path"], allow_not_found=True, recursive=recursive)
-                found = [
-                    {**folder, "path": entry.path, "is_folder": not entry.is_file}
-                    for entry in storage.get_file_info(selector)
-                    if entry.type == fs.FileType.Directory or (entry.is_file and entry.path.endswith(MATCH_FILE_SUFFIX))
-                ]
-                yield from pa.Table.from_pylist(found, _ENTRY).to_batches(10_000)
+            found = (
+                {**folder, "path": f"{folder['path']}/{name}", "is_folder": is_folder}
+                for folder in batch.filter(batch["is_folder"]).to_pylist()
+                for name, is_folder in storage.children(folder["path"])
+                if is_folder or name.endswith(MATCH_FILE_SUFFIX)
+            )
+            for lot in packed(found, lambda entry: 1, _ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(lot, _ENTRY)
 
     return entries.mapInArrow(contents, "path string, batch_rank int, is_folder boolean")
 
 
-def _read_files(files: DataFrame, root: str) -> DataFrame:
-    """Add ``content``; null for a file that has vanished or is forbidden. Other errors fail the task."""
-
-    def read_one(storage: fs.FileSystem, path: str) -> bytes | None:
-        try:
-            with storage.open_input_file(path) as stream:
-                return stream.readall()
-        except (FileNotFoundError, PermissionError):
-            return None
-
+def _read_files(files: DataFrame, prefix: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = arrow_folder(root)
+        storage = _Storage(prefix)
         for batch in batches:
             for start in range(0, batch.num_rows, FILES_PER_READ):
                 few = batch.slice(start, FILES_PER_READ)
-                contents = [read_one(storage, path) for path in few["path"].to_pylist()]
+                contents = storage.each(storage.read, few["path"].to_pylist())
                 yield few.append_column("content", pa.array(contents, pa.binary()))
 
     return files.mapInArrow(read, f"{files.schema.toNullable().toDDL()}, content binary")

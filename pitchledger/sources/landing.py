@@ -1,7 +1,7 @@
 """The landing storage, where the supplier drops one JSON file per match into ranked batch folders.
 
 A file's ``path`` is relative to the storage's root and starts with its batch, so the storage can move without
-every match being reloaded.
+every match being reloaded. Batch folders that share no root give their files full URIs instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -31,7 +31,10 @@ class Landing(Protocol):
         """
 
     def fetch(self, files: DataFrame, file_count: int) -> DataFrame:
-        """Add the ``content`` to some rows of ``claims``, which come with all the columns they had there."""
+        """Add the ``content`` to some rows of ``claims``, which come with all the columns they had there.
+
+        Each task gets a range of claims, so that the files it goes on to write can be skipped by match id.
+        """
 
     def missing(self, files: DataFrame) -> DataFrame:
         """The rows whose ``path`` is nowhere in the storage, whether or not its batch is scanned."""

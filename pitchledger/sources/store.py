@@ -3,13 +3,13 @@
 Overwriting Parquet in place can neither span tables nor survive a crash, and it rewrites the neighbours of
 every changed row. So a change here only writes new folders: the new rows, and the keys whose earlier rows they
 replace. A small JSON file, published last, lists the folders that make up each table. Until then readers see
-the previous state, and a job that dies leaves only folders that nothing points to. Nothing is ever deleted.
+the previous state, and a job that dies leaves only folders that nothing points to. A table that has lost a file
+is never served as if it were whole.
 
 One job writes to a store at a time; a second one that started from the same state fails when it publishes.
 """
 
 import json
-import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,20 +22,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchledger.distributed.scratch import concurrently
-from pitchledger.sources.filesystem import Folder, unique_name
+from pitchledger.sources.filesystem import Folder, NewFolder
 from pitchledger.sources.parquet import read_parquet, write_parquet
 
-log = logging.getLogger(__name__)
-
-# Every change that replaces rows adds a join to reads. Beyond this many, all changes are rewritten as one, while
-# the table's first and largest part stays as it is.
+# Every change adds a folder, and perhaps a join, to reads. Beyond this many, the latest changes are rewritten as
+# one, while the table's first and largest part stays as it is.
 MAX_CHANGES = 12
 
 _COMMITS = "commits"
 _KEYS = "replaced_keys"
+_DATA_FILES = "*.parquet"
+
+
+class DamagedTableError(RuntimeError):
+    """Files that a table is made of are gone."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's fixed schema, the ``key`` by which its rows are replaced, and their ``order`` within files."""
 
@@ -50,6 +53,7 @@ class Part(NamedTuple):
 
     rows: str | None
     replaces: str | None = None
+    changes: int = 1
 
 
 class Keys(NamedTuple):
@@ -75,13 +79,21 @@ class TableStore:
         self.root = str(root)
         self._folder = Folder(spark, root)
         self._in_transaction = False
+        self._commit_no = 0
+        self._made: dict[str, NewFolder] = {}
         self.reload()
 
     def reload(self) -> None:
         """Forget unpublished changes and take up the latest published state."""
-        commits = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
-        state = json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else {}
-        self._commit_no: int = state.get("commit_no", 0)
+        # Commits are numbered without gaps, so the last is found by galloping instead of listing them all.
+        stride = 1
+        while stride:
+            if self._folder.exists(_commit_file(self._commit_no + stride)):
+                self._commit_no, stride = self._commit_no + stride, stride * 2
+            else:
+                stride //= 2
+        state = json.loads(self._folder.read_text(_commit_file(self._commit_no))) if self._commit_no else {}
+        self._file_counts: dict[str, int] = state.get("file_counts", {})
         self._parts = {name: [Part(**part) for part in parts] for name, parts in state.get("tables", {}).items()}
         self.properties: dict[str, Any] = state.get("properties", {})
 
@@ -106,17 +118,40 @@ class TableStore:
             self._in_transaction = False
 
     def has(self, table: Table) -> bool:
-        """Whether the table has been written and any of it is still there."""
-        return any(map(self._exists, self._row_folders(table)))
+        """Whether the table has been written."""
+        return any(part.rows for part in self._parts.get(table.name, []))
+
+    def is_damaged(self, table: Table) -> bool:
+        """Whether any file of the table's rows or replaced keys is lost."""
+        return not all(map(self._is_whole, _folders(self._parts.get(table.name, []))))
 
     def is_intact(self, table: Table) -> bool:
-        """Whether the table has been written and none of its folders is lost."""
-        return self.has(table) and all(map(self._exists, self._row_folders(table)))
+        return self.has(table) and not self.is_damaged(table)
+
+    def hides_rows(self, table: Table) -> bool:
+        """Whether the table's folders may hold rows that were replaced or deleted."""
+        return any(part.replaces for part in self._parts.get(table.name, [])[1:])
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, none if it was never written. Later changes do not affect the result."""
+        self._require_whole(table)
         return self._read_parts(table, self._parts.get(table.name, []))
 
+    def salvage(self, table: Table, known_keys: DataFrame | None = None) -> DataFrame:
+        """What is left of a table that may be damaged, for audits and repairs.
+
+        A change whose keys are lost still replaces those of its own rows. What it deleted comes back, unless the
+        caller can tell the ``known_keys`` that the table should have.
+        """
+        parts, lost_keys = [], False
+        for part in self._parts.get(table.name, []):
+            rows, keys = (folder if folder and self._open(folder).exists() else None for folder in part[:2])
+            if part.replaces and not self._is_whole(part.replaces):
+                parts, lost_keys = [*parts, Part(None, rows)], True
+            parts.append(Part(rows, keys))
+        left = self._read_parts(table, parts)
+        return left.join(known_keys, list(table.key), "left_semi") if lost_keys and known_keys is not None else left
+
     def overwrite(self, table: Table, rows: DataFrame, **measures: str) -> Written:
         """Make ``rows`` the whole table. ``measures`` are aggregates to take in the same pass."""
         folder, measured = self._write_rows(table, rows, measures)
@@ -161,33 +196,58 @@ class TableStore:
 
     def store_keys(self, keys: DataFrame) -> Keys:
         """Write a set of keys once, for ``append`` and ``delete`` on any number of tables."""
-        folder = f"{_KEYS}/{unique_name('part')}"
-        size = write_parquet(keys, self._path(folder), size="count(*)")["size"]
-        return Keys(folder, self._scan(keys.schema, [folder]), size)
+        folder, measured = self._write(_KEYS, keys, {"size": "count(*)"})
+        return Keys(folder, self._scan(keys.schema, [folder]), measured["size"])
 
     def unreferenced_folders(self) -> list[str]:
         """Folders of earlier states and failed jobs. An operator may remove them while no job is running."""
-        in_use = {folder for parts in self._parts.values() for part in parts for folder in part}
         present = [f"{parent}/{name}" for parent in (*self._parts, _KEYS) for name in self._folder.names(parent)]
-        return [self._path(folder) for folder in present if folder not in in_use]
+        return [self._path(folder) for folder in sorted(set(present) - self._in_use())]
 
-    def _row_folders(self, table: Table) -> list[str]:
-        return [part.rows for part in self._parts.get(table.name, []) if part.rows]
+    def discard_superseded(self) -> None:
+        """Remove the folders that this very object wrote and that the published state no longer needs.
+
+        Nothing else is ever removed, so no wrong path or record can cost data. Readers of earlier states break.
+        """
+        if self._in_transaction:
+            raise RuntimeError("folders are discarded only outside a transaction")
+        self.reload()
+        for folder in self._made.keys() - self._in_use():
+            self._made.pop(folder).discard()
+
+    def _in_use(self) -> set[str]:
+        return {folder for parts in self._parts.values() for folder in _folders(parts)}
 
     def _write_rows(self, table: Table, rows: DataFrame, measures: dict[str, str]) -> tuple[str, dict[str, Any]]:
         typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema))
         ordered = typed.sortWithinPartitions(*map(F.expr, table.order)) if table.order else typed
-        folder = f"{table.name}/{unique_name('part')}"
-        return folder, write_parquet(ordered, self._path(folder), **measures)
+        return self._write(table.name, ordered, measures)
+
+    def _write(self, parent: str, rows: DataFrame, measures: dict[str, str]) -> tuple[str, dict[str, Any]]:
+        made = NewFolder(self.spark, self._folder.path(parent), "part")
+        folder = f"{parent}/{made.uri.rpartition('/')[2]}"
+        self._made[folder] = made
+        measured = write_parquet(rows, made.uri, **measures)
+        self._file_counts[folder] = made.count(_DATA_FILES)
+        return folder, measured
 
     def _add_part(self, table: Table, part: Part) -> None:
         first, *changes = *self._parts.get(table.name, []), part
-        replaced = [change.replaces for change in changes if change.replaces]
-        if len(replaced) > MAX_CHANGES:
-            folder, _ = self._write_rows(table, self._read_parts(table, changes).hint("rebalance", *table.key), {})
-            changes = [Part(folder, self.store_keys(self._scan_keys(table, replaced).distinct()).folder)]
+        if len(changes) > MAX_CHANGES:
+            # A part is folded again only with at least as many changes as it holds, so no row is rewritten often.
+            start = len(changes) - 2
+            while start and changes[start - 1].changes <= sum(change.changes for change in changes[start:]):
+                start -= 1
+            changes[start:] = [self._fold(table, changes[start:])]
         self._set_parts(table, [first, *changes])
 
+    def _fold(self, table: Table, parts: list[Part]) -> Part:
+        self._require_whole(table)
+        folder, _ = self._write_rows(table, by_key_range(table, self._read_parts(table, parts)), {})
+        replaced = [part.replaces for part in parts if part.replaces]
+        keys = self.store_keys(self._scan_keys(table, replaced).distinct()).folder if replaced else None
+        return Part(folder, keys, sum(part.changes for part in parts))
+
     def _set_parts(self, table: Table, parts: list[Part]) -> None:
         if not self._in_transaction:
             raise RuntimeError("tables change only inside a transaction")
@@ -212,28 +272,42 @@ class TableStore:
         return self._scan(StructType([table.schema[name] for name in table.key]), folders)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        """A lost folder reads as empty, so that an audit can report the damage and a load can repair it."""
-        present = [folder for folder in folders if self._exists(folder)]
-        for folder in set(folders) - set(present):
-            log.warning("stored folder is missing: %s", self._path(folder))
-        return read_parquet(self.spark, schema, *map(self._path, present))
+        return read_parquet(self.spark, schema, *map(self._path, folders))
 
     def _path(self, folder: str) -> str:
-        return folder if _is_attached(folder) else self._folder.path(folder)
+        """The store's own folders are relative to its root, so it can be moved. Attached ones are full URIs."""
+        return folder if ":" in folder else self._folder.path(folder)
+
+    def _open(self, folder: str) -> Folder:
+        return self._made.get(folder) or Folder(self.spark, self._path(folder))
 
-    def _exists(self, folder: str) -> bool:
-        return Folder(self.spark, folder).exists() if _is_attached(folder) else self._folder.exists(folder)
+    def _is_whole(self, folder: str) -> bool:
+        written = self._file_counts.get(folder)
+        return self._open(folder).count(_DATA_FILES) == written if written else self._open(folder).exists()
+
+    def _require_whole(self, table: Table) -> None:
+        if self.is_damaged(table):
+            raise DamagedTableError(f"the table {table.name} at {self.root} has lost files")
 
     def _publish(self) -> None:
         state = {
             "commit_no": self._commit_no + 1,
             "properties": self.properties,
             "tables": {name: [part._asdict() for part in parts] for name, parts in sorted(self._parts.items())},
+            "file_counts": {folder: self._file_counts.get(folder) for folder in sorted(self._in_use())},
         }
-        self._folder.publish_text(f"{_COMMITS}/{state['commit_no']:012d}.json", json.dumps(state, indent=1))
+        self._folder.publish_text(_commit_file(state["commit_no"]), json.dumps(state, indent=1))
         self._commit_no = state["commit_no"]
 
 
-def _is_attached(folder: str) -> bool:
-    """The store's own folders are relative to its root, so it can be moved. Attached ones are full URIs."""
-    return ":" in folder
+def by_key_range(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows arranged for files of a good size that each hold a range of keys, so that lookups can skip the others."""
+    return rows.repartitionByRange(*table.key, *map(F.expr, table.order)) if table.key else rows.hint("rebalance")
+
+
+def _folders(parts: Sequence[Part]) -> set[str]:
+    return {folder for part in parts for folder in (part.rows, part.replaces) if folder}
+
+
+def _commit_file(number: int) -> str:
+    return f"{_COMMITS}/{number:012d}.json"

@@ -2,20 +2,21 @@
 
 from dataclasses import dataclass, replace
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.distributed.scratch import Scratch
-from pitchledger.distributed.sizing import broadcast_if_small, spread
+from pitchledger.distributed.sizing import broadcast_if_small, spread, task_count
 from pitchledger.distributed.skew import last_per
 from pitchledger.functions.expressions import with_columns
 from pitchledger.operators.documents import fingerprint, with_claim
 from pitchledger.schemas import BOOLEAN, INT, LONG, STRING, struct
 from pitchledger.sources.landing import MATCH_FILE_SUFFIX, Batches, batch_ranks
+from pitchledger.sources.parquet import read_parquet
 
 INDEX = struct(version_id=LONG, delivery=INT, batch=STRING, path=STRING, deletion=BOOLEAN, sha256=STRING, claim=LONG)
-MAX_FILTER_IDS = 10_000
 
 
 def with_path(versions: DataFrame) -> DataFrame:
@@ -43,6 +44,11 @@ def describe_versions(versions: DataFrame) -> DataFrame:
     return with_claim(fingerprint(with_path(spread(versions, "version_id"))))
 
 
+def with_content(versions: DataFrame, files: DataFrame, file_count: int) -> DataFrame:
+    """Add ``content`` to counted rows with a ``version_id``."""
+    return versions.select("version_id", "content").join(broadcast_if_small(files, file_count), "version_id")
+
+
 @dataclass(frozen=True)
 class VersionLanding:
     """The storage after one ``delivery`` (None for the last), read from ``versions`` through their ``index``."""
@@ -68,20 +74,18 @@ class VersionLanding:
         """The part of the storage that one delivery concerns, and the ids of the matches in it.
 
         These are the matches that a delivered path claims or has ever claimed, with all their current claimants.
-        Of earlier deliveries only those few contents are read, as long as their ids fit in a scan filter.
+        ``described`` is stored as Parquet, and contents are read only from those of its files that hold a claimant.
         """
-        index = described.where(f"delivery <= {delivery:d}").select(*INDEX.names)
+        index = described.where(f"delivery <= {delivery:d}").selectExpr(*INDEX.names, "_metadata.file_path AS holder")
         is_new = f"delivery = {delivery:d}"
         claimed = index.join(index.where(is_new), "path", "left_semi").select("claim").dropna().distinct()
         current = current_versions(index)
-        concerned = scratch.keep(
-            current.join(claimed, "claim", "left_semi").unionByName(current.where(f"{is_new} AND claim IS NULL"))
+        concerned, measured = scratch.keep_and_measure(
+            current.join(claimed, "claim", "left_semi").unionByName(current.where(f"{is_new} AND claim IS NULL")),
+            holders="collect_set(holder)",
         )
-        earlier = concerned.where(f"NOT {is_new}").select("version_id").take(MAX_FILTER_IDS + 1)
-        if len(earlier) <= MAX_FILTER_IDS:
-            ids = ", ".join(str(row.version_id) for row in earlier) or "NULL"
-            described = described.where(f"{is_new} OR version_id IN ({ids})")
-        return cls(described, concerned, batches), claimed.toDF("match_id")
+        versions = read_parquet(described.sparkSession, described.schema, *map(unquote, measured["holders"]))
+        return cls(versions, concerned, batches), claimed.toDF("match_id")
 
     def after(self, delivery: int | None) -> Self:
         return replace(self, delivery=delivery)
@@ -98,9 +102,9 @@ class VersionLanding:
         return self.current_claims()
 
     def fetch(self, files: DataFrame, file_count: int) -> DataFrame:
-        contents = self.versions.select("version_id", "content")
-        fetched = contents.join(broadcast_if_small(files, file_count), "version_id")
-        return spread(fetched, "path", sized_by=self.versions)
+        tasks = max(1, min(file_count, task_count(files)))
+        ranged = files.repartitionByRange(tasks, "claim").withColumn("task", F.spark_partition_id())
+        return with_content(self.versions, ranged, file_count).repartitionById(tasks, "task").drop("task")
 
     def missing(self, files: DataFrame) -> DataFrame:
         return files.join(current_versions(self.index, self.delivery), "path", "left_anti")

@@ -1,6 +1,7 @@
 """The warehouse: three match tables, two player metric tables, and the records that loads keep."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -30,6 +31,7 @@ MANIFEST = Table("manifest", schemas.MANIFEST, _MATCH)
 RUNS = Table("runs", schemas.RUNS)
 FILE_REPORTS = Table("file_reports", schemas.FILE_REPORTS)
 WARNINGS = Table("warnings", schemas.WARNINGS)
+EXPORTS_IN_FORCE = Table("exports_in_force", schemas.struct(schemas.MATCH_KEY, export_id=schemas.LONG), _MATCH)
 
 MATCH_TABLES = (MATCHES, PLAYERS, EVENTS)
 METRIC_TABLES = (PLAYER_MATCH_STATS, PLAYER_SEASON_STATS)
@@ -75,7 +77,7 @@ class Warehouse(TableStore):
     def copied_from(cls, dataset: Dataset, root: str, *records: Table) -> Self:
         """Like ``attached_to``, but with its own sorted and compressed copy of the tables."""
         warehouse = cls.attached_to(dataset, root, *records)
-        warehouse.rewrite(*MATCH_TABLES, *records)
+        warehouse.rewrite({table: warehouse.read(table) for table in (*MATCH_TABLES, *records)})
         return warehouse
 
     @property
@@ -92,6 +94,10 @@ class Warehouse(TableStore):
     def match_tables(self) -> MatchTables:
         return MatchTables(*map(self.read, MATCH_TABLES))
 
+    @property
+    def salvaged_match_tables(self) -> MatchTables:
+        return MatchTables(*map(self.salvage, MATCH_TABLES))
+
     @property
     def manifest(self) -> DataFrame:
         """The manifest's records; none if it cannot be used."""
@@ -111,13 +117,31 @@ class Warehouse(TableStore):
             else:
                 dropped, stored = self.replace(match_ids.select("match_id"), list(zip(MATCH_TABLES, added)))
                 added = MatchTables(*stored)
-            self.properties["revision"] = self.revision + 1
+            self.count_revision()
         return MatchChange(self.revision, dropped, added)
 
-    def rewrite(self, *tables: Table) -> None:
-        """Write tables afresh, leaving out replaced rows, so that reading them is a plain scan again."""
+    def rewrite(self, tables: Mapping[Table, DataFrame]) -> None:
+        """Write several tables afresh, side by side."""
         with self.transaction():
-            concurrently(self.spark, *(partial(self.overwrite, table, self.read(table)) for table in tables))
+            concurrently(self.spark, *(partial(self.overwrite, table, rows) for table, rows in tables.items()))
+
+    def write_off_losses(self) -> None:
+        """Make what is left of damaged match tables and reports their whole content, for a load to fill up again."""
+        left = {table: self.salvage(table) for table in (RUNS, FILE_REPORTS, WARNINGS) if self.is_damaged(table)}
+        if damaged := list(filter(self.is_damaged, MATCH_TABLES)):
+            known = None
+            if self.has_usable_manifest():
+                owned = self.manifest.where("is_owner").select("match_id")
+                known = owned.union(self.salvage(EXPORTS_IN_FORCE).select("match_id"))
+            left |= {table: self.salvage(table, known) for table in damaged}
+            self.count_revision()
+        if left:
+            log.warning("repairing tables that have lost files: %s", ", ".join(table.name for table in left))
+            self.rewrite(left)
+
+    def count_revision(self) -> None:
+        """Note that the match tables have changed, which makes the metrics stale."""
+        self.properties["revision"] = self.revision + 1
 
     def has_usable_manifest(self) -> bool:
         """False if the manifest is missing or of another version. Unknown fields in it are just not read."""
@@ -148,6 +172,6 @@ class Warehouse(TableStore):
 
     def forget_matches(self) -> None:
         """Empty the match and metric tables."""
-        for table in (*MATCH_TABLES, *METRIC_TABLES):
+        for table in (*MATCH_TABLES, *METRIC_TABLES, EXPORTS_IN_FORCE):
             self.drop(table)
-        self.properties["revision"] = self.revision + 1
+        self.count_revision()

@@ -10,22 +10,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from pitchledger.distributed.scratch import Scratch, concurrently
 from pitchledger.distributed.skew import distinct_stream
 from pitchledger.functions.expressions import named, or_zero, sums, with_columns
-from pitchledger.functions.fixed_point import from_units
+from pitchledger.functions.fixed_point import from_exact
+from pitchledger.jobs.merge import put_in_force
 from pitchledger.operators.corrections import latest_exports
 from pitchledger.operators.flatten import flatten
 from pitchledger.operators.metrics import PLAYER_SEASON, exact_event_counts, roster_entries
 from pitchledger.operators.quality import match_warnings
-from pitchledger.schemas import DOUBLE, LONG, MATCH_KEY, PLAYER_SEASON_KEY, STRING, TIMESTAMP, struct
+from pitchledger.schemas import DECIMAL, LONG, MATCH_KEY, PLAYER_SEASON_KEY, STRING, TIMESTAMP, struct
 from pitchledger.sources.store import Table, TableStore
-from pitchledger.sources.warehouse import Warehouse
+from pitchledger.sources.warehouse import EXPORTS_IN_FORCE, Warehouse
 from pitchledger.streaming.sink import into_store
 
 LATE_AFTER_HOURS = 24
 
-# Expected goals are kept in fixed-point units, so that taking a match back leaves no rounding residue.
-_TOTALS = struct(matches_played=LONG, minutes=LONG, shots=LONG, goals=LONG, passes=LONG, xg=DOUBLE)
+# Expected goals are kept as decimals, so that taking a match back leaves no rounding residue.
+_TOTALS = struct(matches_played=LONG, minutes=LONG, shots=LONG, goals=LONG, passes=LONG, xg=DECIMAL)
 
-EXPORTS_IN_FORCE = Table("exports_in_force", struct(MATCH_KEY, export_id=LONG), MATCH_KEY.names)
 CONTRIBUTIONS = Table("contributions", struct(MATCH_KEY, PLAYER_SEASON_KEY, _TOTALS), MATCH_KEY.names)
 SEASON_TOTALS = Table("season_totals", struct(PLAYER_SEASON_KEY, _TOTALS), PLAYER_SEASON)
 EXPORT_WARNINGS = Table("export_warnings", struct(export_id=LONG, code=STRING, match_id=LONG, detail=STRING))
@@ -40,10 +40,7 @@ EXPORT_ACTIVITY = Table(
 
 def merge_exports(exports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Replace stored matches by their exports as these arrive, never by one older than the export in force."""
-
-    def merge(newer: DataFrame) -> None:
-        warehouse.replace_matches(newer, flatten(newer))
-
+    merge = partial(put_in_force, warehouse)
     return into_store(exports, warehouse, "merge_exports", partial(_apply_newer, warehouse, merge))
 
 
@@ -64,12 +61,15 @@ def track_season_totals(exports: DataFrame, store: TableStore) -> DataStreamWrit
         )
         store.append(SEASON_TOTALS, totals.where("matches_played > 0"), touched)
 
-    return into_store(exports, store, "season_totals", partial(_apply_newer, store, update))
+    def apply(newer: DataFrame) -> None:
+        concurrently(store.spark, partial(update, newer), partial(store.upsert, EXPORTS_IN_FORCE, newer))
+
+    return into_store(exports, store, "season_totals", partial(_apply_newer, store, apply))
 
 
 def season_totals(store: TableStore) -> DataFrame:
     """The totals that ``track_season_totals`` keeps."""
-    return with_columns(store.read(SEASON_TOTALS), xg=from_units("xg"))
+    return with_columns(store.read(SEASON_TOTALS), xg=from_exact("xg"))
 
 
 def raise_warnings(exports: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -92,14 +92,14 @@ def track_activity(exports: DataFrame, store: TableStore) -> DataStreamWriter:
     return into_store(activity, store, "export_activity", partial(store.upsert, EXPORT_ACTIVITY))
 
 
-def _apply_newer(store: TableStore, apply: Callable[[DataFrame], None], increment: DataFrame) -> None:
-    """Call ``apply`` with the exports that come into force with this increment, if any, and remember them."""
+def _apply_newer(store: TableStore, apply: Callable[[DataFrame], object], increment: DataFrame) -> None:
+    """Call ``apply`` with the exports that come into force with this increment, if any."""
     in_force = store.read(EXPORTS_IN_FORCE).withColumnRenamed("export_id", "in_force")
     candidates = latest_exports(increment).join(in_force, "match_id", "left")
     with Scratch(store.spark, "newer-exports") as scratch:
         newer, count = scratch.keep_and_count(candidates.where("in_force IS NULL OR export_id > in_force"))
         if count:
-            concurrently(store.spark, partial(apply, newer), partial(store.upsert, EXPORTS_IN_FORCE, newer))
+            apply(newer)
 
 
 def _contributions(exports: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """Playing a stored table through a streaming job, to backfill the job's tables or to rehearse a change to it."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from pitchledger.distributed.scratch import shared_folder
 from pitchledger.distributed.sizing import task_count
 from pitchledger.functions.expressions import with_columns
+from pitchledger.session import STATE_STORE, with_settings
 from pitchledger.sources.filesystem import NewFolder
 
 # Increments for events: the first half, the second, and whatever comes after.
 BY_MATCH_PERIOD = "least(minute DIV 45, 2)"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def replay(rows: DataFrame, increment: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Feed ``rows`` to a job through a folder of files, in ascending order of the integer SQL ``increment``.
@@ -22,13 +24,15 @@ def replay(rows: DataFrame, increment: str, job: Callable[[DataFrame], DataStrea
     increment after the first resumes from the job's checkpoint.
     """
     spark = rows.sparkSession
+    # A stream keeps the shuffle partitions that it starts with, and each costs files in every increment.
+    partitions = min(task_count(rows), int(spark.conf.get(_PARTITIONS)))
     with NewFolder(spark, shared_folder(spark), "feed") as feed:
         with_columns(rows, increment=increment).write.partitionBy("increment").parquet(feed.path("waiting"))
         numbers = [int(name.partition("=")[2]) for name in feed.names("waiting") if name.startswith("increment=")]
         for number in sorted(numbers):
             feed.move(f"waiting/increment={number}", f"arrived/{number}")
             stream = spark.readStream.schema(rows.schema).parquet(feed.path("arrived"), recursiveFileLookup=True)
-            with _state_partitions(spark, task_count(rows)):
+            with with_settings(spark, {**STATE_STORE, _PARTITIONS: str(partitions)}):
                 query = job(stream).trigger(availableNow=True).start()
             query.awaitTermination()
 
@@ -39,15 +43,3 @@ def by_arrival(exports: DataFrame, increments: int = 3) -> str:
     fractions = [step / increments for step in range(1, increments)]
     bounds = exports.selectExpr(f"{arrival} AS arrival").approxQuantile("arrival", fractions, 0.01)
     return " + ".join(["0", *(f"int({arrival} > {bound}D)" for bound in bounds)])
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream keeps the shuffle partitions that it starts with, and each costs files in every increment."""
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(count, int(configured)))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)

@@ -3,21 +3,27 @@
 import logging
 import os
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from pitchledger import schemas
+from pitchledger.distributed.scratch import Scratch
+from pitchledger.distributed.sizing import covering_ranges
 from pitchledger.jobs import status
-from pitchledger.jobs.audit import AuditError, audit_warehouse
+from pitchledger.jobs.audit import AuditError, audit_metrics, audit_warehouse
 from pitchledger.jobs.load import FailedFilesError, LoadSummary, run_load
+from pitchledger.jobs.merge import upsert_matches
 from pitchledger.jobs.metrics import Metrics
-from pitchledger.jobs.questions import run_sql
+from pitchledger.jobs.questions import ask, run_sql
+from pitchledger.operators.audits import stored_row_counts
 from pitchledger.sources.folders import BadBatchError, FolderLanding, write_files
-from pitchledger.sources.store import Table
+from pitchledger.sources.store import DamagedTableError, Table
 from pitchledger.sources.warehouse import MANIFEST, MATCHES, PLAYER_SEASON_STATS, Warehouse
-from tests.builders import document, encode, event
+from tests.builders import document, encode, event, export, frame
+from tests.compare import physical_plan
 
 
 class Club:
@@ -169,6 +175,64 @@ def test_lost_output_fails_the_audit_and_is_reloaded(club):
     assert run_sql(club.warehouse, "SELECT * FROM events").count() == 7
 
 
+@pytest.mark.parametrize("lost", ["replaced_keys", "player_match_stats"])
+def test_a_damaged_warehouse_refuses_questions_until_a_load_has_repaired_it(club, lost):
+    club.deliver("update/2.json", document(2, goals=4))
+    (club.landing / "raw/Coastal League/1.json").unlink()
+    club.load(metrics=Metrics.IF_STALE)
+    shutil.rmtree(club.root / lost if lost == "replaced_keys" else next((club.root / lost).iterdir()))
+    with pytest.raises(DamagedTableError):
+        ask(club.warehouse, "top_scorers")
+    with pytest.raises(DamagedTableError):
+        run_sql(club.warehouse, "SELECT * FROM player_match_stats")
+    assert "lost_player_match_stats" in club.failed_checks()
+    club.load(metrics=Metrics.IF_STALE)
+    assert (club.scores(), club.season_goals(), club.failed_checks()) == ({2: 4}, 4, ())
+    assert audit_metrics(club.spark, club.root).passed
+
+
+def test_a_merged_correction_stays_until_its_file_changes(club):
+    same_counts = document(2, goals=2, score={"home": 5, "away": 0})
+    exports = frame(club.spark, schemas.EXPORTS, [export(1, document(1, goals=7)), export(2, same_counts)])
+    upsert_matches(club.warehouse, exports)
+    assert (work(club.load()), club.scores()) == ({"unchanged": 2}, {1: 7, 2: 5})
+    club.deliver("raw/Coastal League/1.json", document(1, goals=3))
+    assert (work(club.load()), club.scores()) == ({"processed": 1, "unchanged": 1}, {1: 3, 2: 5})
+
+
+def test_separate_folders_rank_by_their_place_in_the_list(spark, tmp_path):
+    club = Club(spark, tmp_path)
+    folders = [club.deliver(f"{place}/drop/1.json", document(1, goals=len(place))).parent for place in ("z", "a/b")]
+    for listed, goals in [([*folders, tmp_path / "missing"], 3), (folders[::-1], 1)]:
+        summary = run_load(FolderLanding(spark, None, list(map(str, listed))), club.warehouse)
+        assert (work(summary), club.season_goals()) == ({"processed": 1, "shadowed": 1}, goals)
+
+
+def test_one_deep_subtree_is_listed_by_several_tasks(spark, tmp_path):
+    club = Club(spark, tmp_path)
+    paths = {f"raw/one/deep/sub/tree/{number % 40}/{number}.json" for number in range(200)} | {"raw/top.json"}
+    for path in paths:
+        club.deliver(path, b"")
+    with Scratch(spark, "test") as scratch:
+        listing = FolderLanding(spark, club.landing, ["raw"]).listing(scratch)
+        found = listing.selectExpr("path", "input_file_name() AS task").collect()
+    assert sorted(row.path for row in found) == sorted(paths)
+    assert max(Counter(row.task for row in found).values()) < len(paths) / 2
+
+
+def test_matches_are_stored_by_id_range_so_that_a_lookup_skips_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pitchledger.sources.parquet.MIN_BYTES_PER_TASK", 1)
+    club = Club(spark, tmp_path)
+    for match_id in range(40):
+        club.deliver(f"raw/{match_id}.json", document(match_id))
+    club.load(["raw"])
+    held = [pq.read_table(file)["match_id"].to_pylist() for file in (club.root / "events").rglob("*.parquet")]
+    assert len(held) > 1 and sum(sorted(held), []) == sorted(sum(held, []))
+    wanted = covering_ranges(spark.sql("SELECT explode(array(3L, 4L, 30L)) AS match_id"), "match_id", ranges=2)
+    plan = physical_plan(stored_row_counts(club.warehouse.match_tables).where(wanted))
+    assert plan.count("PushedFilters: [") == plan.count("Or(And(GreaterThanOrEqual(match_id,3)") == 3
+
+
 def test_a_match_lost_from_all_three_tables_is_not_doubled_in_the_metrics(club):
     for table in ("matches", "players", "events"):
         for file in (club.root / table).rglob("*.parquet"):

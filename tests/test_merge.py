@@ -1,11 +1,16 @@
-"""Merging exports into a warehouse and keeping its metrics in step."""
+"""Merging exports into a warehouse, keeping its metrics in step, and purging and repairing it."""
+
+from pathlib import Path
 
 import pytest
 
 from pitchledger import schemas
 from pitchledger.jobs import merge
+from pitchledger.jobs.audit import AuditError, audit_metrics
 from pitchledger.jobs.extracts import DASHBOARD, publish_dashboard
 from pitchledger.jobs.metrics import rebuild_metrics, refresh_metrics, update_metrics
+from pitchledger.jobs.purge import purge
+from pitchledger.jobs.repair import QUARANTINED_ROWS, repair_tables
 from pitchledger.operators.metrics import player_match_stats, player_season_stats
 from pitchledger.sources.dataset import Dataset
 from pitchledger.sources.store import TableStore
@@ -45,6 +50,42 @@ def test_metrics_that_missed_a_change_are_rebuilt_rather_than_patched(spark, dat
     assert_rows(warehouse.read(PLAYER_SEASON_STATS), rows(player_season_stats(expected)))
 
 
+def test_a_purge_takes_replaced_rows_off_the_disk_and_changes_nothing_else(data, warehouse, tmp_path, monkeypatch):
+    def files(folder) -> dict[Path, int]:
+        return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
+
+    given = files(data.folder)
+    merge.upsert_matches(warehouse, data.exports)
+    merge.upsert_matches(warehouse, data.exports)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Warehouse, "_publish", lambda _: 1 / 0)
+        purge(warehouse)
+    assert purge(warehouse) == []
+    on_disk = data.spark.read.parquet(f"{warehouse.root}/events", recursiveFileLookup=True)
+    for events in (on_disk, warehouse.match_tables.events):
+        assert_matches_sql(events, data.folder, "merged_events")
+    purged = files(tmp_path)
+    assert purge(warehouse) == [] and files(tmp_path) == purged and files(data.folder) == given
+
+
+def test_missing_or_doubled_metrics_fail_their_audit(spark, warehouse):
+    assert audit_metrics(spark, warehouse.root).failed == ("player_match_stats", "player_season_stats")
+    rebuild_metrics(warehouse)
+    with warehouse.transaction():
+        warehouse.append(PLAYER_SEASON_STATS, warehouse.read(PLAYER_SEASON_STATS).limit(2))
+    audit = audit_metrics(spark, warehouse.root)
+    assert audit.checks.select("repeated_keys", "differing_keys", "passed").collect() == [(0, 0, True), (2, 0, False)]
+    with pytest.raises(AuditError, match="player_season_stats"):
+        audit.raise_on_failure()
+
+
+def test_a_repair_keeps_or_quarantines_every_row_and_a_second_moves_none(data, warehouse):
+    assert repair_tables(warehouse) > 0 and repair_tables(warehouse) == 0
+    for name, given, kept in zip(("players", "events"), data.match_tables[1:], warehouse.match_tables[1:]):
+        set_aside = warehouse.read(QUARANTINED_ROWS).where(f"table_name = '{name}'").select(f"{name}.*")
+        assert_rows(kept.unionByName(set_aside), rows(given))
+
+
 def test_a_dashboard_extract_replaces_the_earlier_one(spark, data, tmp_path):
     match_stats = player_match_stats(*data.match_tables)
     publish_dashboard(TableStore(spark, tmp_path), match_stats.where("minutes = 90"))

@@ -5,9 +5,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from pitchledger import schemas
-from pitchledger.functions.fixed_point import percentage, rounded, to_units
-from pitchledger.operators import leaderboards, matches
-from pitchledger.operators.metrics import player_match_stats, player_season_stats
+from pitchledger.functions.fixed_point import exact, percentage, rounded, rounded_exact, to_units
+from pitchledger.operators import competitions, leaderboards, matches
+from pitchledger.operators.metrics import player_event_counts, player_match_stats, player_season_stats
 from tests.builders import event, header, in_match, match_tables, player
 from tests.compare import rows
 
@@ -108,9 +108,28 @@ def test_fixed_point_rounding_equals_decimal_arithmetic(spark):
         return float(value.quantize(Decimal(10) ** -digits, ROUND_HALF_UP))
 
     cases = spark.range(160_000).selectExpr("id % 400 AS a", "id DIV 400 + 1 AS b", "id - 80000 AS n")
-    units = to_units("n / 1e5")
-    for a, b, n, share, two, four in cases.selectExpr(
-        "*", percentage("a", "b"), rounded(units, 2), rounded(units, 4)
+    raw, published = exact("n / 1e5"), to_units("n / 1e4")
+    for a, b, n, share, two, four, three in cases.selectExpr(
+        "*", percentage("a", "b"), rounded_exact(raw, 2), rounded_exact(raw, 4), rounded(published, 3)
     ).collect():
         assert share == half_up(Decimal(100 * a) / b, 1)
         assert (two, four) == (half_up(Decimal(n) / 10**5, 2), half_up(Decimal(n) / 10**5, 4))
+        assert three == half_up(Decimal(n) / 10**4, 3)
+
+
+def test_every_digit_of_a_shot_counts(spark):
+    shots = [event(1, 9, "shot", "saved", xg=0.12344999999), event(2, 8, "shot", "goal", xg=0.8999999999999999)]
+    shots.append(event(3, 7, "shot", "goal", xg=0.12345000000000002))
+    stored = match_tables(spark, [header(1)], in_match(1, *map(player, (7, 8, 9))), in_match(1, *shots))
+    stats = player_match_stats(*stored).select("player_id", "xg", "goals_minus_xg")
+    assert sorted(stats.collect()) == [(7, 0.1235, 0.8765), (8, 0.9, 0.1), (9, 0.1234, -0.1234)]
+    bands = competitions.xg_calibration(stored.headers, stored.events).select("band", "shots")
+    assert sorted(bands.collect()) == [(1, 2), (8, 1)]
+
+
+@pytest.mark.parametrize("partitions", [2, 7])
+def test_a_sum_of_a_million_goals_is_exact_however_it_is_split(spark, partitions):
+    shots = spark.range(1_200_000, numPartitions=partitions).selectExpr(
+        "1 AS match_id", "9 AS player_id", "'shot' AS type", "'goal' AS outcome", "0.99999999977D AS xg"
+    )
+    assert player_event_counts(shots).first().xg == 1_199_999.999724

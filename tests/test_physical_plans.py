@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from pitchledger.distributed import scratch
 from pitchledger.plans import analysis, intake, reports
 from tests.compare import physical_plan
 
@@ -39,7 +40,15 @@ def test_a_filter_on_the_verdict_does_not_parse_documents_again(spark, sample):
     assert (plan.count("from_json("), plan.count("parseJson(")) == (1, 1)
 
 
-def test_rival_claims_are_thinned_out_before_the_shuffle(spark, sample):
-    assert re.search(
-        r"Arguments: \[claim#.*row_number\(\), 1, Partial", physical_plan(intake.flatten_matches(spark, sample))
-    )
+def test_rival_claims_are_thinned_out_on_narrow_rows_and_only_owners_are_validated(spark, sample, monkeypatch):
+    stored, write = [], scratch.write_parquet
+
+    def recording(step, path, **measures):
+        stored.append(physical_plan(step))
+        return write(step, path, **measures)
+
+    monkeypatch.setattr(scratch, "write_parquet", recording)
+    validation = physical_plan(intake.unnest_events(spark, sample))
+    (ownership,) = stored
+    assert re.search(r"Arguments: \[claim#.*row_number\(\), 1, Partial", ownership) and "events" not in ownership
+    assert "Window" not in validation and validation.count("from_json(") == 1

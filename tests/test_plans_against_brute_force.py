@@ -1,12 +1,15 @@
 """Iterative and approximate results, checked against dense linear algebra, exhaustive search and exact counts."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
 
+from pitchledger.operators import passing
 from pitchledger.plans import analysis, learning, serving
 from pitchledger.plans.sql import statement
+from tests.builders import event, header, in_match, write_dataset
 from tests.compare import assert_matches_sql, assert_rows, rows, run_sql, sql_rows, table
 
 
@@ -55,7 +58,7 @@ def test_expected_points(spark, dataset):
     assert impossible(found) == impossible(expected)
 
 
-def test_pass_centrality(spark, dataset):
+def dense_centralities(dataset: str) -> list[dict]:
     expected = []
     for (season, team_id), links in grouped(sql_rows(dataset, "pass_network"), "season", "team_id").items():
         players = sorted({link[end] for link in links for end in ("player_id", "recipient_id")})
@@ -70,25 +73,46 @@ def test_pass_centrality(spark, dataset):
             | {"passes_made": int(passes[i].sum()), "passes_received": int(passes[:, i].sum())}
             for i, player_id in enumerate(players)
         ]
-    assert_rows(analysis.pass_centrality(spark, dataset), expected)
+    return expected
+
+
+def test_pass_centrality(spark, dataset):
+    assert_rows(analysis.pass_centrality(spark, dataset), dense_centralities(dataset))
+
+
+def test_pass_centrality_of_a_squad_too_large_for_one_task(spark, tmp_path, monkeypatch):
+    pairs = [(a, b) for a in range(1, 19) for b in range(1, 20) for _ in range(1 + a * b % 2)] + [(24, 25)]
+    passes = [event(1, passer, "pass", "complete", recipient_id=recipient) for passer, recipient in pairs]
+    folder = write_dataset(tmp_path, match_headers=[header(1)], match_events=in_match(1, *passes))
+    monkeypatch.setattr(passing, "pagerank", partial(passing.pagerank, max_task_edges=10))
+    assert_rows(analysis.pass_centrality(spark, folder), dense_centralities(folder))
 
 
-def test_expected_threat(spark, dataset):
+def test_expected_threat_and_action_values(spark, dataset):
     def zone(action: dict) -> tuple[int, int]:
         return min(int(action["x"] // 10), 9), min(int(action["y"] // 10), 9)
 
-    sql = f"SELECT e.*, competition FROM ({statement('on_ball_events')}) e JOIN match_headers USING (match_id)"
-    expected = []
+    def is_move(action: dict) -> bool:
+        return action["outcome"] == "complete" and action["next"] and action["next"]["team_id"] == action["team_id"]
+
+    sql = f"SELECT e.*, competition, season FROM ({statement('on_ball_events')}) e JOIN match_headers USING (match_id)"
+    expected, values = [], defaultdict(Counter)
     for (competition,), played in grouped(run_sql(dataset, sql).to_pylist(), "competition").items():
         actions, goals, moves = np.zeros((10, 10), int), np.zeros((10, 10), int), np.zeros((10,) * 4, int)
         for action in played:
             actions[zone(action)] += 1
             goals[zone(action)] += action["outcome"] == "goal"
-            if action["outcome"] == "complete" and action["next"] and action["next"]["team_id"] == action["team_id"]:
+            if is_move(action):
                 moves[zone(action) + zone(action["next"])] += 1
         threat = np.zeros((10, 10))
         for _ in range(1000):
             threat = (goals + np.tensordot(moves, threat)) / actions.clip(1)
+        for action in played:
+            season, start = (action["player_id"], competition, action["season"]), threat[zone(action)]
+            if is_move(action):
+                values[season].update({"moves": 1, f"{action['type']}_value": threat[zone(action["next"])] - start})
+            if action["outcome"] == "incomplete":
+                values[season].update({"turnovers": 1, "turnover_cost": start})
         expected += [
             {"competition": competition, "zone_x": x, "zone_y": y, "threat": threat[x, y]}
             | {"actions": int(actions[x, y]), "goals": int(goals[x, y]), "moves": int(moves[x, y].sum())}
@@ -97,6 +121,39 @@ def test_expected_threat(spark, dataset):
     found = rows(analysis.expected_threat(spark, dataset))
     assert_rows(found, expected)
     assert sum(row["threat"] == 0 for row in found) == sum(row["threat"] == 0 for row in expected)
+    figures = ("moves", "turnovers", "pass_value", "dribble_value", "turnover_cost")
+    assert_rows(
+        analysis.player_action_values(spark, dataset),
+        (
+            dict(zip(("player_id", "competition", "season"), season))
+            | {name: sums[name] if name in figures[:2] else float(sums[name]) for name in figures}
+            for season, sums in values.items()
+        ),
+    )
+
+
+@pytest.mark.costly
+def test_player_plus_minus(spark, dataset):
+    rosters, used = grouped(table(dataset, "match_rosters"), "match_id"), []
+    for match in table(dataset, "match_headers"):
+        signs = {match["home_team_id"]: 1, match["away_team_id"]: -1}
+        minutes = {
+            entry["player_id"]: signs[entry["team_id"]] * entry["minutes"]
+            for entry in rosters[match["match_id"],]
+            if entry["player_id"] is not None and entry["minutes"] and entry["team_id"] in signs
+        }
+        if min(minutes.values(), default=0) < 0 < max(minutes.values()):
+            used.append((minutes, match["score_home"] - match["score_away"]))
+    players = sorted({player_id for minutes, _ in used for player_id in minutes})
+    design = np.array([[*(minutes.get(who, 0) for who in players), 90] for minutes, _ in used] or [[90]])
+    normal = design.T @ design / 90**2 + np.diag([10] * len(players) + [0])
+    *ratings, advantage = np.linalg.solve(normal, design.T @ ([margin for _, margin in used] or [0]) / 90)
+    expected = [
+        {"player_id": who, "matches": int(np.count_nonzero(played)), "minutes": int(played.sum())}
+        | {"rating": rating, "home_advantage": advantage}
+        for who, played, rating in zip(players, abs(design.T), ratings)
+    ]
+    assert_rows(analysis.player_plus_minus(spark, dataset), expected, tolerance=1e-4)
 
 
 def test_team_elo(spark, dataset):

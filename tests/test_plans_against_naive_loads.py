@@ -8,12 +8,15 @@ from functools import cache
 import pytest
 
 from pitchledger import schemas
+from pitchledger.jobs.audit import audit_metrics
 from pitchledger.plans import intake, loads, streams
 from tests import naive_intake as naive
-from tests.builders import write_dataset
+from tests.builders import document, encode, file_versions, write_dataset
 from tests.compare import assert_columns, assert_matches_sql, assert_rows, rows, sql_rows, table
 from tests.naive_intake import History, Ledger
 
+BATCHES = ("raw", "fix")
+
 
 @pytest.fixture(scope="module", autouse=True)
 def shared_weekly_loads():
@@ -259,3 +262,48 @@ def test_stream_quality_warnings(spark, dataset):
         streams.stream_quality_warnings(spark, dataset),
         (row | {"export_id": export_id} for export_id, match in exports.items() for row in naive.warning_rows(match)),
     )
+
+
+@pytest.mark.parametrize("plan", [loads.load_then_audit, loads.narrower_run, streams.stream_file_load])
+def test_loads_leave_metrics_that_equal_a_full_rebuild(spark, tmp_path, monkeypatch, plan):
+    versions = file_versions(*((n, f"{batch}/a/1.json", encode(document(goals=n))) for n, batch in enumerate(BATCHES)))
+    batches = [{"batch": batch, "batch_rank": rank} for rank, batch in enumerate(BATCHES)]
+    warehouse = loads.new_warehouse(spark)
+    monkeypatch.setattr(f"{plan.__module__}.new_warehouse", lambda _: warehouse)
+    plan(spark, write_dataset(tmp_path, match_files=versions, source_batches=batches))
+    assert warehouse.revision > 1 and audit_metrics(spark, warehouse.root).passed
+
+
+@pytest.mark.costly
+def test_season_changes(spark, dataset, history, tmp_path):
+    key, shown = ("player_id", "competition", "season"), ("name", "team_id", "matches_played", "minutes", "goals", "xg")
+    ledger, before, expected = Ledger(), {}, []
+    for delivery in history.deliveries:
+        ledger.load(history.storage(delivery), history.ranks, delivery)
+        stats = sql_rows(as_dataset(ledger, tmp_path / str(delivery)), "player_season_stats")
+        after = {tuple(map(row.get, key)): row for row in stats}
+        for season in before.keys() | after:
+            if (old := before.get(season, {})) != (new := after.get(season, {})):
+                columns = ",".join(sorted(name for name in new if old[name] != new[name])) if old and new else None
+                change = "update" if columns else "insert" if new else "delete"
+                expected.append(
+                    dict(zip(key, season), delivery=delivery, change=change, changed_columns=columns)
+                    | {name: new.get(name) for name in shown}
+                )
+        before = after
+    assert_rows(loads.season_changes(spark, dataset), expected)
+
+
+@pytest.mark.costly
+def test_archived_files(spark, dataset, history):
+    spells, running, first_found = [], {}, {}
+    for delivery in history.deliveries:
+        scanned = [f for f in history.storage(delivery) if f.batch in history.ranks and f.path.endswith(".json")]
+        found = {(file.path, file.sha256): len(file.content) for file in scanned}
+        for ended in running.keys() - found:
+            running.pop(ended)["until_delivery"] = delivery
+        for path, sha256 in found.keys() - running:
+            spell = {"path": path, "from_delivery": delivery, "until_delivery": None, "sha256": sha256}
+            spell |= {"size_bytes": found[path, sha256], "archived_in": first_found.setdefault(sha256, delivery)}
+            spells.append(running.setdefault((path, sha256), spell))
+    assert_rows(intake.archived_files(spark, dataset), spells)

@@ -3,7 +3,8 @@
 import pytest
 
 from pitchledger.plans import analysis, intake, reports, serving, streams, upkeep
-from tests.compare import assert_matches_sql
+from pitchledger.plans.sql import statement
+from tests.compare import assert_matches_sql, assert_rows, run_sql, sql_rows
 
 ORDERED_PLANS = [
     reports.matches_per_competition,
@@ -51,6 +52,8 @@ STORING_PLANS = [
     upkeep.delete_matches,
     upkeep.partial_metric_refresh,
     upkeep.metric_refresh_cycle,
+    upkeep.purged_row_counts,
+    upkeep.repaired_row_counts,
 ]
 # Plans that compute what a statement of another name states.
 STATEMENT_OF = {
@@ -84,3 +87,22 @@ def test_compaction_keeps_every_row_under_its_season(spark, dataset):
 @pytest.mark.parametrize("dataset", ["sample", "awkward"], indirect=True)
 def test_sql_over_all_five_views(spark, dataset):
     assert_matches_sql(serving.season_overview(spark, dataset), dataset, "season_overview")
+
+
+@pytest.mark.costly
+def test_the_metric_audit_counts_what_a_merge_left_stale(spark, dataset):
+    merged = ", ".join(f"match_{name} AS ({statement(f'merged_{name}')})" for name in ("headers", "rosters", "events"))
+    keys = {"match": ("match_id", "player_id"), "season": ("player_id", "competition", "season")}
+    expected = []
+    for grain, key in keys.items():
+        name = f"player_{grain}_stats"
+        versions = sql_rows(dataset, name), run_sql(dataset, f"WITH {merged} FROM ({statement(name)})").to_pylist()
+        old, new = ({tuple(map(row.get, key)): row for row in version} for version in versions)
+        for stage, stored in (("stale", old), ("refreshed", new)):
+            expected.append(
+                {"stage": stage, "table_name": name, "stored_rows": len(stored), "expected_rows": len(new)}
+                | {"missing_keys": len(new.keys() - stored), "extra_keys": len(stored.keys() - new)}
+                | {"differing_keys": sum(stored[both] != new[both] for both in stored.keys() & new)}
+                | {"repeated_keys": 0, "passed": stored == new}
+            )
+    assert_rows(upkeep.metric_audits(spark, dataset), expected)

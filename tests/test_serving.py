@@ -50,7 +50,11 @@ def loaded(spark, tmp_path_factory) -> str:
         (["warnings"], "detail"),
         (["audit"], "stored_not_owned"),
         (["metrics"], "player_season_stats: 3 rows"),
-        (["tidy"], "/events/part-"),
+        (["audit", "--metrics"], "differing_keys"),
+        (["tidy"], "/player_match_stats/part-"),
+        (["repair"], "quarantined: 0"),
+        (["publish", "--delivery", "12"], "published: 3"),
+        (["publish", "--delivery", "12"], "published: 0"),
     ],
 )
 def test_commands(loaded, capsys, command, shown):
@@ -67,6 +71,33 @@ def test_exit_codes_tell_refusals_from_findings(loaded, tmp_path, capsys):
     assert main(["audit", str(tmp_path)]) == 1
 
 
+def test_separate_folders_and_an_inventory_can_be_named(spark, loaded, tmp_path, capsys):
+    landing = Path(loaded).parent
+    assert main(["preview", str(tmp_path / "new"), str(landing / "raw"), str(tmp_path / "late"), "--separate"]) == 0
+    assert f"file:{landing}/raw/1.json" in capsys.readouterr().out
+    data = Dataset(spark, write_dataset(tmp_path / "data", archive_listing=[{"source_path": "raw/2.json"}]))
+    listed = ["--inventory", data.path("archive_listing")]
+    assert main(["preview", str(tmp_path / "new"), str(landing), "raw", *listed]) == 0
+    assert capsys.readouterr().out.count(".json") == 1
+    assert main(["preview", loaded, str(landing)]) == 2
+
+
+def test_an_archived_delivery_is_restored_byte_for_byte(spark, tmp_path):
+    # The contents are made up; none of them needs to be a match.
+    weeks = {1: {"a.json": b"\xff", "b.json": b"", "c.json": b"\xff"}, 2: {"a.json": b"", "b.json": b"new"}}
+    archive = str(tmp_path / "archive")
+    for delivery, files in weeks.items():
+        (tmp_path / f"week{delivery}/raw").mkdir(parents=True)
+        for name, content in files.items():
+            (tmp_path / f"week{delivery}/raw" / name).write_bytes(content)
+        assert main(["archive", archive, str(tmp_path / f"week{delivery}"), "raw", "--delivery", str(delivery)]) == 0
+    assert main(["archive", archive, str(tmp_path / "week1"), "raw", "--delivery", "2"]) == 2
+    assert sorted(pq.read_table(f"{archive}/contents")["content"].to_pylist()) == [b"", b"new", b"\xff"]
+    for delivery, files in weeks.items():
+        assert main(["restore", archive, str(tmp_path / f"back{delivery}"), "--delivery", str(delivery)]) == 0
+        assert {file.name: file.read_bytes() for file in (tmp_path / f"back{delivery}/raw").iterdir()} == files
+
+
 def test_a_preview_changes_nothing(loaded, capsys):
     before = sorted(Path(loaded).rglob("*"))
     assert main(["preview", loaded, str(Path(loaded).parent), "raw"]) == 0
@@ -92,7 +123,8 @@ def test_an_answer_can_be_written_as_files(loaded, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "parameters", [{"limit": "1; DROP TABLE events"}, {"limit": -1}, {"min_shot": 3}, {"limit": True}]
+    "parameters",
+    [{"limit": "1; DROP TABLE events"}, {"limit": -1}, {"limit": 10**9}, {"min_shot": 3}, {"limit": True}],
 )
 def test_parameters_are_numbers_with_known_names(spark, loaded, parameters):
     with pytest.raises(questions.BadRequestError):

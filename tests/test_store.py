@@ -1,10 +1,11 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from pitchledger.schemas import LONG, STRING, struct
-from pitchledger.sources.store import MAX_CHANGES, Table, TableStore
+from pitchledger.sources.store import MAX_CHANGES, DamagedTableError, Table, TableStore
 from tests.builders import frame
 
 NOTES = Table("notes", struct(id=LONG, text=STRING), key=["id"])
@@ -97,3 +98,30 @@ def test_a_store_can_be_moved_and_does_without_its_unreferenced_folders(store, t
     (unreferenced,) = store.unreferenced_folders()
     shutil.copytree(store.root, tmp_path / "moved", ignore=shutil.ignore_patterns(Path(unreferenced).name))
     assert published(TableStore(store.spark, tmp_path / "moved")) == [(1, "a")]
+
+
+def test_fifty_appends_leave_a_bounded_number_of_folders(store):
+    for number in range(50):
+        with store.transaction():
+            store.append(NOTES, store.spark.range(number, number + 1, numPartitions=1).selectExpr("id", "'' AS text"))
+    assert published(store) == [(number, "") for number in range(50)]
+    assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) <= MAX_CHANGES + 1
+
+
+def test_a_table_that_lost_a_single_file_is_not_served(store):
+    with store.transaction():
+        store.overwrite(NOTES, store.spark.range(4, numPartitions=2).selectExpr("id", "'' AS text"))
+    next(Path(store.root).rglob("*.parquet")).unlink()
+    with pytest.raises(DamagedTableError, match="notes"):
+        published(store)
+    assert store.salvage(NOTES).count() == 2
+
+
+def test_only_folders_written_through_the_same_object_are_discarded(store):
+    later = TableStore(store.spark, store.root)
+    for writer, text in [(store, "of an earlier run"), (later, "superseded"), (later, "current")]:
+        with writer.transaction():
+            writer.overwrite(NOTES, notes(store, (1, text)))
+    later.discard_superseded()
+    on_disk = [text for file in Path(store.root).rglob("*.parquet") for text in pq.read_table(file)["text"].to_pylist()]
+    assert sorted(on_disk) == ["current", "of an earlier run"] and len(later.unreferenced_folders()) == 1

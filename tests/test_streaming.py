@@ -9,10 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pitchledger import schemas
+from pitchledger.distributed.scratch import Scratch
 from pitchledger.plans import streams
 from pitchledger.plans.loads import stored_versions
 from pitchledger.sources.dataset import Dataset
 from pitchledger.sources.store import TableStore
+from pitchledger.sources.versions import VersionLanding, describe_versions
 from pitchledger.sources.warehouse import MATCHES, PLAYER_SEASON_STATS, Warehouse
 from pitchledger.streaming import events, exports, files
 from pitchledger.streaming.replay import replay
@@ -126,6 +128,32 @@ def test_several_deliveries_in_one_increment_are_loaded_in_turn(spark, tmp_path,
     assert warehouse.read(PLAYER_SEASON_STATS).where("player_id = 9").first().goals == 3
 
 
+def test_a_delivery_that_concerns_very_many_earlier_versions_reads_no_unrelated_part(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "a store [100%]")
+    parts = []
+    with store.transaction():
+        for delivery, batch, first_match in [(1, "raw", 0), (2, "raw", 20_000), (3, "fix", 0)]:
+            versions = spark.range(first_match, first_match + 12_000).selectExpr(
+                f"{delivery} * 100000 + id AS version_id",
+                f"{delivery} AS delivery",
+                f"'{batch}' AS batch",
+                "'a' AS folder",
+                "concat(id, '.json') AS file_name",
+                "binary(to_json(struct(id AS match_id))) AS content",
+            )
+            parts.append(store.append(files.SEEN_VERSIONS, describe_versions(versions)).rows.inputFiles())
+    with Scratch(spark, "test") as scratch:
+        landing, _ = VersionLanding.changed_by(3, store.read(files.SEEN_VERSIONS), ["raw", "fix"], scratch)
+        assert landing.current_claims().count() == landing.versions.count() == 24_000
+    assert set(landing.versions.inputFiles()) == {*parts[0], *parts[2]}
+
+
+def test_stream_state_is_kept_off_the_heap(spark, tmp_path, warehouse):
+    feed = Feed(spark, tmp_path, schemas.EVENTS, partial(events.track_player_figures, store=warehouse))
+    feed.send(*in_match(1, event(1, 9, "shot", "goal")))
+    assert "RocksDB" in (Path(warehouse.root) / "checkpoints/player_figures/offsets/0").read_text()
+
+
 def test_every_file_is_routed_once(spark, dataset, history):
     def routed(file) -> dict:
         if file.fault:
