@@ -24,8 +24,11 @@ from pitchledger.llm.documents import KEY, Steps, keyed, texts, unpacked, with_f
 MAX_BROADCAST_ENTRIES = 1_500_000
 
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
+# Short words are so common that they would draw all fingerprints together, so each is hashed with the next word.
+_FEATURES = "transform(words, (word, i) -> xxhash64(word, IF(octet_length(word) <= 4, get(words, i + 1), NULL)))"
 # Window sizes in words with their strides. Sizes are odd, so that no bit of a fingerprint is a tie.
 _STRIDES = {1: 1, 3: 1, 5: 2, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12}
+_WIRES_PER_METHOD = 24
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -58,7 +61,7 @@ def with_simhash(rows: DataFrame, widest: int) -> DataFrame:
     others = [name for name in rows.columns if name != "window"]
     names, top = (f"wire{number}" for number in count()), (widest // 2).bit_length()
     votes = {next(names): f"coalesce(get(window, {at}), {-(at % 2)}L)" for at in range(widest)}
-    rows, wires = rows.select(*others, *named(**votes)), defaultdict(list, {0: list(votes)})
+    rows, wires = _layer(rows, others, votes), defaultdict(list, {0: list(votes)})
     # With this head start a count carries into the top place exactly when it is a majority.
     for place in range(top):
         if (2**top - (widest + 1) // 2) >> place & 1:
@@ -77,7 +80,7 @@ def with_simhash(rows: DataFrame, widest: int) -> DataFrame:
             for target, sql in [*((place, wire) for wire in waiting), *outputs]:
                 following[target].append(name := next(names))
                 layer[name] = sql
-        rows, wires = rows.selectExpr(*others, *(f"{sql} AS {name}" for name, sql in layer.items())), following
+        rows, wires = _layer(rows, others, layer), following
     return computed_once(rows, "print", " | ".join(wires[top])).select(*others, "print")
 
 
@@ -98,6 +101,12 @@ def hamming_join(prints: DataFrame, index: DataFrame, radius: int, blocks: int)
     return probes.join(index, "key").where(f"bit_count(print ^ indexed_print) <= {radius}")
 
 
+def _layer(rows: DataFrame, others: list[str], wires: dict[str, str]) -> DataFrame:
+    """The next wires of a circuit. The JVM does not compile long methods, and a generator makes Spark start another."""
+    rows = rows.select(*others, *named(**wires))
+    return computed_once(rows, "method", "0").drop("method") if len(wires) > _WIRES_PER_METHOD else rows
+
+
 def _matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -109,8 +118,8 @@ def _matches(
     blocks: int = 4,
 ) -> DataFrame:
     """The key and ``matches`` of each contaminated document."""
-    if not (1 <= shingle_words <= min_words and 2 <= blocks <= 64 and radius >= 0):
-        raise ValueError("need 1 <= shingle_words <= min_words, 2 to 64 blocks and a radius of at least 0")
+    if not (1 <= shingle_words < min_words and 2 <= blocks <= 64 and radius >= 0):
+        raise ValueError("need 1 <= shingle_words < min_words, 2 to 64 blocks and a radius of at least 0")
     with Steps(docs.sparkSession, "benchmark") as steps:
         listed = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where(f"size(words) >= {min_words}")
         listed = with_columns(listed, item="xxhash64(words)")
@@ -139,14 +148,14 @@ def _items(listed: DataFrame, shingle_words: int) -> DataFrame:
     shingles = items.selectExpr("item", f"explode({_shingles('0', 'size(words)', shingle_words)}) AS shingle")
     weighted = look_up(shingles, shingles.groupBy("shingle").agg(*named(weight="1 / count(*)")), ["shingle"])
     weights = weighted.groupBy("item").agg(*named(weights="array_sort(collect_list(struct(shingle, weight)))"))
-    fitting = (f"WHEN size(words) >= {width + stride - 1} THEN {width}" for width, stride in reversed(_STRIDES.items()))
+    fitting = (f"WHEN size(words) >= {width + stride} THEN {width}" for width, stride in reversed(_STRIDES.items()))
     return with_columns(items, width=f"CASE {' '.join(fitting)} END").join(weights, "item")
 
 
 def _fingerprints(rows: DataFrame, sizes: str, widest: int) -> DataFrame:
     """Replace ``words`` by the ``position`` and ``print`` of its windows, for an array of sizes with strides."""
     others = [name for name in rows.columns if name not in ("words", "width")]
-    hashed = with_columns(rows, words="transform(words, word -> xxhash64(word))")
+    hashed = with_columns(rows, words=_FEATURES)
     sized = hashed.selectExpr(*others, "words", f"inline({sizes}) AS (size, stride)").where("size <= size(words)")
     placed = sized.selectExpr("*", "explode(sequence(0, size(words) - size, stride)) AS position")
     return with_simhash(placed.selectExpr(*others, "position", "slice(words, position + 1, size) AS window"), widest)

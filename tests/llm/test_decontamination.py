@@ -47,7 +47,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius, bloc
 def test_copies_of_every_length_are_found_at_every_offset(spark, monkeypatch, max_broadcast_entries):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_ENTRIES", max_broadcast_entries)
     chance = random.Random(7)
-    items = [(length, prose(chance, length)) for length in (8, 12, 13, 17, 18, 27, 28, 37, 38, 57, 58, 150)]
+    items = [(length, prose(chance, length)) for length in (*range(8, 20), 27, 28, 29, 37, 38, 39, 57, 58, 59, 150)]
     corpus, expected = [], {}
     for length, item in items:
         for offset in range(13):
