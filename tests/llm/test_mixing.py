@@ -14,7 +14,8 @@ def water_fill(sizes: dict, weights: dict, budget: Fraction, epochs: int) -> dic
     full = {}
     while True:
         free = {source: weight for source, weight in weights.items() if source not in full}
-        shares = {source: (budget - sum(full.values())) * weight / sum(free.values()) for source, weight in free.items()}
+        rest = budget - sum(full.values())
+        shares = {source: rest * weight / sum(free.values()) for source, weight in free.items()}
         over = {source: epochs * sizes[source] for source, share in shares.items() if share > epochs * sizes[source]}
         if not over:
             return full | shares
@@ -43,8 +44,8 @@ def corpus() -> list[tuple]:
     chance = random.Random(1)
     sources = ["hot"] * 300 + ["Z", "é", "😀", "￿", "", None] * 40 + ["small"] * 3
     values = [(n, "w\t\xa0 " * chance.randint(1, 40), None, source) for n, source in enumerate(sources)]
-    odd = [(900, None, None, "blank"), (901, "", None, "hot"), (None, "a", None, "Z"), (902, "w " * 9_000, None, "long")]
-    return [*values, *odd, odd[2]]
+    odd = [(900, None, None, "blank"), (901, "", None, "hot"), (None, "a", None, "Z")]
+    return [*values, *odd, odd[2], (902, "w " * 9_000, None, "long")]
 
 
 def test_targets_and_repeats_with_odd_rows(spark, corpus):
@@ -57,7 +58,8 @@ def test_targets_and_repeats_with_odd_rows(spark, corpus):
 
 def test_the_mix_depends_on_the_seed_but_not_on_how_the_work_is_split(spark, corpus, tiny_windows, monkeypatch):
     docs = documents(spark, corpus)
-    weights = spark.createDataFrame([("hot", 1.0), ("hot", 1.0), (None, 1.0), ("Z", -1.0), ("é", None)], "source string, weight double")
+    listed = [("hot", 1.0), ("hot", 1.0), (None, 1.0), ("Z", -1.0), ("é", None)]
+    weights = spark.createDataFrame(listed, "source string, weight double")
 
     def mixed(table, seed: int) -> Counter:
         return Counter(mix_sources(table, weights, scale=0.3, seed=seed).select("doc_id", "source").collect())
