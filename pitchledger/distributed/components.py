@@ -29,19 +29,19 @@ def connected_components(
     ``keys`` name the graph of an edge from ``src`` to ``dst``. The result lasts as long as ``scratch``.
     """
 
-    def contracted(links: DataFrame) -> DataFrame:
-        return scratch.keep(_contract(links, keys, edges_at_once).distinct())
+    def shrunk(links: DataFrame) -> DataFrame:
+        return scratch.keep(_shrink(links, keys, edges_at_once).distinct())
 
     def with_smallest(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         smallest = links.groupBy(*keys, "src").agg(*named(smallest="least(src, min(dst))"))
         return look_up(links, smallest, [*keys, "src"]), smallest
 
-    links = contracted(edges.where("src != dst").selectExpr(*keys, "bigint(src) AS src", "bigint(dst) AS dst"))
+    links = shrunk(edges.where("src != dst").selectExpr(*keys, "bigint(src) AS src", "bigint(dst) AS dst"))
     while not _all_stars(links, keys):
         around, _ = with_smallest(links.selectExpr(*keys, "stack(2, src, dst, dst, src) AS (src, dst)"))
         lifted = around.where("dst > src").selectExpr(*keys, "dst AS src", "smallest AS dst")
         below, own = with_smallest(scratch.keep(lifted))
-        links = contracted(below.where("dst != smallest").selectExpr(*keys, "dst AS src", "smallest AS dst").union(own))
+        links = shrunk(below.where("dst != smallest").selectExpr(*keys, "dst AS src", "smallest AS dst").union(own))
     return links.selectExpr(*keys, "explode(array(src, dst)) AS node", "dst AS component").distinct()
 
 
@@ -54,10 +54,10 @@ def unite(root: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     return root
 
 
-def _contract(edges: DataFrame, keys: Sequence[str], edges_at_once: int) -> DataFrame:
+def _shrink(edges: DataFrame, keys: Sequence[str], edges_at_once: int) -> DataFrame:
     """Edges that connect the same nodes, and point at the smallest id that one lot of edges can reach."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (batch.slice(at, edges_at_once) for batch in batches for at in range(0, len(batch), edges_at_once))
         for lot in map(pa.Table.from_batches, packed(pieces, len, edges_at_once)):
             ends = pa.concat_tables(pa.table(lot.drop(other).columns, [*keys, "src"]) for other in ("dst", "src"))
@@ -69,7 +69,7 @@ def _contract(edges: DataFrame, keys: Sequence[str], edges_at_once: int) -> Data
             yield from ends.take(example[moved]).append_column("dst", hubs).to_batches()
 
     # Sorted, a task that is run again forms the same lots and so yields the same edges.
-    return edges.sortWithinPartitions(*keys, "dst", "src").mapInArrow(contract, edges.schema.toNullable())
+    return edges.sortWithinPartitions(*keys, "dst", "src").mapInArrow(shrink, edges.schema.toNullable())
 
 
 def _all_stars(links: DataFrame, keys: Sequence[str]) -> bool:

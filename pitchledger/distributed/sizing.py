@@ -31,7 +31,7 @@ def task_count(rows: DataFrame) -> int:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the driver's own process."""
+    """Whether all tasks run inside the process that submits them."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 

@@ -137,7 +137,8 @@ def purged_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     ]
     fate = "CASE WHEN any(kind = 'merged') THEN 'merged' WHEN any(kind = 'deleted') THEN 'deleted' ELSE 'kept' END"
     by_match = stacked(rows.select("match_id", *literals(kind=kind)) for kind, rows in sightings).groupBy("match_id")
-    return by_match.agg(*named(fate=fate, **{name: f"count_if(kind = '{name}')" for name in counted}))
+    counts = {name: f"count_if(kind = '{name}')" for name in counted}
+    return by_match.agg(*named(fate=fate, **counts, stored="any(kind != 'deleted')")).where("stored").drop("stored")
 
 
 def metric_audits(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,8 +126,9 @@ class Warehouse(TableStore):
             concurrently(self.spark, *(partial(self.overwrite, table, rows) for table, rows in tables.items()))
 
     def write_off_losses(self) -> None:
-        """Make what is left of damaged match tables and reports their whole content, for a load to fill up again."""
-        left = {table: self.salvage(table) for table in (RUNS, FILE_REPORTS, WARNINGS) if self.is_damaged(table)}
+        """Make what is left of damaged match tables and records their whole content, for a load to fill up again."""
+        records = (RUNS, FILE_REPORTS, WARNINGS, EXPORTS_IN_FORCE)
+        left = {table: self.salvage(table) for table in records if self.is_damaged(table)}
         if damaged := list(filter(self.is_damaged, MATCH_TABLES)):
             known = None
             if self.has_usable_manifest():
