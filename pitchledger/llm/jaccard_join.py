@@ -28,7 +28,7 @@ from pitchledger.distributed.batches import map_batches, map_whole_groups, run_s
 from pitchledger.distributed.components import connected_components, unite
 from pitchledger.distributed.skew import first_per, look_up
 from pitchledger.functions.expressions import named, stacked, with_columns
-from pitchledger.llm.documents import KEY, Steps, keyed, texts, unpacked
+from pitchledger.llm.documents import KEY, NO_ID, Steps, keyed, texts, unpacked, with_facts
 from pitchledger.llm.hashing import window_hashes, word_hashes
 
 _TOKENS = 128
@@ -52,13 +52,16 @@ def jaccard_classes(docs: DataFrame, **options) -> DataFrame:
     Options: ``threshold`` (0.8), ``shingle_words`` (5), ``recall`` (0.999), the chance of finding a link right at
     the threshold, and ``seed``. ``bucket_sets`` and ``block_sets`` (1,000 each) size the work of a task.
     """
-    return unpacked(_classified(docs, **options), class_id="class_id", n_links="n_links")
+    rows = with_facts(keyed(docs), _linked(docs, **options), "left")
+    class_id = f"coalesce(nullif(first.doc, {NO_ID}), bigint(row.doc_id))"
+    return unpacked(rows, class_id=class_id, n_links="coalesce(n_links, 0)")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep one row of each class of ``jaccard_classes``, that with the smallest id, and of repeated rows one."""
-    firsts = _classified(docs, **options).where("first IS NULL OR first = struct(doc, mark)")
-    return unpacked(first_per(firsts, KEY, KEY, 1))
+    linked = _linked(docs, **options)
+    firsts = first_per(with_facts(keyed(docs), linked.where("first = struct(doc, mark)")), KEY, KEY, 1)
+    return unpacked(with_facts(keyed(docs), linked, "left_anti").select("row").union(firsts.select("row")))
 
 
 def runs_needed(threshold: float, recall: float, depth: int) -> int:
@@ -76,7 +79,7 @@ def runs_needed(threshold: float, recall: float, depth: int) -> int:
     return next(runs for runs in count(1) if odds @ lost**runs <= 1 - recall)
 
 
-def _classified(
+def _linked(
     docs: DataFrame,
     *,
     threshold: float = 0.8,
@@ -86,7 +89,7 @@ def _classified(
     bucket_sets: int = 1_000,
     block_sets: int = 1_000,
 ) -> DataFrame:
-    """Each keyed row with ``class_id``, ``n_links`` and, if it has links, the ``first`` key of its class."""
+    """The key of every document that has links, with ``n_links`` and the ``first`` key of its class."""
     if not (0.2 <= threshold <= 1 and 0 < recall <= 0.9999 and shingle_words > 0):
         raise ValueError("need a threshold from 0.2 to 1, a recall up to 0.9999 and at least one word per shingle")
     with Steps(docs.sparkSession, "jaccard") as steps:
@@ -106,7 +109,7 @@ def _classified(
 
         groups = steps.keep(_candidate_groups(stacked(buckets), threshold))
         seats = steps.keep(_seats(groups, sets, block_sets, steps))
-        seated = keyed(docs).select(*KEY, "row.text").join(seats, KEY)
+        seated = with_facts(keyed(docs).select(*KEY, "row.text"), seats)
         links = steps.keep(
             map_whole_groups(
                 seated.selectExpr("set_id", "copies", "block", "text", "inline(tiles)"),
@@ -116,10 +119,7 @@ def _classified(
                 lot_rows=500,
             )
         )
-        classes = Steps(docs.sparkSession, "classes").keep(_classes(members, sets, links, steps))
-    rows = keyed(docs).join(classes, KEY, "left")
-    class_id = f"coalesce(nullif(first.doc, {2**63 - 1}), bigint(row.doc_id))"
-    return with_columns(rows, class_id=class_id, n_links="coalesce(n_links, 0)")
+        return Steps(docs.sparkSession, "classes").keep(_classes(members, sets, links, steps))
 
 
 def _chosen_paths(
@@ -174,7 +174,7 @@ def _seats(groups: DataFrame, sets: DataFrame, block_sets: int, steps: Steps) ->
 
 
 def _classes(members: DataFrame, sets: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
-    """The key of every linked document, with ``n_links`` and the ``first`` key of its class."""
+    """Add up the tiles' links, connect their forests, and hand the result from each set to its documents."""
     components = connected_components(links, [], steps).withColumnRenamed("node", "set_id")
     facts = stacked([sets, components, links.selectExpr("src AS set_id", "links")]).groupBy("set_id")
     linked = facts.agg(
