@@ -96,10 +96,10 @@ def _linked(
         sketch = partial(_sketch, shingle_words=shingle_words, seed=seed)
         columns = "doc long, mark long, set_id long, size int, tokens array<int>, bits array<long>"
         members = steps.keep(map_batches(texts(docs), sketch, columns))
-        samples = steps.keep(members.select("set_id", "tokens", "bits").dropDuplicates(["set_id"]))
-        sets = steps.keep(
-            members.groupBy("set_id").agg(*named(copies="count(*)", size="max(size)", first="min(struct(doc, mark))"))
-        )
+        alike = {name: f"any_value({name})" for name in ("size", "tokens", "bits")}
+        sets = members.groupBy("set_id").agg(*named(**alike, copies="count(*)", first="min(struct(doc, mark))"))
+        sets = steps.keep(sets)
+        samples, sets = sets.select("set_id", "tokens", "bits"), sets.drop("tokens", "bits")
 
         buckets, runs, depth = [], 0, _EXPECTED_DEPTH
         while runs < (needed := runs_needed(threshold, recall, depth)):
@@ -132,20 +132,22 @@ def _chosen_paths(
     # The mean similarity of a bucket's pairs follows from how unanimous each sketch bit is.
     unanimity = " + ".join(f"pow(2 * sum(bit_get(bits[0], {bit})) / count(*) - 1, 2)" for bit in range(64))
 
-    pending, depth, levels = samples.selectExpr("*", f"explode(array({', '.join(roots)})) AS path"), 0, []
+    split = f"flatten(transform(paths, path -> transform(sequence(1, {children}), child -> {child})))"
+    moving, depth, levels = with_columns(samples, paths=f"array({', '.join(roots)})"), 0, []
     while True:
         for _ in range(_LEVELS_PER_SHUFFLE if levels else 1):
-            split = pending.selectExpr("*", f"explode(sequence(1, {children})) AS child")
-            pending, depth = with_columns(split, path=child).drop("child"), depth + 1
+            moving, depth = with_columns(moving, paths=split), depth + 1
+        pending = moving.selectExpr("set_id", "bits", "explode_outer(paths) AS path")
         alike = f"({unanimity}) / 64 >= {0.6 * threshold}D" if levels else "false"
         state = f"CASE WHEN count(*) <= {bucket_sets} THEN 'small' WHEN {alike} THEN 'dense' ELSE 'open' END"
         sizes = pending.groupBy("path").agg(*named(sets="count(*)", leader="min(set_id)", state=state))
-        placed = look_up(pending.drop("tokens"), sizes.where("sets > 1").drop("sets"), ["path"])
+        placed = look_up(pending, sizes.where("sets > 1").drop("sets"), ["path"])
         placed, measured = steps.keep_and_measure(placed, open="any(state = 'open')")
         levels.append(placed)
         if not measured["open"]:
             return stacked(levels).where("state != 'open'"), depth
-        pending = placed.where("state = 'open'").select("set_id", "path").join(samples, "set_id")
+        unfinished = placed.where("state = 'open'").groupBy("set_id").agg(*named(paths="collect_list(path)"))
+        moving = samples.join(unfinished, "set_id")
 
 
 def _candidate_groups(buckets: DataFrame, threshold: float) -> DataFrame:
