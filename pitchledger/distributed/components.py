@@ -30,7 +30,7 @@ def connected_components(
     """
 
     def shrunk(links: DataFrame) -> DataFrame:
-        return scratch.keep(_shrink(links, keys, edges_at_once).distinct())
+        return scratch.keep(_shrink(links, keys, edges_at_once))
 
     def with_smallest(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         smallest = links.groupBy(*keys, "src").agg(*named(smallest="least(src, min(dst))"))
@@ -41,7 +41,8 @@ def connected_components(
         around, _ = with_smallest(links.selectExpr(*keys, "stack(2, src, dst, dst, src) AS (src, dst)"))
         lifted = around.where("dst > src").selectExpr(*keys, "dst AS src", "smallest AS dst")
         below, own = with_smallest(scratch.keep(lifted))
-        links = shrunk(below.where("dst != smallest").selectExpr(*keys, "dst AS src", "smallest AS dst").union(own))
+        moved = below.where("dst != smallest").selectExpr(*keys, "dst AS src", "smallest AS dst")
+        links = shrunk(moved.union(own))
     return links.selectExpr(*keys, "explode(array(src, dst)) AS node", "dst AS component").distinct()
 
 
@@ -68,12 +69,11 @@ def _shrink(edges: DataFrame, keys: Sequence[str], edges_at_once: int) -> DataFr
             hubs = ends["src"].take(example[root[moved]])
             yield from ends.take(example[moved]).append_column("dst", hubs).to_batches()
 
-    # Sorted, a task that is run again forms the same lots and so yields the same edges.
-    return edges.sortWithinPartitions(*keys, "dst", "src").mapInArrow(shrink, edges.schema.toNullable())
+    return edges.mapInArrow(shrink, edges.schema.toNullable())
 
 
 def _all_stars(links: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether no node that points to another has a second edge."""
-    ends = links.selectExpr(*keys, "stack(2, src, true, dst, false) AS (node, points)")
-    nodes = ends.groupBy(*keys, "node").agg(*named(unsettled="any(points) AND count(*) > 1"))
+    """Whether no node that points to another has a second neighbour."""
+    ends = links.selectExpr(*keys, "stack(2, src, dst, dst, src) AS (node, other)")
+    nodes = ends.groupBy(*keys, "node").agg(*named(unsettled="min(other) < node AND min(other) != max(other)"))
     return nodes.where("unsettled").isEmpty()
