@@ -23,7 +23,7 @@ from pitchledger.sources.parquet import read_parquet
 _HASH_BITS = 62
 # Cells average a sixteenth of a shard, so that few of them need a deeper directory.
 _SPARE_BITS = 4
-_SUMMARY = {"bytes": "sum(bytes)", "widest": "max(widest)", "lowest": "min(lowest)", "highest": "max(highest)"}
+_SUMMARY = {"bytes": "sum(bytes)", "lowest": "min(lowest)", "highest": "max(highest)"}
 # Spark's increasing ids count the rows of a partition in this many bits, below the partition's number.
 _ROW_BITS = 33
 
@@ -44,7 +44,7 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
         *named(
             hash=f"shiftrightunsigned(xxhash64(doc), {64 - _HASH_BITS})",
             n_bytes="bigint(coalesce(octet_length(row.text), 0))",
-            bucket="CAST(NULL AS struct<depth int, page_rows long>)",
+            bucket="CAST(NULL AS struct<depth int, overflows boolean>)",
         ),
     )
     directories, depth, overflows = Steps(spark, "directory"), 0, False
@@ -60,7 +60,7 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
                 _directory(pending, shallowest, depth, max_bytes),
                 cells="count(*)",
                 unsettled="max(IF(found IS NULL, bytes, NULL))",
-                overflows="any(found.page_rows IS NOT NULL)",
+                overflows="any(found.overflows)",
             )
             entries = broadcast_if_small(directory.select("cell", "found"), measured["cells"])
             rows = with_columns(rows, cell=cell).join(entries, "cell", "left")
@@ -71,11 +71,8 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     prefix = f"bin(shiftright(hash, {_HASH_BITS} - bucket.depth))"
     rows = with_columns(rows, shard=f"concat('h', lpad({prefix}, bucket.depth, '0'))")
     if overflows:
-        # Each task fills pages of its own. The numbering may differ when it is redone, so it is stored first.
-        crowded = rows.where("bucket.page_rows IS NOT NULL").withColumn("number", F.monotonically_increasing_id())
-        page = f"shiftright(number, {_ROW_BITS}), number % {2**_ROW_BITS} DIV bucket.page_rows"
-        paged = with_columns(directories.keep(crowded), shard=f"concat_ws('-', shard, {page})").drop("number")
-        rows = rows.where("bucket.page_rows IS NULL").unionByName(paged)
+        paged = directories.keep(_overflow_pages(rows.where("bucket.overflows"), max_bytes))
+        rows = rows.where("NOT bucket.overflows").unionByName(paged)
     return unpacked(rows, n_bytes="n_bytes", depth="bucket.depth", shard="shard")
 
 
@@ -89,14 +86,25 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> DataFrame:
 
 def _directory(pending: DataFrame, shallowest: int, depth: int, max_bytes: int) -> DataFrame:
     """Each occupied ``cell`` of ``depth`` bits with its ``bytes``, and as ``found`` its bucket, if it has one yet."""
-    sized = pending.select("cell", *named(bytes="n_bytes", widest="n_bytes", lowest="hash", highest="hash"))
+    sized = pending.select("cell", *named(bytes="n_bytes", lowest="hash", highest="hash"))
     cells = sized.groupBy("cell").agg(*named(**_SUMMARY, rows="count(*)"))
     ancestors = cells.selectExpr("*", f"explode(sequence({shallowest}, {depth})) AS depth")
     ancestors = with_columns(ancestors, prefix=f"shiftright(cell, {depth} - depth)")
     buckets = ancestors.groupBy("depth", "prefix").agg(*named(**_SUMMARY, rows="sum(rows)"))
-    page_rows = f"IF(bytes <= {max_bytes} OR rows = 1, NULL, greatest({max_bytes} DIV widest, 1))"
     final = buckets.where(f"bytes <= {max_bytes} OR lowest = highest").select(
-        "depth", "prefix", *named(found=f"named_struct('depth', depth, 'page_rows', {page_rows})")
+        "depth", "prefix", *named(found=f"struct(depth, bytes > {max_bytes} AND rows > 1 AS overflows)")
     )
     placed = look_up(ancestors, final, ["depth", "prefix"], "left")
     return placed.groupBy("cell", "bytes").agg(*named(found="min(found)"))
+
+
+def _overflow_pages(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Add a page to each ``shard``. Every task fills pages of its own, each with rows of one size class.
+
+    The numbering may come out differently when a task is redone, so the result must be stored before it is used.
+    """
+    classed = with_columns(rows, size_class="length(bin(n_bytes))").sortWithinPartitions("shard", "size_class")
+    numbered = classed.withColumn("number", F.monotonically_increasing_id())
+    page = f"number % {2**_ROW_BITS} DIV greatest(shiftright({max_bytes}L, size_class), 1)"
+    shard = f"concat_ws('-', shard, shiftright(number, {_ROW_BITS}), size_class, {page})"
+    return with_columns(numbered, shard=shard).select(*rows.columns)

@@ -10,7 +10,7 @@ from tests.llm.corpus import assert_extras_survive, documents, edited, prose, wi
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     chance = random.Random(1)
     clean = [(n, prose(chance, 150), "aa", ["a", "b", None][n % 3]) for n in range(90)]
-    clean += [(None, prose(chance, 150), None, "a"), (90, prose(chance, 5_000), None, "a")]
+    clean += [(None, prose(chance, 150), None, "a"), (90, prose(chance, 3_000), None, "a")]
     item = prose(chance, 30)
     unreadable = [(100, None), (101, ""), (102, "123"), (103, prose(chance, 100, "жщю"))]
     copies = [clean[0], (110, clean[1][1]), (111, edited(chance, clean[2][1], 1))]

@@ -55,7 +55,9 @@ def test_rows_with_one_id_overflow_and_all_are_written(spark, corpus, tmp_path):
         shards[row["shard"]].append(row["n_bytes"])
     assert [sizes for sizes in shards.values() if sum(sizes) > LIMIT] == [[10**6]]
     assert len(list(tmp_path.glob("shards/shard=*/*.parquet"))) == len(shards)
-    assert [100] * 10 in shards.values()
+    # Pages are at least half full, but for the first and last of each of the three tasks.
+    pages = [sum(sizes) for sizes in shards.values() if 100 in sizes]
+    assert sum(pages) == 100 * 100 and sum(size < LIMIT / 2 for size in pages) <= 6
 
 
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
