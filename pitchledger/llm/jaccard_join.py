@@ -35,8 +35,9 @@ _TOKENS = 128
 # The sketch filter lets through what lies within this many standard deviations of the threshold.
 _SKETCH_SLACK = 4.5
 # The first runs are enough for this depth, which most corpora do not exceed.
-_EXPECTED_DEPTH = 7
-_LEVELS_PER_SHUFFLE = 2
+_EXPECTED_DEPTH = 9
+# Few buckets are still large after the first split. They descend this many levels before they are counted again.
+_LEVELS_PER_SHUFFLE = 4
 _SHINGLES_PER_BLOCK = 1_000_000
 _COLUMNS_AT_ONCE = 2_048
 
