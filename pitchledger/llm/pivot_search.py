@@ -98,7 +98,7 @@ def best_candidates(
         batch = order[done : 2 * done + _FIRST_CANDIDATES]
         if len(best) == k:
             batch = batch[ceilings[batch] >= scores[-1]]
-        done, found = done + len(batch), vectors[batch] @ query
+        done, found = done + len(batch), (vectors.take(batch, axis=0) @ query).astype(np.int64)
         good = found >= scores[-1] if len(best) == k else slice(None)
         best, scores = np.append(best, batch[good]), np.append(scores, found[good])
         top = np.lexsort((ids[best], -scores))[:k]
@@ -137,9 +137,15 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         vectors, distances = (_matrix(rows[name].combine_chunks()) for name in ("vector", "distances"))
         (query_ids, ids), (asked, offered) = both(rows["vec_id"].to_numpy()), both(vectors)
         query_squares, squares = both(np.square(vectors, dtype=float).sum(axis=1) * (1 + _SLACK))
+        # No partial sum exceeds the largest squared length. Floats that can hold it are exact, and much faster.
+        largest = max(query_squares.max(), squares.max())
+        number = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+        asked, offered = asked.astype(number), offered.astype(number)
         table, blur = np.ascontiguousarray(distances[len(queries) :].T), _SLACK * distances.max()
+        gaps = np.empty_like(table)
         for query_id, query, own, square in zip(query_ids, asked, distances, query_squares):
-            apart = np.maximum(np.abs(table - own[:, None]).max(axis=0) - blur, 0)
+            np.subtract(table, own[:, None], out=gaps)
+            apart = np.maximum(np.abs(gaps, out=gaps).max(axis=0) - blur, 0)
             ceilings = np.where(ids == query_id, -np.inf, (square + squares - apart**2) / 2)
             best, scores, _ = best_candidates(query, ceilings, offered, ids, k)
             found.append(np.array([np.full(len(best), query_id), best, scores]))
