@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.distributed.skew import look_up
 from pitchledger.functions.expressions import computed_once, named, with_columns
-from pitchledger.llm.documents import KEY, Steps, keyed, texts, unpacked, with_facts
+from pitchledger.llm.documents import KEY, Steps, keyed, once_with_facts, texts, unpacked, with_facts
 
 # Rows of four numbers, so about 100 MB. A larger index is joined by a shuffle.
 MAX_BROADCAST_ENTRIES = 1_500_000
@@ -166,7 +166,7 @@ def _verified(docs: DataFrame, suspects: DataFrame, items: DataFrame, shingle_wo
     hits = suspects.selectExpr(*KEY, "inline(hits)").join(items.selectExpr("item", "size(words) AS length"), "item")
     hit = "struct(item, greatest(start, 0) AS start, start + length AS stop)"
     by_document = hits.groupBy(*KEY).agg(*named(hits=f"collect_list({hit})"))
-    suspected = with_facts(keyed(docs).select(*KEY, "row.text"), by_document)
+    suspected = once_with_facts(keyed(docs).select(*KEY, "row.text"), by_document)
     shingles = _shingles("hit.start", "least(hit.stop, size(words))", shingle_words)
     windows = with_columns(suspected, words=_WORDS).selectExpr(
         *KEY, f"inline(transform(hits, hit -> struct(hit.item, hit.start, {shingles}))) AS (item, start, shingles)"

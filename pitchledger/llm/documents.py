@@ -2,11 +2,12 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.distributed.scratch import Scratch
 from pitchledger.distributed.sizing import spread
+from pitchledger.distributed.skew import first_per
 from pitchledger.functions.expressions import named, stacked
 from pitchledger.session import with_settings
 
@@ -28,18 +29,24 @@ def texts(docs: DataFrame) -> DataFrame:
     return spread(docs.select(*named(**_KEY_COLUMNS, text="coalesce(text, '')")), *KEY, sized_by=docs)
 
 
-def with_facts(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+def with_facts(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     """Join keyed rows to stored ``facts`` about some of them, without shuffling the texts of the others.
 
     A bitmap of the facts' keys is broadcast, and only rows that hit it take part in the join. Its size is fixed, so
-    with very many facts it merely lets more rows through. ``how`` is ``inner``, ``left`` or ``left_anti``.
+    with very many facts it merely lets more rows through. ``how`` is ``left`` or ``left_anti``.
     """
-    slot = f"xxhash64({', '.join(KEY)})"
-    word, bit = f"pmod(shiftright({slot}, 6), {_BITMAP_WORDS})", f"shiftleft(1L, int({slot} & 63))"
-    bitmap = F.broadcast(facts.groupBy(*named(bitmap_word=word)).agg(*named(bitmap_bits=f"bit_or({bit})")))
-    hit = F.expr(f"{word} = bitmap_word AND ({bit} & bitmap_bits) != 0")
+    bitmap, hit = _bitmap(facts)
     joined = rows.join(bitmap, hit, "left_semi").join(facts.hint("merge"), KEY, how)
-    return joined if how == "inner" else stacked([joined, rows.join(bitmap, hit, "left_anti")])
+    return stacked([joined, rows.join(bitmap, hit, "left_anti")])
+
+
+def once_with_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """One keyed row for each key of the stored ``facts``, joined to them as in ``with_facts``.
+
+    Every task drops its repeats of a row before the shuffle, so even a row that fills a third of a table is no burden.
+    """
+    wanted = rows.join(*_bitmap(facts), "left_semi")
+    return first_per(wanted, KEY, KEY, 1).drop("place").join(facts.hint("merge"), KEY)
 
 
 def unpacked(rows: DataFrame, **results: str) -> DataFrame:
@@ -54,3 +61,11 @@ class Steps(Scratch):
     def keep_and_measure(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
         with with_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
             return super().keep_and_measure(rows, **measures)
+
+
+def _bitmap(facts: DataFrame) -> tuple[DataFrame, Column]:
+    """The words of a bitmap of the facts' keys, and the join condition under which a row's bit is set in one."""
+    slot = f"xxhash64({', '.join(KEY)})"
+    word, bit = f"pmod(shiftright({slot}, 6), {_BITMAP_WORDS})", f"shiftleft(1L, int({slot} & 63))"
+    words = facts.groupBy(*named(bitmap_word=word)).agg(*named(bitmap_bits=f"bit_or({bit})"))
+    return F.broadcast(words), F.expr(f"{word} = bitmap_word AND ({bit} & bitmap_bits) != 0")

@@ -26,9 +26,9 @@ from xxhash import xxh3_64_intdigest
 
 from pitchledger.distributed.batches import map_batches, map_whole_groups, run_starts
 from pitchledger.distributed.components import connected_components, unite
-from pitchledger.distributed.skew import first_per, look_up
+from pitchledger.distributed.skew import look_up
 from pitchledger.functions.expressions import named, stacked, with_columns
-from pitchledger.llm.documents import KEY, NO_ID, Steps, keyed, texts, unpacked, with_facts
+from pitchledger.llm.documents import KEY, NO_ID, Steps, keyed, once_with_facts, texts, unpacked, with_facts
 from pitchledger.llm.hashing import window_hashes, word_hashes
 
 _TOKENS = 128
@@ -61,7 +61,7 @@ def jaccard_classes(docs: DataFrame, **options) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep one row of each class of ``jaccard_classes``, that with the smallest id, and of repeated rows one."""
     linked = _linked(docs, **options)
-    firsts = first_per(with_facts(keyed(docs), linked.where("first = struct(doc, mark)")), KEY, KEY, 1)
+    firsts = once_with_facts(keyed(docs), linked.where("first = struct(doc, mark)"))
     return unpacked(with_facts(keyed(docs), linked, "left_anti").select("row").union(firsts.select("row")))
 
 
@@ -110,7 +110,7 @@ def _linked(
 
         groups = steps.keep(_candidate_groups(stacked(buckets), threshold))
         seats = steps.keep(_seats(groups, sets, block_sets, steps))
-        seated = with_facts(keyed(docs).select(*KEY, "row.text"), seats)
+        seated = once_with_facts(keyed(docs).select(*KEY, "row.text"), seats)
         links = steps.keep(
             map_whole_groups(
                 seated.selectExpr("set_id", "copies", "block", "text", "inline(tiles)"),
