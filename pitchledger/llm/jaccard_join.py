@@ -7,11 +7,7 @@ See Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2
    of its token there, so similar sets tend to stay together. That is repeated until a bucket is small, or so full of
    similar sets that splitting it is pointless. Runs are added until the target recall holds at the depth reached.
 3. Small buckets are brute-forced on two-bit sketches, which leaves groups of candidates.
-4. Candidates are compared on their whole shingle sets. They are packed into blocks of bounded size, and two sets that
-   share a group meet in exactly one pair of blocks, however many runs found them.
-
-Pairs never become rows: a task counts its links and hands on a spanning forest. Memory is therefore bounded for any
-group of near copies, though counting the links of one takes time quadratic in its number of different texts.
+4. Candidates are verified on their whole shingle sets (see ``jaccard_links``), and the links connected to classes.
 """
 
 import math
@@ -24,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from pitchledger.distributed.batches import map_batches, map_whole_groups, run_starts
+from pitchledger.distributed.batches import map_batches, map_whole_groups
 from pitchledger.distributed.components import connected_components, unite
 from pitchledger.distributed.skew import look_up
 from pitchledger.functions.expressions import named, stacked, with_columns
 from pitchledger.llm.documents import KEY, NO_ID, Steps, keyed, once_with_facts, texts, unpacked, with_facts
-from pitchledger.llm.hashing import window_hashes, word_hashes
+from pitchledger.llm.jaccard_links import Verification, shingle_set
 
 _TOKENS = 128
 # The sketch filter lets through what lies within this many standard deviations of the threshold.
@@ -38,8 +34,7 @@ _SKETCH_SLACK = 4.5
 _EXPECTED_DEPTH = 9
 # Few buckets are still large after the first split. They descend this many levels before they are counted again.
 _LEVELS_PER_SHUFFLE = 4
-_SHINGLES_PER_BLOCK = 1_000_000
-_COLUMNS_AT_ONCE = 2_048
+_SHINGLES_AT_ONCE = 2_048
 
 
 def jaccard_classes(docs: DataFrame, **options) -> DataFrame:
@@ -53,14 +48,14 @@ def jaccard_classes(docs: DataFrame, **options) -> DataFrame:
     Options: ``threshold`` (0.8), ``shingle_words`` (5), ``recall`` (0.999), the chance of finding a link right at
     the threshold, and ``seed``. ``bucket_sets`` and ``block_sets`` (1,000 each) size the work of a task.
     """
-    rows = with_facts(keyed(docs), _linked(docs, **options), "left")
+    rows = with_facts(keyed(docs), _linked(docs, classes_only=False, **options), "left")
     class_id = f"coalesce(nullif(first.doc, {NO_ID}), bigint(row.doc_id))"
     return unpacked(rows, class_id=class_id, n_links="coalesce(n_links, 0)")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep one row of each class of ``jaccard_classes``, that with the smallest id, and of repeated rows one."""
-    linked = _linked(docs, **options)
+    linked = _linked(docs, classes_only=True, **options)
     firsts = once_with_facts(keyed(docs), linked.where("first = struct(doc, mark)"))
     return unpacked(with_facts(keyed(docs), linked, "left_anti").select("row").union(firsts.select("row")))
 
@@ -83,6 +78,7 @@ def runs_needed(threshold: float, recall: float, depth: int) -> int:
 def _linked(
     docs: DataFrame,
     *,
+    classes_only: bool,
     threshold: float = 0.8,
     shingle_words: int = 5,
     recall: float = 0.999,
@@ -109,17 +105,7 @@ def _linked(
             buckets, runs, depth = [*buckets, found], needed, max(depth, reached)
 
         groups = steps.keep(_candidate_groups(stacked(buckets), threshold))
-        seats = steps.keep(_seats(groups, sets, block_sets, steps))
-        seated = once_with_facts(keyed(docs).select(*KEY, "row.text"), seats)
-        links = steps.keep(
-            map_whole_groups(
-                seated.selectExpr("set_id", "copies", "block", "text", "inline(tiles)"),
-                "tile",
-                partial(_link_tiles, threshold=threshold, shingle_words=shingle_words),
-                "src long, dst long, links long",
-                lot_rows=500,
-            )
-        )
+        links = Verification(threshold, shingle_words, block_sets, classes_only).links(docs, groups, sets, steps)
         return Steps(docs.sparkSession, "classes").keep(_classes(members, sets, links, steps))
 
 
@@ -161,21 +147,6 @@ def _candidate_groups(buckets: DataFrame, threshold: float) -> DataFrame:
     return filtered.union(buckets.where("state = 'dense'").select("path", "leader", "set_id")).distinct()
 
 
-def _seats(groups: DataFrame, sets: DataFrame, block_sets: int, steps: Steps) -> DataFrame:
-    """For one document of each candidate set: its ``block``, and as ``tiles`` the pairs of blocks that need it."""
-    homes = groups.groupBy("set_id").agg(*named(home="min(leader)")).join(sets, "set_id")
-    load = f"sum(greatest(size, {_SHINGLES_PER_BLOCK // block_sets})) / {_SHINGLES_PER_BLOCK}"
-    blocks = look_up(homes, homes.groupBy("home").agg(*named(blocks=f"ceil({load})")), ["home"])
-    block = "xxhash64(home, pmod(set_id, blocks))"
-    blocks = steps.keep(blocks.select("set_id", "copies", "first.*", *named(block=block)))
-
-    present = groups.join(blocks, "set_id").groupBy("group").agg(*named(others="collect_set(block)"))
-    met = look_up(groups, present, ["group"]).groupBy("set_id").agg(*named(others="flatten(collect_list(others))"))
-    tile = "struct(xxhash64(least(block, other), greatest(block, other)) AS tile, block = other AS within)"
-    tiles = f"transform(array_distinct(others), other -> {tile})"
-    return with_columns(blocks.join(met, "set_id"), tiles=tiles).drop("others")
-
-
 def _classes(members: DataFrame, sets: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
     """Add up the tiles' links, connect their forests, and hand the result from each set to its documents."""
     components = connected_components(links, [], steps).withColumnRenamed("node", "set_id")
@@ -192,13 +163,6 @@ def _classes(members: DataFrame, sets: DataFrame, links: DataFrame, steps: Steps
     return look_up(members, classes, ["set_id"]).select(*KEY, "first", "n_links").distinct()
 
 
-def _shingles(text: str, words: int) -> np.ndarray:
-    """The sorted, distinct hashes of a text's shingles."""
-    hashes = word_hashes(text.lower().encode().split())
-    shingles = np.sort(window_hashes(hashes, min(words, len(hashes))))
-    return shingles[run_starts(shingles)]
-
-
 def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int, seed: int) -> Iterator[dict]:
     """For each text with words: a hash of its set, its MinHash tokens, and their two lowest bits in two planes."""
     orders = np.random.default_rng(seed).integers(2**32, size=(_TOKENS, 1), dtype=np.uint32) | 1
@@ -206,11 +170,11 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int, seed: int) ->
         ids, sizes = np.zeros(len(batch), np.uint64), np.zeros(len(batch), np.int32)
         tokens = np.full((len(batch), _TOKENS), 2**32 - 1, np.uint32)
         for row, text in enumerate(batch["text"]):
-            shingles = _shingles(text.as_py(), shingle_words)
+            shingles = shingle_set(text.as_py(), shingle_words)
             ids[row], sizes[row] = xxh3_64_intdigest(shingles), len(shingles)
             short = (shingles >> np.uint64(32)).astype(np.uint32)
-            for at in range(0, len(short), _COLUMNS_AT_ONCE):
-                np.minimum(tokens[row], (orders * short[at : at + _COLUMNS_AT_ONCE]).min(axis=1), out=tokens[row])
+            for at in range(0, len(short), _SHINGLES_AT_ONCE):
+                np.minimum(tokens[row], (orders * short[at : at + _SHINGLES_AT_ONCE]).min(axis=1), out=tokens[row])
         rows = np.flatnonzero(sizes)
         planes = np.hstack([np.packbits(tokens[rows] & bit != 0, axis=1) for bit in (1, 2)])
         yield {
@@ -239,38 +203,3 @@ def _brute_force(buckets: pa.Table, radius: float) -> dict:
     np.minimum.at(leaders, root, ids)
     joined = np.bincount(root)[root] > 1
     return {"group": names[root[joined]], "leader": leaders[root[joined]], "set_id": ids[joined]}
-
-
-def _link_tiles(seats: pa.Table, threshold: float, shingle_words: int) -> dict:
-    """For each set with links in its tile: how many documents they lead to, and one set it is connected with."""
-    tiles, ids, copies, blocks, within = (seats[n].to_numpy() for n in ("tile", "set_id", "copies", "block", "within"))
-    text, starts = seats["text"], run_starts(tiles).tolist()
-    links, hubs = np.zeros_like(ids), ids.copy()
-    for start, stop in zip(starts, [*starts[1:], len(tiles)]):
-        rows = start + np.unique(ids[start:stop], return_index=True)[1]
-        sets = [_shingles(text[row].as_py(), shingle_words) for row in rows.tolist()]
-        left = np.flatnonzero(blocks[rows] == blocks[start])
-        right = left if within[start] else np.flatnonzero(blocks[rows] != blocks[start])
-        sizes, shared = np.array([len(shingles) for shingles in sets]), _overlaps(sets, left, right)
-        similarity = shared / (sizes[left, None] + sizes[right] - shared)
-        a, b = np.nonzero((similarity >= threshold) & (left[:, None] != right))
-        a, b = left[a], right[b]
-        np.add.at(links, rows[a], copies[rows[b]])
-        if not within[start]:
-            np.add.at(links, rows[b], copies[rows[a]])
-        hubs[rows] = ids[rows[unite(np.arange(len(rows)), a, b)]]
-    return {"src": ids[links > 0], "dst": hubs[links > 0], "links": links[links > 0]}
-
-
-def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many shingles two different sets share, as products of incidence matrices over the shingles that recur."""
-    owner = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-    shingle = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
-    recurs = np.bincount(shingle) > 1
-    slab, column = np.divmod((np.cumsum(recurs) - 1)[shingle[recurs[shingle]]], _COLUMNS_AT_ONCE)
-    owner, shared = owner[recurs[shingle]], np.zeros((len(left), len(right)))
-    for number in range(slab.max(initial=-1) + 1):
-        incidence = np.zeros((len(sets), _COLUMNS_AT_ONCE), np.float32)
-        incidence[owner[slab == number], column[slab == number]] = 1
-        shared += incidence[left] @ incidence[right].T
-    return shared

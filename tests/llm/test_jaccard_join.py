@@ -1,10 +1,12 @@
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
-from pitchledger.llm import plans
+from pitchledger.llm import jaccard_links, plans
 from pitchledger.llm.jaccard_join import drop_near_duplicates, jaccard_classes, runs_needed
+from pitchledger.llm.jaccard_links import core_of, shingle_set
 from tests.compare import assert_rows, rows, table
 from tests.llm.corpus import assert_extras_survive, documents, edited, prose, with_clashing_columns
 
@@ -63,6 +65,41 @@ def test_the_smallest_id_of_each_class_stays(spark):
     assert sorted(kept.collect()) == [(2, text), (4, None), (5, None), (6, "other")]
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_any_two_sets_of_a_core_are_linked(threshold):
+    chance = random.Random(7)
+    page = prose(chance, 120)
+    texts = [f"{edited(chance, page, chance.randint(0, 6))} {prose(chance, chance.randint(0, 15))}" for _ in range(300)]
+    sets = [shingle_set(text, 5) for text in texts]
+    name, inside = core_of(sets, threshold)
+    assert name == core_of(sets[:40], threshold)[0] == core_of([shingle_set(page, 5)], threshold)[0]
+    assert 1 < inside.sum() < len(sets)
+    core = [set(shingles.tolist()) for shingles, close in zip(sets, inside) if close]
+    assert all(len(a & b) / len(a | b) >= threshold for a, b in combinations(core, 2))
+
+
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    seats, seat = [], jaccard_links._seats
+
+    def counting(groups, blocks):
+        seated = seat(groups, blocks)
+        seats.append(seated.selectExpr("coalesce(sum(size(tiles)), 0)").first()[0])
+        return seated
+
+    monkeypatch.setattr(jaccard_links, "_seats", counting)
+    chance = random.Random(8)
+    page = prose(chance, 120)
+    texts = [edited(chance, page, edits) for edits in [1] * 300 + [2, 3, 4, 5] * 4]
+    crowd = [*enumerate([*texts, *texts[::30]]), *[(0, texts[0])] * 20]
+    docs, expected, sizes = documents(spark, crowd), brute_force(crowd), {"bucket_sets": 20, "block_sets": 20}
+
+    assert_rows(jaccard_classes(docs, **sizes).select("doc_id", "class_id", "n_links"), expected)
+    kept = sorted(row["doc_id"] for row in rows(drop_near_duplicates(docs, **sizes)))
+    assert kept == sorted({row["class_id"] for row in expected})
+    # With a tile for every pair of the 16 blocks, each text would be needed 16 times.
+    assert len(seats) == 2 and max(seats) <= 3 * len(texts)
+
+
 def test_more_runs_make_up_for_deeper_paths_and_a_higher_target():
     assert runs_needed(0.8, 0.8, depth=1) == runs_needed(1, 0.9999, depth=30) == 1
     assert runs_needed(0.8, 0.99, 1) < runs_needed(0.8, 0.99, 9) < runs_needed(0.8, 0.9999, 9)
