@@ -2,6 +2,10 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the dataset folder. All but the last
 return the columns they were given. This module belongs to ``pitchledger.llm``.
+
+Every stage reads long texts whole, passes extra columns through whatever their names, and makes an empty table of an
+empty one. Only sharding replaces columns, those named like its results. A null id ranks after all others. Repeated
+rows share their fate, except that deduplication keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
