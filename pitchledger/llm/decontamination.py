@@ -1,13 +1,13 @@
-"""Finding benchmark items inside documents with SimHash, in Spark SQL alone.
-
-1. Each item gets the window size that suits its length, and every window of that size in it is fingerprinted.
-   Documents are fingerprinted in windows of the sizes in use, at strides so short that a copy of an item always
-   holds one of them whole. So a verbatim copy cannot be missed, and an edited one stays a few bits away.
-2. A fingerprint is cut into blocks. Two that differ in at most ``radius`` bits differ in at most
-   ``radius // blocks`` bits of some block, so an index of the items' blocks with all such flips finds every one of
-   them (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
-3. A hit says where in the document the item would start. The item-sized window there is compared with the item by
-   the weighted Jaccard similarity of their shingles, taken as text.
+"""Finding benchmark items inside documents, in Spark SQL alone. No window that reaches the threshold is missed.
+
+1. A window as long as an item is compared with it by the weighted Jaccard similarity of their shingles. To reach the
+   threshold, it must hold at least that share of the item's weight.
+2. So every shingle of every document is looked up in an index of the items' shingles, and the weights found are summed
+   over stretches twice as long as the item. Stretches overlap by half, so each window lies whole in one of them.
+3. In a stretch with enough weight every window is compared with the item, its shingles taken as text.
+
+The SimHash and Hamming functions find texts that are nearly equal. The search does not rely on them, because no
+useful radius holds all texts that are only half alike.
 """
 
 from collections import defaultdict
@@ -17,17 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.distributed.skew import look_up
-from pitchledger.functions.expressions import computed_once, named, with_columns
+from pitchledger.functions.expressions import computed_once, named, record, with_columns
 from pitchledger.llm.documents import KEY, Steps, keyed, once_with_facts, texts, unpacked, with_facts
 
-# Rows of four numbers, so about 100 MB. A larger index is joined by a shuffle.
+# Rows of five numbers, so about 100 MB. A larger index is joined by a shuffle.
 MAX_BROADCAST_ENTRIES = 1_500_000
 
 _WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
-# Short words are so common that they would draw all fingerprints together, so each is hashed with the next word.
-_FEATURES = "transform(words, (word, i) -> xxhash64(word, IF(octet_length(word) <= 4, get(words, i + 1), NULL)))"
-# Window sizes in words with their strides. Sizes are odd, so that no bit of a fingerprint is a tie.
-_STRIDES = {1: 1, 3: 1, 5: 2, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8, 47: 12}
+_SHINGLES = "transform(sequence(1, size(words) - width + 1), i -> array_join(slice(words, i, width), ' '))"
+# Sums of weights are rounded, which must not cost a window that is right at the threshold.
+_SLACK = 1e-6
 _WIRES_PER_METHOD = 24
 
 
@@ -40,8 +39,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
     match nothing; long ones are searched whole. Repeated items count once, and a null ``item_id`` is reported as
     null. Items of fewer than ``min_words`` words (8), null ones included, would occur by chance and are ignored.
 
-    Further options: ``threshold`` (0.5), ``shingle_words`` (3), and the Hamming ``radius`` (7) and ``blocks`` (4).
-    For hundreds of thousands of items, take fewer and thus longer blocks with a smaller radius.
+    Windows start at every word, and a document shorter than the item is one window. Where a shared shingle places the
+    item across an end of the document, the part inside is a window too.
+
+    Further options: ``threshold`` (0.5) and ``shingle_words`` (3).
     """
     rows = with_facts(keyed(docs), _matches(docs, benchmark, **options), "left")
     return unpacked(rows, matches="coalesce(matches, array())")
@@ -114,27 +115,19 @@ def _matches(
     threshold: float = 0.5,
     shingle_words: int = 3,
     min_words: int = 8,
-    radius: int = 7,
-    blocks: int = 4,
 ) -> DataFrame:
     """The key and ``matches`` of each contaminated document."""
-    if not (1 <= shingle_words < min_words and 2 <= blocks <= 64 and radius >= 0):
-        raise ValueError("need 1 <= shingle_words < min_words, 2 to 64 blocks and a radius of at least 0")
+    if not (1 <= shingle_words < min_words and threshold > 0):
+        raise ValueError("need 1 <= shingle_words < min_words and a threshold above 0")
     with Steps(docs.sparkSession, "benchmark") as steps:
         listed = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where(f"size(words) >= {min_words}")
-        listed = with_columns(listed, item="xxhash64(words)")
-        items, measured = steps.keep_and_measure(_items(listed, shingle_words), widths="collect_set(width)")
-        widths = sorted(measured["widths"]) or [max(_STRIDES)]
-
-        item_windows = _fingerprints(items.select("item", "words", "width"), "array(struct(width, 1))", widths[-1])
-        index, entries = steps.keep_and_count(hamming_index(item_windows, radius, blocks))
-        index = index.withColumnRenamed("position", "offset")
-        sizes = ", ".join(f"struct({width}, {_STRIDES[width]})" for width in widths)
-        windows = _fingerprints(texts(docs).selectExpr(*KEY, f"{_WORDS} AS words"), f"array({sizes})", widths[-1])
-        hits = hamming_join(windows, F.broadcast(index) if entries <= MAX_BROADCAST_ENTRIES else index, radius, blocks)
-        suspects = hits.groupBy(*KEY).agg(*named(hits="collect_set(struct(item, position - offset AS start))"))
-
-        verified = _verified(docs, steps.keep(suspects), items, shingle_words).where(f"similarity >= {threshold}D")
+        listed = with_columns(listed, item="xxhash64(words)", width=str(shingle_words))
+        items, measured = steps.keep_and_measure(_items(listed), widths="collect_set(width)")
+        index, entries = steps.keep_and_count(_index(items, threshold))
+
+        probes = _probes(docs, sorted(measured["widths"]) or [shingle_words])
+        hits = probes.join(F.broadcast(index) if entries <= MAX_BROADCAST_ENTRIES else index, "key")
+        verified = _verified(docs, steps.keep(_suspects(hits)), items).where(f"similarity >= {threshold}D")
         best = verified.groupBy(*KEY, "item").agg(*named(best="min(struct(-similarity AS rank, start))"))
         found = look_up(best, listed.select("item", "item_id").distinct(), ["item"])
         ranked = "array_sort(collect_list(struct(best.rank, item_id, best.start)))"
@@ -142,45 +135,71 @@ def _matches(
         return Steps(docs.sparkSession, "matches").keep(found.groupBy(*KEY).agg(*named(matches=matches)))
 
 
-def _items(listed: DataFrame, shingle_words: int) -> DataFrame:
-    """Each different item with its window ``width`` and the ``weights`` of its shingles."""
-    items = listed.select("item", "words").distinct()
-    shingles = items.selectExpr("item", f"explode({_shingles('0', 'size(words)', shingle_words)}) AS shingle")
+def _items(listed: DataFrame) -> DataFrame:
+    """Each different item with its ``length``, its shingles of ``width`` words ``in_order``, and their ``weights``."""
+    items = listed.select("item", "words", "width").distinct()
+    items = items.select("item", "width", *named(length="size(words)", in_order=_SHINGLES))
+    shingles = items.selectExpr("item", "explode(array_distinct(in_order)) AS shingle")
     weighted = look_up(shingles, shingles.groupBy("shingle").agg(*named(weight="1 / count(*)")), ["shingle"])
     weights = weighted.groupBy("item").agg(*named(weights="array_sort(collect_list(struct(shingle, weight)))"))
-    fitting = (f"WHEN size(words) >= {width + stride} THEN {width}" for width, stride in reversed(_STRIDES.items()))
-    return with_columns(items, width=f"CASE {' '.join(fitting)} END").join(weights, "item")
+    return with_columns(items.join(weights, "item"), total="aggregate(weights, 0D, (sum, w) -> sum + w.weight)")
 
 
-def _fingerprints(rows: DataFrame, sizes: str, widest: int) -> DataFrame:
-    """Replace ``words`` by the ``position`` and ``print`` of its windows, for an array of sizes with strides."""
-    others = [name for name in rows.columns if name not in ("words", "width")]
-    hashed = with_columns(rows, words=_FEATURES)
-    sized = hashed.selectExpr(*others, "words", f"inline({sizes}) AS (size, stride)").where("size <= size(words)")
-    placed = sized.selectExpr("*", "explode(sequence(0, size(words) - size, stride)) AS position")
-    return with_simhash(placed.selectExpr(*others, "position", "slice(words, position + 1, size) AS window"), widest)
+def _index(items: DataFrame, threshold: float) -> DataFrame:
+    """The ``key`` and ``weight`` of each item's shingles, and how much of that weight is ``needed`` for a match.
 
+    A shingle of many items would hit them all and prove little. The lightest are therefore taken as found in every
+    window instead of being looked up, as long as they make at most half of what a match needs.
+    """
+    shingles = items.selectExpr("item", "length", f"total * {threshold}D AS needed", "inline(weights)")
+    up_to = "sum(weight) OVER (PARTITION BY item ORDER BY weight, shingle)"
+    shingles = with_columns(shingles, granted=f"weight < 1 AND {up_to} <= needed / 2")
+    shingles = with_columns(shingles, needed="needed - sum(IF(granted, weight, 0)) OVER (PARTITION BY item)")
+    key = "xxhash64(split(shingle, ' ')) AS key"
+    return shingles.where("NOT granted").selectExpr(key, "item", "length", "weight", "needed")
+
+
+def _probes(docs: DataFrame, widths: list[int]) -> DataFrame:
+    """The ``position`` and ``key`` of every shingle of the given widths in every document."""
+    worded = texts(docs).selectExpr(*KEY, f"{_WORDS} AS words")
+    sized = worded.withColumn("width", F.explode(F.lit(widths))).where("width <= size(words)")
+    placed = sized.selectExpr("*", "explode(sequence(0, size(words) - width)) AS position")
+    return placed.selectExpr(*KEY, "position", "xxhash64(slice(words, position + 1, width)) AS key")
 
-def _verified(docs: DataFrame, suspects: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """The exact ``similarity`` of each suspected window with its item. Shingles that the item lacks weigh 1."""
-    hits = suspects.selectExpr(*KEY, "inline(hits)").join(items.selectExpr("item", "size(words) AS length"), "item")
-    hit = "struct(item, greatest(start, 0) AS start, start + length AS stop)"
-    by_document = hits.groupBy(*KEY).agg(*named(hits=f"collect_list({hit})"))
-    suspected = once_with_facts(keyed(docs).select(*KEY, "row.text"), by_document)
-    shingles = _shingles("hit.start", "least(hit.stop, size(words))", shingle_words)
-    windows = with_columns(suspected, words=_WORDS).selectExpr(
-        *KEY, f"inline(transform(hits, hit -> struct(hit.item, hit.start, {shingles}))) AS (item, start, shingles)"
-    )
-    shared = "aggregate(weights, 0D, (total, w) -> total + IF(array_contains(shingles, w.shingle), w.weight, 0))"
-    union = "aggregate(weights, 0D, (total, w) -> total + w.weight) + size(array_except(shingles, weights.shingle))"
-    scored = computed_once(windows.join(items.select("item", "weights"), "item"), "similarity", f"{shared} / ({union})")
-    return scored.select(*KEY, "item", "start", "similarity")
 
+def _suspects(hits: DataFrame) -> DataFrame:
+    """Per document the ``stretches`` that hold enough of an item. Each has ``length`` windows from ``origin`` on."""
+    origins = "array(position - position % length - length, position - position % length)"
+    summed = hits.selectExpr("*", f"explode({origins}) AS origin").groupBy(*KEY, "item", "length", "origin")
+    heavy = summed.agg(*named(missing="max(needed) - sum(weight)")).where(f"missing <= {_SLACK}")
+    return heavy.groupBy(*KEY).agg(*named(stretches="collect_list(struct(item, origin, length))"))
 
-def _shingles(start: str, stop: str, length: int) -> str:
-    """The distinct shingles of ``words`` between two offsets."""
-    each = f"transform(sequence({start} + 1, {stop} - {length - 1}), i -> array_join(slice(words, i, {length}), ' '))"
-    return f"IF({stop} - {start} < {length}, array(), array_distinct({each}))"
+
+def _verified(docs: DataFrame, suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """The exact ``similarity`` of each suspected window with its item. Shingles that the item lacks weigh 1."""
+    suspected = computed_once(once_with_facts(keyed(docs).select(*KEY, "row.text"), suspects), "words", _WORDS)
+    stretch = "struct(s.item, s.origin, slice(words, greatest(s.origin, 0) + 1, 2 * s.length), size(words))"
+    cut = suspected.selectExpr(*KEY, f"inline(transform(stretches, s -> {stretch})) AS (item, origin, words, n_words)")
+    cut = cut.join(items.selectExpr("*", "weights.shingle AS known"), "item")
+
+    # Shingles are numbered by their place in ``weights``, and from -1 down if the item lacks them.
+    cut = computed_once(cut, "shingles", _SHINGLES)
+    number = "int(coalesce(nullif(array_position(known, s), 0), -array_position(shingles, s)))"
+    cut = computed_once(cut, "numbers", f"transform(shingles, s -> {number})")
+
+    placed = "exists(sequence(0, length - width), i -> in_order[i] <=> get(shingles, at + i - greatest(origin, 0)))"
+    inside = "at BETWEEN 0 AND greatest(n_words - length, 0)"
+    starts = f"filter(sequence(origin, origin + length - 1), at -> {inside} OR {placed})"
+    window = "slice(numbers, IF(at < 0, 0, at - origin) + 1, size(in_order) + least(at, 0))"
+    shared = "sums.shared + IF(n > 0, weights[n - 1].weight, 0)"
+    similarity = f"""aggregate(
+        sort_array(array_distinct({window})),
+        {record(shared="0D", others="0")},
+        (sums, n) -> {record(shared=shared, others="sums.others + int(n < 0)")},
+        sums -> sums.shared / (total + sums.others)
+    )"""
+    scored = record(start="greatest(at, 0)", similarity=similarity)
+    return cut.selectExpr(*KEY, "item", f"inline(transform({starts}, at -> {scored}))")
 
 
 def _blocks(blocks: int) -> list[tuple[int, int]]:

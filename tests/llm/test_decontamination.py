@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,58 @@ def test_most_edited_copies_are_found_but_neither_templates_nor_shuffled_words(s
     assert matches[32] == [{"similarity": pytest.approx(50 / 56), "item_id": 1, "start": 0}]
 
 
+def best_windows(texts: list[str], items: list[str], threshold: float) -> dict[tuple, tuple]:
+    """The similarity and start of each text's best window for each item that it holds, by trying them all."""
+
+    def shingles(text: str) -> list[tuple]:
+        words = text.split()
+        return list(zip(words, words[1:], words[2:]))
+
+    sharers, best = Counter(shingle for item in items for shingle in set(shingles(item))), {}
+
+    def weight(some: set) -> float:
+        return float(np.cumsum([0, *(1 / sharers[shingle] for shingle in sorted(some))])[-1])
+
+    corpus = [shingles(text) for text in texts]
+    for item_id, item in enumerate(map(shingles, items)):
+        known = set(item)
+        for doc_id, text in enumerate(corpus):
+            if known.isdisjoint(text):
+                continue
+            placed = {at - offset for at, a in enumerate(text) for offset, b in enumerate(item) if a == b}
+            for at in sorted({0, *range(len(text) - len(item) + 1), *placed}):
+                window = set(text[max(at, 0) : at + len(item)])
+                similarity = weight(window & known) / (weight(known) + len(window - known))
+                if similarity >= threshold and similarity > best.get((doc_id, item_id), [0])[0]:
+                    best[doc_id, item_id] = (similarity, max(at, 0))
+    return best
+
+
+def found_windows(spark, texts: list[str], items: list[str], **options) -> dict[tuple, tuple]:
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), **options)
+    return {(row["doc_id"], m["item_id"]): (m["similarity"], m["start"]) for row in rows(found) for m in row["matches"]}
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.2])
+def test_edited_copies_of_every_length_are_found_as_by_brute_force(spark, threshold):
+    chance = random.Random(10)
+    template = prose(chance, 12)
+    items = [prose(chance, length) for length in (*range(8, 61), 150)]
+    items += [f"{template} {prose(chance, length)}" for length in range(1, 9)]
+    items += [" ".join(chance.choices("pq", k=length)) for length in (9, 20)]
+    texts = []
+    for item in items:
+        words, at = item.split(), chance.randrange(len(item.split()))
+        copies = [edited(chance, item, edits) for edits in (1, 2, 3) for _ in range(3)]
+        copies += [" ".join([*words[:at], "put in", *words[at:]]), " ".join(words[:at] + words[at + 1 :])]
+        texts += [f"{prose(chance, chance.randrange(70))} {copy} {prose(chance, at % 9)}" for copy in copies]
+        texts += [" ".join([*words[at:], prose(chance, 70)]), " ".join([prose(chance, 70), *words[:at]]), copies[-1]]
+    expected, found = best_windows(texts, items, threshold), found_windows(spark, texts, items, threshold=threshold)
+    assert len(expected) > len(texts) / 2
+    assert len(expected.keys() & found.keys()) == len(expected)
+    assert found == expected
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, prose(random.Random(9), 60)), (2, None)])
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 2
