@@ -23,7 +23,17 @@ from pitchledger.llm.documents import KEY, Steps, keyed, once_with_facts, texts,
 # Rows of five numbers, so about 100 MB. A larger index is joined by a shuffle.
 MAX_BROADCAST_ENTRIES = 1_500_000
 
-_WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}]+', 0)"
+_LETTER = r"\\p{L}\\p{M}\\p{N}"
+# Scripts without spaces: Thai and Lao, Myanmar, Khmer, Tai and Balinese, kana, Han and Yi, Javanese, and their variants.
+_UNSPACED = (
+    r"\\x{E00}-\\x{EFF}\\x{1000}-\\x{109F}\\x{1780}-\\x{17FF}\\x{1950}-\\x{1B7F}\\x{3005}-\\x{A4CF}"
+    r"\\x{A980}-\\x{A9FF}\\x{F900}-\\x{FAFF}\\x{FF66}-\\x{FF9F}\\x{20000}-\\x{3FFFF}"
+)
+# Naming ASCII first spares most characters the other tests.
+_RUN = f"[a-z0-9[{_LETTER}&&[^{_UNSPACED}]]]+"
+_SIGN = rf"[{_LETTER}&&[{_UNSPACED}]]\\p{{M}}*"
+_WORDS = f"regexp_extract_all(lower(text), '{_RUN}|{_SIGN}', 0)"
+_WORD_COUNT = f"regexp_count(lower(text), '{_RUN}|(?:{_SIGN}){{1,3}}')"
 _SHINGLES = "transform(sequence(1, size(words) - width + 1), i -> array_join(slice(words, i, width), ' '))"
 # Sums of weights are rounded, which must not cost a window that is right at the threshold.
 _SLACK = 1e-6
@@ -34,10 +44,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
     """Add ``matches``: for each item of ``benchmark`` (``item_id``, ``text``) that a document holds, the
     ``similarity``, ``item_id`` and word offset ``start`` of its best window. Best come first, ties to the smaller.
 
-    Words are runs of letters and digits, lower-cased, so case, punctuation and spacing do not hide an item. A
-    shingle that n different items share weighs 1 / n, so their common template proves little. Null and empty texts
-    match nothing; long ones are searched whole. Repeated items count once, and a null ``item_id`` is reported as
-    null. Items of fewer than ``min_words`` words (8), null ones included, would occur by chance and are ignored.
+    Words are runs of letters and digits, lower-cased, so case, punctuation and spacing do not hide an item. In scripts
+    without spaces each character is a word. A shingle that n different items share weighs 1 / n, so their common
+    template proves little. Null and empty texts match nothing; long ones are searched whole. Repeated items count
+    once, and a null ``item_id`` is reported as null.
+
+    An item of fewer than ``min_words`` words (8), counting three unspaced characters as one, matches only whole and
+    unedited. If it also has fewer than ``min_characters`` (20), counting one between words, it would occur by chance
+    and is ignored, as null items are.
 
     Windows start at every word, and a document shorter than the item is one window. Where a shared shingle places the
     item across an end of the document, the part inside is a window too.
@@ -115,15 +129,18 @@ def _matches(
     threshold: float = 0.5,
     shingle_words: int = 3,
     min_words: int = 8,
+    min_characters: int = 20,
 ) -> DataFrame:
     """The key and ``matches`` of each contaminated document."""
     if not (1 <= shingle_words < min_words and threshold > 0):
         raise ValueError("need 1 <= shingle_words < min_words and a threshold above 0")
     with Steps(docs.sparkSession, "benchmark") as steps:
-        listed = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where(f"size(words) >= {min_words}")
-        listed = with_columns(listed, item="xxhash64(words)", width=str(shingle_words))
-        items, measured = steps.keep_and_measure(_items(listed), widths="collect_set(width)")
-        index, entries = steps.keep_and_count(_index(items, threshold))
+        listed = benchmark.selectExpr("item_id", f"{_WORDS} AS words", f"{_WORD_COUNT} < {min_words} AS short")
+        listed = listed.where(f"size(words) > 0 AND (NOT short OR length(array_join(words, ' ')) >= {min_characters})")
+        # A short item is a single shingle, so a window is either equal to it or not alike at all.
+        listed = with_columns(listed, item="xxhash64(words)", width=f"IF(short, size(words), {shingle_words})")
+        items, measured = steps.keep_and_measure(_items(listed), widths="collect_set(width)", size="sum(size(weights))")
+        index, entries = _index(items, threshold), measured["size"] or 0
 
         probes = _probes(docs, sorted(measured["widths"]) or [shingle_words])
         hits = probes.join(F.broadcast(index) if entries <= MAX_BROADCAST_ENTRIES else index, "key")
@@ -137,10 +154,11 @@ def _matches(
 
 def _items(listed: DataFrame) -> DataFrame:
     """Each different item with its ``length``, its shingles of ``width`` words ``in_order``, and their ``weights``."""
-    items = listed.select("item", "words", "width").distinct()
-    items = items.select("item", "width", *named(length="size(words)", in_order=_SHINGLES))
-    shingles = items.selectExpr("item", "explode(array_distinct(in_order)) AS shingle")
-    weighted = look_up(shingles, shingles.groupBy("shingle").agg(*named(weight="1 / count(*)")), ["shingle"])
+    items = listed.select("item", "words", "width", "short").distinct()
+    items = items.select("item", "width", "short", *named(length="size(words)", in_order=_SHINGLES))
+    shingles = items.selectExpr("item", "short", "explode(array_distinct(in_order)) AS shingle")
+    shares = shingles.groupBy("shingle", "short").agg(*named(weight="1 / count(*)"))
+    weighted = look_up(shingles, shares, ["shingle", "short"])
     weights = weighted.groupBy("item").agg(*named(weights="array_sort(collect_list(struct(shingle, weight)))"))
     return with_columns(items.join(weights, "item"), total="aggregate(weights, 0D, (sum, w) -> sum + w.weight)")
 

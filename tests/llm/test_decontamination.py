@@ -134,6 +134,23 @@ def test_edited_copies_of_every_length_are_found_as_by_brute_force(spark, thresh
     assert found == expected
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # All questions and texts are made up for the test.
+    long = "一列火车每小时行驶六十公里那么它三个半小时以后一共行驶了多少公里"
+    items = ["Which river runs through Zorbia?", "yes it is", long, "哪一条河流经过这座古老城市", "你好"]
+    items += ["แม่น้ำสายใดไหลผ่านเมืองนี้"]
+    texts = ["Quiz: WHICH river,\nruns through zorbia", "which river runs through Elbia", "yes it is 你好"]
+    texts += [f"请问{long}呢", f"请问{long.replace('六', '七')}呢", f"请问{items[3]}呢", f"ถาม{items[5]}ครับ", items[0]]
+    assert found_windows(spark, texts, items) == {
+        (0, 0): (1.0, 1),
+        (3, 2): (1.0, 2),
+        (4, 2): (27 / 33, 2),
+        (5, 3): (1.0, 2),
+        (6, 5): (1.0, 3),
+        (7, 0): (1.0, 0),
+    }
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, prose(random.Random(9), 60)), (2, None)])
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 2
