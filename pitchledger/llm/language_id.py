@@ -1,9 +1,10 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
-Spark counts the character n-grams of all training texts. The most frequent, a bounded number, become sorted hash
-arrays that travel with the tasks (Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
-Modeling", 1998). A text gets the language under which it needs the fewest bits per character. It is rejected if
-even those are more than texts of that language need, as measured on a tenth of the training texts that is set aside.
+Spark counts the character n-grams of all training texts and estimates every order from all counts (Chen and Goodman,
+"An Empirical Study of Smoothing Techniques for Language Modeling", 1998). Only then are the models pruned to sorted
+hash arrays that travel with the tasks; a pruned n-gram leaves its share to the order below. A text gets the language
+under which it needs the fewest bits per character. It is rejected if even those are more than texts of that language
+need, as measured on a tenth of the training texts that is set aside.
 """
 
 from collections.abc import Iterable, Iterator
@@ -85,8 +86,10 @@ def train_languages(
 ) -> LanguageModels:
     """Learn from the whole ``text`` of every row that has a letter and a non-null ``lang``.
 
-    The models keep at most ``max_grams`` n-grams together, an equal allowance of each language's most frequent. The
-    rejection threshold is set to turn away the share ``false_rejections`` of genuine texts, but lies at least
+    The models keep every character, and of each higher order at most ``max_grams`` n-grams together, an equal
+    allowance of each language's most frequent.
+
+    The rejection threshold is set to turn away the share ``false_rejections`` of genuine texts, but lies at least
     ``margin`` bits above a language's median, which matters where there are too few texts to see so rare a case.
     """
     known = labelled.selectExpr("string(lang) AS lang", "text").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
@@ -95,9 +98,16 @@ def train_languages(
     with Steps(labelled.sparkSession, "languages") as steps:
         columns = "lang string, aside boolean, gram binary, count long"
         counted = map_batches(known, partial(_count, order=order), columns)
-        grams = _most_frequent(steps.keep(counted.groupBy("lang", "aside", "gram").agg(*sums("count"))), max_grams)
-        languages = sorted(pc.unique(grams["lang"]).to_pylist())
-        levels = [_kneser_ney(grams.filter(pc.field("lang") == language), order) for language in languages]
+        counted = steps.keep(counted.groupBy("lang", "aside", "gram").agg(*sums("count")))
+        # A language whose texts were all set aside learns from those.
+        sides = counted.groupBy("lang").agg(*named(aside="min(aside)")).take(MAX_LANGUAGES + 1)
+        if len(sides) > MAX_LANGUAGES:
+            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+        languages = sorted(language for language, _ in sides)
+        learning = ~F.col("aside") | F.col("lang").isin([language for language, aside in sides if aside])
+        counts = _all_orders(counted.where(learning), order)
+        grams = _kneser_ney(counts, _most_frequent(counts, max_grams // max(len(languages), 1))).toArrow()
+        levels = [_levels(grams.filter(pc.field("lang") == language), order) for language in languages]
         models = LanguageModels(order, languages, levels, usual=[0.0] * len(languages), tolerance=np.inf)
 
         trials = _guessed(known.where("aside"), models, "text")
@@ -138,38 +148,48 @@ def _judged(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return rows.withColumns({"name": _of_language(models.languages, "string"), "accepted": accepted})
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> pa.Table:
-    """Each language's allowance of n-grams, cut off by a histogram of their counts.
+def _all_orders(counted: DataFrame, order: int) -> DataFrame:
+    """The ``count`` of n-grams of every ``length``. Below the top, one counts once per character seen before it."""
+    lengths = counted.selectExpr("*", f"explode(sequence(1, {order})) AS length")
+    # A character takes four bytes.
+    longer = lengths.where(f"length < {order}").selectExpr("lang", "length", "substring(gram, -4 * length - 4) AS gram")
+    lower = longer.distinct().groupBy("lang", "length", *named(gram="substring(gram, 5)")).count()
+    counts = lower.unionByName(lengths.where(f"length = {order}").select(*lower.columns))
+    return with_columns(counts, context="substring(gram, 1, 4 * length - 4)")
+
+
+def _most_frequent(counts: DataFrame, allowance: int) -> DataFrame:
+    """All characters, and each language's ``allowance`` of every higher order, cut off by a histogram of the counts.
 
-    A language whose texts were all set aside learns from those. N-grams of about the same count are ranked by hash.
+    N-grams of about the same count are ranked by hash.
     """
-    languages = counts.groupBy("lang").agg(*named(aside="min(aside)"))
-    if (language_count := languages.count()) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     ranked = with_columns(counts, band="int(log2(count)) * 16 + pmod(hash(gram), 16)")
-    bands = ranked.groupBy("lang", "aside", "band").agg(*named(grams="count(*)")).join(languages, ["lang", "aside"])
-    bands = with_columns(bands, up_to="sum(grams) OVER (PARTITION BY lang ORDER BY band DESC)")
-    kept = bands.where(f"up_to <= {max_grams // max(language_count, 1)}")
-    return look_up(ranked, kept, ["lang", "aside", "band"]).select("lang", "gram", "count").toArrow()
-
-
-def _kneser_ney(counted: pa.Table, order: int) -> list[Level]:
-    """The levels of one language. Below the top, an n-gram counts once for each character seen before it."""
-    counted = counted.sort_by("gram")
-    grams = np.frombuffer(b"".join(counted["gram"].to_pylist()), "<u4").reshape(-1, order).T
-    counts, levels = counted["count"].to_numpy(), []
-    for _ in range(order):
+    bands = ranked.groupBy("lang", "length", "band").agg(*named(grams="count(*)"))
+    bands = with_columns(bands, up_to="sum(grams) OVER (PARTITION BY lang, length ORDER BY band DESC)")
+    return look_up(ranked, bands.where(f"length = 1 OR up_to <= {allowance}"), ["lang", "length", "band"])
+
+
+def _kneser_ney(counts: DataFrame, kept: DataFrame) -> DataFrame:
+    """The discounted ``share`` of each ``kept`` n-gram in its context. Totals and discounts come from all counts."""
+    rare = counts.groupBy("lang", "length").agg(*named(once="count_if(count = 1)", twice="count_if(count = 2)"))
+    discounts = with_columns(rare, discount="IF(once > 0 AND twice > 0, once / (once + 2 * twice), 0.75D)")
+    totals = counts.groupBy("lang", "context").agg(*named(total="sum(count)"))
+    known = look_up(look_up(kept, totals, ["lang", "context"]), discounts, ["lang", "length"])
+    return known.selectExpr("lang", "length", "gram", "(count - discount) / total AS share")
+
+
+def _levels(kept: pa.Table, order: int) -> list[Level]:
+    """The levels of one language. A context leaves to the order below all that its kept n-grams do not take."""
+    levels = []
+    for length in range(1, order + 1):
+        level = kept.filter(pc.field("length") == length).sort_by("gram")
+        grams = np.frombuffer(b"".join(level["gram"].to_pylist()), "<u4").reshape(-1, length).T
         gram, context = _gram_and_context(grams)
-        hashes, example, which = np.unique(gram, return_index=True, return_inverse=True)
-        counts = np.bincount(which, counts)
-        contexts, within = np.unique(context[example], return_inverse=True)
-        once, twice = np.sum(counts == 1), np.sum(counts == 2)
-        discount = once / (once + 2 * twice) if once and twice else 0.75
-        totals = np.bincount(within, counts)
-        shares, rests = (counts - discount) / totals[within], discount * np.bincount(within) / totals
-        levels.append(Level(_hash_array(hashes, shares), _hash_array(contexts, rests)))
-        grams, counts = grams[1:, example], np.ones(len(example))
-    return levels[::-1]
+        hashes, which = np.unique(gram, return_inverse=True)
+        contexts, within = np.unique(context, return_inverse=True)
+        shares, taken = (np.bincount(group, level["share"].to_numpy()) for group in (which, within))
+        levels.append(Level(_hash_array(hashes, shares), _hash_array(contexts, 1 - taken)))
+    return levels
 
 
 def _hash_array(hashes: np.ndarray, values: np.ndarray) -> HashArray:
