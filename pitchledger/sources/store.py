@@ -25,7 +25,7 @@ from pitchledger.distributed.scratch import concurrently
 from pitchledger.sources.filesystem import Folder, NewFolder
 from pitchledger.sources.parquet import read_parquet, write_parquet
 
-# Every change adds a folder, and perhaps a join, to reads. Beyond this many, the latest changes are rewritten as
+# Every change adds a folder, and perhaps a join, to reads. Beyond this many, all the changes are rewritten as
 # one, while the table's first and largest part stays as it is.
 MAX_CHANGES = 12
 
@@ -53,7 +53,6 @@ class Part(NamedTuple):
 
     rows: str | None
     replaces: str | None = None
-    changes: int = 1
 
 
 class Keys(NamedTuple):
@@ -94,7 +93,10 @@ class TableStore:
                 stride //= 2
         state = json.loads(self._folder.read_text(_commit_file(self._commit_no))) if self._commit_no else {}
         self._file_counts: dict[str, int] = state.get("file_counts", {})
-        self._parts = {name: [Part(**part) for part in parts] for name, parts in state.get("tables", {}).items()}
+        self._parts = {
+            name: [Part(part["rows"], part["replaces"]) for part in parts]
+            for name, parts in state.get("tables", {}).items()
+        }
         self.properties: dict[str, Any] = state.get("properties", {})
 
     @contextmanager
@@ -234,11 +236,7 @@ class TableStore:
     def _add_part(self, table: Table, part: Part) -> None:
         first, *changes = *self._parts.get(table.name, []), part
         if len(changes) > MAX_CHANGES:
-            # A part is folded again only with at least as many changes as it holds, so no row is rewritten often.
-            start = len(changes) - 2
-            while start and changes[start - 1].changes <= sum(change.changes for change in changes[start:]):
-                start -= 1
-            changes[start:] = [self._fold(table, changes[start:])]
+            changes = [self._fold(table, changes)]
         self._set_parts(table, [first, *changes])
 
     def _fold(self, table: Table, parts: list[Part]) -> Part:
@@ -246,7 +244,7 @@ class TableStore:
         folder, _ = self._write_rows(table, by_key_range(table, self._read_parts(table, parts)), {})
         replaced = [part.replaces for part in parts if part.replaces]
         keys = self.store_keys(self._scan_keys(table, replaced).distinct()).folder if replaced else None
-        return Part(folder, keys, sum(part.changes for part in parts))
+        return Part(folder, keys)
 
     def _set_parts(self, table: Table, parts: list[Part]) -> None:
         if not self._in_transaction:

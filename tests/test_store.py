@@ -108,6 +108,15 @@ def test_fifty_appends_leave_a_bounded_number_of_folders(store):
     assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) <= MAX_CHANGES + 1
 
 
+def test_a_fold_takes_in_the_one_before_it(store):
+    count = 2 * MAX_CHANGES + 2
+    with store.transaction():
+        for number in range(count):
+            store.append(NOTES, store.spark.range(number, number + 1, numPartitions=1).selectExpr("id", "'' AS text"))
+    assert published(store) == [(number, "") for number in range(count)]
+    assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) == 2
+
+
 def test_a_table_that_lost_a_single_file_is_not_served(store):
     with store.transaction():
         store.overwrite(NOTES, store.spark.range(4, numPartitions=2).selectExpr("id", "'' AS text"))
