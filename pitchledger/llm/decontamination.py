@@ -24,7 +24,7 @@ from pitchledger.llm.documents import KEY, Steps, keyed, once_with_facts, texts,
 MAX_BROADCAST_ENTRIES = 1_500_000
 
 _LETTER = r"\\p{L}\\p{M}\\p{N}"
-# Scripts without spaces: Thai and Lao, Myanmar, Khmer, Tai and Balinese, kana, Han and Yi, Javanese, and their variants.
+# Scripts without spaces: Thai and Lao, Myanmar, Khmer, Tai and Balinese, kana, Han and Yi, Javanese, and variants.
 _UNSPACED = (
     r"\\x{E00}-\\x{EFF}\\x{1000}-\\x{109F}\\x{1780}-\\x{17FF}\\x{1950}-\\x{1B7F}\\x{3005}-\\x{A4CF}"
     r"\\x{A980}-\\x{A9FF}\\x{F900}-\\x{FAFF}\\x{FF66}-\\x{FF9F}\\x{20000}-\\x{3FFFF}"
