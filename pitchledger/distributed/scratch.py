@@ -59,10 +59,14 @@ class Scratch:
 
     def keep_and_measure(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``keep``, and also return the given aggregates of the rows."""
-        path = self._folder.path(unique_name("step"))
+        path = self.new_path()
         measured = write_parquet(rows, path, **measures)
         return read_parquet(self._spark, rows.schema, path), measured
 
+    def new_path(self) -> str:
+        """An unused location inside the folder, for a table with a layout of its own."""
+        return self._folder.path(unique_name("step"))
+
     def __enter__(self) -> Self:
         return self
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,6 +16,17 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(facts.hint("rebalance"), list(keys), how)
 
 
+def join_hot_apart(rows: DataFrame, facts: DataFrame, keys: Sequence[str], hot: str) -> DataFrame:
+    """An inner join with stored ``facts``, one per key, in which the rows of hot keys are not shuffled at all.
+
+    The facts that meet the SQL condition ``hot`` are broadcast, so it must bound their size. ``count > total / n``
+    does, since fewer than n keys can each hold more than an n-th of the rows.
+    """
+    few = facts.where(hot)
+    others = rows.join(F.broadcast(few.select(*keys)), list(keys), "left_anti")
+    return rows.join(F.broadcast(few), list(keys)).unionByName(others.join(facts.where(f"NOT ({hot})"), list(keys)))
+
+
 def last_per(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The greatest row by ``order`` for each ``key``."""
     return first_per(rows, [key], [f"{column} DESC" for column in order], 1).drop("place")
