@@ -10,6 +10,7 @@ from pitchledger.distributed.sizing import spread
 from pitchledger.distributed.skew import first_per
 from pitchledger.functions.expressions import named, stacked
 from pitchledger.session import with_settings
+from pitchledger.sources.buckets import Buckets
 
 # Two numbers that are never null. They tell rows apart even where ids are missing or were given twice.
 KEY = ["doc", "mark"]
@@ -17,6 +18,7 @@ NO_ID = 2**63 - 1
 _KEY_COLUMNS = {"doc": f"coalesce(bigint(doc_id), {NO_ID})", "mark": "xxhash64(doc_id IS NULL, text)"}
 # At most this many rows of two numbers are broadcast, about 40 MB.
 _BITMAP_WORDS = 2**20
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -59,9 +61,16 @@ class Steps(Scratch):
     """Scratch tables whose shuffle files go as soon as they are stored, so that a corpus is on disk only once."""
 
     def keep_and_measure(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-        with with_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        with with_settings(rows.sparkSession, _SHUFFLE_CLEANUP):
             return super().keep_and_measure(rows, **measures)
 
+    def keep_in_buckets(self, rows: DataFrame, buckets: Buckets) -> DataFrame:
+        """Like ``keep``, for rows that are arranged by ``buckets`` and are to be joined on their key."""
+        path = self.new_path()
+        with with_settings(rows.sparkSession, _SHUFFLE_CLEANUP):
+            buckets.append(rows, path)
+        return buckets.read(rows.sparkSession, rows.schema, path)
+
 
 def _bitmap(facts: DataFrame) -> tuple[DataFrame, Column]:
     """The words of a bitmap of the facts' keys, and the join condition under which a row's bit is set in one."""

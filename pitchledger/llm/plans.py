@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.distributed.scratch import scratch_path
 from pitchledger.functions.expressions import named
+from pitchledger.llm.collocations import mine_collocations
 from pitchledger.llm.decontamination import find_contamination
+from pitchledger.llm.digest_index import DigestIndex
 from pitchledger.llm.jaccard_join import jaccard_classes
 from pitchledger.llm.language_id import LanguageModels, identify_languages, train_languages
+from pitchledger.llm.lexical_search import build_index, rank_documents
 from pitchledger.llm.mixing import cyclic_weights, plan_mix
 from pitchledger.llm.phrase_dedup import remove_repeated_phrases
 from pitchledger.llm.pivot_search import quantize, top_inner_products
@@ -115,3 +118,20 @@ def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, what goes and what stays when passages of 50 words from earlier documents are removed."""
     cut = remove_repeated_phrases(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", *named(n_removed=_REMOVED, kept_sha256="sha2(kept, 256)"))
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all documents, and find the fifty that score highest for the terms of each benchmark item."""
+    index = build_index(read_table(spark, folder, "documents"), scratch_path(spark, "lexical-index"))
+    return rank_documents(index, read_table(spark, folder, "benchmark"), k=50)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, among those that occur 100 times or more."""
+    return mine_collocations(read_table(spark, folder, "documents"), min_count=100, max_words=5, top=2_000)
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Add all documents to a new digest index, and tell for each which document with the same text stays."""
+    index = DigestIndex(spark, scratch_path(spark, "digest-index"))
+    return index.add(read_table(spark, folder, "documents"), batch="documents").drop("first_batch")
