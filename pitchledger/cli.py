@@ -12,16 +12,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from pitchledger import __version__, schemas
-from pitchledger.jobs import questions, status
+from pitchledger.jobs import catalog, questions, status
 from pitchledger.jobs.archive import OldDeliveryError, archive_files, restore_files
-from pitchledger.jobs.audit import AuditError, audit_metrics, audit_warehouse
+from pitchledger.jobs.audit import AuditError, audit_contents, audit_metrics, audit_warehouse
+from pitchledger.jobs.bucketing import bucket_matches
 from pitchledger.jobs.compaction import compact
+from pitchledger.jobs.extracts import PLAYER_DIRECTORY, publish_player_directory
 from pitchledger.jobs.load import FailedFilesError, preview_load, run_load
 from pitchledger.jobs.merge import delete_vanished_matches, upsert_matches
 from pitchledger.jobs.metrics import Metrics, rebuild_metrics, refresh_metrics
 from pitchledger.jobs.publishing import publish_season_changes
 from pitchledger.jobs.purge import purge
 from pitchledger.jobs.repair import repair_tables
+from pitchledger.jobs.rereading import backfill_fields, heal_matches
+from pitchledger.operators.directory import find_players
+from pitchledger.operators.extra_fields import BadFieldError, ExtraField
 from pitchledger.session import build_session
 from pitchledger.sources import exports
 from pitchledger.sources.folders import BadBatchError, FolderLanding
@@ -33,6 +38,7 @@ _WRITERS = {"csv": exports.write_csv, "json": exports.write_json}
 _REFUSALS = (
     AnalysisException,
     BadBatchError,
+    BadFieldError,
     DamagedTableError,
     EmptyWarehouseError,
     FileNotFoundError,
@@ -106,7 +112,7 @@ def _ask(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run Spark SQL over matches, players, events, player_match_stats and player_season_stats."""
+    """Run a Spark SQL query over matches, players, events, player_match_stats and player_season_stats."""
     _emit(questions.run_sql(warehouse, options.statement), options)
 
 
@@ -131,21 +137,60 @@ def _warnings(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _audit(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Check the stored tables and the manifest against each other, or the metrics against a full rebuild."""
-    audit = (audit_metrics if options.metrics else audit_warehouse)(warehouse.spark, warehouse.root)
+    """Check the stored tables against the manifest, their values against its digests, or the metrics."""
+    audit = options.audit(warehouse.spark, warehouse.root)
     _emit(audit.checks, options)
     audit.raise_on_failure()
 
 
+def _heal(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Reload the matches whose stored values were altered from their files, and refresh the player metrics."""
+    healing = heal_matches(_landing(warehouse, options), warehouse)
+    _emit(healing.report.orderBy("outcome", "match_id"), options)
+    if healing.left:
+        raise AuditError(f"{healing.left} altered match(es) could not be reloaded")
+
+
+def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Add columns for new keys of the match files, fill them, and show the matches for which that was not possible."""
+    backfill = backfill_fields(_landing(warehouse, options), warehouse, map(ExtraField.parse, options.field))
+    _emit(backfill.report.where("outcome != 'written'").orderBy("match_id"), options)
+    print(f"backfilled: {backfill.written}, left: {backfill.left}")
+
+
+def _catalog(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Show the saved catalog of each column's type, gaps and range."""
+    if options.update:
+        catalog.update_catalog(warehouse)
+    _emit(catalog.read_catalog(warehouse.spark, warehouse.root).orderBy("table_name", "column_no"), options)
+
+
+def _players(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Look a player up by any spelling of a name."""
+    if options.update or not warehouse.has(PLAYER_DIRECTORY):
+        warehouse.require_matches()
+        publish_player_directory(warehouse, *warehouse.match_tables[:2])
+    _emit(find_players(warehouse.read(PLAYER_DIRECTORY), options.name), options)
+
+
+def _bucket(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rewrite the match tables in buckets, so that metric rebuilds shuffle none of them."""
+    warehouse.require_matches()
+    print(f"buckets: {bucket_matches(warehouse, options.buckets)}")
+
+
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Copy the match tables into plain Parquet folders by competition and season."""
-    _emit(compact(warehouse.match_tables, options.target).orderBy("table_name", "competition", "season"), options)
+    layout = compact(warehouse.wide_match_tables, options.target)
+    _emit(layout.orderBy("table_name", "competition", "season"), options)
 
 
 def _tidy(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rewrite the tables without their replaced rows, and list the folders of earlier runs that may then be removed."""
-    for folder in purge(warehouse):
+    purged = purge(warehouse)
+    for folder in purged.spare_folders:
         print(folder)
+    print(purged, file=sys.stderr)
 
 
 def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -204,7 +249,11 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command(_load, has_result=False)
     archive, restore = (command(handler, has_result=False, store="archive") for handler in (_archive, _restore))
-    for scanning in (load, command(_preview), archive):
+    backfill = command(_backfill)
+    backfill.add_argument(
+        "--field", action="append", default=[], metavar="TABLE.COLUMN:TYPE[=PATH]", help="a column to add; repeatable"
+    )
+    for scanning in (load, command(_preview), command(_heal), backfill, archive):
         scanning.add_argument("folders", nargs="+", help="a landing folder, then the batches in it; later ones win")
         scanning.add_argument("--separate", action="store_true", help="all folders are batches, wherever they lie")
         scanning.add_argument("--inventory", help="a Parquet table of each file's source_path, to save listing them")
@@ -227,7 +276,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_sql).add_argument("statement")
     command(_compact).add_argument("target", help="a new folder for the copy")
-    command(_audit).add_argument("--metrics", action="store_true", help="check the two metric tables instead")
+    command(_bucket, has_result=False).add_argument("--buckets", type=int, help="by default chosen from the size")
+    audits = command(_audit).add_mutually_exclusive_group()
+    for name, check in (("contents", audit_contents), ("metrics", audit_metrics)):
+        chosen = {"dest": "audit", "action": "store_const", "const": check, "default": audit_warehouse}
+        audits.add_argument(f"--{name}", **chosen, help=f"check the {name} instead")
+    players = command(_players)
+    players.add_argument("name")
+    for saved in (command(_catalog), players):
+        saved.add_argument("--update", action="store_true", help="bring the saved table up to date first")
     for handler in (_status, _runs, _failures, _warnings):
         command(handler)
     for handler in (_metrics, _repair, _tidy):

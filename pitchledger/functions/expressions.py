@@ -17,7 +17,7 @@ def literals(**values: object) -> list[Column]:
     return [F.lit(value).alias(name) for name, value in values.items()]
 
 
-def with_columns(rows: DataFrame, **expressions: str) -> DataFrame:
+def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace one column per keyword. Every expression sees the columns as they were before."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 

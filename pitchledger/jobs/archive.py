@@ -14,7 +14,7 @@ from pitchledger.schemas import BINARY, INT, LONG, STRING, struct
 from pitchledger.sources.folders import FolderLanding, write_files
 from pitchledger.sources.store import Table, TableStore
 
-CONTENTS = Table("contents", struct(sha256=STRING, size_bytes=LONG, archived_in=INT, content=BINARY))
+CONTENTS = Table("contents", struct(sha256=STRING, size_bytes=LONG, archived_in=INT, content=BINARY), bulky=True)
 SPELLS = Table(
     "spells", struct(path=STRING, from_delivery=INT, until_delivery=INT, sha256=STRING), ("path", "from_delivery")
 )

@@ -9,6 +9,7 @@ from pitchledger.distributed.scratch import Scratch
 from pitchledger.functions.expressions import stacked
 from pitchledger.operators.audits import invariant_checks
 from pitchledger.operators.differences import difference_counts
+from pitchledger.operators.digests import ALTERATIONS, altered_matches
 from pitchledger.operators.metrics import player_match_stats, player_season_stats
 from pitchledger.sources.warehouse import (
     LOAD_TABLES,
@@ -28,7 +29,7 @@ class AuditError(RuntimeError):
 
 @dataclass(frozen=True)
 class Audit:
-    """``checks`` has one row per invariant, and ``failed`` names those that do not hold."""
+    """``checks`` has the findings, and ``failed`` names the invariants that do not hold."""
 
     checks: DataFrame
     failed: tuple[str, ...]
@@ -48,7 +49,8 @@ def audit_warehouse(spark: SparkSession, root: str) -> Audit:
     A table that has lost files is checked by what is left, and fails the audit as ``lost_<table>``.
     """
     warehouse = Warehouse(spark, root)
-    verdicts = invariant_checks(warehouse.salvaged_match_tables, warehouse.manifest).toArrow().sort_by("check_name")
+    tables = warehouse.salvaged_match_tables.core()
+    verdicts = invariant_checks(tables, warehouse.manifest).toArrow().sort_by("check_name")
     failed = tuple(check["check_name"] for check in verdicts.to_pylist() if not check["passed"])
     failed += tuple(f"lost_{t.name}" for t in (*MATCH_TABLES, *METRIC_TABLES, *LOAD_TABLES) if warehouse.is_damaged(t))
     if failed:
@@ -56,6 +58,16 @@ def audit_warehouse(spark: SparkSession, root: str) -> Audit:
     return Audit(spark.createDataFrame(verdicts), failed)
 
 
+def audit_contents(spark: SparkSession, root: str) -> Audit:
+    """List every match at ``root`` whose stored values differ from those written, with the tables affected."""
+    warehouse = Warehouse(spark, root)
+    altered = altered_matches(warehouse.salvaged_match_tables, warehouse.manifest)
+    findings, found = Scratch(spark, "altered").keep_and_measure(
+        altered.select("match_id", "source_path", *ALTERATIONS), **{name: f"any({name})" for name in ALTERATIONS}
+    )
+    return Audit(findings, tuple(filter(found.get, ALTERATIONS)))
+
+
 def audit_metrics(spark: SparkSession, root: str) -> Audit:
     """Compare both metric tables at ``root`` with a full rebuild. One that is missing or has lost files fails."""
     warehouse = Warehouse(spark, root)

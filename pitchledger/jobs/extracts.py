@@ -1,8 +1,10 @@
-"""Small tables for dashboards, so that they never scan events. Each write replaces the earlier extract."""
+"""Small tables for dashboards and web sites, so that they never scan events. Each write replaces the earlier one."""
 
 from pyspark.sql import DataFrame
 
+from pitchledger.distributed.scratch import Scratch
 from pitchledger.operators.competitions import dashboard_rollup
+from pitchledger.operators.directory import player_directory
 from pitchledger.operators.sketches import monthly_player_sketches
 from pitchledger.schemas import BINARY, DOUBLE, LONG, STRING, struct
 from pitchledger.sources.store import Table, TableStore
@@ -26,6 +28,21 @@ DASHBOARD = Table(
 PLAYER_SKETCHES = Table(
     "player_sketches", struct(competition=STRING, season=STRING, match_month=STRING, n_events=LONG, sketch=BINARY)
 )
+PLAYER_DIRECTORY = Table(
+    "player_directory",
+    struct(
+        player_id=LONG,
+        name=STRING,
+        search_key=STRING,
+        matches=LONG,
+        first_date=STRING,
+        last_date=STRING,
+        current_name=STRING,
+        current_team_id=LONG,
+        namesakes=LONG,
+    ),
+    order=("search_key", "player_id"),
+)
 
 
 def publish_dashboard(store: TableStore, match_stats: DataFrame) -> DataFrame:
@@ -38,3 +55,10 @@ def publish_player_sketches(store: TableStore, headers: DataFrame, events: DataF
     """Write one sketch of active players per competition, season and month, and return the stored table."""
     with store.transaction():
         return store.overwrite(PLAYER_SKETCHES, monthly_player_sketches(headers, events)).rows
+
+
+def publish_player_directory(store: TableStore, headers: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Write every player's names in ranges of search keys, so that a lookup reads little, and return the table."""
+    with Scratch(store.spark, "directory") as scratch, store.transaction():
+        ranged = player_directory(headers, rosters, scratch).repartitionByRange(*PLAYER_DIRECTORY.order)
+        return store.overwrite(PLAYER_DIRECTORY, ranged).rows

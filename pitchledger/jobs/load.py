@@ -2,6 +2,7 @@
 
 A load is incremental (only new or changed matches are validated and written), idempotent (a rerun on the same
 bytes writes no match data) and forgiving (a bad file is reported, and its match keeps its last good version).
+It also reloads a match whose stored rows no longer have the digests that the manifest recorded for them.
 Match tables and manifest are published together, so a load that is stopped anywhere can simply be run again.
 """
 
@@ -14,16 +15,24 @@ from pyspark.sql import DataFrame
 
 from pitchledger.distributed.scratch import Counted, Scratch, concurrently
 from pitchledger.distributed.sizing import covering_ranges
-from pitchledger.functions.expressions import literals, record, with_columns
+from pitchledger.functions.expressions import literals, record, stacked, with_columns
 from pitchledger.jobs.metrics import Metrics, refresh_metrics
-from pitchledger.operators.audits import stored_row_counts
-from pitchledger.operators.changes import IS_FAILURE, classify_files, file_report, surviving_records
+from pitchledger.operators.changes import (
+    IS_FAILURE,
+    RECORD_IS_OUTDATED,
+    classify_files,
+    file_report,
+    stored_state,
+    surviving_records,
+)
+from pitchledger.operators.digests import match_digests
+from pitchledger.operators.documents import parsing
+from pitchledger.operators.extra_fields import ExtraField, with_extra_fields
 from pitchledger.operators.flatten import flatten
 from pitchledger.operators.quality import match_warnings
 from pitchledger.operators.validation import validate
 from pitchledger.sources.dataset import MatchTables
 from pitchledger.sources.landing import Landing
-from pitchledger.sources.store import Keys
 from pitchledger.sources.warehouse import FILE_REPORTS, WARNINGS, MatchChange, Warehouse
 
 log = logging.getLogger(__name__)
@@ -82,7 +91,7 @@ def run_load(
     ``only_matches``, with a landing that lists just the files that claim them. Any other load also repairs tables
     that have lost files.
     """
-    with Scratch(warehouse.spark, "load") as scratch, warehouse.transaction():
+    with parsing(warehouse.spark), Scratch(warehouse.spark, "load") as scratch, warehouse.transaction():
         if full_refresh:
             warehouse.forget_matches()
         if full_refresh or not warehouse.has_usable_manifest():
@@ -90,11 +99,11 @@ def run_load(
         if only_matches is None:
             warehouse.write_off_losses()
         run = Run(warehouse.run_count + 1, delivery, datetime.now(UTC).replace(microsecond=0))
-        scope = None if only_matches is None else warehouse.store_keys(only_matches)
-        changes = _find_changes(landing, warehouse, warehouse.match_tables, scope, scratch)
+        scope = None if only_matches is None else scratch.keep(only_matches)
+        changes = _find_changes(landing, warehouse, warehouse.wide_match_tables, scope, scratch)
         match_change, summary = concurrently(
             warehouse.spark,
-            partial(_store_changes, changes, warehouse, run, scope),
+            partial(_store_changes, changes, warehouse, run),
             partial(_report_changes, changes, warehouse, run),
         )
     refresh_metrics(warehouse, metrics, match_change)
@@ -105,7 +114,8 @@ def run_load(
 def preview_load(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """The report per file that a load would now give, without changing the warehouse."""
     scratch = Scratch(warehouse.spark, "load-preview")
-    changes = _find_changes(landing, warehouse, warehouse.salvaged_match_tables, None, scratch)
+    with parsing(warehouse.spark):
+        changes = _find_changes(landing, warehouse, warehouse.salvaged_match_tables, None, scratch)
     return file_report(changes.files, changes.checked, changes.removed.rows)
 
 
@@ -117,33 +127,35 @@ class _Changes:
     checked: DataFrame
     accepted: Counted
     removed: Counted
+    outdated_records: int
 
 
 def _find_changes(
-    landing: Landing, warehouse: Warehouse, stored: MatchTables, scope: Keys | None, scratch: Scratch
+    landing: Landing, warehouse: Warehouse, stored: MatchTables, scope: DataFrame | None, scratch: Scratch
 ) -> _Changes:
-    manifest, stored_counts = warehouse.manifest, stored_row_counts(stored)
+    manifest, digests = warehouse.manifest, match_digests(stored)
     if scope is not None:
-        nearby = covering_ranges(scope.rows, "match_id")
-        manifest, stored_counts = (
-            rows.where(nearby).join(scope.rows, "match_id", "left_semi") for rows in (manifest, stored_counts)
-        )
+        nearby = covering_ranges(scope, "match_id")
+        manifest, digests = (rows.where(nearby).join(scope, "match_id", "left_semi") for rows in (manifest, digests))
     files, counts = scratch.keep_and_measure(
-        classify_files(landing.claims(manifest, scratch), manifest, stored_counts),
+        classify_files(landing.claims(manifest, scratch), manifest, digests),
         pending="count_if(status = 'pending')",
         unclaimed="count_if(status = 'unclaimed')",
+        outdated_records=f"count_if({RECORD_IS_OUTDATED})",
     )
     pending = Counted(files.where("status = 'pending'"), counts["pending"])
     unclaimed = Counted(files.where("status = 'unclaimed'").select("match_id", "path"), counts["unclaimed"])
     (checked, accepted), removed = concurrently(
         warehouse.spark,
-        partial(_check_owners, pending, landing, scratch),
+        partial(_check_owners, pending, landing, warehouse.extra_fields, scratch),
         partial(_confirm_removals, unclaimed, landing, scratch),
     )
-    return _Changes(files, checked, accepted, removed)
+    return _Changes(files, checked, accepted, removed, counts["outdated_records"])
 
 
-def _check_owners(pending: Counted, landing: Landing, scratch: Scratch) -> tuple[DataFrame, Counted]:
+def _check_owners(
+    pending: Counted, landing: Landing, fields: list[ExtraField], scratch: Scratch
+) -> tuple[DataFrame, Counted]:
     """Validate the pending owners, and return all of them and the valid ones.
 
     A file that was rewritten since it was scanned may now be another match, so it fails until the next run.
@@ -151,7 +163,7 @@ def _check_owners(pending: Counted, landing: Landing, scratch: Scratch) -> tuple
     files = landing.fetch(pending.rows.drop("record", "status").withColumnRenamed("match_id", "claim"), pending.size)
     rewritten = record(code="'changed_during_load'", location="'$'", message="'the file changed while it was loaded'")
     fault = f"IF(sha2(content, 256) = sha256, fault, {rewritten})"
-    checked = with_columns(validate(files), fault=fault).drop("content")
+    checked = with_extra_fields(with_columns(validate(files), fault=fault), fields).drop("content")
     if not pending.size:
         return checked.limit(0), Counted(checked.limit(0), 0)
     checked, measured = scratch.keep_and_measure(checked, valid="count_if(fault IS NULL)")
@@ -165,22 +177,25 @@ def _confirm_removals(unclaimed: Counted, landing: Landing, scratch: Scratch) ->
     return scratch.keep_and_count(landing.missing(unclaimed.rows))
 
 
-def _store_changes(changes: _Changes, warehouse: Warehouse, run: Run, scope: Keys | None) -> MatchChange | None:
-    """Write the match data and, after it, the manifest."""
+def _store_changes(changes: _Changes, warehouse: Warehouse, run: Run) -> MatchChange | None:
+    """Write the match data and, after it, the manifest records of the matches for which any has changed."""
     accepted, removed = changes.accepted, changes.removed
     match_change = None
     if accepted.size or removed.size:
         outdated = accepted.rows.where("has_rows").select("match_id").union(removed.rows.select("match_id"))
         match_change = warehouse.replace_matches(outdated, flatten(accepted.rows) if accepted.size else None)
-    records = accepted.rows.selectExpr(
-        "path AS source_path",
-        "sha256",
-        "match_id",
-        "size(events.event_id) AS n_events",
-        "size(players.player_id) AS n_players",
-    ).select("*", *literals(is_owner=True, ingested_in=run.delivery, ingested_at=run.run_at))
+    is_first = not warehouse.has_usable_manifest()
+    if not (is_first or match_change or changes.outdated_records):
+        return None
+
     changed = accepted.rows.select("match_id").union(removed.rows.select("match_id"))
-    warehouse.save_manifest(surviving_records(changes.files, changed).unionByName(records), scope)
+    records = [surviving_records(changes.files, changed)]
+    if accepted.size:
+        owners = accepted.rows.selectExpr("path AS source_path", "sha256", "match_id")
+        owners = owners.select("*", *literals(is_owner=True, ingested_in=run.delivery, ingested_at=run.run_at))
+        records.append(owners.join(stored_state(match_change.added, len(warehouse.extra_fields)), "match_id"))
+    touched = changed.union(changes.files.where(RECORD_IS_OUTDATED).select("match_id"))
+    warehouse.save_manifest(stacked(records), None if is_first else touched)
     return match_change
 
 

@@ -5,8 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from pitchledger.distributed.scratch import Scratch, concurrently
-from pitchledger.functions.expressions import named, record, with_columns
-from pitchledger.operators.changes import vanished_matches
+from pitchledger.operators.changes import restated_records, stored_state, vanished_matches
 from pitchledger.operators.corrections import latest_exports
 from pitchledger.operators.flatten import flatten
 from pitchledger.sources.warehouse import EXPORTS_IN_FORCE, MANIFEST, MatchChange, Warehouse
@@ -22,18 +21,18 @@ def upsert_matches(warehouse: Warehouse, exports: DataFrame) -> MatchChange | No
 def put_in_force(warehouse: Warehouse, exports: DataFrame) -> MatchChange:
     """Store one export per match, and record it in the same transaction.
 
-    The manifest takes over the export's row counts, so a load does not mistake it for damage. It therefore stays
-    until the match's file changes or goes.
+    The manifest takes over the export's counts and digests, so a load does not mistake it for damage. It therefore
+    stays until the match's file changes or goes. Exports have no extra fields.
     """
-    sizes = {"n_events": "size(events.event_id)", "n_players": "size(players.player_id)"}
     with warehouse.transaction():
-        recording = [partial(warehouse.upsert, EXPORTS_IN_FORCE, exports)]
+        change, _ = concurrently(
+            warehouse.spark,
+            partial(warehouse.replace_matches, exports, flatten(exports)),
+            partial(warehouse.upsert, EXPORTS_IN_FORCE, exports),
+        )
         if warehouse.has_usable_manifest():
-            records = warehouse.manifest.join(exports.select("match_id", *named(merged=record(**sizes))), "match_id")
-            recounted = with_columns(records, **{size: f"IF(is_owner, merged.{size}, {size})" for size in sizes})
-            recording.append(partial(warehouse.upsert, MANIFEST, recounted))
-        replacing = partial(warehouse.replace_matches, exports, flatten(exports))
-        return concurrently(warehouse.spark, replacing, *recording)[0]
+            warehouse.upsert(MANIFEST, restated_records(warehouse.manifest, stored_state(change.added, extra_fields=0)))
+        return change
 
 
 def delete_vanished_matches(warehouse: Warehouse, listing: DataFrame) -> MatchChange | None:

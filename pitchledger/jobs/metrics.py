@@ -6,9 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from pitchledger.distributed.scratch import concurrently
+from pitchledger.distributed.sizing import estimated_bytes
 from pitchledger.functions.expressions import stacked
 from pitchledger.operators.metrics import PLAYER_SEASON, player_match_stats, player_season_stats, roster_entries
+from pitchledger.session import with_settings
+from pitchledger.sources.buckets import CO_LOCATED
 from pitchledger.sources.warehouse import (
+    METRIC_FOLDERS,
     METRIC_TABLES,
     PLAYER_MATCH_STATS,
     PLAYER_SEASON_STATS,
@@ -16,8 +20,13 @@ from pitchledger.sources.warehouse import (
     Warehouse,
 )
 
+# A season of a large warehouse is split further, into a group of competitions for every so many bytes of rosters.
+ROSTER_BYTES_PER_GROUP = 64 * 2**20
+MAX_COMPETITION_GROUPS = 128
+
 # The revision of the match tables that the metric tables reflect.
 _REFLECTED = "metrics_revision"
+_BY_MATCH = (PLAYER_MATCH_STATS, METRIC_FOLDERS)
 
 
 class Metrics(StrEnum):
@@ -37,7 +46,7 @@ def refresh_metrics(
     """
     if policy == Metrics.SKIP:
         return False
-    usable = policy != Metrics.FORCE and all(map(warehouse.is_intact, METRIC_TABLES))
+    usable = policy != Metrics.FORCE and all(map(warehouse.is_intact, (*METRIC_TABLES, METRIC_FOLDERS)))
     reflected = warehouse.properties.get(_REFLECTED) if usable else None
     if reflected == warehouse.revision:
         return False
@@ -49,9 +58,22 @@ def refresh_metrics(
 
 
 def rebuild_metrics(warehouse: Warehouse) -> dict[str, int]:
-    """Recompute both metric tables from the match tables, replace them together, and return their row counts."""
+    """Recompute both metric tables from the match tables, replace them together, and return their row counts.
+
+    Matches that lie in buckets get their metrics without any shuffle, however large the tables are.
+    """
     with warehouse.transaction():
-        per_match = warehouse.overwrite(PLAYER_MATCH_STATS, player_match_stats(*warehouse.match_tables), n="count(*)")
+        slices = warehouse.match_slices
+        groups = sum(estimated_bytes(tables.rosters) for tables in slices) // ROSTER_BYTES_PER_GROUP
+        warehouse.properties["competition_groups"] = min(groups + 1, MAX_COMPETITION_GROUPS)
+        stats = stacked(player_match_stats(*tables) for tables in slices)
+        folders = warehouse.with_season_folder(stacked(tables.headers for tables in slices))
+        with with_settings(warehouse.spark, CO_LOCATED if warehouse.bucket_count else {}):
+            per_match, _ = concurrently(
+                warehouse.spark,
+                partial(warehouse.overwrite, PLAYER_MATCH_STATS, stats, n="count(*)"),
+                partial(warehouse.overwrite, METRIC_FOLDERS, folders),
+            )
         per_season = warehouse.overwrite(PLAYER_SEASON_STATS, player_season_stats(per_match.rows), n="count(*)")
         warehouse.properties[_REFLECTED] = warehouse.revision
     return {PLAYER_MATCH_STATS.name: per_match.measured["n"], PLAYER_SEASON_STATS.name: per_season.measured["n"]}
@@ -60,26 +82,30 @@ def rebuild_metrics(warehouse: Warehouse) -> dict[str, int]:
 def update_metrics(warehouse: Warehouse, change: MatchChange) -> DataFrame:
     """Apply one change to metric tables that were current before it, and return the player seasons it touched.
 
-    Match metrics come from the change's own rows, so no other stored event is read.
+    Match metrics come from the change's own rows, so no other stored event is read. Of the stored match metrics,
+    only the folders of the seasons that the changed matches leave or join are opened.
     """
-    if warehouse.properties.get(_REFLECTED) != change.revision - 1:
+    if warehouse.properties.get(_REFLECTED) != change.revision - 1 or not warehouse.has(METRIC_FOLDERS):
         raise ValueError("the metric tables were not current before this change; rebuild them instead")
     with warehouse.transaction():
         changed = change.dropped.rows
         if change.added is None:
             new_seasons = []
-            update_matches = partial(warehouse.delete, PLAYER_MATCH_STATS, change.dropped)
+            updates = [partial(warehouse.delete, table, change.dropped) for table in _BY_MATCH]
         else:
+            added = change.added.core()
             # A match whose stored rows were lost is added without being dropped, and may still have metrics.
-            changed = changed.union(change.added.headers.select("match_id"))
-            new_seasons = [roster_entries(change.added.headers, change.added.rosters)]
-            new_stats = player_match_stats(*change.added)
-            update_matches = partial(warehouse.replace, changed, [(PLAYER_MATCH_STATS, new_stats)])
-        former = warehouse.read(PLAYER_MATCH_STATS).join(changed, "match_id", "left_semi")
+            changed = changed.union(added.headers.select("match_id"))
+            new_seasons = [roster_entries(added.headers, added.rosters)]
+            new_rows = (player_match_stats(*added), warehouse.with_season_folder(added.headers))
+            updates = [partial(warehouse.replace, changed, list(zip(_BY_MATCH, new_rows)))]
+        former_folders = warehouse.read(METRIC_FOLDERS).join(changed, "match_id", "left_semi")
+        former = warehouse.match_stats_in(former_folders).join(changed, "match_id", "left_semi")
         seasons = stacked(rows.select(*PLAYER_SEASON) for rows in [former, *new_seasons]).distinct()
-        touched, _ = concurrently(warehouse.spark, partial(warehouse.store_keys, seasons), update_matches)
+        touched, *_ = concurrently(warehouse.spark, partial(warehouse.store_keys, seasons), *updates)
 
-        their_matches = warehouse.read(PLAYER_MATCH_STATS).join(touched.rows, PLAYER_SEASON, "left_semi")
+        their_folders = warehouse.match_stats_in(warehouse.with_season_folder(touched.rows))
+        their_matches = their_folders.join(touched.rows, PLAYER_SEASON, "left_semi")
         warehouse.append(PLAYER_SEASON_STATS, player_season_stats(their_matches), touched)
         warehouse.properties[_REFLECTED] = change.revision
     return touched.rows

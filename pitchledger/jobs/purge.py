@@ -1,20 +1,65 @@
 """Taking replaced and deleted matches off the disk."""
 
+from dataclasses import dataclass
+
+from pitchledger.jobs.bucketing import bucket_matches
+from pitchledger.sources.filesystem import Folder
 from pitchledger.sources.store import by_key_range
-from pitchledger.sources.warehouse import EXPORTS_IN_FORCE, MANIFEST, MATCH_TABLES, METRIC_TABLES, Warehouse
+from pitchledger.sources.warehouse import (
+    EXPORTS_IN_FORCE,
+    MANIFEST,
+    MATCH_TABLES,
+    METRIC_FOLDERS,
+    METRIC_TABLES,
+    Warehouse,
+)
+
+_KEYED_TABLES = (*MATCH_TABLES, *METRIC_TABLES, METRIC_FOLDERS, MANIFEST, EXPORTS_IN_FORCE)
+
+
+@dataclass(frozen=True)
+class Purge:
+    """The bytes that a purge wrote, those that it freed, and those that it left in spare folders of earlier runs."""
+
+    written_bytes: int
+    freed_bytes: int
+    spare_bytes: int
+    spare_folders: list[str]
 
+    def __str__(self) -> str:
+        freed = f"{self.freed_bytes:,} bytes" if self.freed_bytes else "nothing"
+        left = (
+            f"Replaced and deleted rows stay on disk until you remove the {len(self.spare_folders)} spare folder(s)"
+            f" of earlier runs, which hold {self.spare_bytes:,} bytes."
+        )
+        return f"Wrote {self.written_bytes:,} bytes and freed {freed}. {left if self.spare_folders else ''}".strip()
 
-def purge(warehouse: Warehouse) -> list[str]:
-    """Rewrite the tables that hide replaced rows, free what is superseded, and return the folders still to be freed.
+
+def purge(warehouse: Warehouse) -> Purge:
+    """Rewrite the tables that hide replaced rows, free what is superseded, and report what is still to be freed.
 
     The rewritten tables are published before anything is removed, so a purge that is stopped loses no current row.
     The library removes only folders that it wrote itself in the same run, that is, through this ``warehouse``
-    object. A job that loads, merges and purges thus cleans up after itself. Folders of earlier runs are returned for
-    the operator, and attached data is never touched.
+    object. A job that loads, merges and purges thus cleans up after itself. Folders of earlier runs are left to
+    the operator, and until they are removed the warehouse takes more room than before. Attached data is never touched.
+    Bucketed tables stay bucketed.
     """
     warehouse.reload()
-    if untidy := list(filter(warehouse.hides_rows, (*MATCH_TABLES, *METRIC_TABLES, MANIFEST, EXPORTS_IN_FORCE))):
+
+    def on_disk() -> int:
+        return sum(Folder(warehouse.spark, f"{warehouse.root}/{table.name}").size() for table in _KEYED_TABLES)
+
+    def spare() -> dict[str, int]:
+        return {folder: Folder(warehouse.spark, folder).size() for folder in warehouse.unreferenced_folders()}
+
+    before = on_disk()
+    if any(map(warehouse.hides_rows, _KEYED_TABLES)):
         with warehouse.transaction():
+            if warehouse.bucket_count and any(map(warehouse.hides_rows, MATCH_TABLES)):
+                bucket_matches(warehouse, warehouse.bucket_count)
+            untidy = filter(warehouse.hides_rows, _KEYED_TABLES)
             warehouse.rewrite({table: by_key_range(table, warehouse.read(table)) for table in untidy})
+    written, superseded = on_disk() - before, sum(spare().values())
     warehouse.discard_superseded()
-    return warehouse.unreferenced_folders()
+    left = spare()
+    return Purge(written, superseded - sum(left.values()), sum(left.values()), list(left))

@@ -1,11 +1,13 @@
 """Questions to a stored warehouse: the standard ones by name, and any other as Spark SQL."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject, is_instance_of
+from pyspark.errors import ParseException
+from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.operators import competitions, leaderboards, matches
 from pitchledger.sources.store import Table
@@ -14,6 +16,12 @@ from pitchledger.sources.warehouse import EVENTS, MATCH_TABLES, MATCHES, METRIC_
 # A leaderboard is numbered in one task. Longer lists are a matter for SQL.
 MAX_LIMIT = 100_000
 
+# Nodes of Spark's plans that write, change the session or start a program, even in a statement that begins as a query.
+_ACTIONS = [
+    f"org.apache.spark.sql.catalyst.plans.logical.{name}"
+    for name in ("Command", "ParsedStatement", "InsertIntoDir", "ScriptTransformation")
+]
+
 
 class BadRequestError(ValueError):
     """A question that cannot be answered as it was asked."""
@@ -61,16 +69,37 @@ def ask(warehouse: Warehouse, name: str, **parameters: int | None) -> DataFrame:
     warehouse.require_matches()
     if PLAYER_MATCH_STATS in question.tables and not warehouse.has(PLAYER_MATCH_STATS):
         raise BadRequestError(f"{name} needs the player metrics, which have not been built")
-    return question.operator(*map(warehouse.read, question.tables), **arguments)
+    tables = (warehouse.read(table).selectExpr(*table.schema.names) for table in question.tables)
+    return question.operator(*tables, **arguments)
 
 
 def run_sql(warehouse: Warehouse, statement: str, **parameters: Any) -> DataFrame:
-    """Run Spark SQL over the warehouse's views. ``:name`` markers in it take the ``parameters`` as values."""
+    """Run a Spark SQL query over the warehouse's views. ``:name`` markers in it take the ``parameters`` as values."""
+    require_query(warehouse.spark, statement)
     warehouse.require_matches()
     register_views(warehouse)
     return warehouse.spark.sql(statement, args=parameters or None)
 
 
+def require_query(spark: SparkSession, statement: str) -> None:
+    """Refuse any statement but a query, by the plan that Spark's parser makes of it. Nothing is run or looked up.
+
+    This keeps questions from changing data or the session. It is no sandbox: a query may still read other files and
+    call any function that the session has.
+    """
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    plan = parser.parsePlan(statement)
+    try:
+        parser.parseQuery(statement)
+    except ParseException as error:
+        # A whole statement may end in semicolons, which the grammar of a query lacks.
+        if error.getMessageParameters().get("error") != "';'":
+            raise BadRequestError(f"only queries are answered, not {plan.nodeName()}") from None
+    for node in _nodes(plan):
+        if any(is_instance_of(spark.sparkContext._gateway, node, action) for action in _ACTIONS):
+            raise BadRequestError(f"only queries are answered, not {node.nodeName()}")
+
+
 def register_views(warehouse: Warehouse) -> list[str]:
     """Offer each match and metric table that exists as a temporary view, and return the names. Damage is refused."""
     offered = []
@@ -83,6 +112,15 @@ def register_views(warehouse: Warehouse) -> list[str]:
     return offered
 
 
+def _nodes(plan: JavaObject) -> Iterator[JavaObject]:
+    """Every node of a plan, those of its subqueries and common table expressions too."""
+    waiting = [plan]
+    while waiting:
+        yield (node := waiting.pop())
+        for below in (node.children(), node.innerChildren()):
+            waiting.extend(map(below.apply, range(below.size())))
+
+
 def _arguments(name: str, given: dict[str, Any]) -> dict[str, int]:
     for key, value in given.items():
         if key not in PARAMETERS:

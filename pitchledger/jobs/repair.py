@@ -7,13 +7,14 @@ from pitchledger.distributed.scratch import Scratch, concurrently
 from pitchledger.functions.expressions import literals, stacked
 from pitchledger.jobs.audit import AuditError, audit_warehouse
 from pitchledger.jobs.metrics import refresh_metrics
+from pitchledger.operators.extra_fields import pack_extras
 from pitchledger.operators.repairs import judge_events, judge_rosters
 from pitchledger.sources.store import Table
-from pitchledger.sources.warehouse import EVENTS, PLAYERS, Warehouse
+from pitchledger.sources.warehouse import EVENTS, MATCH_TABLES, PLAYERS, Warehouse
 
 REASONS = ("null_required", "no_header", "exact_copy", "id_conflict")
 
-# Each row stands whole in the column that is named after its table.
+# Each row stands whole in the column that is named after its table, with its extra fields as JSON.
 QUARANTINED_ROWS = Table(
     "quarantined_rows",
     schemas.struct(
@@ -22,6 +23,7 @@ QUARANTINED_ROWS = Table(
         reason=schemas.STRING,
         players=schemas.ROSTERS,
         events=schemas.EVENTS,
+        extra_fields=schemas.STRING,
     ),
 )
 
@@ -34,7 +36,7 @@ def repair_tables(warehouse: Warehouse) -> int:
     Tables and quarantine change together. An audit then confirms that no such row is left.
     """
     with Scratch(warehouse.spark, "repair") as scratch, warehouse.transaction():
-        headers, rosters, events = warehouse.match_tables
+        headers, rosters, events = (pack_extras(warehouse.read(t), warehouse.extra_fields_of(t)) for t in MATCH_TABLES)
         judged = {PLAYERS: judge_rosters(headers, rosters), EVENTS: judge_events(headers, events, scratch)}
         faulty = stacked(_quarantined(table, rows) for table, rows in judged.items())
         counts = {table.name: f"count_if(table_name = '{table.name}')" for table in judged}
@@ -52,5 +54,6 @@ def repair_tables(warehouse: Warehouse) -> int:
 
 def _quarantined(table: Table, judged: DataFrame) -> DataFrame:
     whole_row = f"struct({', '.join(table.schema.names)}) AS {table.name}"
-    faulty = judged.where("reason IS NOT NULL").selectExpr("match_id", "reason", whole_row)
+    extras = f"to_json({schemas.EXTRAS})" if schemas.EXTRAS in judged.columns else "string(NULL)"
+    faulty = judged.where("reason IS NOT NULL").selectExpr("match_id", "reason", whole_row, f"{extras} AS extra_fields")
     return faulty.select("*", *literals(table_name=table.name))

@@ -7,12 +7,10 @@ from pitchledger.functions.expressions import named, stacked, sums, with_columns
 from pitchledger.functions.fixed_point import from_exact, from_units, to_units
 from pitchledger.operators.changes import IS_FAILURE
 from pitchledger.sources.warehouse import (
-    EVENTS,
     FILE_REPORTS,
     MATCHES,
     METRIC_TABLES,
     PLAYER_MATCH_STATS,
-    PLAYERS,
     RUNS,
     WARNINGS,
     Warehouse,
@@ -43,13 +41,13 @@ def match_inventory(warehouse: Warehouse) -> DataFrame:
 
     The totals are counted from the tables, not taken from the manifest.
     """
-    headers = warehouse.read(MATCHES)
+    headers, rosters, events = warehouse.match_tables
     counts = ("n_headers", "n_players", "minutes", "n_events")
     rows = stacked(
         [
             headers.selectExpr("match_id", "1L AS n_headers"),
-            warehouse.read(PLAYERS).selectExpr("match_id", "1L AS n_players", "minutes"),
-            warehouse.read(EVENTS).selectExpr("match_id", "1L AS n_events", "type", "xg"),
+            rosters.selectExpr("match_id", "1L AS n_players", "minutes"),
+            events.selectExpr("match_id", "1L AS n_events", "type", "xg"),
         ]
     )
     totals = rows.where("match_id IS NOT NULL").groupBy("match_id").agg(*sums(*counts), *named(xg=EVENT_TOTALS["xg"]))

@@ -3,18 +3,28 @@
 from pyspark.sql import DataFrame
 
 from pitchledger.distributed.skew import look_up
-from pitchledger.functions.expressions import named, stacked, with_columns
+from pitchledger.functions.expressions import literals, named, stacked, with_columns
+from pitchledger.operators.digests import DIGESTS, match_digests
 from pitchledger.operators.ownership import owners
+from pitchledger.sources.dataset import MatchTables
 
 IS_FAILURE = "status IN ('unreadable', 'invalid')"
+# Holds for a classified file whose record as a shadowed file must be added, corrected or dropped.
+RECORD_IS_OUTDATED = """
+    record.is_owner IS NOT TRUE AND IF(status <=> 'shadowed', NOT sha256 <=> record.sha256, record IS NOT NULL)
+"""
 
+_STORED_STATE = ("n_events", "n_players", *DIGESTS, "extra_fields")
 
-def classify_files(claims: DataFrame, manifest: DataFrame, stored_counts: DataFrame) -> DataFrame:
+
+def classify_files(claims: DataFrame, manifest: DataFrame, stored: DataFrame) -> DataFrame:
     """Pair scanned files with their manifest ``record`` by ``path`` and ``match_id``, and give each a ``status``.
 
+    ``stored`` has the ``match_digests`` of the stored tables. A record without digests is checked by its counts alone.
+
     - ``unreadable``: the file claims no match.
     - ``shadowed``: another file owns its match.
-    - ``unchanged``: its match is stored from this path and these bytes, and the rows are all still there.
+    - ``unchanged``: its match is stored from this path and these bytes, and its rows are all as they were written.
     - ``pending``: any other owner. It has to be validated and, if it passes, stored.
     - ``unclaimed``: a match was stored from here, and no scanned file claims it any more.
     - null: any other record without a scanned file.
@@ -22,18 +32,19 @@ def classify_files(claims: DataFrame, manifest: DataFrame, stored_counts: DataFr
     scanned = with_columns(claims.withColumnRenamed("claim", "match_id"), scanned="true")
     recorded = manifest.selectExpr("source_path AS path", "match_id", "struct(* EXCEPT (source_path)) AS record")
     claimed = owners(claims).selectExpr("claim AS match_id", "path AS owner_path")
-    status = """
+    altered = " OR ".join(f"{digest} != record.{digest}" for digest in DIGESTS)
+    status = f"""
         CASE WHEN scanned IS NULL THEN IF(record.is_owner AND owner_path IS NULL, 'unclaimed', NULL)
              WHEN match_id IS NULL THEN 'unreadable'
              WHEN path != owner_path THEN 'shadowed'
-             WHEN record.is_owner AND sha256 = record.sha256
+             WHEN record.is_owner AND sha256 = record.sha256 AND ({altered}) IS NOT TRUE
                   AND n_headers = 1 AND n_players = record.n_players AND n_events = record.n_events THEN 'unchanged'
              ELSE 'pending'
         END
     """
     paired = scanned.join(recorded, ["path", "match_id"], "full")
     return (
-        look_up(paired, claimed.join(stored_counts, "match_id", "left"), ["match_id"], "left")
+        look_up(paired, claimed.join(stored, "match_id", "left"), ["match_id"], "left")
         .select(*paired.columns, *named(has_rows="n_headers IS NOT NULL", status=status))
         .drop("scanned")
     )
@@ -74,10 +85,22 @@ def surviving_records(files: DataFrame, changed_matches: DataFrame) -> DataFrame
             "coalesce(record.n_players, 0) AS n_players",
             "record.ingested_in",
             "record.ingested_at",
+            *(f"IF({still_stored}, record.{name}, NULL) AS {name}" for name in (*DIGESTS, "extra_fields")),
         )
     )
 
 
+def stored_state(written: MatchTables, extra_fields: int) -> DataFrame:
+    """What the manifest records about the rows of each match that was just written."""
+    return match_digests(written).select("*", *literals(extra_fields=extra_fields)).select("match_id", *_STORED_STATE)
+
+
+def restated_records(manifest: DataFrame, state: DataFrame) -> DataFrame:
+    """All records of the matches that have a new ``stored_state`` without a load. Their owners take it over."""
+    records = manifest.join(state.selectExpr("match_id", "struct(*) AS state"), "match_id")
+    return with_columns(records, **{name: f"IF(is_owner, state.{name}, {name})" for name in _STORED_STATE})
+
+
 def vanished_matches(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     """Owned matches none of whose recorded files, owner or shadowed, is in a listing of the storage."""
     return (

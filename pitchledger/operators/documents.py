@@ -2,16 +2,21 @@
 
 Spark's parsers stop after the first value and ignore what follows. To notice trailing text, the content is
 parsed as the middle element of a list, between two seals made from its own hash, which it cannot contain.
-Of repeated keys the last counts. Variants need a session setting for that, which is switched on here.
+Of repeated keys the last counts. Variants need a session setting for that when a plan runs, so it is switched on
+here. Jobs that run their plans themselves do so inside ``parsing``, which puts the caller's setting back.
 """
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitchledger.functions.checks import kind
 from pitchledger.functions.expressions import computed_once, with_columns
 from pitchledger.schemas import VARIANT, struct
+from pitchledger.session import with_settings
 
+_LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 _SEAL = "xxhash64(content)"
 _SEALED = f"""
     concat('{{"list":[{{"seal":', {_SEAL}, '}},', try_validate_utf8(string(content)), ',{{"seal":', {_SEAL}, '}}]}}')
@@ -19,6 +24,11 @@ _SEALED = f"""
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
 
+def parsing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A ``with`` block in which documents can be parsed, and after which the session is as it was."""
+    return with_settings(spark, {_LAST_KEY_WINS: "true"})
+
+
 def with_typed_document(files: DataFrame, name: str, schema: StructType) -> DataFrame:
     """Add ``content`` as a struct; null unless it is an object whose values all fit ``schema``.
 
@@ -68,5 +78,5 @@ def fingerprint(files: DataFrame) -> DataFrame:
 
 
 def _last_key_wins(files: DataFrame) -> DataFrame:
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    files.sparkSession.conf.set(_LAST_KEY_WINS, "true")
     return files

@@ -24,6 +24,7 @@ def match_headers(matches: DataFrame) -> DataFrame:
         "score.home AS score_home",
         "score.away AS score_away",
         "coalesce(corrected, false) AS corrected",
+        *{schemas.EXTRAS}.intersection(matches.columns),
     )
 
 

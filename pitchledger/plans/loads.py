@@ -5,11 +5,13 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.distributed.scratch import scratch_path
-from pitchledger.functions.expressions import stacked
+from pitchledger.functions.expressions import named, stacked
 from pitchledger.jobs import status
 from pitchledger.jobs.audit import audit_warehouse
 from pitchledger.jobs.load import LoadSummary, preview_load, run_load
 from pitchledger.jobs.publishing import SEASON_CHANGES, publish_season_changes
+from pitchledger.jobs.rereading import backfill_fields
+from pitchledger.operators.extra_fields import ExtraField
 from pitchledger.plans.intake import restore_storage
 from pitchledger.schemas import BOOLEAN, INT, LONG, STRING, struct
 from pitchledger.sources.dataset import Dataset
@@ -18,6 +20,13 @@ from pitchledger.sources.versions import VersionLanding
 from pitchledger.sources.warehouse import FILE_REPORTS, MANIFEST, PLAYER_SEASON_STATS, Warehouse
 
 INITIAL_BATCH = "raw"
+# The keys that the supplier has started to send.
+NEW_FIELDS = (
+    ExtraField("matches", "attendance", "bigint"),
+    ExtraField("matches", "venue_name", "string", path="venue.name"),
+    ExtraField("players", "shirt", "bigint"),
+    ExtraField("events", "body_part", "string"),
+)
 
 _SCORE = ("score_home", "score_away")
 _ROW_COUNTS = ("n_players", "n_events")
@@ -104,6 +113,30 @@ def season_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def backfilled_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Each match after the weekly loads and a backfill of ``NEW_FIELDS``, with the values that it then has in them."""
+    landing, warehouse = landing_of(Dataset(spark, folder)), new_warehouse(spark)
+    list(_weekly_loads(landing, warehouse))
+    backfill_fields(landing, warehouse, NEW_FIELDS)
+    headers, rosters, events = warehouse.wide_match_tables
+
+    def listed(rows: DataFrame, count: str, key: str, field: str) -> DataFrame:
+        pairs = f"array_sort(collect_list(nvl2({field}, struct({key}, {field}), NULL)))"
+        text = f"array_join(transform({pairs}, pair -> concat(pair.{key}, ':', pair.{field})), ',')"
+        return rows.groupBy("match_id").agg(*named(**{count: "count(*)", f"{field}s": text}))
+
+    return (
+        headers.join(warehouse.manifest.where("is_owner").select("match_id", "extra_fields"), "match_id")
+        .join(listed(rosters, "n_players", "player_id", "shirt"), "match_id", "left")
+        .join(listed(events, "n_events", "event_id", "body_part"), "match_id", "left")
+        .fillna({"n_players": 0, "n_events": 0, "shirts": "", "body_parts": ""})
+        .selectExpr(
+            *("match_id", f"extra_fields = {len(NEW_FIELDS)} AS backfilled", "attendance", "venue_name"),
+            *(*_ROW_COUNTS, "shirts", "body_parts"),
+        )
+    )
+
+
 def preview_last_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run: what loading the last delivery would do to a warehouse built from the storage before it."""
     landing, warehouse = landing_of(Dataset(spark, folder)), new_warehouse(spark)

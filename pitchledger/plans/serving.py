@@ -1,12 +1,12 @@
-"""Handing a dataset's results to their users: named questions, SQL, dashboard extracts and files."""
+"""Handing a dataset's results to their users: named questions, SQL, a catalog, extracts and files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger import schemas
 from pitchledger.distributed.scratch import scratch_path
 from pitchledger.functions.expressions import literals, named, stacked
-from pitchledger.jobs import extracts, questions
-from pitchledger.jobs.metrics import rebuild_metrics
+from pitchledger.jobs import catalog, extracts, merge, questions
+from pitchledger.jobs.metrics import rebuild_metrics, refresh_metrics
 from pitchledger.operators import sketches
 from pitchledger.plans.reports import player_match_stats, player_season_stats
 from pitchledger.plans.upkeep import attached_warehouse, copied_warehouse
@@ -57,6 +57,24 @@ def question_health_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def warehouse_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Each column's type, gaps and range, from a catalog that was saved, and updated after the exports were merged."""
+    data = Dataset(spark, folder)
+    warehouse = attached_warehouse(data)
+    rebuild_metrics(warehouse)
+    catalog.update_catalog(warehouse)
+    refresh_metrics(warehouse, change=merge.upsert_matches(warehouse, data.exports))
+    catalog.update_catalog(warehouse)
+    return catalog.read_catalog(spark, warehouse.root)
+
+
+def player_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored lookup from every spelling of a name to the player's id and current name, with namesakes counted."""
+    data = Dataset(spark, folder)
+    store = TableStore(spark, scratch_path(spark, "extracts"))
+    return extracts.publish_player_directory(store, data.headers, data.rosters)
+
+
 def dashboard_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """A stored extract of player metrics with subtotals per team, season and competition."""
     store = TableStore(spark, scratch_path(spark, "extracts"))

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger import schemas
-from pitchledger.distributed.scratch import scratch_path
+from pitchledger.distributed.scratch import materialize, scratch_path
 from pitchledger.functions.expressions import literals, named, or_zero, stacked
 from pitchledger.jobs import audit, compaction, merge, repair, status
+from pitchledger.jobs.bucketing import bucket_matches
 from pitchledger.jobs.metrics import Metrics, rebuild_metrics, refresh_metrics, update_metrics
 from pitchledger.jobs.purge import purge
-from pitchledger.operators import audits, corrections
+from pitchledger.operators import audits, corrections, digests
 from pitchledger.operators.changes import vanished_matches
+from pitchledger.operators.flatten import flatten
 from pitchledger.operators.metrics import PLAYER_SEASON
 from pitchledger.sources.dataset import Dataset
 from pitchledger.sources.filesystem import without_wildcards
@@ -72,6 +74,23 @@ def correction_diff(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.correction_diff(data.match_tables, data.exports)
 
 
+def export_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """For each match with a waiting export, which of its three tables the newest would change, told by digests."""
+    data = Dataset(spark, folder)
+    newest = materialize(corrections.latest_exports(data.exports), "exports")
+    return digests.changed_tables(data.match_tables, flatten(newest))
+
+
+def bucketed_match_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics per match, rebuilt from bucketed match tables into which the waiting exports were then merged."""
+    data = Dataset(spark, folder)
+    warehouse = attached_warehouse(data)
+    bucket_matches(warehouse)
+    merge.upsert_matches(warehouse, data.exports)
+    rebuild_metrics(warehouse)
+    return warehouse.read(PLAYER_MATCH_STATS)
+
+
 def rebuilt_metric_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals of both metric tables, freshly computed, written and read back."""
     warehouse = attached_warehouse(Dataset(spark, folder))

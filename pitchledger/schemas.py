@@ -68,6 +68,8 @@ HEADERS = struct(
 )
 ROSTERS = struct(MATCH_KEY, PLAYER)
 EVENTS = struct(MATCH_KEY, EVENT)
+# The struct in which a row's extra fields pass through jobs, so that their names cannot clash with any other.
+EXTRAS = "_extras"
 
 # The two player metric tables.
 PLAYER_MATCH_STATS = struct(
@@ -124,6 +126,11 @@ MANIFEST = struct(
     n_players=LONG,
     ingested_in=INT,
     ingested_at=TIMESTAMP,
+    # For an owner: what its rows were when they were stored, and how many of the extra fields were read for them.
+    header_digest=LONG,
+    roster_digest=LONG,
+    events_digest=LONG,
+    extra_fields=INT,
 )
 RUN = struct(run_no=LONG, delivery=INT)
 RUNS = struct(

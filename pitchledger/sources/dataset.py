@@ -1,7 +1,7 @@
 """A dataset: a folder with one ``<table>.parquet`` file or folder per input table."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +17,11 @@ class MatchTables(NamedTuple):
     rosters: DataFrame
     events: DataFrame
 
+    def core(self) -> Self:
+        """Without the extra fields that a warehouse may have."""
+        columns = (schemas.HEADERS.names, schemas.ROSTERS.names, schemas.EVENTS.names)
+        return self._make(rows if rows.columns == own else rows.select(*own) for rows, own in zip(self, columns))
+
 
 @dataclass(frozen=True)
 class Dataset:

@@ -41,6 +41,10 @@ class Folder:
         """How many entries match a pattern with wildcards."""
         return len(self._filesystem.globStatus(self._path_class(f"{without_wildcards(self.uri)}/{pattern}")) or ())
 
+    def size(self) -> int:
+        """The bytes of all files at any depth; 0 if the folder is missing."""
+        return self._filesystem.getContentSummary(self._entry("")).getLength() if self.exists() else 0
+
     def read_text(self, name: str) -> str:
         stream = self._filesystem.open(self._entry(name))
         try:

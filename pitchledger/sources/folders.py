@@ -108,19 +108,25 @@ class FolderLanding:
         )
         return scratch.keep(claims)
 
+    def locate(self, files: DataFrame) -> DataFrame:
+        return self._by_presence(files, True)
+
     def fetch(self, files: DataFrame, file_count: int) -> DataFrame:
         return _read_files(files.repartitionByRange(max(1, min(file_count, task_count(files))), "claim"), self._prefix)
 
     def missing(self, files: DataFrame) -> DataFrame:
+        return self._by_presence(files, False)
+
+    def _by_presence(self, files: DataFrame, wanted: bool) -> DataFrame:
         prefix = self._prefix
 
-        def absent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             storage = _Storage(prefix)
             for batch in batches:
                 present = storage.each(storage.is_file, batch["path"].to_pylist())
-                yield batch.filter(pc.invert(pa.array(present, pa.bool_())))
+                yield batch.filter(pc.equal(pa.array(present, pa.bool_()), wanted))
 
-        return self._by_path(files).mapInArrow(absent, files.schema)
+        return self._by_path(files).mapInArrow(chosen, files.schema)
 
     def _from_inventory(self, files: DataFrame) -> DataFrame:
         ranks = [F.when(files.path.startswith(f"{name}/"), rank) for name, rank in self._ranks.items()]

@@ -30,8 +30,11 @@ class Landing(Protocol):
         The result stays the same however often it is read. Bytes that the manifest knows need no parsing.
         """
 
+    def locate(self, files: DataFrame) -> DataFrame:
+        """The rows whose ``path`` may still hold the bytes with their ``sha256``, found without scanning any batch."""
+
     def fetch(self, files: DataFrame, file_count: int) -> DataFrame:
-        """Add the ``content`` to some rows of ``claims``, which come with all the columns they had there.
+        """Add the ``content`` to some rows of ``claims`` or ``locate``, which come with all the columns they had there.
 
         Each task gets a range of claims, so that the files it goes on to write can be skipped by match id.
         """

@@ -1,9 +1,12 @@
 """How the library writes and reads its own Parquet folders."""
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchledger.distributed.sizing import estimated_bytes
@@ -13,12 +16,37 @@ from pitchledger.sources.filesystem import without_wildcards
 MIN_BYTES_PER_TASK = 256 * 1024
 
 
-def write_parquet(rows: DataFrame, path: str, **measures: str) -> dict[str, Any]:
+@dataclass(frozen=True)
+class Layout:
+    """The ``order`` of rows within files, a ``partition`` column that names subfolders, and a ``lookup`` column.
+
+    Each row group gets a Bloom filter on the lookup column, so a search for one value skips it even where the range
+    of its values says nothing. Parquet leaves the filter out where the column's dictionary does that job exactly.
+    """
+
+    order: Sequence[str] = ()
+    partition: str | None = None
+    lookup: str | None = None
+
+    @property
+    def options(self) -> dict[str, str]:
+        bloom_filter = {
+            f"parquet.bloom.filter.enabled#{self.lookup}": "true",
+            # The smallest filter that is good enough is kept, of sizes from 1 MB down to 4 KB.
+            "parquet.bloom.filter.adaptive.enabled": "true",
+            f"parquet.bloom.filter.candidates.number#{self.lookup}": "9",
+        }
+        return {"compression": "zstd"} | (bloom_filter if self.lookup else {})
+
+
+def write_parquet(rows: DataFrame, path: str, layout: Layout = Layout(), /, **measures: str) -> dict[str, Any]:
     """Write a new zstd Parquet folder and return the aggregates ``measures``, taken in the same pass."""
-    observation = Observation()
+    observation, folders = Observation(), [layout.partition] if layout.partition else []
     if measures:
         rows = rows.observe(observation, *named(**measures))
-    rows.write.parquet(path, compression="zstd")
+    if layout.order:
+        rows = rows.sortWithinPartitions(*folders, *map(F.expr, layout.order))
+    rows.write.options(**layout.options).parquet(path, partitionBy=layout.partition)
     return observation.get if measures else {}
 
 

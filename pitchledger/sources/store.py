@@ -11,7 +11,7 @@ One job writes to a store at a time; a second one that started from the same sta
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from pitchledger.distributed.scratch import concurrently
 from pitchledger.sources.filesystem import Folder, NewFolder
-from pitchledger.sources.parquet import read_parquet, write_parquet
+from pitchledger.sources.parquet import Layout, read_parquet, write_parquet
 
 # Every change adds a folder, and perhaps a join, to reads. Beyond this many, all the changes are rewritten as
 # one, while the table's first and largest part stays as it is.
@@ -31,7 +31,7 @@ MAX_CHANGES = 12
 
 _COMMITS = "commits"
 _KEYS = "replaced_keys"
-_DATA_FILES = "*.parquet"
+_DATA_FILES = "{*.parquet,*=*/*.parquet}"
 
 
 class DamagedTableError(RuntimeError):
@@ -40,12 +40,13 @@ class DamagedTableError(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's fixed schema, the ``key`` by which its rows are replaced, and their ``order`` within files."""
+    """A schema, the ``key`` by which rows are replaced, and their ``order``. ``bulky`` rows are never folded."""
 
     name: str
     schema: StructType
     key: Sequence[str] = ()
     order: Sequence[str] = ()
+    bulky: bool = False
 
 
 class Part(NamedTuple):
@@ -198,7 +199,7 @@ class TableStore:
 
     def store_keys(self, keys: DataFrame) -> Keys:
         """Write a set of keys once, for ``append`` and ``delete`` on any number of tables."""
-        folder, measured = self._write(_KEYS, keys, {"size": "count(*)"})
+        folder, measured = self._write(_KEYS, partial(write_parquet, keys, size="count(*)"))
         return Keys(folder, self._scan(keys.schema, [folder]), measured["size"])
 
     def unreferenced_folders(self) -> list[str]:
@@ -221,21 +222,20 @@ class TableStore:
         return {folder for parts in self._parts.values() for folder in _folders(parts)}
 
     def _write_rows(self, table: Table, rows: DataFrame, measures: dict[str, str]) -> tuple[str, dict[str, Any]]:
-        typed = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema))
-        ordered = typed.sortWithinPartitions(*map(F.expr, table.order)) if table.order else typed
-        return self._write(table.name, ordered, measures)
+        rows, layout = typed(table, rows), Layout(table.order)
+        return self._write(table.name, lambda uri: write_parquet(rows, uri, layout, **measures))
 
-    def _write(self, parent: str, rows: DataFrame, measures: dict[str, str]) -> tuple[str, dict[str, Any]]:
+    def _write(self, parent: str, save: Callable[[str], Any]) -> tuple[str, Any]:
         made = NewFolder(self.spark, self._folder.path(parent), "part")
         folder = f"{parent}/{made.uri.rpartition('/')[2]}"
         self._made[folder] = made
-        measured = write_parquet(rows, made.uri, **measures)
+        measured = save(made.uri)
         self._file_counts[folder] = made.count(_DATA_FILES)
         return folder, measured
 
     def _add_part(self, table: Table, part: Part) -> None:
         first, *changes = *self._parts.get(table.name, []), part
-        if len(changes) > MAX_CHANGES:
+        if len(changes) > MAX_CHANGES and not table.bulky:
             changes = [self._fold(table, changes)]
         self._set_parts(table, [first, *changes])
 
@@ -263,7 +263,7 @@ class TableStore:
             rows = self._scan(table.schema, folders)
             if later_keys:
                 rows = rows.join(self._scan_keys(table, later_keys), list(table.key), "left_anti")
-            pieces.append(rows.selectExpr(*table.schema.names))
+            pieces.append(rows.selectExpr(*(f"`{name}`" for name in table.schema.names)))
         return reduce(DataFrame.union, pieces) if pieces else self._scan(table.schema, [])
 
     def _scan_keys(self, table: Table, folders: Sequence[str]) -> DataFrame:
@@ -298,6 +298,10 @@ class TableStore:
         self._commit_no = state["commit_no"]
 
 
+def typed(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in table.schema))
+
+
 def by_key_range(table: Table, rows: DataFrame) -> DataFrame:
     """Rows arranged for files of a good size that each hold a range of keys, so that lookups can skip the others."""
     return rows.repartitionByRange(*table.key, *map(F.expr, table.order)) if table.key else rows.hint("rebalance")

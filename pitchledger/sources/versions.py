@@ -11,7 +11,7 @@ from pitchledger.distributed.scratch import Scratch
 from pitchledger.distributed.sizing import broadcast_if_small, spread, task_count
 from pitchledger.distributed.skew import last_per
 from pitchledger.functions.expressions import with_columns
-from pitchledger.operators.documents import fingerprint, with_claim
+from pitchledger.operators.documents import fingerprint, parsing, with_claim
 from pitchledger.schemas import BOOLEAN, INT, LONG, STRING, struct
 from pitchledger.sources.landing import MATCH_FILE_SUFFIX, Batches, batch_ranks
 from pitchledger.sources.parquet import read_parquet
@@ -62,9 +62,10 @@ class VersionLanding:
     @classmethod
     def of(cls, versions: DataFrame, batches: Batches) -> Self:
         """Index a table of file versions and note which deliveries it holds."""
-        index, measured = Scratch(versions.sparkSession, "file-index").keep_and_measure(
-            describe_versions(versions).select(*INDEX.names), deliveries="collect_set(delivery)"
-        )
+        with parsing(versions.sparkSession):
+            index, measured = Scratch(versions.sparkSession, "file-index").keep_and_measure(
+                describe_versions(versions).select(*INDEX.names), deliveries="collect_set(delivery)"
+            )
         return cls(versions, index, batches, tuple(sorted(measured["deliveries"])))
 
     @classmethod
@@ -101,6 +102,10 @@ class VersionLanding:
     def claims(self, manifest: DataFrame, scratch: Scratch) -> DataFrame:
         return self.current_claims()
 
+    def locate(self, files: DataFrame) -> DataFrame:
+        same = ["path", "sha256"]
+        return files.join(current_versions(self.index, self.delivery).select(*same, "version_id"), same)
+
     def fetch(self, files: DataFrame, file_count: int) -> DataFrame:
         tasks = max(1, min(file_count, task_count(files)))
         ranged = files.repartitionByRange(tasks, "claim").withColumn("task", F.spark_partition_id())

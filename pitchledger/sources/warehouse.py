@@ -1,19 +1,28 @@
-"""The warehouse: three match tables, two player metric tables, and the records that loads keep."""
+"""The warehouse: three match tables, two player metric tables, and the records that loads keep.
+
+Each table is laid out for the way it is read, with Spark's own means. Lookups by match skip row groups by Bloom
+filters and dictionaries, the metrics per match are partitioned by season, and the match tables may be bucketed.
+"""
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitchledger import schemas
 from pitchledger.distributed.scratch import concurrently
 from pitchledger.functions.events import CLOCK_ORDER
+from pitchledger.functions.expressions import stacked, with_columns
+from pitchledger.operators.extra_fields import TYPES, ExtraField, combined, unpack_extras
+from pitchledger.sources.buckets import Buckets
 from pitchledger.sources.dataset import Dataset, MatchTables
-from pitchledger.sources.parquet import no_rows
-from pitchledger.sources.store import Keys, Table, TableStore
+from pitchledger.sources.parquet import Layout, no_rows, read_parquet, write_parquet
+from pitchledger.sources.store import Keys, Part, Table, TableStore, typed
 
 log = logging.getLogger(__name__)
 
@@ -32,11 +41,19 @@ RUNS = Table("runs", schemas.RUNS)
 FILE_REPORTS = Table("file_reports", schemas.FILE_REPORTS)
 WARNINGS = Table("warnings", schemas.WARNINGS)
 EXPORTS_IN_FORCE = Table("exports_in_force", schemas.struct(schemas.MATCH_KEY, export_id=schemas.LONG), _MATCH)
+# The folder of the metrics per match in which each match has its rows.
+_SEASON_FOLDER = "season_folder"
+METRIC_FOLDERS = Table("metric_folders", schemas.struct(schemas.MATCH_KEY, season_folder=schemas.INT), _MATCH, _MATCH)
 
 MATCH_TABLES = (MATCHES, PLAYERS, EVENTS)
 METRIC_TABLES = (PLAYER_MATCH_STATS, PLAYER_SEASON_STATS)
 LOAD_TABLES = (MANIFEST, RUNS, FILE_REPORTS, WARNINGS)
 
+# A row group of events has so few matches that its dictionary of ids always serves as an exact filter.
+_BLOOM_FILTERED = {table.name for table in (MATCHES, PLAYERS, PLAYER_MATCH_STATS)}
+# Seasons are hashed to this many folders at most, whatever their names. Two in one folder only cost some reading.
+_SEASON_SLOTS = 1_024
+
 # What a dataset calls the tables that a warehouse can start from.
 _DATASET_NAMES = {
     "matches": "match_headers",
@@ -92,17 +109,81 @@ class Warehouse(TableStore):
 
     @property
     def match_tables(self) -> MatchTables:
+        """The three tables without extra fields, as the operators take them."""
+        return self.wide_match_tables.core()
+
+    @property
+    def wide_match_tables(self) -> MatchTables:
+        """The three tables as ``read`` gives them, with their extra fields."""
         return MatchTables(*map(self.read, MATCH_TABLES))
 
     @property
     def salvaged_match_tables(self) -> MatchTables:
+        """What is left of ``wide_match_tables`` if files are lost."""
         return MatchTables(*map(self.salvage, MATCH_TABLES))
 
+    @property
+    def match_slices(self) -> list[MatchTables]:
+        """``match_tables`` in slices of whole matches: those that lie in buckets, if any do, and all others.
+
+        A union of the two would hide the buckets from Spark, so work per match is best done slice by slice.
+        """
+        if not self.bucket_count:
+            return [self.match_tables]
+        bucketed, others = [], []
+        for table in MATCH_TABLES:
+            self._require_whole(table)
+            first, *changes = self._parts[table.name]
+            bucketed.append(self._read_parts(table, [first, *(Part(None, change.replaces) for change in changes)]))
+            others.append(self._read_parts(table, changes))
+        return [MatchTables(*bucketed).core(), MatchTables(*others).core()]
+
+    @property
+    def bucket_count(self) -> int:
+        """In how many buckets all three match tables were last written whole; 0 if one of them was not."""
+        firsts = (self._parts[table.name][0].rows if self.has(table) else None for table in MATCH_TABLES)
+        return min(self._bucketed.get(folder, 0) for folder in firsts)
+
+    @property
+    def extra_fields(self) -> list[ExtraField]:
+        """The columns that were added to the match tables, in the order of their addition."""
+        return [ExtraField(**field) for field in self.properties.get("extra_fields", [])]
+
     @property
     def manifest(self) -> DataFrame:
         """The manifest's records; none if it cannot be used."""
         return self.read(MANIFEST) if self.has_usable_manifest() else no_rows(self.spark, MANIFEST.schema)
 
+    def extra_fields_of(self, table: Table) -> list[ExtraField]:
+        return [field for field in self.extra_fields if field.table == table.name]
+
+    def add_fields(self, fields: Iterable[ExtraField]) -> None:
+        """Widen the match tables. Rows that are already stored have null in the new columns."""
+        self.properties["extra_fields"] = list(map(asdict, combined(self.extra_fields, fields)))
+
+    def as_stored(self, tables: MatchTables) -> MatchTables:
+        """New rows with exactly the columns and types that they will have in ``wide_match_tables``."""
+        return MatchTables(*map(self._as_stored, MATCH_TABLES, tables))
+
+    def version_of(self, table: Table) -> str:
+        """A text that changes whenever the table's rows or columns may have."""
+        return repr((self._parts.get(table.name, []), self.extra_fields_of(table)))
+
+    def with_season_folder(self, rows: DataFrame) -> DataFrame:
+        """Add the folder of the metrics per match for each ``competition`` and ``season``."""
+        groups = self.properties.get("competition_groups", 1)
+        folder = f"int(pmod(xxhash64(season), {_SEASON_SLOTS}) * {groups} + pmod(xxhash64(competition), {groups}))"
+        return with_columns(rows, season_folder=folder)
+
+    def match_stats_in(self, folders: DataFrame) -> DataFrame:
+        """The metrics per match in each ``season_folder`` of some rows. No file of any other folder is opened.
+
+        Spark prunes partitions at run time by a broadcast side that has a filter. The number of folders is bounded.
+        """
+        wanted = F.broadcast(folders.where(f"{_SEASON_FOLDER} >= 0").select(_SEASON_FOLDER).distinct())
+        filed = replace(PLAYER_MATCH_STATS, schema=schemas.struct(PLAYER_MATCH_STATS.schema, season_folder=schemas.INT))
+        return self.read(filed).join(wanted, _SEASON_FOLDER, "left_semi").drop(_SEASON_FOLDER)
+
     def require_matches(self) -> None:
         if self.read(MATCHES).isEmpty():
             raise EmptyWarehouseError(f"the warehouse at {self.root} holds no matches; run a load first")
@@ -115,11 +196,23 @@ class Warehouse(TableStore):
                 for table in MATCH_TABLES:
                     self.delete(table, dropped)
             else:
-                dropped, stored = self.replace(match_ids.select("match_id"), list(zip(MATCH_TABLES, added)))
-                added = MatchTables(*stored)
+                dropped, added = self.store_matches(match_ids, added)
             self.count_revision()
         return MatchChange(self.revision, dropped, added)
 
+    def store_matches(self, match_ids: DataFrame, added: MatchTables) -> tuple[Keys, MatchTables]:
+        """Like ``replace_matches``, but no new revision: for rows that differ in nothing that the metrics use."""
+        dropped, stored = self.replace(match_ids.select("match_id"), list(zip(map(self._widened, MATCH_TABLES), added)))
+        return dropped, MatchTables(*stored)
+
+    def overwrite_in_buckets(self, table: Table, rows: DataFrame, count: int) -> None:
+        """Make ``rows`` the whole of a match table, as one sorted file for each of ``count`` buckets of match ids."""
+        buckets = Buckets(count, table.order)
+        arranged = buckets.arrange(self._as_stored(table, rows))
+        folder, _ = self._write(table.name, partial(buckets.append, arranged, options=_layout(table).options))
+        self._set_parts(table, [Part(folder)])
+        self.properties[f"{table.name}_buckets"] = (folder, count)
+
     def rewrite(self, tables: Mapping[Table, DataFrame]) -> None:
         """Write several tables afresh, side by side."""
         with self.transaction():
@@ -153,12 +246,12 @@ class Warehouse(TableStore):
             log.warning("ignoring a manifest of version %s; this release reads %s", version, MANIFEST_VERSION)
         return version == MANIFEST_VERSION
 
-    def save_manifest(self, records: DataFrame, scope: Keys | None = None) -> None:
-        """Replace the whole manifest, or only the records of the matches in ``scope``."""
-        if scope is None:
+    def save_manifest(self, records: DataFrame, match_ids: DataFrame | None = None) -> None:
+        """Replace the whole manifest, or only the records of some matches."""
+        if match_ids is None:
             self.overwrite(MANIFEST, records)
         else:
-            self.append(MANIFEST, records, scope)
+            self.replace(match_ids, [(MANIFEST, records.join(match_ids, "match_id", "left_semi"))])
         self.properties["manifest_version"] = MANIFEST_VERSION
 
     def record_run(self, run: DataFrame) -> None:
@@ -173,6 +266,46 @@ class Warehouse(TableStore):
 
     def forget_matches(self) -> None:
         """Empty the match and metric tables."""
-        for table in (*MATCH_TABLES, *METRIC_TABLES, EXPORTS_IN_FORCE):
+        for table in (*MATCH_TABLES, *METRIC_TABLES, METRIC_FOLDERS, EXPORTS_IN_FORCE):
             self.drop(table)
         self.count_revision()
+
+    @property
+    def _bucketed(self) -> dict[str, int]:
+        """The number of buckets in each folder that has them."""
+        return dict(filter(None, (self.properties.get(f"{table.name}_buckets") for table in MATCH_TABLES)))
+
+    def _widened(self, table: Table) -> Table:
+        missing = {f.name: TYPES[f.type] for f in self.extra_fields_of(table) if f.name not in table.schema.names}
+        return replace(table, schema=schemas.struct(table.schema, **missing))
+
+    def _as_stored(self, table: Table, rows: DataFrame) -> DataFrame:
+        return typed(self._widened(table), unpack_extras(rows, self.extra_fields_of(table)))
+
+    def _read_parts(self, table: Table, parts: list[Part]) -> DataFrame:
+        return super()._read_parts(self._widened(table), parts)
+
+    def _write_rows(self, table: Table, rows: DataFrame, measures: dict[str, str]) -> tuple[str, dict[str, Any]]:
+        rows, layout = self._as_stored(table, rows), _layout(table)
+        filed = self.with_season_folder(rows) if layout.partition else rows
+        if layout.partition and self.properties.get("competition_groups", 1) > 1:
+            # Otherwise every task would write a small file into every folder.
+            filed = filed.hint("rebalance", layout.partition)
+        return self._write(table.name, lambda uri: write_parquet(filed, uri, layout, **measures))
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        """Spark sees the buckets or partitions of a folder only if it reads that folder by itself."""
+        scans, plain = [], []
+        for folder in folders:
+            if count := self._bucketed.get(folder):
+                scans.append(Buckets(count, _MATCH).read(self.spark, schema, self._path(folder)))
+            elif folder.startswith(f"{PLAYER_MATCH_STATS.name}/"):
+                scans.append(read_parquet(self.spark, schema, self._path(folder)).selectExpr(*schema.names))
+            else:
+                plain.append(folder)
+        return stacked([*scans, super()._scan(schema, plain)] if plain or not scans else scans)
+
+
+def _layout(table: Table) -> Layout:
+    partition = _SEASON_FOLDER if table.name == PLAYER_MATCH_STATS.name else None
+    return Layout(table.order, partition, lookup="match_id" if table.name in _BLOOM_FILTERED else None)

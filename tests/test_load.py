@@ -21,44 +21,12 @@ from pitchledger.jobs.questions import ask, run_sql
 from pitchledger.operators.audits import stored_row_counts
 from pitchledger.sources.folders import BadBatchError, FolderLanding, write_files
 from pitchledger.sources.store import DamagedTableError, Table
-from pitchledger.sources.warehouse import MANIFEST, MATCHES, PLAYER_SEASON_STATS, Warehouse
+from pitchledger.sources.warehouse import MANIFEST, PLAYER_SEASON_STATS, Warehouse
 from tests.builders import document, encode, event, export, frame
+from tests.club import Club
 from tests.compare import physical_plan
 
 
-class Club:
-    """A landing folder and a warehouse folder. Every call opens them afresh, as a new process would."""
-
-    def __init__(self, spark, folder: Path):
-        self.spark, self.landing, self.root = spark, folder / "landing zone", folder / "warehouse"
-
-    @property
-    def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.root)
-
-    def deliver(self, path: str, content: dict | bytes) -> Path:
-        file = self.landing / path
-        file.parent.mkdir(parents=True, exist_ok=True)
-        file.write_bytes(content if isinstance(content, bytes) else encode(content))
-        return file
-
-    def load(self, batches=("raw", "update"), metrics=Metrics.SKIP, **options) -> LoadSummary:
-        return run_load(FolderLanding(self.spark, self.landing, batches), self.warehouse, metrics=metrics, **options)
-
-    def scores(self) -> dict[int, int]:
-        return dict(self.warehouse.read(MATCHES).select("match_id", "score_home").collect())
-
-    def season_goals(self) -> int | None:
-        return self.warehouse.read(PLAYER_SEASON_STATS).selectExpr("sum(goals)").first()[0]
-
-    def data_files(self) -> dict[Path, int]:
-        tables = ("matches", "players", "events", "player_match_stats", "player_season_stats")
-        return {file: file.stat().st_mtime_ns for table in tables for file in (self.root / table).rglob("*")}
-
-    def failed_checks(self) -> tuple[str, ...]:
-        return audit_warehouse(self.spark, self.root).failed
-
-
 @pytest.fixture(scope="module")
 def first_week(spark, tmp_path_factory) -> Path:
     club = Club(spark, tmp_path_factory.mktemp("first-week"))

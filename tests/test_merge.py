@@ -9,7 +9,7 @@ from pitchledger.jobs import merge
 from pitchledger.jobs.audit import AuditError, audit_metrics
 from pitchledger.jobs.extracts import DASHBOARD, publish_dashboard
 from pitchledger.jobs.metrics import rebuild_metrics, refresh_metrics, update_metrics
-from pitchledger.jobs.purge import purge
+from pitchledger.jobs.purge import Purge, purge
 from pitchledger.jobs.repair import QUARANTINED_ROWS, repair_tables
 from pitchledger.operators.metrics import player_match_stats, player_season_stats
 from pitchledger.sources.dataset import Dataset
@@ -60,12 +60,12 @@ def test_a_purge_takes_replaced_rows_off_the_disk_and_changes_nothing_else(data,
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Warehouse, "_publish", lambda _: 1 / 0)
         purge(warehouse)
-    assert purge(warehouse) == []
+    assert purge(warehouse).spare_folders == []
     on_disk = data.spark.read.parquet(f"{warehouse.root}/events", recursiveFileLookup=True)
     for events in (on_disk, warehouse.match_tables.events):
         assert_matches_sql(events, data.folder, "merged_events")
     purged = files(tmp_path)
-    assert purge(warehouse) == [] and files(tmp_path) == purged and files(data.folder) == given
+    assert purge(warehouse) == Purge(0, 0, 0, []) and files(tmp_path) == purged and files(data.folder) == given
 
 
 def test_missing_or_doubled_metrics_fail_their_audit(spark, warehouse):

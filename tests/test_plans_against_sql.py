@@ -39,11 +39,13 @@ OTHER_PLANS = [
     analysis.frequent_pass_pairs,
     intake.scan_source_files,
     upkeep.correction_diff,
+    upkeep.export_effects,
     upkeep.audit_warehouse,
     upkeep.audit_duplicate_event_ids,
     upkeep.audit_manifest_consistency,
     upkeep.audit_references,
     upkeep.warehouse_status,
+    serving.player_directory,
     serving.dashboard_rollup,
     serving.export_json,
 ]
@@ -58,6 +60,7 @@ STORING_PLANS = [
 # Plans that compute what a statement of another name states.
 STATEMENT_OF = {
     upkeep.rebuilt_metric_totals: "metric_totals",
+    upkeep.bucketed_match_stats: "merged_match_stats",
     serving.export_csv: "player_season_stats",
     streams.stream_upsert_matches: "merged_matches_with_export",
     streams.stream_season_totals: "export_season_totals",

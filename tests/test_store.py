@@ -4,8 +4,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from pitchledger.jobs.archive import CONTENTS
 from pitchledger.schemas import LONG, STRING, struct
 from pitchledger.sources.store import MAX_CHANGES, DamagedTableError, Table, TableStore
+from pitchledger.streaming.files import ACCEPTED, QUARANTINED, SEEN_VERSIONS
 from tests.builders import frame
 
 NOTES = Table("notes", struct(id=LONG, text=STRING), key=["id"])
@@ -134,3 +136,13 @@ def test_only_folders_written_through_the_same_object_are_discarded(store):
     later.discard_superseded()
     on_disk = [text for file in Path(store.root).rglob("*.parquet") for text in pq.read_table(file)["text"].to_pylist()]
     assert sorted(on_disk) == ["current", "of an earlier run"] and len(later.unreferenced_folders()) == 1
+
+
+def test_thirty_appends_leave_each_bulky_row_on_disk_once(store):
+    contents = Table("contents", NOTES.schema, bulky=True)
+    with store.transaction():
+        for number in range(30):
+            store.append(contents, store.spark.range(number, number + 1, 1, 1).selectExpr("id", "'' AS text"))
+    on_disk = [key for file in Path(store.root).rglob("*.parquet") for key in pq.read_table(file)["id"].to_pylist()]
+    assert sorted(on_disk) == [key for key, _ in published(store, contents)] == list(range(30))
+    assert all(table.bulky for table in (CONTENTS, ACCEPTED, QUARANTINED, SEEN_VERSIONS))
