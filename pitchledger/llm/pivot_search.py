@@ -6,27 +6,34 @@ upper bound on their inner product. Candidates are scored in the order of that b
 the k-th best score (Micó, Oncina and Vidal, "A New Version of the Nearest-Neighbour Approximating and Eliminating
 Search Algorithm", 1994).
 
-Queries and candidates are both cut into blocks of bounded size. A task searches one pair of blocks, and Spark merges
-the blocks' best. Neither side is broadcast or has to fit anywhere whole.
+The same bound spares whole blocks. Candidates are cut into blocks of bounded size by their nearest pivot and length,
+and each block keeps its range of distances to every pivot. A query first searches its closest block. Its k-th score
+there is a floor, and it is then sent only to the blocks whose bound reaches that. Neither side is broadcast or has to
+fit anywhere whole.
 """
 
 import math
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.distributed.scratch import Counted
 from pitchledger.distributed.sizing import task_count
-from pitchledger.distributed.skew import first_per
-from pitchledger.functions.expressions import with_columns
+from pitchledger.distributed.skew import first_per, look_up
+from pitchledger.functions.expressions import computed_once, named, with_columns
 from pitchledger.llm.documents import Steps
 
 _PIVOT_SAMPLE = 2_048
 _FIRST_CANDIDATES = 32
-# Below this squared length, inner products fit 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
+# A task bounds about this many blocks for as many queries at a time.
+_BOUNDS_AT_ONCE = 256
+# Stands for any score that is too large for 64 bits, with its sign.
+_TOO_LARGE = 2**63 - 1
+# The narrowest type in which sums below each limit are exact. Beyond the last, Python's own integers are.
+_EXACT_BELOW = {2**24: np.float32, 2**53: np.float64, 2**62: np.int64, math.inf: object}
 # Bounds are widened by this share, far more than rounding can cost them.
 _SLACK = 1e-9
 
@@ -34,10 +41,13 @@ _SLACK = 1e-9
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``, the floor of ``scale`` times each component of ``embedding``.
 
-    A null or non-finite component becomes null, so that its vector takes no part in a search.
+    A vector with a null or non-finite component becomes null, so that it takes no part in a search. A finite
+    component that does not fit 64 bits raises an error.
     """
-    component = f"IF(abs(double(x)) < double('Infinity'), floor({int(scale)} * double(x)), NULL)"
-    return embeddings.selectExpr("vec_id", f"transform(embedding, x -> {component}) AS vector")
+    scaled = f"{int(scale)} * double(x)"
+    component = f"IF(abs({scaled}) < {2**63}D, floor({scaled}), raise_error(concat('too large for 64 bits: ', x)))"
+    is_finite = "forall(embedding, x -> abs(double(x)) < double('Infinity'))"
+    return embeddings.selectExpr("vec_id", f"IF({is_finite}, transform(embedding, x -> {component}), NULL) AS vector")
 
 
 def top_inner_products(
@@ -51,9 +61,9 @@ def top_inner_products(
     """Each query's ``k`` best candidates other than itself: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Both tables have a ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to the smaller id.
-    Rows take no part if the id, the vector or a component is null, or if scores could overflow. Shorter vectors are
-    padded with zeros. Repeated rows count once, and different queries with one id share a ranking. Without
-    candidates a query has no rows.
+    Rows take no part if the id, the vector or a component is null. Vectors of any length and size are scored exactly,
+    shorter ones padded with zeros; only a returned score that does not fit 64 bits raises an error. Repeated rows
+    count once, and different queries with one id share a ranking. Without candidates a query has no rows.
     """
     if min(k, pivots, query_block, candidate_block) < 1:
         raise ValueError("k, pivots and the block sizes must be positive")
@@ -68,24 +78,26 @@ def top_inner_products(
         return pa.FixedSizeListArray.from_arrays(table.ravel(), len(chosen)).cast(pa.list_(pa.float64()))
 
     measure = F.arrow_udf(distances, "array<double>")
-    (asked, query_count), (offered, candidate_count) = (
+    (asked, query_count), (offered, _) = (
         steps.keep_and_count(_usable(rows).distinct().withColumn("distances", measure("vector")))
         for rows in (queries, candidates)
     )
-    across, down = math.ceil(query_count / query_block) or 1, math.ceil(candidate_count / candidate_block) or 1
+    asked = with_columns(asked, query="xxhash64(vec_id, vector)", floor="double('-Infinity')")
+    offered = steps.keep(_in_blocks(offered, candidate_block))
+    boxes = steps.keep_and_count(_boxes(offered))
 
-    def tiled(rows: DataFrame, blocks: int, tiles: str):
-        placed = with_columns(rows, block=f"pmod(xxhash64(vec_id, vector), {blocks})")
-        spread = placed.selectExpr("vec_id", "vector", "distances", f"explode({tiles}) AS tile")
-        return spread.repartition(task_count(rows), "tile").groupBy("tile")
+    def ranked(scores: DataFrame) -> DataFrame:
+        return first_per(scores, ["query_id"], ["score DESC", "vec_id"], k)
 
-    by_query = tiled(asked, across, f"sequence(block, block + {(down - 1) * across}L, {across}L)")
-    by_candidate = tiled(offered, down, f"sequence(block * {across}, (block + 1) * {across} - 1)")
-    best = by_query.cogroup(by_candidate).applyInArrow(
-        lambda left, right: _search_tile(left, right, k), "query_id long, vec_id long, score long"
-    )
-    ranked = first_per(best, ["query_id"], ["score DESC", "vec_id"], k)
-    return ranked.selectExpr("query_id", "place AS rank", "vec_id", "score")
+    closest = named(home="min(struct(apart, -ceiling, block)).block")
+    asked = steps.keep(asked.join(_bounds(asked, query_count, boxes).groupBy("query").agg(*closest), "query"))
+    at_home = steps.keep(_searched(with_columns(asked, block="home"), offered, k, query_block))
+    floors = ranked(at_home).where(f"place = {k}").selectExpr("query_id AS vec_id", "score")
+    asked = steps.keep(with_columns(asked.join(floors, "vec_id", "left"), floor="coalesce(double(score), floor)"))
+    visits = _bounds(asked, query_count, boxes).where("block != home AND ceiling >= floor")
+    score = f"IF(abs(score) < {_TOO_LARGE}, score, raise_error(concat('a score exceeds 64 bits for query ', query_id)))"
+    best = ranked(at_home.union(_searched(visits, offered, k, query_block)))
+    return best.selectExpr("query_id", "place AS rank", "vec_id", f"{score} AS score")
 
 
 def best_candidates(
@@ -98,7 +110,8 @@ def best_candidates(
         batch = order[done : 2 * done + _FIRST_CANDIDATES]
         if len(best) == k:
             batch = batch[ceilings[batch] >= scores[-1]]
-        done, found = done + len(batch), (vectors.take(batch, axis=0) @ query).astype(np.int64)
+        done, found = done + len(batch), vectors.take(batch, axis=0) @ query
+        found = (found.clip(-_TOO_LARGE, _TOO_LARGE) if found.dtype == object else found).astype(np.int64)
         good = found >= scores[-1] if len(best) == k else slice(None)
         best, scores = np.append(best, batch[good]), np.append(scores, found[good])
         top = np.lexsort((ids[best], -scores))[:k]
@@ -107,9 +120,56 @@ def best_candidates(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    squared_length = "aggregate(vector, 0D, (total, x) -> total + double(x) * double(x))"
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
-    return typed.where(f"vec_id IS NOT NULL AND {squared_length} < {_MAX_SQUARED_LENGTH}D")
+    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS given")
+    typed = computed_once(typed, "vector", "given").drop("given")
+    return typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+
+
+def _in_blocks(candidates: DataFrame, size: int) -> DataFrame:
+    """Add a ``block`` of at most ``size`` rows with one nearest pivot and similar lengths. The result must be stored.
+
+    The first pivot is the origin, so the first distance is a vector's length.
+    """
+    others = "slice(distances, 2, size(distances))"
+    placed = with_columns(candidates, cell=f"array_position({others}, array_min({others}))", length="distances[0]")
+    order = ["cell", "length", "vec_id"]
+    arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return with_columns(arranged, block=f"xxhash64(cell, monotonically_increasing_id() DIV {size})")
+
+
+def _boxes(candidates: DataFrame) -> DataFrame:
+    """For each ``block``, the ``lows`` and ``highs`` of its distances to the pivots."""
+    distances = candidates.selectExpr("block", "posexplode(distances) AS (pivot, distance)")
+    sides = distances.groupBy("block", "pivot").agg(*named(low="min(distance)", high="max(distance)"))
+    boxes = sides.groupBy("block").agg(*named(box="sort_array(collect_list(struct(pivot, low, high)))"))
+    return boxes.selectExpr("block", "box.low AS lows", "box.high AS highs")
+
+
+def _bounds(queries: DataFrame, query_count: int, boxes: Counted) -> DataFrame:
+    """Each query with each ``block``: how far ``apart`` they are at least, and a ``ceiling`` on its scores there."""
+    lots, pages = (math.ceil(count / _BOUNDS_AT_ONCE) or 1 for count in (query_count, boxes.size))
+    queries = queries.selectExpr("*", f"pmod(query, {lots}) AS lot", f"explode(sequence(0L, {pages - 1}L)) AS page")
+    blocks = boxes.rows.selectExpr("*", f"explode(sequence(0L, {lots - 1}L)) AS lot", f"pmod(block, {pages}) AS page")
+    gap = "array_max(transform(distances, (own, i) -> greatest(lows[i] - own, own - highs[i])))"
+    blur = f"{_SLACK} * (array_max(distances) + array_max(highs))"
+    paired = computed_once(queries.join(blocks, ["lot", "page"]), "apart", f"greatest({gap} - {blur}, 0)")
+    by_distance = f"((pow(distances[0], 2) + pow(highs[0], 2)) * (1 + {_SLACK}) - pow(apart, 2)) / 2"
+    return with_columns(paired, ceiling=f"least({by_distance}, distances[0] * highs[0] * (1 + {_SLACK}))")
+
+
+def _searched(visits: DataFrame, candidates: DataFrame, k: int, query_block: int) -> DataFrame:
+    """The best scores of each visit of a query to a ``block``. A block with many visitors is searched in parts."""
+    parts = visits.groupBy("block").agg(*named(parts=f"ceil(count(*) / {query_block})"))
+
+    def tiled(rows: DataFrame, part: str, *more: str):
+        placed = look_up(rows, parts, ["block"]).selectExpr("block", part, "vec_id", "vector", "distances", *more)
+        return placed.repartition(task_count(rows), "block", "part").groupBy("block", "part")
+
+    by_query = tiled(visits, "pmod(query, parts) AS part", "floor")
+    by_candidate = tiled(candidates, "explode(sequence(0L, parts - 1)) AS part")
+    return by_query.cogroup(by_candidate).applyInArrow(
+        lambda left, right: _search_tile(left, right, k), "query_id long, vec_id long, score long"
+    )
 
 
 def _matrix(lists: pa.Array, least_width: int = 0) -> np.ndarray:
@@ -137,16 +197,16 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         vectors, distances = (_matrix(rows[name].combine_chunks()) for name in ("vector", "distances"))
         (query_ids, ids), (asked, offered) = both(rows["vec_id"].to_numpy()), both(vectors)
         query_squares, squares = both(np.square(vectors, dtype=float).sum(axis=1) * (1 + _SLACK))
-        # No partial sum exceeds the largest squared length. Floats that can hold it are exact, and much faster.
-        largest = max(query_squares.max(), squares.max())
-        number = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
-        asked, offered = asked.astype(number), offered.astype(number)
+        offered_as, longest = cache(offered.astype), squares.max(initial=1)
         table, blur = np.ascontiguousarray(distances[len(queries) :].T), _SLACK * distances.max()
-        gaps = np.empty_like(table)
-        for query_id, query, own, square in zip(query_ids, asked, distances, query_squares):
+        gaps, floors = np.empty_like(table), queries["floor"].to_numpy()
+        for query_id, query, own, square, floor in zip(query_ids, asked, distances, query_squares, floors):
             np.subtract(table, own[:, None], out=gaps)
             apart = np.maximum(np.abs(gaps, out=gaps).max(axis=0) - blur, 0)
-            ceilings = np.where(ids == query_id, -np.inf, (square + squares - apart**2) / 2)
-            best, scores, _ = best_candidates(query, ceilings, offered, ids, k)
+            ceilings = (square + squares - apart**2) / 2
+            ceilings[(ids == query_id) | (ceilings < floor)] = -np.inf
+            # No partial sum exceeds the product of the lengths.
+            number = next(kind for limit, kind in _EXACT_BELOW.items() if math.sqrt(max(square, 1) * longest) < limit)
+            best, scores, _ = best_candidates(query.astype(number), ceilings, offered_as(number), ids, k)
             found.append(np.array([np.full(len(best), query_id), best, scores]))
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from pitchledger.llm import plans
+from pitchledger.llm import pivot_search, plans
 from pitchledger.llm.pivot_search import best_candidates, quantize, top_inner_products
 from pitchledger.llm.sql import statement
 from tests.compare import assert_rows, rows, run_sql
@@ -18,7 +18,7 @@ def test_equals_brute_force_with_ties_and_odd_vectors(spark, blocks):
     points = chance.normal(size=(600, 3)) * chance.choice([0.01, 1, 50], (600, 1))
     points[400:] = points[np.linalg.norm(points, axis=1).argmax()]
     usable = [*enumerate(points.tolist()), (-10, []), (610, [0.0] * 3), (620, [-0.3]), (630, [1.0, 2.0, 3.0, 4e6])]
-    broken = [None, [1.0, None, 1.0], [math.nan] * 3, [math.inf, 0.0, 0.0], [-math.inf] * 3, [1e300] * 3]
+    broken = [None, [1.0, None, 1.0], [math.nan] * 3, [math.inf, 0.0, 0.0], [-math.inf] * 3, [1e300, None]]
     values = [*usable, usable[0], (None, [9e3] * 3), *zip(range(700, 800, 10), broken)]
     vectors = quantize(with_clashing_columns(spark.createDataFrame(values, EMBEDDINGS), "vector"))
     vectors = with_clashing_columns(vectors, "tile", "distances", "score")
@@ -32,6 +32,36 @@ def test_equals_brute_force_with_ties_and_odd_vectors(spark, blocks):
     assert_rows(top_inner_products(vectors.where("vec_id % 10 = 0"), vectors, **blocks), expected)
 
 
+def test_large_vectors_are_scored_exactly_and_only_what_cannot_be_returned_raises(spark):
+    def best(*points: list[float]) -> list[tuple]:
+        vectors = quantize(spark.createDataFrame(enumerate(points), EMBEDDINGS))
+        return sorted(top_inner_products(vectors.where("vec_id = 0"), vectors, k=2).drop("query_id").collect())
+
+    assert best([1.0, 0.0], [0.5, 0.0], [1e7, 0.0], [-1e16, 0.0]) == [(1, 2, 655_360_000_000), (2, 1, 32_768)]
+    assert best([1e12, 1e12, 1.0], [1e12, -1e12, 1.0]) == [(1, 1, 65_536)]
+    for unfit in ([1e12], [1e300]):
+        with pytest.raises(Exception, match="64 bits"):
+            best(unfit, unfit)
+
+
+def test_on_clustered_vectors_most_blocks_are_never_visited(spark, monkeypatch):
+    chance, visited, searched = np.random.default_rng(2), [], pivot_search._searched
+    centres = chance.normal(size=(20, 16))
+    centres *= 1_000 / np.linalg.norm(centres, axis=1, keepdims=True)
+    points = (centres[chance.integers(20, size=4_000)] + chance.normal(scale=10, size=(4_000, 16))).astype(int)
+
+    def counting(visits, candidates, *sizes):
+        visited.append(visits.count() / candidates.select("block").distinct().count())
+        return searched(visits, candidates, *sizes)
+
+    monkeypatch.setattr(pivot_search, "_searched", counting)
+    vectors = spark.createDataFrame(enumerate(points.tolist()), "vec_id long, vector array<long>")
+    found = top_inner_products(vectors.where("vec_id < 100"), vectors, candidate_block=100)
+    scores = np.where(np.eye(100, 4_000), -np.inf, points[:100] @ points.T)
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :5].ravel().tolist()
+    assert [row["vec_id"] for row in sorted(found.collect())] == expected and sum(visited) / 100 < 0.15
+
+
 def test_scoring_stops_once_no_ceiling_can_reach_the_best():
     vectors = np.arange(10_000)[:, None]
     ids, scores, scored = best_candidates(np.array([2]), 2.0 * vectors[:, 0] + 100, vectors, np.arange(10_000), 2)
