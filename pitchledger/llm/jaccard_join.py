@@ -42,8 +42,9 @@ def jaccard_classes(docs: DataFrame, **options) -> DataFrame:
 
     Two documents are linked if the Jaccard similarity of their shingle sets reaches the threshold, and a class is a
     connected component named after its smallest id. Shingles are runs of lower-cased words between ASCII white
-    space; a shorter text is its own single shingle. A text without words, or a null one, has no links. Copies and
-    repeated rows are linked to each other and each count as a link of their neighbours. No link is false.
+    space; a shorter text is its own single shingle, and a long one counts whole. A text without words, or a null one,
+    has no links. Copies and repeated rows are linked to each other and each count as a link of their neighbours. No
+    link is false.
 
     Options: ``threshold`` (0.8), ``shingle_words`` (5), ``recall`` (0.999), the chance of finding a link right at
     the threshold, and ``seed``. ``bucket_sets`` and ``block_sets`` (1,000 each) size the work of a task.
@@ -92,7 +93,8 @@ def _linked(
     with Steps(docs.sparkSession, "jaccard") as steps:
         sketch = partial(_sketch, shingle_words=shingle_words, seed=seed)
         columns = "doc long, mark long, set_id long, size int, tokens array<int>, bits array<long>"
-        members = steps.keep(map_batches(texts(docs), sketch, columns))
+        sketched = steps.keep(map_batches(texts(docs), sketch, columns))
+        members = sketched.where("size > 0")
         alike = {name: f"any_value({name})" for name in ("size", "tokens", "bits")}
         sets = members.groupBy("set_id").agg(*named(**alike, copies="count(*)", first="min(struct(doc, mark))"))
         sets = steps.keep(sets)
@@ -106,7 +108,12 @@ def _linked(
 
         groups = steps.keep(_candidate_groups(stacked(buckets), threshold))
         links = Verification(threshold, shingle_words, block_sets, classes_only).links(docs, groups, sets, steps)
-        return Steps(docs.sparkSession, "classes").keep(_classes(members, sets, links, steps))
+        classes = _classes(members, sets, links, steps)
+        if classes_only:
+            # A text without words has no links, but the repeats of its row are still a class.
+            wordless = sketched.where("size = 0").groupBy(*KEY).agg(*named(n_links="count(*) - 1")).where("n_links > 0")
+            classes = classes.unionByName(with_columns(wordless, first="struct(doc, mark)"))
+        return Steps(docs.sparkSession, "classes").keep(classes)
 
 
 def _chosen_paths(
@@ -164,7 +171,7 @@ def _classes(members: DataFrame, sets: DataFrame, links: DataFrame, steps: Steps
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int, seed: int) -> Iterator[dict]:
-    """For each text with words: a hash of its set, its MinHash tokens, and their two lowest bits in two planes."""
+    """For each text: the hash and size of its set, its MinHash tokens, and their two lowest bits in two planes."""
     orders = np.random.default_rng(seed).integers(2**32, size=(_TOKENS, 1), dtype=np.uint32) | 1
     for batch in batches:
         ids, sizes = np.zeros(len(batch), np.uint64), np.zeros(len(batch), np.int32)
@@ -175,13 +182,12 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int, seed: int) ->
             short = (shingles >> np.uint64(32)).astype(np.uint32)
             for at in range(0, len(short), _SHINGLES_AT_ONCE):
                 np.minimum(tokens[row], (orders * short[at : at + _SHINGLES_AT_ONCE]).min(axis=1), out=tokens[row])
-        rows = np.flatnonzero(sizes)
-        planes = np.hstack([np.packbits(tokens[rows] & bit != 0, axis=1) for bit in (1, 2)])
+        planes = np.hstack([np.packbits(tokens & bit != 0, axis=1) for bit in (1, 2)])
         yield {
-            **{name: batch[name].take(rows) for name in KEY},
-            "set_id": ids[rows].view(np.int64),
-            "size": sizes[rows],
-            "tokens": pa.FixedSizeListArray.from_arrays(tokens[rows].view(np.int32).ravel(), _TOKENS),
+            **{name: batch[name] for name in KEY},
+            "set_id": ids.view(np.int64),
+            "size": sizes,
+            "tokens": pa.FixedSizeListArray.from_arrays(tokens.view(np.int32).ravel(), _TOKENS),
             "bits": pa.FixedSizeListArray.from_arrays(planes.ravel().view(np.int64), _TOKENS // 32),
         }
 

@@ -7,6 +7,10 @@ A crowd of near copies fills many blocks, and its tiles would grow with the squa
 first takes the shingles that most of its sets have as a centre, on which random parts of one crowd agree. The sets
 so close to a centre that any two of them must be linked are its core. Links within a core follow from its size, and
 only the sets outside it are compared with it.
+
+Pages of one template are also alike enough to stay together on their paths, but are not linked. A set can lack only
+the share 1 - threshold of a partner's shingles, so it must hold one of any larger selection of them. A page with that
+many rare shingles therefore leaves its crowd, and meets just the sets that hold one of its rarest. No link is lost.
 """
 
 from collections.abc import Iterator
@@ -20,11 +24,14 @@ from xxhash import xxh3_64_intdigest
 from pitchledger.distributed.batches import map_whole_groups, run_starts
 from pitchledger.distributed.components import unite
 from pitchledger.distributed.skew import look_up
-from pitchledger.functions.expressions import named, with_columns
+from pitchledger.functions.expressions import named, stacked, with_columns
 from pitchledger.llm.documents import KEY, Steps, keyed, once_with_facts
 from pitchledger.llm.hashing import window_hashes, word_hashes
 
 _NO_CORE = 0
+# A group with more sets than this is a crowd, and a shingle is common if more sets of one block than that hold it.
+_CROWD_SETS = 32
+_RARE_HOLDERS = 8
 _SHINGLES_PER_BLOCK = 1_000_000
 _COLUMNS_AT_ONCE = 2_048
 _TEXTS_AT_ONCE = 500
@@ -70,8 +77,8 @@ class Verification:
         documents of other sets that it is linked with.
         """
         stored = keyed(docs).select(*KEY, "row.text")
-        homes = groups.groupBy("set_id").agg(*named(home="min(leader)")).join(sets, "set_id")
-        homes = homes.select("set_id", "copies", "size", "first.*", "home", *named(core=f"{_NO_CORE}L"))
+        groups = self._without_templates(stored, groups, sets, steps)
+        homes = _homes(groups, sets)
         blocks, measured = steps.keep_and_measure(self._in_blocks(homes), crowded="any(blocks > 1)")
         if measured["crowded"]:
             crowds = once_with_facts(stored, blocks.where("blocks > 1")).select(*homes.columns, "block", "text")
@@ -85,6 +92,51 @@ class Verification:
         proven = blocks.where(f"core != {_NO_CORE}").selectExpr("set_id", "hub", "home_copies - copies")
         return steps.keep(compared).union(proven)
 
+    def _without_templates(self, stored: DataFrame, groups: DataFrame, sets: DataFrame, steps: Steps) -> DataFrame:
+        """The groups after every set that can has left its crowds for groups by its rarest shingles."""
+        crowds, crowd_count = steps.keep_and_count(groups.groupBy("group").count().where(f"count > {_CROWD_SETS}"))
+        if not crowd_count:
+            return groups
+        blocks = steps.keep(self._in_blocks(_homes(groups.join(crowds, "group", "left_semi"), sets)))
+        members = once_with_facts(stored, blocks).select("set_id", "block", "text")
+        held = map_whole_groups(members, "block", self._survey, "shingle long, set_id long, spare long", _TEXTS_AT_ONCE)
+        held, measured = steps.keep_and_measure(held, hopeful="any(spare >= 0)")
+        if not measured["hopeful"]:
+            return groups
+
+        # A group is named after its members, so that the shingles of the same sets make one group.
+        facts = named(holders="count(*)", common="any(set_id IS NULL)", group="bit_xor(set_id)", leader="min(set_id)")
+        recurring = held.groupBy("shingle").agg(*facts).where("holders > 1")
+        shared = with_columns(
+            look_up(held.where("set_id IS NOT NULL"), recurring, ["shingle"]),
+            selected="row_number() OVER (PARTITION BY set_id ORDER BY common DESC, holders DESC, shingle) > spare",
+            stays="count_if(common) OVER (PARTITION BY set_id) > spare",
+        )
+        shared = steps.keep(shared)
+        leaving = held.where("spare >= 0").select("set_id").subtract(shared.where("stays").select("set_id"))
+        regrouped = [
+            groups.join(crowds, "group", "left_anti"),
+            groups.join(crowds, "group", "left_semi").join(leaving, "set_id", "left_anti"),
+            look_up(shared, shared.where("selected AND NOT stays").select("group").distinct(), ["group"]),
+        ]
+        return steps.keep(stacked(rows.select(*groups.columns) for rows in regrouped).distinct())
+
+    def _survey(self, crowds: pa.Table) -> dict:
+        """Each block's common shingles without a set, and its rare ones with each set and how many it can ``spare``."""
+        ids, found = crowds["set_id"].to_numpy(), []
+        for rows, sets in self._sets_by(crowds, "block"):
+            sizes = np.array([len(shingles) for shingles in sets])
+            held = np.concatenate(sets).view(np.int64)
+            shingles, which, holders = np.unique(held, return_inverse=True, return_counts=True)
+            is_rare = holders[which] <= _RARE_HOLDERS
+            owner = np.repeat(np.arange(len(sets)), sizes)[is_rare]
+            needed = np.ceil((1 - self.threshold) * sizes).astype(int) + 1
+            spare = np.bincount(owner, minlength=len(sets)) - needed
+            rare = {"shingle": held[is_rare], "set_id": ids[rows[owner]], "spare": spare[owner]}
+            found += [pa.table(rare), pa.table({"shingle": shingles[holders > _RARE_HOLDERS]})]
+        surveyed = pa.concat_tables(found, promote_options="default")
+        return dict(zip(surveyed.column_names, surveyed.columns))
+
     def _in_blocks(self, homes: DataFrame) -> DataFrame:
         """Deal the sets of each ``home`` out to as many ``blocks`` as they need."""
         load = f"sum(greatest(size, {_SHINGLES_PER_BLOCK // self.block_sets})) / {_SHINGLES_PER_BLOCK}"
@@ -130,6 +182,12 @@ class Verification:
         return left[a], right[b]
 
 
+def _homes(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set of any group with the key of one of its documents, and its smallest leader as ``home``."""
+    homes = groups.groupBy("set_id").agg(*named(home="min(leader)")).join(sets, "set_id")
+    return homes.select("set_id", "copies", "size", "first.*", "home", *named(core=f"{_NO_CORE}L"))
+
+
 def _seats(groups: DataFrame, blocks: DataFrame) -> DataFrame:
     """For one document of each set that must be compared: its ``block``, and the ``tiles`` that need it."""
     members = groups.join(blocks, "set_id").select("group", "set_id", "core", "block")

@@ -61,8 +61,8 @@ def test_links_and_classes_equal_brute_force(spark, corpus, sizes):
 def test_the_smallest_id_of_each_class_stays(spark):
     text = prose(random.Random(6), 200)
     values = [(3, f"{text} more"), (2, text), (2, text), (None, text), (4, None), (5, None), (6, "other"), (6, "other")]
-    kept = drop_near_duplicates(documents(spark, values)).select("doc_id", "text")
-    assert sorted(kept.collect()) == [(2, text), (4, None), (5, None), (6, "other")]
+    kept = drop_near_duplicates(documents(spark, [*values, (5, None), (7, ""), (7, "")])).select("doc_id", "text")
+    assert sorted(kept.collect()) == [(2, text), (4, None), (5, None), (6, "other"), (7, "")]
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
@@ -78,7 +78,9 @@ def test_any_two_sets_of_a_core_are_linked(threshold):
     assert all(len(a & b) / len(a | b) >= threshold for a, b in combinations(core, 2))
 
 
-def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+@pytest.fixture
+def seats(monkeypatch) -> list[int]:
+    """How many texts each join has sent to its tiles."""
     seats, seat = [], jaccard_links._seats
 
     def counting(groups, blocks):
@@ -87,6 +89,25 @@ def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
         return seated
 
     monkeypatch.setattr(jaccard_links, "_seats", counting)
+    return seats
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, seats):
+    chance = random.Random(9)
+    template = prose(chance, 150)
+    pages = [f"{template} {prose(chance, 50)}" for _ in range(300)]
+    others = [edited(chance, page, 2) for page in pages[:10]] + [template, " ".join(pages[20].split()[:170])]
+    corpus = list(enumerate(pages + others))
+    found = jaccard_classes(documents(spark, corpus), bucket_sets=40, block_sets=30)
+    assert_rows(found.select("doc_id", "class_id", "n_links"), brute_force(corpus))
+
+    pages = [f"{template} {prose(chance, 50)}" for _ in range(6_000)]
+    assert jaccard_classes(documents(spark, enumerate(pages))).where("n_links > 0").isEmpty()
+    # With a tile for every pair of blocks, each page would be needed seven times.
+    assert seats[1] < len(pages)
+
+
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, seats):
     chance = random.Random(8)
     page = prose(chance, 120)
     texts = [edited(chance, page, edits) for edits in [1] * 300 + [2, 3, 4, 5] * 4]
