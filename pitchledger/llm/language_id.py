@@ -7,6 +7,7 @@ under which it needs the fewest bits per character. It is rejected if even those
 need, as measured on a tenth of the training texts that is set aside.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -26,6 +27,8 @@ from pitchledger.functions.expressions import named, sums, with_columns
 from pitchledger.llm.documents import KEY, Steps, keyed, unpacked
 from pitchledger.llm.hashing import window_hashes
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
@@ -87,7 +90,7 @@ def train_languages(
     """Learn from the whole ``text`` of every row that has a letter and a non-null ``lang``.
 
     The models keep every character, and of each higher order at most ``max_grams`` n-grams together, an equal
-    allowance of each language's most frequent.
+    allowance of each language's most frequent. If that prunes any, a warning tells their share of the occurrences.
 
     The rejection threshold is set to turn away the share ``false_rejections`` of genuine texts, but lies at least
     ``margin`` bits above a language's median, which matters where there are too few texts to see so rare a case.
@@ -107,6 +110,7 @@ def train_languages(
         learning = ~F.col("aside") | F.col("lang").isin([language for language, aside in sides if aside])
         counts = _all_orders(counted.where(learning), order)
         grams = _kneser_ney(counts, _most_frequent(counts, max_grams // max(len(languages), 1))).toArrow()
+        _report_pruning(counted.where(learning), grams.filter(pc.field("length") == order))
         levels = [_levels(grams.filter(pc.field("lang") == language), order) for language in languages]
         models = LanguageModels(order, languages, levels, usual=[0.0] * len(languages), tolerance=np.inf)
 
@@ -175,7 +179,13 @@ def _kneser_ney(counts: DataFrame, kept: DataFrame) -> DataFrame:
     discounts = with_columns(rare, discount="IF(once > 0 AND twice > 0, once / (once + 2 * twice), 0.75D)")
     totals = counts.groupBy("lang", "context").agg(*named(total="sum(count)"))
     known = look_up(look_up(kept, totals, ["lang", "context"]), discounts, ["lang", "length"])
-    return known.selectExpr("lang", "length", "gram", "(count - discount) / total AS share")
+    return known.selectExpr("lang", "length", "gram", "count", "(count - discount) / total AS share")
+
+
+def _report_pruning(counted: DataFrame, kept: pa.Table) -> None:
+    (seen,) = counted.selectExpr("coalesce(sum(count), 0)").first()
+    if pruned := seen - pc.sum(kept["count"], min_count=0).as_py():
+        log.warning("max_grams prunes n-grams with %.2f%% of all %d occurrences", 100 * pruned / seen, seen)
 
 
 def _levels(kept: pa.Table, order: int) -> list[Level]:
