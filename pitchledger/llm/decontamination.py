@@ -1,15 +1,18 @@
-"""Finding benchmark items inside documents, in Spark SQL alone. No window that reaches the threshold is missed.
-
-1. A window as long as an item is compared with it by the weighted Jaccard similarity of their shingles. To reach the
-   threshold, it must hold at least that share of the item's weight.
-2. So every shingle of every document is looked up in an index of the items' shingles, and the weights found are summed
-   over stretches twice as long as the item. Stretches overlap by half, so each window lies whole in one of them.
-3. In a stretch with enough weight every window is compared with the item, its shingles taken as text.
-
-The SimHash and Hamming functions find texts that are nearly equal. The search does not rely on them, because no
-useful radius holds all texts that are only half alike.
+"""Finding benchmark items inside documents by SimHash, in Spark SQL alone.
+
+1. Windows are sized by the items: as long as the part of an item that a match must hold, two thirds at the default
+   threshold. Every item gets fingerprints of a few windows that cover it, and every document one at every word.
+2. A fingerprint is cut into blocks. Two that lie within the radius have a block that differs in at most its share of
+   it, and the items are indexed under all such variants of their blocks (Norouzi, Punjani and Fleet, "Fast Search in
+   Hamming Space with Multi-Index Hashing", 2012). So no fingerprint within the radius is missed.
+3. Around each such candidate, every window as long as the item is compared with it by the weighted Jaccard similarity
+   of their shingles, taken as text. The sums slide along, so the work is linear in the item's length.
+
+No match is false, and an unedited item is always found. An edited one is missed if all of its fingerprints have moved
+beyond the radius, which happens to about one match in a hundred.
 """
 
+import math
 from collections import defaultdict
 from itertools import combinations, count
 
@@ -17,12 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.distributed.skew import look_up
-from pitchledger.functions.expressions import computed_once, named, record, with_columns
+from pitchledger.functions.expressions import computed_once, named, stacked, sums, with_columns
 from pitchledger.llm.documents import KEY, Steps, keyed, once_with_facts, texts, unpacked, with_facts
 
-# Rows of five numbers, so about 100 MB. A larger index is joined by a shuffle.
+# Rows of five numbers, so about 100 MB. A larger index is broadcast in lots of this size, and the corpus is read once
+# for each, since shuffling its fingerprints would cost far more.
 MAX_BROADCAST_ENTRIES = 1_500_000
 
+_ENTRY_BYTES = 64
+# Window sizes in words. They are odd, so that no bit of a fingerprint is a tie. Size 0 serves items of one word.
+_SIZES = (0, 1, 3, 5, 9, 13, 19, 27, 41, 61)
+_BLOCKS = 4
 _LETTER = r"\\p{L}\\p{M}\\p{N}"
 # Scripts without spaces: Thai and Lao, Myanmar, Khmer, Tai and Balinese, kana, Han and Yi, Javanese, and variants.
 _UNSPACED = (
@@ -33,10 +41,14 @@ _UNSPACED = (
 _RUN = f"[a-z0-9[{_LETTER}&&[^{_UNSPACED}]]]+"
 _SIGN = rf"[{_LETTER}&&[{_UNSPACED}]]\\p{{M}}*"
 _WORDS = f"regexp_extract_all(lower(text), '{_RUN}|{_SIGN}', 0)"
-_WORD_COUNT = f"regexp_count(lower(text), '{_RUN}|(?:{_SIGN}){{1,3}}')"
+# Short words are so common that they would draw all fingerprints together, so each is hashed with the next word.
+_FEATURES = "transform(words, (word, i) -> xxhash64(word, IF(length(word) <= 3, get(words, i + 1), NULL)))"
+# So an edited word changes its own feature and, about every other time, that before it.
+_FEATURES_PER_EDIT = 1.5
 _SHINGLES = "transform(sequence(1, size(words) - width + 1), i -> array_join(slice(words, i, width), ' '))"
-# Sums of weights are rounded, which must not cost a window that is right at the threshold.
-_SLACK = 1e-6
+# Weights are whole numbers of this unit, which every number up to 16 divides, so that sliding sums stay exact.
+_UNIT = 720_720 * 2**12
+_STRETCH = [*KEY, "item", "origin"]
 _WIRES_PER_METHOD = 24
 
 
@@ -46,27 +58,33 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
 
     Words are runs of letters and digits, lower-cased, so case, punctuation and spacing do not hide an item. In scripts
     without spaces each character is a word. A shingle that n different items share weighs 1 / n, so their common
-    template proves little. Null and empty texts match nothing; long ones are searched whole. Repeated items count
-    once, and a null ``item_id`` is reported as null.
+    template proves little. Null and empty texts and items match nothing; long ones are searched whole. Repeated items
+    count once, and a null ``item_id`` is reported as null.
 
-    An item of fewer than ``min_words`` words (8), counting three unspaced characters as one, matches only whole and
-    unedited. If it also has fewer than ``min_characters`` (20), counting one between words, it would occur by chance
-    and is ignored, as null items are.
+    Every item is searched by the same rule, and one shorter than a shingle is its own shingle. A match is marked as
+    ``short`` if its item has fewer than ``min_characters`` (20), counting one between words: it may be chance.
 
     Windows start at every word, and a document shorter than the item is one window. Where a shared shingle places the
     item across an end of the document, the part inside is a window too.
 
-    Further options: ``threshold`` (0.5) and ``shingle_words`` (3).
+    Further options: ``threshold`` (0.5), ``shingle_words`` (3), the Hamming ``radius`` (see ``radius_for``) and
+    ``max_window`` (61 words). Smaller windows miss less and verify more; with 1, every word of an item is looked up.
     """
     rows = with_facts(keyed(docs), _matches(docs, benchmark, **options), "left")
     return unpacked(rows, matches="coalesce(matches, array())")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows for which ``find_contamination`` finds no match."""
+    """The rows for which ``find_contamination`` finds no match, not even a short one."""
     return unpacked(with_facts(keyed(docs), _matches(docs, benchmark, **options), "left_anti"))
 
 
+def radius_for(threshold: float, shingle_words: int) -> int:
+    """The bits in which fingerprints are expected to differ when scattered edits just leave a match: 11 by default."""
+    edited = (1 - threshold) / (1 + threshold) / shingle_words
+    return int(64 * math.acos(max(1 - _FEATURES_PER_EDIT * edited, 0)) / math.pi)
+
+
 def with_simhash(rows: DataFrame, widest: int) -> DataFrame:
     """Replace ``window``, an odd number of at most ``widest`` hashes, by ``print``, the majority in each bit.
 
@@ -99,20 +117,23 @@ def with_simhash(rows: DataFrame, widest: int) -> DataFrame:
     return computed_once(rows, "print", " | ".join(wires[top])).select(*others, "print")
 
 
-def hamming_index(prints: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """A row for every block ``key`` under which a fingerprint within ``radius`` of ``print`` may look for it."""
+def hamming_index(prints: DataFrame, radius: int, blocks: int, family: str = "0") -> DataFrame:
+    """A row for every block ``key`` under which a fingerprint within ``radius`` of ``print`` may look for it.
+
+    Only fingerprints for which the SQL ``family`` gives the same small number meet.
+    """
     flips = [
         f"array({', '.join(f'{sum(1 << bit for bit in bits)}L' for bits in _choices(width, radius // blocks))})"
         for _, width in _blocks(blocks)
     ]
-    keys = prints.selectExpr("*", f"posexplode({_block_keys(blocks)}) AS (block, key)")
+    keys = prints.selectExpr("*", f"posexplode({_block_keys(blocks, family)}) AS (block, key)")
     flipped = keys.selectExpr("*", f"explode(array({', '.join(flips)})[block]) AS flip")
     return with_columns(flipped, key="key ^ flip").drop("block", "flip").withColumnRenamed("print", "indexed_print")
 
 
-def hamming_join(prints: DataFrame, index: DataFrame, radius: int, blocks: int) -> DataFrame:
+def hamming_join(prints: DataFrame, index: DataFrame, radius: int, blocks: int, family: str = "0") -> DataFrame:
     """Every row with each indexed fingerprint within ``radius`` of its ``print``, once per block that finds it."""
-    probes = prints.selectExpr("*", f"explode({_block_keys(blocks)}) AS key")
+    probes = prints.selectExpr("*", f"explode({_block_keys(blocks, family)}) AS key")
     return probes.join(index, "key").where(f"bit_count(print ^ indexed_print) <= {radius}")
 
 
@@ -128,96 +149,123 @@ def _matches(
     *,
     threshold: float = 0.5,
     shingle_words: int = 3,
-    min_words: int = 8,
+    radius: int | None = None,
+    max_window: int = _SIZES[-1],
     min_characters: int = 20,
 ) -> DataFrame:
     """The key and ``matches`` of each contaminated document."""
-    if not (1 <= shingle_words < min_words and threshold > 0):
-        raise ValueError("need 1 <= shingle_words < min_words and a threshold above 0")
+    if not (0 < threshold <= 1 and min(shingle_words, max_window) >= 1 and (radius or 0) >= 0):
+        raise ValueError("need a threshold above 0 and up to 1, positive sizes, and a radius of at least 0")
+    radius = radius_for(threshold, shingle_words) if radius is None else radius
     with Steps(docs.sparkSession, "benchmark") as steps:
-        listed = benchmark.selectExpr("item_id", f"{_WORDS} AS words", f"{_WORD_COUNT} < {min_words} AS short")
-        listed = listed.where(f"size(words) > 0 AND (NOT short OR length(array_join(words, ' ')) >= {min_characters})")
-        # A short item is a single shingle, so a window is either equal to it or not alike at all.
-        listed = with_columns(listed, item="xxhash64(words)", width=f"IF(short, size(words), {shingle_words})")
-        items, measured = steps.keep_and_measure(_items(listed), widths="collect_set(width)", size="sum(size(weights))")
-        index, entries = _index(items, threshold), measured["size"] or 0
-
-        probes = _probes(docs, sorted(measured["widths"]) or [shingle_words])
-        hits = probes.join(F.broadcast(index) if entries <= MAX_BROADCAST_ENTRIES else index, "key")
-        verified = _verified(docs, steps.keep(_suspects(hits)), items).where(f"similarity >= {threshold}D")
+        listed = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where("size(words) > 0")
+        is_short = f"length(array_join(words, ' ')) < {min_characters}"
+        listed = with_columns(listed, item="xxhash64(words)", short=is_short)
+        items = listed.selectExpr("item", "words", "size(words) AS length").distinct()
+        weights, measured = steps.keep_and_measure(
+            _weights(items, shingle_words), bytes=f"sum({2 * _ENTRY_BYTES} + octet_length(shingle) + 4 * size(offsets))"
+        )
+        items = items.join(weights.groupBy("item").agg(*named(total="sum(weight)")), "item")
+        suspects = steps.keep(_suspects(docs, items, threshold, radius, max_window, steps))
+
+        if (measured["bytes"] or 0) <= MAX_BROADCAST_ENTRIES * _ENTRY_BYTES:
+            weights = F.broadcast(weights)
+        verified = _verified(docs, suspects, weights, shingle_words).where(f"similarity >= {threshold}D")
         best = verified.groupBy(*KEY, "item").agg(*named(best="min(struct(-similarity AS rank, start))"))
-        found = look_up(best, listed.select("item", "item_id").distinct(), ["item"])
-        ranked = "array_sort(collect_list(struct(best.rank, item_id, best.start)))"
-        matches = f"transform({ranked}, m -> struct(-m.rank AS similarity, m.item_id AS item_id, m.start AS start))"
-        return Steps(docs.sparkSession, "matches").keep(found.groupBy(*KEY).agg(*named(matches=matches)))
+        found = look_up(best, listed.select("item", "item_id", "short").distinct(), ["item"])
+        ranked = "array_sort(collect_list(struct(best.rank, item_id, best.start, short)))"
+        match = "struct(-m.rank AS similarity, m.item_id AS item_id, m.start AS start, m.short AS short)"
+        matches = found.groupBy(*KEY).agg(*named(matches=f"transform({ranked}, m -> {match})"))
+        return Steps(docs.sparkSession, "matches").keep(matches)
 
 
-def _items(listed: DataFrame) -> DataFrame:
-    """Each different item with its ``length``, its shingles of ``width`` words ``in_order``, and their ``weights``."""
-    items = listed.select("item", "words", "width", "short").distinct()
-    items = items.select("item", "width", "short", *named(length="size(words)", in_order=_SHINGLES))
-    shingles = items.selectExpr("item", "short", "explode(array_distinct(in_order)) AS shingle")
-    shares = shingles.groupBy("shingle", "short").agg(*named(weight="1 / count(*)"))
-    weighted = look_up(shingles, shares, ["shingle", "short"])
-    weights = weighted.groupBy("item").agg(*named(weights="array_sort(collect_list(struct(shingle, weight)))"))
-    return with_columns(items.join(weights, "item"), total="aggregate(weights, 0D, (sum, w) -> sum + w.weight)")
+def _weights(items: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``weight`` of each different ``shingle`` of each item, and its ``offsets`` there."""
+    shingles = _shingled(items, shingle_words).groupBy("item", "shingle").agg(*named(offsets="collect_list(offset)"))
+    shares = shingles.groupBy("shingle").agg(*named(weight=f"greatest({_UNIT} DIV count(*), 1)"))
+    return look_up(shingles, shares, ["shingle"])
 
 
-def _index(items: DataFrame, threshold: float) -> DataFrame:
-    """The ``key`` and ``weight`` of each item's shingles, and how much of that weight is ``needed`` for a match.
-
-    A shingle of many items would hit them all and prove little. The lightest are therefore taken as found in every
-    window instead of being looked up, as long as they make at most half of what a match needs.
+def _suspects(
+    docs: DataFrame, items: DataFrame, threshold: float, radius: int, max_window: int, steps: Steps
+) -> DataFrame:
+    """Per document the ``stretches`` around its candidates. Each has ``length`` windows from ``origin`` on."""
+    # An item counts by its weight, so that its own part decides and not a template. Its last word has no sure feature.
+    needed = f"ceil({2 * threshold / (1 + threshold)}D * least(length - 1, total / {_UNIT} + 1))"
+    fitting = f"array_max(filter(array{_SIZES}, size -> size <= least({needed}, {max_window})))"
+    items, measured = steps.keep_and_measure(with_columns(items, size=fitting), sizes="collect_set(size)")
+    sizes = sorted(measured["sizes"]) or [1]
+    used, widest = f"array({', '.join(map(str, sizes))})", max(sizes[-1], 1)
+
+    covering = "array_append(sequence(0, length - 1 - size, greatest(int(size / 2), 1)), length - 1 - size)"
+    items = with_columns(items, features=_FEATURES, family=f"array_position({used}, size) - 1")
+    prints = _fingerprints(items, covering, widest, "item", "length", "total").distinct()
+    prints, print_count = steps.keep_and_count(_telling(prints, threshold))
+
+    worded = with_columns(texts(docs).selectExpr(*KEY, f"{_WORDS} AS words"), features=_FEATURES)
+    sized = worded.selectExpr("*", f"posexplode({used}) AS (family, size)").where("greatest(size, 1) <= size(features)")
+    windows = _fingerprints(sized, "sequence(0, size(features) - greatest(size, 1))", widest, *KEY)
+    keys_per_print = sum(len(_choices(width, radius // _BLOCKS)) for _, width in _blocks(_BLOCKS))
+    lots, stretches = math.ceil(print_count * keys_per_print / MAX_BROADCAST_ENTRIES) or 1, []
+    origins = "explode(array(position - position % length - length, position - position % length)) AS origin"
+    for lot in range(lots):
+        index = hamming_index(prints.where(f"pmod(xxhash64(item, print), {lots}) = {lot}"), radius, _BLOCKS, "family")
+        hits = hamming_join(windows, F.broadcast(index.drop("family")), radius, _BLOCKS, "family")
+        stretches.append(steps.keep(hits.selectExpr(*KEY, "item", "length", "total", origins).distinct()))
+    return stacked(stretches).groupBy(*KEY).agg(*named(stretches="collect_set(struct(item, origin, length, total))"))
+
+
+def _fingerprints(rows: DataFrame, positions: str, widest: int, *columns: str) -> DataFrame:
+    """The ``print`` of the ``size`` features from each ``position`` on. Size 0 takes one word without the next."""
+    placed = rows.selectExpr("*", f"explode({positions}) AS position")
+    window = "IF(size = 0, array(xxhash64(words[position])), slice(features, position + 1, size)) AS window"
+    return with_simhash(placed.selectExpr(*columns, "family", "position", window), widest)
+
+
+def _telling(prints: DataFrame, threshold: float) -> DataFrame:
+    """Without the fingerprints of templates, which would make a candidate for all their items and prove little.
+
+    One that n items share weighs 1 / n. The lightest go, as long as they make at most half of what a match needs.
     """
-    shingles = items.selectExpr("item", "length", f"total * {threshold}D AS needed", "inline(weights)")
-    up_to = "sum(weight) OVER (PARTITION BY item ORDER BY weight, shingle)"
-    shingles = with_columns(shingles, granted=f"weight < 1 AND {up_to} <= needed / 2")
-    shingles = with_columns(shingles, needed="needed - sum(IF(granted, weight, 0)) OVER (PARTITION BY item)")
-    key = "xxhash64(split(shingle, ' ')) AS key"
-    return shingles.where("NOT granted").selectExpr(key, "item", "length", "weight", "needed")
-
-
-def _probes(docs: DataFrame, widths: list[int]) -> DataFrame:
-    """The ``position`` and ``key`` of every shingle of the given widths in every document."""
-    worded = texts(docs).selectExpr(*KEY, f"{_WORDS} AS words")
-    sized = worded.withColumn("width", F.explode(F.lit(widths))).where("width <= size(words)")
-    placed = sized.selectExpr("*", "explode(sequence(0, size(words) - width)) AS position")
-    return placed.selectExpr(*KEY, "position", "xxhash64(slice(words, position + 1, width)) AS key")
-
-
-def _suspects(hits: DataFrame) -> DataFrame:
-    """Per document the ``stretches`` that hold enough of an item. Each has ``length`` windows from ``origin`` on."""
-    origins = "array(position - position % length - length, position - position % length)"
-    summed = hits.selectExpr("*", f"explode({origins}) AS origin").groupBy(*KEY, "item", "length", "origin")
-    heavy = summed.agg(*named(missing="max(needed) - sum(weight)")).where(f"missing <= {_SLACK}")
-    return heavy.groupBy(*KEY).agg(*named(stretches="collect_list(struct(item, origin, length))"))
+    same = ["family", "print"]
+    weighted = look_up(prints, prints.groupBy(*same).agg(*named(weight="1 / count(DISTINCT item)")), same)
+    up_to = "sum(weight) OVER (PARTITION BY item ORDER BY weight, position) / sum(weight) OVER (PARTITION BY item)"
+    telling = with_columns(weighted, up_to=up_to).where(f"weight = 1 OR up_to > {threshold / 2}D")
+    return telling.select(*same, "item", "length", "total").distinct()
 
 
-def _verified(docs: DataFrame, suspects: DataFrame, items: DataFrame) -> DataFrame:
-    """The exact ``similarity`` of each suspected window with its item. Shingles that the item lacks weigh 1."""
+def _verified(docs: DataFrame, suspects: DataFrame, weights: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``start`` and exact ``similarity`` of each suspected window. Shingles that the item lacks weigh 1."""
     suspected = computed_once(once_with_facts(keyed(docs).select(*KEY, "row.text"), suspects), "words", _WORDS)
-    stretch = "struct(s.item, s.origin, slice(words, greatest(s.origin, 0) + 1, 2 * s.length), size(words))"
-    cut = suspected.selectExpr(*KEY, f"inline(transform(stretches, s -> {stretch})) AS (item, origin, words, n_words)")
-    cut = cut.join(items.selectExpr("*", "weights.shingle AS known"), "item")
-
-    # Shingles are numbered by their place in ``weights``, and from -1 down if the item lacks them.
-    cut = computed_once(cut, "shingles", _SHINGLES)
-    number = "int(coalesce(nullif(array_position(known, s), 0), -array_position(shingles, s)))"
-    cut = computed_once(cut, "numbers", f"transform(shingles, s -> {number})")
-
-    placed = "exists(sequence(0, length - width), i -> in_order[i] <=> get(shingles, at + i - greatest(origin, 0)))"
-    inside = "at BETWEEN 0 AND greatest(n_words - length, 0)"
-    starts = f"filter(sequence(origin, origin + length - 1), at -> {inside} OR {placed})"
-    window = "slice(numbers, IF(at < 0, 0, at - origin) + 1, size(in_order) + least(at, 0))"
-    shared = "sums.shared + IF(n > 0, weights[n - 1].weight, 0)"
-    similarity = f"""aggregate(
-        sort_array(array_distinct({window})),
-        {record(shared="0D", others="0")},
-        (sums, n) -> {record(shared=shared, others="sums.others + int(n < 0)")},
-        sums -> sums.shared / (total + sums.others)
-    )"""
-    scored = record(start="greatest(at, 0)", similarity=similarity)
-    return cut.selectExpr(*KEY, "item", f"inline(transform({starts}, at -> {scored}))")
+    stretch = "struct(s, slice(words, greatest(s.origin, 0) + 1, 2 * s.length), greatest(size(words) - s.length, 0))"
+    cut = suspected.selectExpr(*KEY, f"inline(transform(stretches, s -> {stretch})) AS (s, words, last_start)")
+    shingles = _shingled(cut.select("*", "s.*"), shingle_words).join(weights, ["item", "shingle"], "left")
+
+    # A shingle counts in the windows that hold it and no earlier copy: those from ``first`` up to its own ``place``.
+    per_stretch, place = f"PARTITION BY {', '.join(_STRETCH)}", "greatest(origin, 0) + offset"
+    first = f"greatest(lag({place}) OVER ({per_stretch}, shingle ORDER BY offset) + 1, {place} + width - length)"
+    worth = {"known": "coalesce(weight, 0)", "other": f"nvl2(weight, 0, {_UNIT})"}
+    shingles = with_columns(shingles.repartition(*_STRETCH), place=place, first=first, **worth)
+    changes = ["known_in", "other_in", "known_out", "other_out"]
+    kind = f"struct<at int, {', '.join(f'{name} long' for name in changes)}, placed boolean>"
+    edges = ("first, known, other, 0, 0", "place, 0, 0, known, other")
+    edges = f"array({', '.join(f'CAST(struct({edge}, false) AS {kind})' for edge in edges)})"
+    outside = "filter(coalesce(offsets, array()), o -> place - o NOT BETWEEN 0 AND last_start)"
+    placings = f"transform({outside}, o -> CAST(struct(place - o, 0, 0, 0, 0, true) AS {kind}))"
+    starts = shingles.selectExpr(*_STRETCH, "length", "total", "last_start", f"inline(concat({edges}, {placings}))")
+    starts = starts.groupBy(*_STRETCH, "length", "total", "last_start", "at")
+    starts = starts.agg(*sums(*changes), *named(placed="any(placed)"))
+
+    held = {name: f"sum({name}_in - {name}_out) OVER ({per_stretch} ORDER BY at) + {name}_out" for name in worth}
+    windows = with_columns(starts, **held).where("at - origin BETWEEN 0 AND length - 1")
+    windows = windows.where("placed OR at BETWEEN 0 AND last_start")
+    return with_columns(windows, start="greatest(at, 0)", similarity="known / (total + other)")
+
+
+def _shingled(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``offset`` of every ``shingle`` in ``words``, as wide as those of an item of this ``length``."""
+    fitting = with_columns(rows, width=f"least(length, {shingle_words})").where("size(words) >= width")
+    return fitting.selectExpr("*", f"posexplode({_SHINGLES}) AS (offset, shingle)").drop("words")
 
 
 def _blocks(blocks: int) -> list[tuple[int, int]]:
@@ -226,11 +274,11 @@ def _blocks(blocks: int) -> list[tuple[int, int]]:
     return [(low, high - low) for low, high in zip(edges, edges[1:])]
 
 
-def _block_keys(blocks: int) -> str:
-    """An array of the blocks of ``print``, each with its number above its bits."""
+def _block_keys(blocks: int, family: str) -> str:
+    """An array of the blocks of ``print``, each with its family and number above its bits."""
     room = -(-64 // blocks)
     keys = (
-        f"(shiftrightunsigned(print, {low}) & {2**width - 1}L) | {number << room}L"
+        f"(shiftrightunsigned(print, {low}) & {2**width - 1}L) | shiftleft({family} * {blocks}L + {number}, {room})"
         for number, (low, width) in enumerate(_blocks(blocks))
     )
     return f"array({', '.join(keys)})"

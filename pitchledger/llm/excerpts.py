@@ -8,6 +8,9 @@ a summary of its copies. A search that sees all excerpts of an anchor therefore
 An anchor with too many different excerpts for one task, such as a line of boilerplate, is split: its excerpts are
 treated as a corpus of their own and cut again with longer anchors. The last anchor is the whole window, which has
 only one excerpt. So every group is bounded and no window is left out.
+
+A periodic stretch, such as a run of spaces, yields the same excerpt again and again. It is described by one row, with
+the number of its copies and how far the last one lies beyond the first, so it costs no more than prose.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -26,7 +29,7 @@ from xxhash import xxh3_64_intdigest
 from pitchledger.distributed.batches import map_batches, map_whole_groups, packed, run_starts
 from pitchledger.distributed.sizing import spread
 from pitchledger.distributed.skew import look_up
-from pitchledger.functions.expressions import named, with_columns
+from pitchledger.functions.expressions import named, record, with_columns
 from pitchledger.llm.documents import KEY, Steps, keyed, texts
 from pitchledger.llm.hashing import doubling_steps, window_hashes, word_hashes
 
@@ -36,8 +39,11 @@ _EXCERPT = ["anchor", "content"]
 _COPIES = {"copies": "sum(copies)", "first_doc": "min(first_doc)", "last_doc": "max(last_doc)"}
 _PLACE = ["offset", "size", "lead"]
 _NARROWING = 16
+# A span as one number, its start above its size. With its stop there instead, the JVM would hash neighbours alike.
+_PACKED_SPAN = "shiftleft(bigint(start), 32) + (stop - start)"
 _WINDOWS_AT_ONCE = 2**18
 _ROWS_AT_ONCE = 20_000
+_SHORTEST_SERIES = 8
 _POSITION_BITS = np.uint64(2**32 - 1)
 
 
@@ -72,26 +78,33 @@ class WindowSearch:
     lot_rows: int
     max_anchor_excerpts: int
 
-    def remove(self, docs: DataFrame, condition: str = "true") -> DataFrame:
-        """Each input ``row``, and as ``cut`` what is left without the spans that meet ``condition``.
-
-        ``cut`` has the number of ``symbols`` before, the maximal removed ``spans`` and the ``kept`` bytes.
-        """
+    def find(self, docs: DataFrame, condition: str = "true") -> DataFrame:
+        """The key of each document with ``spans`` that meet ``condition``, and how many symbols are ``covered``."""
         corpus = texts(docs).select(*KEY, *named(data="binary(text)", copies="1L", first_doc="doc", last_doc="doc"))
         stored = keyed(docs).select(*KEY, *named(data="binary(row.text)"))
+        start, stop = "shiftright(span, 32)", f"greatest(shiftright(span, 32) + span % {2**32}, so_far.stop)"
+        step = record(stop=stop, symbols=f"so_far.symbols + {stop} - greatest({start}, so_far.stop)")
+        covered = f"aggregate(spans, {record(stop='0L', symbols='0L')}, (so_far, span) -> {step}).symbols"
         with Steps(docs.sparkSession, "excerpts") as steps:
             # An anchor of a sixth of a window is rarely shared by chance, and leaves long excerpts.
             spans = self._spans(corpus, stored, self.length - self.length // 6, steps).where(condition)
-            by_document = spans.groupBy(*KEY).agg(*named(spans="collect_set(shiftleft(bigint(start), 32) + stop)"))
-            by_document = Steps(docs.sparkSession, "spans").keep(by_document)
+            by_document = spans.groupBy(*KEY).agg(*named(spans=f"sort_array(collect_set({_PACKED_SPAN}))"))
+            return with_columns(Steps(docs.sparkSession, "spans").keep(by_document), covered=covered)
+
+    def remove(self, docs: DataFrame, condition: str = "true") -> DataFrame:
+        """Each input ``row`` with its key, and as ``cut`` what is left without the spans that meet ``condition``.
+
+        ``cut`` has the number of ``symbols`` before, the maximal removed ``spans`` and the ``kept`` bytes.
+        """
         kind = StructType.fromDDL("symbols long, spans array<struct<start long, stop long>>, kept binary")
         cut = F.arrow_udf(_cutter(self.alphabet, to_arrow_type(kind)), kind)
-        rows = spread(keyed(docs), *KEY, sized_by=docs).join(by_document, KEY, "left")
-        return rows.select("row", cut(F.expr("binary(coalesce(row.text, ''))"), "spans").alias("cut"))
+        rows = spread(keyed(docs), *KEY, sized_by=docs).join(self.find(docs, condition), KEY, "left")
+        return rows.select(*KEY, "row", cut(F.expr("binary(coalesce(row.text, ''))"), "spans").alias("cut"))
 
     def _spans(self, corpus: DataFrame, stored: DataFrame, choices: int, steps: Steps) -> DataFrame:
         """The spans found in each text of ``corpus``, where a window has ``choices`` places for its anchor."""
-        columns = [*(f"{name} long" for name in [*KEY, *_COPIES, *_EXCERPT]), *(f"{name} int" for name in _PLACE)]
+        columns = [f"{name} long" for name in [*KEY, *_COPIES, *_EXCERPT]]
+        columns += [f"{name} int" for name in [*_PLACE, "reach"]]
         locate = partial(_locate, alphabet=self.alphabet, length=self.length, choices=choices)
         with Steps(corpus.sparkSession, "anchors") as first_pass:
             places = first_pass.keep(map_batches(corpus, locate, ", ".join(columns)))
@@ -111,7 +124,8 @@ class WindowSearch:
             within = self._spans(crowd, crowd.select(*KEY, "data"), max(choices // _NARROWING, 1), steps)
             found = found.unionByName(within.withColumnsRenamed({"doc": "anchor", "mark": "content"}))
         placed = look_up(places, found, _EXCERPT)
-        return placed.select(*KEY, "since", *named(start="offset + start", stop="offset + stop"))
+        # The copies in a periodic stretch lie less than a window apart, so their spans form one.
+        return placed.select(*KEY, "since", *named(start="offset + start", stop="offset + reach + stop"))
 
     def _fetch(self, places: DataFrame, stored: DataFrame, choices: int) -> DataFrame:
         """One row with ``data`` for each different excerpt, marked as ``crowded`` if its anchor must be split."""
@@ -143,13 +157,17 @@ def _locate(batches: Iterator[pa.RecordBatch], alphabet: Alphabet, length: int,
 
     for batch in batches:
         for lot in packed(stretches(batch), lambda stretch: stretch.shape[1], _ROWS_AT_ONCE):
-            row, *columns = np.concatenate(lot, axis=1)
+            row, *columns, repeats = np.concatenate(lot, axis=1)
             owners = {name: batch[name].take(row) for name in [*KEY, *_COPIES]}
-            yield owners | dict(zip([*_PLACE, *_EXCERPT], columns))
+            owners["copies"] = owners["copies"].to_numpy() * repeats
+            yield owners | dict(zip([*_PLACE, *_EXCERPT, "reach"], columns))
 
 
 def _excerpts(symbols: np.ndarray, length: int, choices: int) -> tuple[np.ndarray, ...]:
-    """The offset, size, lead, anchor hash and content hash of each excerpt. Of equal anchors the first is taken."""
+    """The offset, size, lead, anchor hash, content hash, reach and repeats of each excerpt that differs from the last.
+
+    Of equal anchors in a window the first is taken.
+    """
     hashes = window_hashes(symbols, length - choices + 1)
     smallest = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
     for step in doubling_steps(choices):
@@ -157,9 +175,25 @@ def _excerpts(symbols: np.ndarray, length: int, choices: int) -> tuple[np.ndarra
     starts = run_starts(smallest)
     stops = np.append(starts[1:], len(smallest)) + length - 1
     anchors = (smallest[starts] & _POSITION_BITS).astype(np.int64)
-    view = symbols.data
+    firsts = np.flatnonzero(~_repeats_last(symbols, starts, stops - starts, length))
+    repeats = np.append(firsts[1:], len(starts)) - firsts
+    reach = starts[firsts + repeats - 1] - starts[firsts]
+    starts, stops, anchors, view = starts[firsts], stops[firsts], anchors[firsts], symbols.data
     contents = np.array([xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), stops.tolist())], np.uint64)
-    return starts, stops - starts, anchors - starts, hashes[anchors].view(np.int64), contents.view(np.int64)
+    identity = hashes[anchors].view(np.int64), contents.view(np.int64)
+    return starts, stops - starts, anchors - starts, *identity, reach, repeats
+
+
+def _repeats_last(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """Which excerpts are known to equal the one before. Only a longer series of one size is worth the comparison."""
+    repeats, series = np.zeros(len(starts), bool), np.append(run_starts(sizes), len(starts))
+    for number in np.flatnonzero(series[1:] - series[:-1] >= _SHORTEST_SERIES):
+        first, end = series[number : number + 2]
+        size, stretch = sizes[first], symbols[starts[first] : starts[end - 1] + sizes[first]]
+        period, places = size - length + 1, starts[first : end - 1] - starts[first]
+        breaks = np.append(0, np.cumsum(stretch[period:] != stretch[:-period]))
+        repeats[first + 1 : end] = breaks[places + size] == breaks[places]
+    return repeats
 
 
 def _copy_out(batches: Iterator[pa.RecordBatch], alphabet: Alphabet) -> Iterator[dict]:
@@ -187,12 +221,13 @@ def _search_lot(excerpts: pa.Table, search: Callable[[pa.Table], dict]) -> dict:
 
 
 def _cutter(alphabet: Alphabet, kind: pa.DataType) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    """A function of texts and their spans, each packed into one number, that merges the spans and removes them."""
+    """A function of texts and their sorted, packed spans that merges the spans and removes them."""
 
     def cut_text(data: bytes, spans: pa.Array | None) -> tuple:
         symbols, merged = alphabet.split(data), []
-        for span in [] if spans is None else np.sort(spans).tolist():
-            start, stop = divmod(span, 2**32)
+        for span in [] if spans is None else spans.to_numpy().tolist():
+            start, size = divmod(span, 2**32)
+            stop = start + size
             if merged and start <= merged[-1][1]:
                 merged[-1] = (merged[-1][0], max(merged[-1][1], stop))
             else:

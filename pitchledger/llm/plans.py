@@ -45,10 +45,13 @@ def learn_languages(docs: DataFrame) -> LanguageModels:
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, what goes and what stays when every repeated string of 400 bytes is removed."""
-    cut = remove_repeated_bytes(read_table(spark, folder, "documents"))
+    """Per document, what goes and what stays when every repeated string of 400 bytes is removed.
+
+    Passages of over 50 words that other documents share are often shorter than that. Their words are counted too.
+    """
+    cut = remove_repeated_bytes(read_table(spark, folder, "documents"), length=400, passage_words=51)
     summary = named(n_removed=_REMOVED, n_spans="bigint(size(removed_spans))", kept_sha256="sha2(kept, 256)")
-    return cut.select("doc_id", "n_bytes", *summary)
+    return cut.select("doc_id", "n_bytes", *summary, "n_shared_words")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +60,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: whether it holds benchmark items, how many, and the one it resembles most."""
+    """Per document: whether it holds benchmark items, how many, the one it resembles most, and if all are short."""
     found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.select(
         "doc_id",
@@ -66,6 +69,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
             n_items="size(matches)",
             item_id="get(matches, 0).item_id",
             similarity="coalesce(get(matches, 0).similarity, 0)",
+            only_short="size(matches) > 0 AND forall(matches, found -> found.short)",
         ),
     )
 

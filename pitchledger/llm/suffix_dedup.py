@@ -14,10 +14,12 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pitchledger.llm.documents import unpacked
-from pitchledger.llm.excerpts import BYTES, MAX_ANCHOR_EXCERPTS, WindowSearch
+from pitchledger.distributed.batches import run_starts
+from pitchledger.llm.documents import KEY, unpacked
+from pitchledger.llm.excerpts import BYTES, MAX_ANCHOR_EXCERPTS, WORDS, WindowSearch
 from pitchledger.llm.hashing import doubling_steps
 
 # A q-gram is one 64-bit number.
@@ -26,7 +28,7 @@ _EXCERPTS_PER_ARRAY = 1_000
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 400, max_anchor_excerpts: int = MAX_ANCHOR_EXCERPTS
+    docs: DataFrame, length: int = 400, max_anchor_excerpts: int = MAX_ANCHOR_EXCERPTS, passage_words: int = 0
 ) -> DataFrame:
     """Remove each UTF-8 byte that is covered by a string of ``length`` bytes which also starts anywhere else.
 
@@ -34,12 +36,22 @@ def remove_repeated_bytes(
     a cut may fall inside a character. No copy is spared, so ids and their ties play no part. Repeats count within
     a document and may overlap, but never cross documents. A repeated row is a second occurrence of its text. Null,
     empty and short texts lose nothing; long ones are searched whole.
+
+    A long passage of short words can have fewer than ``length`` bytes, and then stays. To learn of those as well, set
+    ``passage_words``. A second search, on suffixes of words, then adds ``n_shared_words``: the words covered by a run
+    of that many which a document with another id also has. It removes nothing.
     """
     if length < 2 * _Q:
         raise ValueError(f"length must be at least {2 * _Q}")
     search = partial(_repeated_spans, length=length)
     rows = WindowSearch(BYTES, length, "copies > 1", search, _EXCERPTS_PER_ARRAY, max_anchor_excerpts).remove(docs)
-    return unpacked(rows, n_bytes="cut.symbols", removed_spans="cut.spans", kept="cut.kept")
+    results = {"n_bytes": "cut.symbols", "removed_spans": "cut.spans", "kept": "cut.kept"}
+    if passage_words > 0:
+        search, shared = partial(_shared_passages, length=passage_words), "first_doc < last_doc"
+        passages = WindowSearch(WORDS, passage_words, shared, search, _EXCERPTS_PER_ARRAY, max_anchor_excerpts)
+        rows = rows.join(passages.find(docs), KEY, "left")
+        results["n_shared_words"] = "coalesce(covered, 0)"
+    return unpacked(rows, **results)
 
 
 class Buckets(NamedTuple):
@@ -115,3 +127,22 @@ def _repeated_spans(excerpts: pa.Table, length: int) -> dict:
     row = owner[edges[::2] // _Q]
     start, stop = edges[::2] - begins[row], edges[1::2] - 1 + length - begins[row]
     return {"row": row, "start": start, "stop": stop, "since": pa.nulls(len(row), pa.int64())}
+
+
+def _shared_passages(excerpts: pa.Table, length: int) -> dict:
+    """The spans covered by windows of words whose bucket holds several documents. Each word is one q-gram."""
+    sizes, words = excerpts["size"].to_numpy(), pc.split_pattern(excerpts["data"].combine_chunks(), " ").flatten()
+    owner, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
+    windows = tied_suffixes(words.dictionary_encode().indices.to_numpy(), length)
+    windows = windows.where(windows.suffixes + length <= ends[owner[windows.suffixes]])
+    first, last = (excerpts[name].to_numpy()[owner] for name in ("first_doc", "last_doc"))
+    heads = run_starts(windows.pointers)
+    for docs, outermost in ((first, np.minimum), (last, np.maximum)):
+        of_buckets = outermost.reduceat(docs[windows.suffixes], heads)
+        docs[windows.suffixes] = np.repeat(of_buckets, np.diff(heads, append=len(windows.suffixes)))
+    shared = (first < last) & (np.arange(len(owner)) + length <= ends[owner])
+
+    runs = run_starts(np.where(shared, owner, -1))
+    start, end = runs[shared[runs]], np.append(runs[1:], len(owner))[shared[runs]]
+    row, begin = owner[start], (ends - sizes)[owner[start]]
+    return {"row": row, "start": start - begin, "stop": end - 1 + length - begin, "since": first[start]}

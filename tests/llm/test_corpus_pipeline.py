@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from pitchledger.distributed.scratch import Scratch
 from tests.compare import rows
@@ -39,3 +41,8 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     documents(spark, []).selectExpr("doc_id AS item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_a_corpus_without_labels_is_refused_instead_of_emptied(spark, tmp_path):
+    with pytest.raises(ValueError, match="no text has a lang label"):
+        corpus_pipeline.filter_languages(spark, documents(spark, [(1, "some words"), (2, "123", "aa")]), str(tmp_path))

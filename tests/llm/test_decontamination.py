@@ -44,7 +44,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius, bloc
     assert {row["n"] for row in rows(found)} == {n for n, bits in enumerate(flips) if len(bits) <= radius}
 
 
-@pytest.mark.parametrize("max_broadcast_entries", [0, 10**6])
+@pytest.mark.parametrize("max_broadcast_entries", [200, 10**6])
 def test_copies_of_every_length_are_found_at_every_offset(spark, monkeypatch, max_broadcast_entries):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_ENTRIES", max_broadcast_entries)
     chance = random.Random(7)
@@ -54,15 +54,17 @@ def test_copies_of_every_length_are_found_at_every_offset(spark, monkeypatch, ma
         for offset in range(13):
             disguised = item.upper().replace(" ", ",\n") if offset % 2 else item
             corpus.append((len(corpus), f"{prose(chance, offset)} {disguised} {prose(chance, offset % 3)}"))
-            expected[corpus[-1][0]] = [{"similarity": 1.0, "item_id": length, "start": offset}]
+            expected[corpus[-1][0]] = [{"similarity": 1.0, "item_id": length, "start": offset, "short": False}]
     nameless = prose(chance, 20)
     corpus += [(900, None), (901, ""), (902, "too short"), (903, prose(chance, 500)), corpus[0]]
     corpus += [(None, f"{prose(chance, 40_000)} {nameless}")]
-    expected[None] = [{"similarity": 1.0, "item_id": None, "start": 40_000}]
+    expected[None] = [{"similarity": 1.0, "item_id": None, "start": 40_000, "short": False}]
+    expected[902] = [{"similarity": 1.0, "item_id": 3, "start": 0, "short": True}]
     items += [items[0], (1, None), (2, ""), (3, "too short"), (None, nameless)]
 
     docs = with_clashing_columns(documents(spark, corpus), "matches")
-    found = rows(find_contamination(docs, benchmark(spark, items)))
+    # A small allowance splits the index into lots and shuffles the weights. Without a radius the lots stay few.
+    found = rows(find_contamination(docs, benchmark(spark, items), radius=0 if max_broadcast_entries < 500 else None))
     assert len(found) == len(corpus) and all(row["matches"] == expected.get(row["doc_id"], []) for row in found)
     assert_extras_survive(found)
 
@@ -79,7 +81,7 @@ def test_most_edited_copies_are_found_but_neither_templates_nor_shuffled_words(s
     matches = {row["doc_id"]: row["matches"] for row in rows(found)}
     assert sum([match["item_id"] for match in matches[n]] == [n] for n in range(30)) >= 27
     assert matches[30] == matches[31] == []
-    assert matches[32] == [{"similarity": pytest.approx(50 / 56), "item_id": 1, "start": 0}]
+    assert matches[32] == [{"similarity": pytest.approx(50 / 56), "item_id": 1, "start": 0, "short": False}]
 
 
 def best_windows(texts: list[str], items: list[str], threshold: float) -> dict[tuple, tuple]:
@@ -114,8 +116,8 @@ def found_windows(spark, texts: list[str], items: list[str], **options) -> dict[
     return {(row["doc_id"], m["item_id"]): (m["similarity"], m["start"]) for row in rows(found) for m in row["matches"]}
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.2])
-def test_edited_copies_of_every_length_are_found_as_by_brute_force(spark, threshold):
+def edited_copies() -> tuple[list[str], list[str]]:
+    """Texts with replaced, added and missing words or cut off at either end, and their items, of every length."""
     chance = random.Random(10)
     template = prose(chance, 12)
     items = [prose(chance, length) for length in (*range(8, 61), 150)]
@@ -128,7 +130,30 @@ def test_edited_copies_of_every_length_are_found_as_by_brute_force(spark, thresh
         copies += [" ".join([*words[:at], "put in", *words[at:]]), " ".join(words[:at] + words[at + 1 :])]
         texts += [f"{prose(chance, chance.randrange(70))} {copy} {prose(chance, at % 9)}" for copy in copies]
         texts += [" ".join([*words[at:], prose(chance, 70)]), " ".join([prose(chance, 70), *words[:at]]), copies[-1]]
-    expected, found = best_windows(texts, items, threshold), found_windows(spark, texts, items, threshold=threshold)
+    return texts, items
+
+
+def test_fingerprints_find_nine_in_ten_edited_copies_at_every_length(spark):
+    texts, items = edited_copies()
+    expected, found = best_windows(texts, items, 0.5), found_windows(spark, texts, items)
+    assert found.items() <= expected.items()
+    wanted, got = (Counter(len(items[item].split()) for _, item in matches) for matches in (expected, found))
+    assert all(got[length] >= 0.9 * wanted[length] for length in wanted) and len(found) >= 0.98 * len(expected)
+
+
+def test_a_long_item_is_found_with_scattered_edits(spark):
+    chance = random.Random(11)
+    words = prose(chance, 8_000, "abcdefghijklmnop").split()
+    copy = " ".join(f"edit{at}" if at % 20 == 10 else word for at, word in enumerate(words))
+    found = found_windows(spark, [f"{prose(chance, 500)} {copy} {prose(chance, 500)}"], [" ".join(words)])
+    assert found == {(0, 0): ((7_998 - 1_200) / (7_998 + 1_200), 500)}
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.2])
+def test_with_windows_of_one_word_edited_copies_are_found_as_by_brute_force(spark, threshold):
+    texts, items = edited_copies()
+    expected = best_windows(texts, items, threshold)
+    found = found_windows(spark, texts, items, threshold=threshold, max_window=1, radius=0)
     assert len(expected) > len(texts) / 2
     assert len(expected.keys() & found.keys()) == len(expected)
     assert found == expected
@@ -138,16 +163,23 @@ def test_short_items_and_scripts_without_spaces(spark):
     # All questions and texts are made up for the test.
     long = "一列火车每小时行驶六十公里那么它三个半小时以后一共行驶了多少公里"
     items = ["Which river runs through Zorbia?", "yes it is", long, "哪一条河流经过这座古老城市", "你好"]
-    items += ["แม่น้ำสายใดไหลผ่านเมืองนี้"]
+    items += ["แม่น้ำสายใดไหลผ่านเมืองนี้", "capital of zorbia", "name every moon that circles planet vorn", "Ox"]
     texts = ["Quiz: WHICH river,\nruns through zorbia", "which river runs through Elbia", "yes it is 你好"]
     texts += [f"请问{long}呢", f"请问{long.replace('六', '七')}呢", f"请问{items[3]}呢", f"ถาม{items[5]}ครับ", items[0]]
+    texts += ["the capital of Zorbia has an ox in it", "name every moon that circles planet grell"]
     assert found_windows(spark, texts, items) == {
         (0, 0): (1.0, 1),
+        (1, 0): (0.5, 0),
+        (2, 1): (1.0, 0),
+        (2, 4): (1.0, 3),
         (3, 2): (1.0, 2),
         (4, 2): (27 / 33, 2),
         (5, 3): (1.0, 2),
         (6, 5): (1.0, 3),
         (7, 0): (1.0, 0),
+        (8, 6): (1.0, 1),
+        (8, 8): (1.0, 6),
+        (9, 7): (4 / 6, 0),
     }
 
 

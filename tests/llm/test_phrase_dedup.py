@@ -37,6 +37,15 @@ def test_windows_are_judged_on_the_input_and_the_first_document_keeps_all(spark)
     assert kept == {1: "a b c a b c", 2: "x y", 3: "z", 4: "x y z", 5: "A b c"}
 
 
+def test_runs_of_five_megabytes_are_removed_exactly(spark):
+    units = ["a ", "b c ", "d e f g h i j "]
+    corpus = [*enumerate(unit * 60 for unit in units)]
+    corpus += enumerate((f"< {unit * (5_000_016 // len(unit))}>" for unit in units), 10)
+    found = remove_repeated_phrases(documents(spark, corpus)).where("size(removed_spans) > 0")
+    cut = {"removed_spans": [{"start": 1, "stop": 2_500_009}], "kept": "< >"}
+    assert_rows(found.select("doc_id", *cut), [{"doc_id": doc_id} | cut for doc_id in (10, 11, 12)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(remove_repeated_phrases(documents(spark, []))) == []
 

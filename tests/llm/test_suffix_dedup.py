@@ -1,12 +1,12 @@
 import hashlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitchledger.llm import plans
+from pitchledger.llm import excerpts, plans
 from pitchledger.llm.suffix_dedup import remove_repeated_bytes, tied_suffixes
 from tests.compare import assert_rows, rows, table
 from tests.llm.corpus import assert_extras_survive, documents, repetitive_corpus, spans_of, with_clashing_columns
@@ -26,6 +26,16 @@ def brute_force(corpus: list[tuple], length: int) -> list[dict]:
     return results
 
 
+def shared_words(corpus: list[tuple], length: int) -> list[int]:
+    split, holders = [(text or "").encode().split() for _, text in corpus], defaultdict(set)
+    windows = [[b" ".join(words[at : at + length]) for at in range(len(words) - length + 1)] for words in split]
+    for (doc_id, _), own in zip(corpus, windows):
+        for window in own:
+            holders[window].add(doc_id)
+    starts = ([at for at, window in enumerate(own) if len(holders[window]) > 1] for own in windows)
+    return [len({at + step for at in shared for step in range(length)}) for shared in starts]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from([0, 1, 2**63]), max_size=60), st.integers(1, 9))
 def test_refinement_orders_the_suffixes_that_share_a_prefix(grams, depth):
@@ -45,6 +55,27 @@ def test_equals_brute_force_on_odd_rows_and_hot_passages(spark, length, max_anch
     assert_extras_survive(found)
 
 
+def test_shared_passages_are_counted_as_by_brute_force(spark):
+    corpus = repetitive_corpus(7)
+    found = remove_repeated_bytes(with_clashing_columns(documents(spark, corpus), "covered"), passage_words=7)
+    expected = [{"doc_id": row[0], "n_shared_words": words} for row, words in zip(corpus, shared_words(corpus, 7))]
+    assert_rows(found.select("doc_id", "n_shared_words"), expected)
+
+
+def test_runs_of_five_megabytes_are_removed_exactly_and_as_a_few_excerpts(spark):
+    runs = [unit * (5_000_002 // len(unit)) for unit in (" ", "ab", "1234567")]
+    for run in runs:
+        assert len(excerpts._excerpts(np.frombuffer(run.encode(), np.uint8), 400, 334)[0]) <= 3
+    found = remove_repeated_bytes(documents(spark, enumerate(f"<{run}|{run[:399]}>" for run in runs)))
+    assert_rows(
+        found.select("doc_id", "removed_spans", "kept"),
+        (
+            {"doc_id": number, "removed_spans": [{"start": 1, "stop": 5_000_003}], "kept": f"<|{run[:399]}>".encode()}
+            for number, run in enumerate(runs)
+        ),
+    )
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(remove_repeated_bytes(documents(spark, []))) == []
 
@@ -58,8 +89,9 @@ def test_the_plan_equals_brute_force_on_the_sample(spark, sample):
             "n_removed": row["n_bytes"] - len(row["kept"]),
             "n_spans": len(row["removed_spans"]),
             "kept_sha256": hashlib.sha256(row["kept"]).hexdigest(),
+            "n_shared_words": words,
         }
-        for row in brute_force(corpus, 400)
+        for row, words in zip(brute_force(corpus, 400), shared_words(corpus, 51))
     ]
     assert any(row["n_spans"] > 1 for row in expected)
     assert_rows(plans.repeated_bytes(spark, sample), expected)
