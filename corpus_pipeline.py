@@ -15,14 +15,23 @@ from pitchledger.llm import plans
 from pitchledger.llm.decontamination import drop_contaminated
 from pitchledger.llm.documents import Steps
 from pitchledger.llm.jaccard_join import drop_near_duplicates
-from pitchledger.llm.language_id import drop_rejected
+from pitchledger.llm.language_id import drop_rejected, train_languages
 from pitchledger.llm.mixing import cyclic_weights, mix_sources
 from pitchledger.llm.sharding import write_shards
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or fit no language. Without any label, no language is known."""
-    return drop_rejected(docs, plans.learn_languages(docs))
+    """Drop texts that are null, have no letter or fit no language.
+
+    Where the training share of a small corpus has no label, all its rows are learned from. If there are texts but no
+    label at all, every one would be dropped, so that is refused.
+    """
+    models = plans.learn_languages(docs)
+    if not models.languages:
+        models = train_languages(docs)
+    if not models.languages and not docs.where(docs["text"].rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no text has a lang label, so no language can be learned")
+    return drop_rejected(docs, models)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
