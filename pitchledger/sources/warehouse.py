@@ -251,7 +251,13 @@ class Warehouse(TableStore):
         if match_ids is None:
             self.overwrite(MANIFEST, records)
         else:
-            self.replace(match_ids, [(MANIFEST, records.join(match_ids, "match_id", "left_semi"))])
+            # The manifest tells what the other tables should hold if their keys are lost, so it keeps its own apart.
+            (rows, _), (keys, _) = concurrently(
+                self.spark,
+                partial(self._write_rows, MANIFEST, records.join(match_ids, "match_id", "left_semi"), {}),
+                partial(self._write, MANIFEST.name, partial(write_parquet, match_ids)),
+            )
+            self._add_part(MANIFEST, Part(rows, keys))
         self.properties["manifest_version"] = MANIFEST_VERSION
 
     def record_run(self, run: DataFrame) -> None:
