@@ -1,4 +1,4 @@
-"""Mining phrases whose words occur together far more often than chance, by set-oriented mining in Spark SQL.
+"""Mining phrases whose words occur together far more often than chance, by set-oriented mining in relations.
 
 The frequent phrases are found length by length, as in Houtsma and Swami, "Set-Oriented Mining for Association Rules
 in Relational Databases" (1995). The occurrences of the frequent phrases of one length are a stored relation, sorted
@@ -9,13 +9,19 @@ by piece and position. Then, for the next length:
 3. a semi-join with the frequent groups leaves the next relation, in which each group stands as one number.
 
 All relations are bucketed by text, so no merge join shuffles. Phrases are numbered, not hashed, so counts are exact.
+Texts are cut into words by Arrow, which is several times faster than a regular expression. All else is Spark SQL.
 """
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.distributed.batches import map_batches, packed
 from pitchledger.distributed.sizing import spread
 from pitchledger.distributed.skew import first_per, join_hot_apart, look_up
 from pitchledger.functions.expressions import named, stacked, sums, with_columns
@@ -29,9 +35,9 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 _ROW_BYTES = 128
 _WORDS_PER_BUCKET = 2_000_000
-_BREAK = r"r'[.,;:!?\x0A-\x0D]'"
-_WORD = r"r'[^\x20\x09]+'"
-_LOWERED = "translate(spelling, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_BYTES_AT_ONCE = 8 * 2**20
+# For UTF-8 bytes: A to Z are lowered, a tab becomes a space, and whatever ends a piece a line feed.
+_FOLDED = bytes.maketrans(b"\t.,;:!?\v\f\r", b" " + 9 * b"\n").lower()
 _PLACE = ["text_no", "piece", "position"]
 # A phrase is known by the numbers of the two shorter ones that overlap in it.
 _HALVES = ["prefix", "suffix"]
@@ -66,24 +72,24 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, steps: Ste
     ``length``, and names its ``prefix`` and ``suffix``, which are one word shorter.
     """
     # Numbers are given only to rows that are then stored, so a task that is redone cannot change them.
-    corpus = spread(docs.select(*named(lang="coalesce(string(lang), 'und')"), "text"), sized_by=docs)
-    corpus = steps.keep(with_columns(corpus, text_no=_NUMBER))
-    spellings = with_columns(_words(corpus).groupBy("lang", "spelling").agg(*named(a="count(*)")), phrase=_LOWERED)
-    spellings, measured = steps.keep_and_measure(spellings, words="coalesce(sum(a), 0)")
+    corpus = spread(docs.select(*named(lang="coalesce(string(lang), 'und')", data="binary(text)")), sized_by=docs)
+    corpus = steps.keep(with_columns(corpus.where("data IS NOT NULL"), text_no=_NUMBER))
+    counted = map_batches(corpus, _word_counts, "lang string, phrase string, a long").groupBy("lang", "phrase")
+    vocabulary, measured = steps.keep_and_measure(counted.agg(*sums("a")), words="coalesce(sum(a), 0)")
     needed = max(math.ceil(measured["words"] / _WORDS_PER_BUCKET), docs.sparkSession.sparkContext.defaultParallelism)
     buckets = Buckets(min(needed, MAX_BUCKETS), _PLACE)
 
-    words = spellings.groupBy("lang", "phrase").agg(*sums("a")).where(f"a >= {min_count:d}")
-    words = look_up(words, spellings.groupBy("lang").agg(*named(n="sum(a)")), ["lang"])
+    size = f"{_ROW_BYTES} + octet_length(lang) + octet_length(phrase)"
+    words = with_columns(vocabulary.where(f"a >= {min_count:d}"), id=_NUMBER, bytes=size)
+    frequent = _FrequentGroups(words, ["lang", "phrase"], steps)
+    words = look_up(frequent.rows.drop("bytes"), vocabulary.groupBy("lang").agg(*named(n="sum(a)")), ["lang"])
     no_cuts = "CAST(array() AS array<bigint>)"
-    levels = [steps.keep(with_columns(words, id=_NUMBER, length="1", heads=no_cuts, tails=no_cuts))]
+    levels = [steps.keep(with_columns(words, length="1", heads=no_cuts, tails=no_cuts))]
 
-    candidates = _words(buckets.arrange(corpus).sortWithinPartitions("text_no"))
-    groups = spellings.join(levels[0].select("lang", "phrase", "id"), ["lang", "phrase"])
-    groups = with_columns(groups, bytes=f"{_ROW_BYTES} + octet_length(lang) + octet_length(spelling)")
-    frequent = _FrequentGroups(groups, ["lang", "spelling"], steps)
+    columns = "text_no long, piece int, position int, lang string, phrase string"
+    candidates = map_batches(buckets.arrange(corpus).sortWithinPartitions("text_no"), _words, columns)
     for _ in range(max_words - 1):
-        candidates = _extended(steps.keep_in_buckets(frequent.occurrences(candidates, buckets), buckets))
+        candidates = _extended(frequent.occurrences(candidates, buckets), buckets, steps)
         groups = candidates.groupBy(*_HALVES).agg(*named(a="count(*)")).where(f"a >= {min_count:d}")
         frequent = _FrequentGroups(with_columns(groups, id=_NUMBER, bytes=str(_ROW_BYTES)), _HALVES, steps)
         levels.append(steps.keep(_described(frequent.rows.drop("bytes"), levels[-1])))
@@ -130,17 +136,50 @@ class _FrequentGroups:
         return buckets.arrange(join_hot_apart(candidates, self.rows, self._keys, hot).select(*_PLACE, "id"))
 
 
-def _words(corpus: DataFrame) -> DataFrame:
-    """The place, ``lang`` and ``spelling`` of every word. Spellings are lowered later, once each."""
-    pieces = corpus.selectExpr("text_no", "lang", f"posexplode(split(text, {_BREAK})) AS (piece, text)")
-    spelled = f"posexplode(regexp_extract_all(text, {_WORD}, 0)) AS (position, spelling)"
-    return pieces.selectExpr("text_no", "piece", "lang", spelled)
-
-
-def _extended(occurrences: DataFrame) -> DataFrame:
-    """Each occurrence as ``prefix``, with that at the next position of its piece as ``suffix``."""
-    following = occurrences.selectExpr("text_no", "piece", "position - 1 AS position", "id AS suffix")
-    return occurrences.withColumnRenamed("id", "prefix").join(following.hint("merge"), _PLACE)
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Rows in lots of bounded size, each with its texts as words between spaces and pieces between line feeds."""
+    for batch in batches:
+        folded = enumerate(data.as_py().translate(_FOLDED) for data in batch["data"])
+        for lot in packed(folded, lambda text: len(text[1]), _BYTES_AT_ONCE):
+            yield batch.slice(lot[0][0], len(lot)), pa.array([data for _, data in lot], pa.binary()).view(pa.string())
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for rows, texts in _lots(batches):
+        for lang in rows["lang"].unique():
+            counted = pc.ascii_split_whitespace(texts.filter(pc.equal(rows["lang"], lang))).flatten().value_counts()
+            words, counts = counted.filter(pc.not_equal(counted.field("values"), "")).flatten()
+            yield {"lang": pa.repeat(lang, len(words)), "phrase": words, "a": counts}
+
+
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The place and ``lang`` of every word, and the word as a ``phrase``, in the order of the texts."""
+
+    def places_within(owners: np.ndarray) -> np.ndarray:
+        sizes = np.bincount(owners)
+        return np.arange(len(owners)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+    for rows, texts in _lots(batches):
+        pieces = pc.split_pattern(texts, "\n")
+        words = pc.split_pattern(pieces.flatten(), " ")
+        is_word = pc.greater(pc.binary_length(words.flatten()), 0)
+        text, piece = pieces.value_parent_indices().to_numpy(), words.value_parent_indices().filter(is_word).to_numpy()
+        yield {name: rows[name].take(text[piece]) for name in ("text_no", "lang")} | {
+            "piece": places_within(text)[piece],
+            "position": places_within(piece),
+            "phrase": words.flatten().filter(is_word),
+        }
+
+
+def _extended(occurrences: DataFrame, buckets: Buckets, steps: Steps) -> DataFrame:
+    """Store a relation, and pair each occurrence as ``prefix`` with the ``suffix`` that follows it in its piece."""
+    occurrences = with_columns(occurrences, following="position + 1")
+    stored = (occurrences.sparkSession, occurrences.schema, steps.write_buckets(occurrences, buckets))
+    # The files are just as well sorted by the following position. Saying so leaves the merge join nothing to sort.
+    adjacent = ["text_no", "piece", "following"]
+    prefixes = Buckets(buckets.count, adjacent).read(*stored).withColumnRenamed("id", "prefix")
+    suffixes = buckets.read(*stored).selectExpr("text_no", "piece", "position AS following", "id AS suffix")
+    return prefixes.join(suffixes.hint("merge"), adjacent)
 
 
 def _described(groups: DataFrame, shorter: DataFrame) -> DataFrame:

@@ -66,10 +66,14 @@ class Steps(Scratch):
 
     def keep_in_buckets(self, rows: DataFrame, buckets: Buckets) -> DataFrame:
         """Like ``keep``, for rows that are arranged by ``buckets`` and are to be joined on their key."""
+        return buckets.read(rows.sparkSession, rows.schema, self.write_buckets(rows, buckets))
+
+    def write_buckets(self, rows: DataFrame, buckets: Buckets) -> str:
+        """Store rows that are arranged by ``buckets``, and return their folder."""
         path = self.new_path()
         with with_settings(rows.sparkSession, _SHUFFLE_CLEANUP):
             buckets.append(rows, path)
-        return buckets.read(rows.sparkSession, rows.schema, path)
+        return path
 
 
 def _bitmap(facts: DataFrame) -> tuple[DataFrame, Column]:

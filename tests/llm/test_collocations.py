@@ -63,7 +63,7 @@ def test_scores_stay_exact_beyond_64_bits(spark):
     assert rank_phrases(phrases, 1, 100).collect() == [("aa", 1, "x y z", a, heads[0], tails[0], n, 299_999)]
 
 
-def test_phrases_are_extended_by_merge_joins_without_a_shuffle(spark, monkeypatch):
+def test_phrases_are_extended_by_merge_joins_without_a_shuffle_or_sort(spark, monkeypatch):
     stored, append = [], Buckets.append
 
     def recording(buckets, occurrences, path):
@@ -73,7 +73,7 @@ def test_phrases_are_extended_by_merge_joins_without_a_shuffle(spark, monkeypatc
     monkeypatch.setattr(Buckets, "append", recording)
     found = mine_collocations(documents(spark, [(1, "a b c. a b c. a b", "aa")]), min_count=2, max_words=3)
     assert found.select("phrase", "a", "score").collect() == [("a b", 3, 2666), ("a b c", 2, 2666)]
-    assert "SortMergeJoin" in stored[1] and not re.search(r"\bExchange", stored[1])
+    assert "SortMergeJoin" in stored[1] and not re.search(r"\bExchange|\bSort\b", stored[1])
 
 
 def test_an_empty_table_gives_no_rows(spark):
