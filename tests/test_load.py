@@ -21,7 +21,7 @@ from pitchledger.jobs.questions import ask, run_sql
 from pitchledger.operators.audits import stored_row_counts
 from pitchledger.sources.folders import BadBatchError, FolderLanding, write_files
 from pitchledger.sources.store import DamagedTableError, Table
-from pitchledger.sources.warehouse import MANIFEST, PLAYER_SEASON_STATS, Warehouse
+from pitchledger.sources.warehouse import MANIFEST, PLAYER_SEASON_STATS
 from tests.builders import document, encode, event, export, frame
 from tests.club import Club
 from tests.compare import physical_plan
