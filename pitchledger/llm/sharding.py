@@ -14,12 +14,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.distributed.sizing import broadcast_if_small
+from pitchledger.distributed.sizing import broadcast_if_small, task_count
 from pitchledger.distributed.skew import look_up
 from pitchledger.functions.expressions import named, with_columns
 from pitchledger.llm.documents import Steps, keyed, unpacked
 from pitchledger.sources.parquet import read_parquet
 
+# A task writes about this much text, or one shard if those are larger.
+BYTES_PER_WRITER = 64 * 2**20
+
 _HASH_BITS = 62
 # Cells average a sixteenth of a shard, so that few of them need a deeper directory.
 _SPARE_BITS = 4
@@ -36,6 +39,23 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     fill overflow shards with a further suffix. Only a text that is too large by itself exceeds the limit, in a
     shard of its own. Null and empty texts weigh nothing.
     """
+    return _assigned(docs, max_bytes)[0]
+
+
+def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> DataFrame:
+    """Write each shard of ``assign_shards`` as one Parquet file below the new ``folder``, and read them back.
+
+    The number of writing tasks grows with the corpus, so what each has to sort does not.
+    """
+    assigned, total_bytes = _assigned(docs, max_bytes)
+    writers = max(math.ceil(total_bytes / max(max_bytes, BYTES_PER_WRITER)), task_count(docs))
+    arranged = assigned.repartition(writers, "shard").sortWithinPartitions("shard", "doc_id")
+    arranged.write.parquet(folder, partitionBy="shard", compression="zstd")
+    return read_parquet(docs.sparkSession, assigned.schema, folder)
+
+
+def _assigned(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """The result of ``assign_shards``, and the bytes of all texts together."""
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     spark = docs.sparkSession
@@ -51,6 +71,7 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     with Steps(spark, "sizes") as steps:
         sizes = rows.select("hash", "n_bytes")
         pending, measured = steps.keep_and_measure(sizes, unsettled="coalesce(sum(n_bytes), 0)")
+        total_bytes = measured["unsettled"]
         while measured["unsettled"] is not None:
             needed = math.ceil(math.log2(max(measured["unsettled"] / max_bytes, 1)))
             shallowest, depth = depth, min(depth + needed + _SPARE_BITS, _HASH_BITS)
@@ -73,15 +94,7 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     if overflows:
         paged = directories.keep(_overflow_pages(rows.where("bucket.overflows"), max_bytes))
         rows = rows.where("NOT bucket.overflows").unionByName(paged)
-    return unpacked(rows, n_bytes="n_bytes", depth="bucket.depth", shard="shard")
-
-
-def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> DataFrame:
-    """Write each shard of ``assign_shards`` as one Parquet file below the new ``folder``, and read them back."""
-    assigned = assign_shards(docs, max_bytes)
-    arranged = assigned.repartition("shard").sortWithinPartitions("shard", "doc_id")
-    arranged.write.parquet(folder, partitionBy="shard", compression="zstd")
-    return read_parquet(docs.sparkSession, assigned.schema, folder)
+    return unpacked(rows, n_bytes="n_bytes", depth="bucket.depth", shard="shard"), total_bytes
 
 
 def _directory(pending: DataFrame, shallowest: int, depth: int, max_bytes: int) -> DataFrame:

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from pitchledger.llm import plans
+from pitchledger.llm import plans, sharding
 from pitchledger.llm.sharding import assign_shards, write_shards
 from tests.compare import assert_columns, rows, table
 from tests.llm.corpus import assert_extras_survive, documents, with_clashing_columns
@@ -60,6 +60,15 @@ def test_rows_with_one_id_overflow_and_all_are_written(spark, corpus, tmp_path):
     assert sum(pages) == 100 * 100 and sum(size < LIMIT / 2 for size in pages) <= 6
 
 
+def test_a_larger_corpus_is_written_by_more_tasks_than_the_session_has(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "BYTES_PER_WRITER", LIMIT)
+    shards = write_shards(documents(spark, list(enumerate(["x" * 100] * 240))), str(tmp_path / "shards"), LIMIT)
+    files = list(tmp_path.glob("shards/shard=*/*.parquet"))
+    writers = {file.name.split("-")[1] for file in files}
+    assert len(writers) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert shards.count() == 240 and len(files) == len({file.parent for file in files})
+
+
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
     assert rows(write_shards(documents(spark, []), str(tmp_path / "shards"), LIMIT)) == []
 
