@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pitchledger.distributed.linear import solve_linear
 from pitchledger.distributed.scratch import Scratch, materialize
 from pitchledger.distributed.skew import look_up
-from pitchledger.functions.expressions import named, stacked
+from pitchledger.distributed.sparse import SparseMatrix
+from pitchledger.functions.expressions import named, stacked, sums
 
 PENALTY = 10
 
@@ -39,17 +40,19 @@ def player_plus_minus(headers: DataFrame, rosters: DataFrame, tolerance: float =
     with Scratch(headers.sparkSession, "plus-minus") as scratch:
         players = look_up(appearances, used.drop("margin"), ["match_id"]).selectExpr("*", "true AS is_player")
         hosts = used.select("*", *named(is_player="false", player_id="0L", share="1D"))
-        design = scratch.keep(stacked([players, hosts]))
-        terms = named(diagonal=f"sum(share * share) + {penalty}", constant="sum(share * margin)")
+        design = scratch.keep_and_count(stacked([players, hosts]).withColumnRenamed("share", "weight"))
+        terms = named(diagonal=f"sum(weight * weight) + {penalty}", constant="sum(weight * margin)")
         volumes = named(matches="count(*)", minutes="sum(minutes)")
-        equations = materialize(design.groupBy(*_UNKNOWN).agg(*terms, *volumes), "players")
+        equations = materialize(design.rows.groupBy(*_UNKNOWN).agg(*terms, *volumes), "players")
+        to_matches = SparseMatrix(design, ["match_id"], _UNKNOWN, scratch)
+        to_players = SparseMatrix(design, _UNKNOWN, ["match_id"], scratch)
 
         def multiply(ratings: DataFrame) -> DataFrame:
-            margins = design.join(ratings, _UNKNOWN).groupBy("match_id").agg(*named(predicted="sum(share * value)"))
-            fitted = look_up(design, margins, ["match_id"]).selectExpr(*_UNKNOWN, "share * predicted")
-            return fitted.union(ratings.selectExpr(*_UNKNOWN, f"{penalty} * value"))
+            margins = to_matches.times(ratings).groupBy("match_id").agg(*sums("value"))
+            return to_players.times(margins).union(ratings.selectExpr(*_UNKNOWN, f"{penalty} * value"))
 
-        solution = solve_linear(equations, _UNKNOWN, multiply, tolerance)
+        with to_matches.iterating():
+            solution = solve_linear(equations, _UNKNOWN, multiply, tolerance)
     advantage = solution.where("NOT is_player").selectExpr("max(value)").scalar()
     rated = equations.where("is_player").join(solution, _UNKNOWN)
     return rated.select("player_id", "matches", "minutes", *named(rating="value"), advantage.alias("home_advantage"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pitchledger.distributed.linear import solve_linear
 from pitchledger.distributed.ordered import with_standing
 from pitchledger.distributed.scratch import Scratch, materialize
+from pitchledger.distributed.sparse import SparseMatrix
 from pitchledger.functions.expressions import named, record, stacked, sums, with_columns
 from pitchledger.operators.matches import VIEWPOINTS
 
@@ -70,13 +71,12 @@ def team_strengths(headers: DataFrame) -> DataFrame:
     records = meetings.groupBy("season", "team_id").agg(*sums(*_RECORD))
     equations = with_columns(records, diagonal="2 + played", constant="1 + (won - lost) / 2")
     own_terms = equations.selectExpr("season", "team_id", "team_id AS opponent_id", "diagonal AS weight")
+    terms = own_terms.union(meetings.selectExpr("season", "team_id", "opponent_id", "-played"))
     with Scratch(headers.sparkSession, "colley") as scratch:
-        matrix = scratch.keep(own_terms.union(meetings.selectExpr("season", "team_id", "opponent_id", "-played")))
-
-        def multiply(ratings: DataFrame) -> DataFrame:
-            return matrix.join(ratings, ["season", "team_id"]).selectExpr("season", "opponent_id", "weight * value")
-
-        ratings = solve_linear(equations, ["season", "team_id"], multiply)
+        entries = scratch.keep_and_count(with_columns(terms, opponent_season="season"))
+        matrix = SparseMatrix(entries, ["opponent_season", "opponent_id"], ["season", "team_id"], scratch)
+        with matrix.iterating():
+            ratings = solve_linear(equations, ["season", "team_id"], matrix.times)
     return records.join(ratings.withColumnRenamed("value", "rating"), ["season", "team_id"])
 
 
