@@ -22,7 +22,8 @@ def solve_linear(
 ) -> DataFrame:
     """The ``value`` of every unknown, once no equation is off by more than ``tolerance``.
 
-    ``equations`` has the key columns ``unknown``, the matrix's ``diagonal`` and the right side ``constant``.
+    ``equations`` has the key columns ``unknown``, the right side ``constant`` and the preconditioner's positive
+    ``diagonal``. That is usually the matrix's own, and affects only the number of steps.
     ``multiply`` maps a table of keys and ``value`` to rows of keys and terms, which add up to the product of the
     matrix with those values. Independent systems are solved together as one.
     """

@@ -41,7 +41,8 @@ def player_plus_minus(headers: DataFrame, rosters: DataFrame, tolerance: float =
         players = look_up(appearances, used.drop("margin"), ["match_id"]).selectExpr("*", "true AS is_player")
         hosts = used.select("*", *named(is_player="false", player_id="0L", share="1D"))
         design = scratch.keep_and_count(stacked([players, hosts]).withColumnRenamed("share", "weight"))
-        terms = named(diagonal=f"sum(weight * weight) + {penalty}", constant="sum(weight * margin)")
+        # Team mates are told apart mostly by the penalty, so it preconditions better than their playing time does.
+        terms = named(diagonal=f"IF(is_player, {PENALTY}, count(*))", constant="sum(weight * margin)")
         volumes = named(matches="count(*)", minutes="sum(minutes)")
         equations = materialize(design.rows.groupBy(*_UNKNOWN).agg(*terms, *volumes), "players")
         to_matches = SparseMatrix(design, ["match_id"], _UNKNOWN, scratch)
