@@ -101,9 +101,10 @@ def run_load(
         run = Run(warehouse.run_count + 1, delivery, datetime.now(UTC).replace(microsecond=0))
         scope = None if only_matches is None else scratch.keep(only_matches)
         changes = _find_changes(landing, warehouse, warehouse.wide_match_tables, scope, scratch)
-        match_change, summary = concurrently(
+        match_change, _, summary = concurrently(
             warehouse.spark,
-            partial(_store_changes, changes, warehouse, run),
+            partial(_store_matches, changes, warehouse),
+            partial(_store_records, changes, warehouse, run),
             partial(_report_changes, changes, warehouse, run),
         )
     refresh_metrics(warehouse, metrics, match_change)
@@ -177,26 +178,35 @@ def _confirm_removals(unclaimed: Counted, landing: Landing, scratch: Scratch) ->
     return scratch.keep_and_count(landing.missing(unclaimed.rows))
 
 
-def _store_changes(changes: _Changes, warehouse: Warehouse, run: Run) -> MatchChange | None:
-    """Write the match data and, after it, the manifest records of the matches for which any has changed."""
+def _store_matches(changes: _Changes, warehouse: Warehouse) -> MatchChange | None:
+    """Write the rows of the accepted matches, and drop those that they or a removal make outdated."""
     accepted, removed = changes.accepted, changes.removed
-    match_change = None
-    if accepted.size or removed.size:
-        outdated = accepted.rows.where("has_rows").select("match_id").union(removed.rows.select("match_id"))
-        match_change = warehouse.replace_matches(outdated, flatten(accepted.rows) if accepted.size else None)
-    is_first = not warehouse.has_usable_manifest()
-    if not (is_first or match_change or changes.outdated_records):
+    if not (accepted.size or removed.size):
         return None
+    outdated = accepted.rows.where("has_rows").select("match_id").union(removed.rows.select("match_id"))
+    return warehouse.replace_matches(outdated, flatten(accepted.rows) if accepted.size else None)
+
+
+def _store_records(changes: _Changes, warehouse: Warehouse, run: Run) -> None:
+    """Write the manifest records of the matches for which any has changed.
+
+    Counts and digests come from the validated documents and not from the written tables. So they do not wait for
+    those, and a row that goes wrong on its way into a table is noticed like any later alteration.
+    """
+    accepted, removed = changes.accepted, changes.removed
+    is_first = not warehouse.has_usable_manifest()
+    if not (is_first or accepted.size or removed.size or changes.outdated_records):
+        return
 
     changed = accepted.rows.select("match_id").union(removed.rows.select("match_id"))
     records = [surviving_records(changes.files, changed)]
     if accepted.size:
         owners = accepted.rows.selectExpr("path AS source_path", "sha256", "match_id")
         owners = owners.select("*", *literals(is_owner=True, ingested_in=run.delivery, ingested_at=run.run_at))
-        records.append(owners.join(stored_state(match_change.added, len(warehouse.extra_fields)), "match_id"))
+        state = stored_state(warehouse.as_stored(flatten(accepted.rows)), len(warehouse.extra_fields))
+        records.append(owners.join(state, "match_id"))
     touched = changed.union(changes.files.where(RECORD_IS_OUTDATED).select("match_id"))
     warehouse.save_manifest(stacked(records), None if is_first else touched)
-    return match_change
 
 
 def _report_changes(changes: _Changes, warehouse: Warehouse, run: Run) -> LoadSummary:

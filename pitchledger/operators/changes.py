@@ -91,7 +91,7 @@ def surviving_records(files: DataFrame, changed_matches: DataFrame) -> DataFrame
 
 
 def stored_state(written: MatchTables, extra_fields: int) -> DataFrame:
-    """What the manifest records about the rows of each match that was just written."""
+    """What the manifest records about the rows of each match that is being written."""
     return match_digests(written).select("*", *literals(extra_fields=extra_fields)).select("match_id", *_STORED_STATE)
 
 
