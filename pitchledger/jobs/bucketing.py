@@ -6,8 +6,11 @@ rewrite, and only those rows and the replaced ids are ever shuffled.
 """
 
 import math
+from collections.abc import Mapping
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from pitchledger.distributed.scratch import concurrently
 from pitchledger.distributed.sizing import MAX_LISTED_GROUPS, estimated_bytes, oversized_groups
 from pitchledger.functions.expressions import stacked
@@ -20,11 +23,14 @@ BYTES_PER_BUCKET = 256 * 2**20
 MIN_OVERSIZED_ROWS = 100_000
 
 
-def bucket_matches(warehouse: Warehouse, count: int | None = None) -> int:
+def bucket_matches(
+    warehouse: Warehouse, count: int | None = None, remaining: Mapping[Table, DataFrame] | None = None
+) -> int:
     """Rewrite the match tables in ``count`` buckets, by default as their size suggests, and return that number.
 
-    No row changes, so the metrics stay current. A bucket cannot be split, so a match with more rows than a bucket
-    should have is written beside the buckets, where Spark can spread it over tasks.
+    A bucket cannot be split, so a match with more rows than a bucket should have is written beside the buckets, where
+    Spark can spread it over tasks. No row changes and the metrics stay current, unless the caller passes the rows
+    ``remaining`` of some tables, to drop the others in the same write.
     """
     with warehouse.transaction():
         tables = dict(zip(MATCH_TABLES, warehouse.wide_match_tables))
@@ -34,6 +40,7 @@ def bucket_matches(warehouse: Warehouse, count: int | None = None) -> int:
         ids = stacked(rows.select("match_id") for rows in tables.values())
         fair_share = ids.count() // max(min(count, MAX_LISTED_GROUPS), 1)
         oversized = oversized_groups(ids, ["match_id"], max(fair_share, MIN_OVERSIZED_ROWS))
+        tables.update(remaining or {})
 
         def rewrite(table: Table) -> None:
             warehouse.overwrite_in_buckets(table, tables[table].where(f"NOT ({oversized or 'false'})"), count)

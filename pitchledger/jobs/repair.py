@@ -6,6 +6,7 @@ from pitchledger import schemas
 from pitchledger.distributed.scratch import Scratch, concurrently
 from pitchledger.functions.expressions import literals, stacked
 from pitchledger.jobs.audit import AuditError, audit_warehouse
+from pitchledger.jobs.bucketing import bucket_matches
 from pitchledger.jobs.metrics import refresh_metrics
 from pitchledger.operators.extra_fields import pack_extras
 from pitchledger.operators.repairs import judge_events, judge_rosters
@@ -33,7 +34,7 @@ _MENDED_CHECKS = {"duplicate_event_id", "null_events", "null_players"}
 def repair_tables(warehouse: Warehouse) -> int:
     """Move doubled, keyless and headerless rows to ``QUARANTINED_ROWS``, refresh the metrics, and return how many.
 
-    Tables and quarantine change together. An audit then confirms that no such row is left.
+    Tables and quarantine change together, and bucketed tables stay bucketed. An audit confirms that no such row is left.
     """
     with Scratch(warehouse.spark, "repair") as scratch, warehouse.transaction():
         headers, rosters, events = (pack_extras(warehouse.read(t), warehouse.extra_fields_of(t)) for t in MATCH_TABLES)
@@ -42,7 +43,10 @@ def repair_tables(warehouse: Warehouse) -> int:
         counts = {table.name: f"count_if(table_name = '{table.name}')" for table in judged}
         moved = warehouse.append(QUARANTINED_ROWS, faulty, **counts).measured
         if mended := {table: rows.where("reason IS NULL") for table, rows in judged.items() if moved[table.name]}:
-            warehouse.rewrite(mended)
+            if warehouse.bucket_count:
+                bucket_matches(warehouse, warehouse.bucket_count, mended)
+            else:
+                warehouse.rewrite(mended)
             warehouse.count_revision()
     _, audit = concurrently(
         warehouse.spark, lambda: refresh_metrics(warehouse), lambda: audit_warehouse(warehouse.spark, warehouse.root)

@@ -23,7 +23,7 @@ from pitchledger.sources.buckets import Buckets
 from pitchledger.sources.dataset import Dataset
 from pitchledger.sources.warehouse import EVENTS, MATCH_TABLES, MATCHES, PLAYER_MATCH_STATS, Warehouse
 from tests.builders import document, export, frame
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import assert_matches_sql, assert_rows, physical_plan, rows
 
 # As with tables of any real size: no side is small enough to broadcast, and no shuffle shrinks to one task.
 LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -78,6 +78,16 @@ def test_metrics_per_match_are_rebuilt_from_buckets_without_a_shuffle(spark, dat
     assert_matches_sql(warehouse.read(PLAYER_MATCH_STATS), data.folder, "player_match_stats")
 
 
+def test_a_repair_keeps_the_buckets_and_leaves_the_same_rows(data, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketing, "MIN_OVERSIZED_ROWS", 1)
+    plain = Warehouse.attached_to(data, tmp_path / "plain")
+    bucket_matches(warehouse, 8)
+    assert repair_tables(warehouse) == repair_tables(plain) > 0
+    assert (warehouse.bucket_count, plain.bucket_count) == (8, 0)
+    for table in (*MATCH_TABLES, PLAYER_MATCH_STATS):
+        assert_rows(warehouse.read(table), rows(plain.read(table)))
+
+
 def test_buckets_survive_hot_matches_merges_and_purges(spark, data, warehouse, monkeypatch):
     monkeypatch.setattr(bucketing, "MIN_OVERSIZED_ROWS", 1)
     bucket_matches(warehouse, 8)
