@@ -6,6 +6,8 @@ the index lacks, and they are appended. The index is never shuffled or rewritten
 """
 
 import json
+import math
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,8 @@ from pitchledger.sources.filesystem import Folder
 
 # A text's digest, the key of the row that stays for it, and the batch that brought that row.
 ENTRY = struct(digest=BINARY, keep_doc=LONG, keep_mark=LONG, first_batch=STRING)
+# About 200 MB.
+ENTRIES_PER_BUCKET = 4_000_000
 
 # Fewer than this many digests, with a hundred bytes each, are broadcast so that their copies need no shuffle.
 _HOT_DIGESTS = 10_000
@@ -28,7 +32,7 @@ _LAYOUT_FILE = "_layout.json"
 
 
 class DigestIndex:
-    """The index in ``folder``. A new one gets ``buckets``, by default one per shuffle task, and keeps them for good.
+    """The index in ``folder``. A new one gets ``buckets``, by default one per shuffle task; see ``compacted``.
 
     Two texts are equal if they are identical without their ASCII white space; a null text counts as empty, and long
     ones are hashed whole. The first batch that brings a text decides which row stays: that with the most code
@@ -39,6 +43,8 @@ class DigestIndex:
         self._spark = spark
         self._folder = Folder(spark, folder)
         if not self._folder.exists(_LAYOUT_FILE):
+            if not all(name.startswith(_LAYOUT_FILE) for name in self._folder.names()):
+                raise FileExistsError(f"{self._folder.uri} holds files but is no complete digest index")
             wanted = Buckets(min(task_count(spark.range(0)), MAX_BUCKETS) if buckets is None else buckets, ["digest"])
             self._folder.publish_text(_LAYOUT_FILE, json.dumps({"buckets": wanted.count}))
         self._buckets = Buckets(json.loads(self._folder.read_text(_LAYOUT_FILE))["buckets"], ["digest"])
@@ -74,6 +80,23 @@ class DigestIndex:
         winners = once_with_facts(keyed(docs), contested.where("kept"))
         return unpacked(alone.select("row").union(winners.select("row")))
 
+    def compacted(self, folder: str, buckets: int | None = None) -> Self:
+        """Copy the index to the new ``folder``, with one sorted file per bucket, and return the copy.
+
+        Every batch adds a file to each bucket, and a merge join must sort a bucket of several files again. The copy
+        also gets as many ``buckets`` as its size now suggests, unless a number is given. This index stays as it is.
+        """
+        if buckets is None:
+            buckets = min(max(math.ceil(self.entries.count() / ENTRIES_PER_BUCKET), self._buckets.count), MAX_BUCKETS)
+        layout, target = Buckets(buckets, ["digest"]), Folder(self._spark, folder)
+        target.create()
+        # With as many buckets as before Spark spares the shuffle, so each bucket has to be read by one task.
+        with with_settings(self._spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+            layout.append(layout.arrange(self.entries), target.uri)
+        # The layout comes last, so a copy that was stopped halfway cannot be opened.
+        target.publish_text(_LAYOUT_FILE, json.dumps({"buckets": layout.count}))
+        return type(self)(self._spark, folder)
+
     def _judged(self, docs: DataFrame, batch: str) -> DataFrame:
         """The key and ``digest`` of every row with its text's entry, ``group_size`` and whether it is ``kept``."""
         steps = Steps(self._spark, "digests")

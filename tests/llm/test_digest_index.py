@@ -5,6 +5,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from pitchledger.llm import plans
 from pitchledger.llm.digest_index import DigestIndex
@@ -76,6 +77,27 @@ def test_the_index_is_met_by_a_merge_join_without_a_shuffle(spark, tmp_path, mon
     assert "SortMergeJoin LeftAnti" in appended[-1] and "Exchange" not in appended[-1]
 
 
+def test_a_compacted_index_has_more_buckets_of_one_file_and_knows_the_same_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pitchledger.llm.digest_index.ENTRIES_PER_BUCKET", 25)
+    index, known = DigestIndex(spark, tmp_path / "index", 2), {}
+    for seed in (1, 2):
+        index.add(documents(spark, odd_batch(seed)), str(seed))
+        brute_force(odd_batch(seed), str(seed), known)
+    for name, buckets, files in [("same", 2, 2), ("grown", None, math.ceil(len(known) / 25))]:
+        copy = index.compacted(tmp_path / name, buckets)
+        stored = [pq.read_table(file)["digest"].to_pylist() for file in (tmp_path / name).glob("*.parquet")]
+        assert len(stored) == files and all(digests == sorted(digests) for digests in stored)
+        assert_rows(copy.entries, rows(index.entries))
+    assert_rows(copy.add(documents(spark, odd_batch(3)), "3"), brute_force(odd_batch(3), "3", known))
+
+    with pytest.raises(FileExistsError):
+        index.compacted(tmp_path / "same")
+    (tmp_path / "same" / "_layout.json").unlink()
+    with pytest.raises(FileExistsError, match="no complete digest index"):
+        DigestIndex(spark, tmp_path / "same")
+    assert DigestIndex(spark, tmp_path / "empty").compacted(tmp_path / "still empty").entries.isEmpty()
+
+
 def test_groups_that_are_broadcast_or_shuffled_get_the_same_verdicts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("pitchledger.llm.digest_index._HOT_DIGESTS", 10)
     found = DigestIndex(spark, tmp_path / "index").add(documents(spark, odd_batch(4)), "all")
