@@ -3,6 +3,9 @@
 A batch of texts is split into pre-tokens with array operations, and each different pre-token becomes one row of a
 ragged array of symbols. In every pass each row merges its lowest-ranked pair, all rows at the same time, and rows
 without a known pair drop out. What a row has left is its number of tokens; no token ids or strings are built.
+
+A pre-token is cut into several rows wherever two bytes meet that no merge can join. That changes no count, and a very
+long one then needs only as many passes as its longest row.
 """
 
 import json
@@ -35,12 +38,16 @@ _NO_PAIR = np.iinfo(np.int32).max
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The symbol of each byte, the pairs by rank with the symbols they merge to, and the added tokens."""
+    """The symbol of each byte, the pairs by rank with the symbols they merge to, and the added tokens.
+
+    ``joinable[a, b]`` tells whether any merge joins a symbol that ends in byte a to one that begins with byte b.
+    """
 
     byte_symbols: np.ndarray
     pairs: pd.Index
     merged: np.ndarray
     added: re.Pattern
+    joinable: np.ndarray
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -62,11 +69,15 @@ class Vocabulary:
         hidden = [byte for byte in range(256) if byte <= 32 or 127 <= byte <= 160 or byte == 173]
         letters = [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
+        byte_of, joinable = {letter: byte for byte, letter in enumerate(letters)}, np.zeros((256, 256), bool)
+        for left, right in merges:
+            joinable[byte_of[left[-1]], byte_of[right[0]]] = True
         return cls(
             np.array([symbol[letter] for letter in letters], np.int32),
             pd.Index([symbol[left] << 32 | symbol[right] for left, right in merges], np.int64),
             np.array([symbol[left + right] for left, right in merges], np.int32),
             re.compile("|".join(map(re.escape, longest_first)) or "(?!)"),
+            joinable,
         )
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -161,9 +172,13 @@ def _surviving_symbols(pre_tokens: pa.Array, vocabulary: Vocabulary) -> np.ndarr
     """How many symbols each pre-token has when no pair is left to merge."""
     _, offsets, data = pre_tokens.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(pre_tokens) + 1)
-    symbols = vocabulary.byte_symbols[np.frombuffer(data, np.uint8, offsets[-1])]
+    data = np.frombuffer(data, np.uint8, offsets[-1])
+    symbols = vocabulary.byte_symbols[data]
     ranks = vocabulary.ranks(symbols, np.roll(symbols, -1))
-    sizes = np.diff(offsets)
+    is_cut = np.pad(~vocabulary.joinable[data[:-1], data[1:]], 1)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    sizes = np.diff(cuts)
     rows, survivors = np.arange(len(sizes)), sizes.copy()
     while len(rows):
         ends = np.cumsum(sizes)
@@ -185,4 +200,4 @@ def _surviving_symbols(pre_tokens: pa.Array, vocabulary: Vocabulary) -> np.ndarr
         sizes = (sizes - np.diff(np.searchsorted(hits, ends), prepend=0))[active]
         rows = rows[active]
         survivors[rows] = sizes
-    return survivors
+    return np.add.reduceat(survivors, np.searchsorted(cuts, offsets[:-1]))
