@@ -24,14 +24,19 @@ def put_in_force(warehouse: Warehouse, exports: DataFrame) -> MatchChange:
     The manifest takes over the export's counts and digests, so a load does not mistake it for damage. It therefore
     stays until the match's file changes or goes. Exports have no extra fields.
     """
+
+    def restate_manifest() -> None:
+        if warehouse.has_usable_manifest():
+            state = stored_state(warehouse.as_stored(flatten(exports)), extra_fields=0)
+            warehouse.upsert(MANIFEST, restated_records(warehouse.manifest, state))
+
     with warehouse.transaction():
-        change, _ = concurrently(
+        change, *_ = concurrently(
             warehouse.spark,
             partial(warehouse.replace_matches, exports, flatten(exports)),
             partial(warehouse.upsert, EXPORTS_IN_FORCE, exports),
+            restate_manifest,
         )
-        if warehouse.has_usable_manifest():
-            warehouse.upsert(MANIFEST, restated_records(warehouse.manifest, stored_state(change.added, extra_fields=0)))
         return change
 
 
