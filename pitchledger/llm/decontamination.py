@@ -14,7 +14,9 @@ beyond the radius, which happens to about one match in a hundred.
 
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 from itertools import combinations, count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +25,12 @@ from pitchledger.distributed.skew import look_up
 from pitchledger.functions.expressions import computed_once, named, stacked, sums, with_columns
 from pitchledger.llm.documents import KEY, Steps, keyed, once_with_facts, texts, unpacked, with_facts
 
-# Rows of five numbers, so about 100 MB. A larger index is broadcast in lots of this size, and the corpus is read once
-# for each, since shuffling its fingerprints would cost far more.
+# Rows of a few numbers, so about 100 MB. A larger index is broadcast in lots of this size. The corpus is read once for
+# each and fingerprinted at that lot's window sizes only, since shuffling its fingerprints would cost far more.
 MAX_BROADCAST_ENTRIES = 1_500_000
 
 _ENTRY_BYTES = 64
+_PRINT_BYTES = 8
 # Window sizes in words. They are odd, so that no bit of a fingerprint is a tie. Size 0 serves items of one word.
 _SIZES = (0, 1, 3, 5, 9, 13, 19, 27, 41, 61)
 _BLOCKS = 4
@@ -118,7 +121,7 @@ def with_simhash(rows: DataFrame, widest: int) -> DataFrame:
 
 
 def hamming_index(prints: DataFrame, radius: int, blocks: int, family: str = "0") -> DataFrame:
-    """A row for every block ``key`` under which a fingerprint within ``radius`` of ``print`` may look for it.
+    """Every ``print``, ``indexed`` under each block ``key`` by which a fingerprint within ``radius`` may look for it.
 
     Only fingerprints for which the SQL ``family`` gives the same small number meet.
     """
@@ -128,13 +131,46 @@ def hamming_index(prints: DataFrame, radius: int, blocks: int, family: str = "0"
     ]
     keys = prints.selectExpr("*", f"posexplode({_block_keys(blocks, family)}) AS (block, key)")
     flipped = keys.selectExpr("*", f"explode(array({', '.join(flips)})[block]) AS flip")
-    return with_columns(flipped, key="key ^ flip").drop("block", "flip").withColumnRenamed("print", "indexed_print")
+    return flipped.groupBy(*named(key="key ^ flip")).agg(*named(indexed="collect_set(print)"))
 
 
 def hamming_join(prints: DataFrame, index: DataFrame, radius: int, blocks: int, family: str = "0") -> DataFrame:
-    """Every row with each indexed fingerprint within ``radius`` of its ``print``, once per block that finds it."""
+    """Every row with each ``indexed_print`` within ``radius`` of its ``print``, once per block that finds it."""
     probes = prints.selectExpr("*", f"explode({_block_keys(blocks, family)}) AS key")
-    return probes.join(index, "key").where(f"bit_count(print ^ indexed_print) <= {radius}")
+    met = probes.join(index, "key").selectExpr(*prints.columns, "explode(indexed) AS indexed_print")
+    return met.where(f"bit_count(print ^ indexed_print) <= {radius}")
+
+
+class Share(NamedTuple):
+    """One ``part`` of so many equal ``parts`` of a family's fingerprints."""
+
+    family: int
+    part: int
+    parts: int
+
+
+def index_lots(counts: Sequence[int], radius: int) -> list[list[Share]]:
+    """Deal families with so many fingerprints to lots, at least one, whose index fits a broadcast.
+
+    A family has only so many keys. Once they are all in use, a fingerprint adds no more than its bytes under each of
+    its own. So a large family is kept together as far as it fits.
+    """
+    keys = sum(2**width for _, width in _blocks(_BLOCKS))
+    variants = sum(len(_choices(width, radius // _BLOCKS)) for _, width in _blocks(_BLOCKS))
+
+    def entries(prints: float) -> float:
+        return prints + min(prints * variants, keys) + prints * variants * _PRINT_BYTES / _ENTRY_BYTES
+
+    lots, load = [], math.inf
+    for family, prints in enumerate(counts):
+        parts = next(n for n in count(1) if n >= prints or entries(prints / n) <= MAX_BROADCAST_ENTRIES)
+        for part in range(parts):
+            if load + entries(prints / parts) > MAX_BROADCAST_ENTRIES:
+                lots.append([])
+                load = 0
+            lots[-1].append(Share(family, part, parts))
+            load += entries(prints / parts)
+    return lots
 
 
 def _layer(rows: DataFrame, others: list[str], wires: dict[str, str]) -> DataFrame:
@@ -200,17 +236,20 @@ def _suspects(
     covering = "array_append(sequence(0, length - 1 - size, greatest(int(size / 2), 1)), length - 1 - size)"
     items = with_columns(items, features=_FEATURES, family=f"array_position({used}, size) - 1")
     prints = _fingerprints(items, covering, widest, "item", "length", "total").distinct()
-    prints, print_count = steps.keep_and_count(_telling(prints, threshold))
+    per_family = f"array({', '.join(f'count_if(family = {family})' for family in range(len(sizes)))})"
+    prints, measured = steps.keep_and_measure(_telling(prints, threshold), counts=per_family)
 
     worded = with_columns(texts(docs).selectExpr(*KEY, f"{_WORDS} AS words"), features=_FEATURES)
     sized = worded.selectExpr("*", f"posexplode({used}) AS (family, size)").where("greatest(size, 1) <= size(features)")
-    windows = _fingerprints(sized, "sequence(0, size(features) - greatest(size, 1))", widest, *KEY)
-    keys_per_print = sum(len(_choices(width, radius // _BLOCKS)) for _, width in _blocks(_BLOCKS))
-    lots, stretches = math.ceil(print_count * keys_per_print / MAX_BROADCAST_ENTRIES) or 1, []
+    every_word, stretches = "sequence(0, size(features) - greatest(size, 1))", []
     origins = "explode(array(position - position % length - length, position - position % length)) AS origin"
-    for lot in range(lots):
-        index = hamming_index(prints.where(f"pmod(xxhash64(item, print), {lots}) = {lot}"), radius, _BLOCKS, "family")
-        hits = hamming_join(windows, F.broadcast(index.drop("family")), radius, _BLOCKS, "family")
+    for lot in index_lots(measured["counts"], radius):
+        shares = (f"family = {family} AND pmod(xxhash64(item, print), {parts}) = {part}" for family, part, parts in lot)
+        own = prints.where(" OR ".join(shares))
+        windows = _fingerprints(sized.where(F.col("family").isin([s.family for s in lot])), every_word, widest, *KEY)
+        index = F.broadcast(hamming_index(own, radius, _BLOCKS, "family"))
+        holders = F.broadcast(own.withColumnRenamed("print", "indexed_print"))
+        hits = hamming_join(windows, index, radius, _BLOCKS, "family").join(holders, ["family", "indexed_print"])
         stretches.append(steps.keep(hits.selectExpr(*KEY, "item", "length", "total", origins).distinct()))
     return stacked(stretches).groupBy(*KEY).agg(*named(stretches="collect_set(struct(item, origin, length, total))"))
 

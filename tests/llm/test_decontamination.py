@@ -13,6 +13,7 @@ from pitchledger.llm.decontamination import (
     find_contamination,
     hamming_index,
     hamming_join,
+    index_lots,
     with_simhash,
 )
 from tests.compare import physical_plan, rows, table
@@ -44,6 +45,12 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius, bloc
     assert {row["n"] for row in rows(found)} == {n for n, bits in enumerate(flips) if len(bits) <= radius}
 
 
+def test_small_families_share_a_lot_and_large_ones_fill_their_own():
+    assert index_lots([0], 11) == [[(0, 0, 1)]]
+    assert index_lots([100, 200, 300], 11) == [[(0, 0, 1), (1, 0, 1), (2, 0, 1)]]
+    assert index_lots([15_000, 30_000, 10], 11) == [[(0, 0, 1)], [(1, 0, 2)], [(1, 1, 2), (2, 0, 1)]]
+
+
 @pytest.mark.parametrize("max_broadcast_entries", [200, 10**6])
 def test_copies_of_every_length_are_found_at_every_offset(spark, monkeypatch, max_broadcast_entries):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_ENTRIES", max_broadcast_entries)
