@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 
 from pitchledger.distributed.scratch import Counted, Scratch
 from pitchledger.distributed.sizing import MAX_LISTED_GROUPS, oversized_groups
-from pitchledger.functions.expressions import named
 from pitchledger.session import with_settings
 from pitchledger.sources.buckets import CO_LOCATED, MAX_BUCKETS, Buckets
 
@@ -26,14 +25,23 @@ class SparseMatrix:
     """Stored ``entries``, each with the keys of its ``row`` and its ``column`` and a ``weight``.
 
     The two lists of keys share no name. Entries in the same place add up. The layout lasts as long as ``scratch``.
+    Columns that agree in their key ``together`` share a bucket unless they would overfill it. If they also share their
+    rows, the terms of a product are added up where they arise, however many buckets there are.
     """
 
-    def __init__(self, entries: Counted, row: Sequence[str], column: Sequence[str], scratch: Scratch):
+    def __init__(
+        self, entries: Counted, row: Sequence[str], column: Sequence[str], scratch: Scratch, together: str | None = None
+    ):
         self._row, self._column = list(row), list(column)
         count = min(max(math.ceil(entries.size / ENTRIES_PER_BUCKET), 1), MAX_BUCKETS)
         self._buckets = Buckets(count, ["cell"])
         longest = max(ENTRIES_PER_BUCKET, entries.size // MAX_LISTED_GROUPS)
-        hot = oversized_groups(entries.rows, column, longest) if entries.size > longest else None
+        group = [together] if together else column
+        crowded = oversized_groups(entries.rows, group, longest) if entries.size > longest else None
+        hot = oversized_groups(entries.rows.where(crowded), column, longest) if together and crowded else crowded
+        self._place = ", ".join(group)
+        if together and crowded:
+            self._place = f"IF({crowded}, xxhash64({', '.join(column)}), xxhash64({together}))"
         self._salts = f"IF({hot}, {_SALTS_PER_BUCKET * count}, 1)" if hot else "1"
 
         salt = f"int(pmod(xxhash64({', '.join(row)}), {self._salts}))"
@@ -47,10 +55,10 @@ class SparseMatrix:
         A column that the vector lacks counts as zero, and so does one with a null in its key.
         """
         # Equal numbers of different types have different hashes.
-        keys = (vector[key].cast(self.entries.schema[key].dataType) for key in self._column)
-        values = self._arranged(vector.select(*keys, "value"), f"explode(sequence(0, {self._salts} - 1))")
+        keys = (f"CAST({key} AS {self.entries.schema[key].dataType.simpleString()}) AS {key}" for key in self._column)
+        values = self._arranged(vector.selectExpr(*keys, "value"), f"explode(sequence(0, {self._salts} - 1))")
         paired = self.entries.join(values.hint("shuffle_hash"), ["cell", "salt", *self._column])
-        return paired.select(*self._row, *named(value="weight * value"))
+        return paired.selectExpr(*self._row, "weight * value AS value")
 
     def iterating(self) -> AbstractContextManager[None]:
         """A ``with`` block for running products, in which every shuffle has one task per bucket.
@@ -62,5 +70,5 @@ class SparseMatrix:
         return with_settings(self.entries.sparkSession, CO_LOCATED | settled)
 
     def _arranged(self, rows: DataFrame, salt: str) -> DataFrame:
-        salted = rows.select("*", *named(salt=salt))
-        return self._buckets.arrange(salted.select("*", *named(cell=f"xxhash64({', '.join(self._column)}, salt)")))
+        salted = rows.selectExpr("*", f"{salt} AS salt")
+        return self._buckets.arrange(salted.selectExpr("*", f"xxhash64({self._place}, salt) AS cell"))

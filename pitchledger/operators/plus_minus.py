@@ -1,15 +1,28 @@
 """Each player's effect on the goal margin, allowing for team mates and opponents: a ridge regression on rosters."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchledger.distributed.linear import solve_linear
-from pitchledger.distributed.scratch import Scratch, materialize
-from pitchledger.distributed.skew import look_up
+from pitchledger.distributed.scratch import Counted, Scratch, materialize
+from pitchledger.distributed.sizing import MAX_LISTED_GROUPS, oversized_groups
+from pitchledger.distributed.skew import last_per, look_up
 from pitchledger.distributed.sparse import SparseMatrix
-from pitchledger.functions.expressions import named, stacked, sums
+from pitchledger.functions.expressions import named, stacked, sums, with_columns
 
 PENALTY = 10
 
+# Clubs are hashed to lots of about this many appearances, of which a bucket of the matrix holds several.
+APPEARANCES_PER_LOT = 10_000
+# A regular has more matches than this, and so large a share of all appearances that there are at most MAX_REGULARS.
+REGULAR_MATCHES = 100
+MAX_REGULARS = 5_000
+SQUAD_SIZE = 32
+
 # The home advantage is one more unknown, which plays all of every match and is not penalised.
 _UNKNOWN = ["is_player", "player_id"]
 
@@ -21,7 +34,9 @@ def player_plus_minus(headers: DataFrame, rosters: DataFrame, tolerance: float =
     players of a match, so they are never formed: a product goes from players to matches and back. Iteration ends
     when none of them is off by more than ``tolerance``, and the ratings are then several times closer than that.
     """
-    sides = headers.where("home_team_id != away_team_id")
+    # A club only decides where an appearance is stored. A match has at most two, even if its id has several headers.
+    clubs = {f"{side}_club": f"min({side}_team_id) OVER (PARTITION BY match_id)" for side in ("home", "away")}
+    sides = with_columns(headers.where("home_team_id != away_team_id"), **clubs)
     appearances = (
         rosters.where("player_id IS NOT NULL AND minutes > 0")
         .join(sides, "match_id")
@@ -31,29 +46,115 @@ def player_plus_minus(headers: DataFrame, rosters: DataFrame, tolerance: float =
             "player_id",
             "minutes",
             *named(share="IF(team_id = home_team_id, minutes, -minutes) / 90", margin="score_home - score_away"),
+            *named(club="IF(team_id = home_team_id, home_club, away_club)"),
         )
     )
-    used = appearances.groupBy("match_id", "margin").agg(*named(contested="min(share) < 0 AND max(share) > 0"))
+    used = appearances.groupBy("match_id", "margin").agg(
+        *named(club="min(club)", contested="min(share) < 0 AND max(share) > 0")
+    )
     used = used.where("contested").drop("contested")
-    penalty = f"IF(is_player, {PENALTY}, 0)"
 
     with Scratch(headers.sparkSession, "plus-minus") as scratch:
-        players = look_up(appearances, used.drop("margin"), ["match_id"]).selectExpr("*", "true AS is_player")
+        players = look_up(appearances, used.select("match_id"), ["match_id"]).selectExpr("*", "true AS is_player")
         hosts = used.select("*", *named(is_player="false", player_id="0L", share="1D"))
         design = scratch.keep_and_count(stacked([players, hosts]).withColumnRenamed("share", "weight"))
-        # Team mates are told apart mostly by the penalty, so it preconditions better than their playing time does.
-        terms = named(diagonal=f"IF(is_player, {PENALTY}, count(*))", constant="sum(weight * margin)")
-        volumes = named(matches="count(*)", minutes="sum(minutes)")
-        equations = materialize(design.rows.groupBy(*_UNKNOWN).agg(*terms, *volumes), "players")
-        to_matches = SparseMatrix(design, ["match_id"], _UNKNOWN, scratch)
-        to_players = SparseMatrix(design, _UNKNOWN, ["match_id"], scratch)
-
-        def multiply(ratings: DataFrame) -> DataFrame:
-            margins = to_matches.times(ratings).groupBy("match_id").agg(*sums("value"))
-            return to_players.times(margins).union(ratings.selectExpr(*_UNKNOWN, f"{penalty} * value"))
-
-        with to_matches.iterating():
-            solution = solve_linear(equations, _UNKNOWN, multiply, tolerance)
+        volumes = design.rows.groupBy(*_UNKNOWN).agg(*named(matches="count(*)", minutes="sum(minutes)"))
+        volumes = materialize(volumes.where("is_player"), "players")
+        regulars = volumes.where(f"matches > {max(REGULAR_MATCHES, design.size // MAX_REGULARS)}").select(*_UNKNOWN)
+        if regulars.isEmpty():
+            solution = _solve(Counted(with_columns(design.rows, spread="0D"), design.size), scratch, tolerance)
+        else:
+            axes = F.broadcast(scratch.keep(_squad_axes(design.rows.join(F.broadcast(regulars), _UNKNOWN))))
+            along_axes = _solve(scratch.keep_and_count(_to_axes(design.rows, axes)), scratch, tolerance)
+            solution = materialize(_from_axes(along_axes, axes), "ratings")
     advantage = solution.where("NOT is_player").selectExpr("max(value)").scalar()
-    rated = equations.where("is_player").join(solution, _UNKNOWN)
+    rated = volumes.join(solution, _UNKNOWN)
     return rated.select("player_id", "matches", "minutes", *named(rating="value"), advantage.alias("home_advantage"))
+
+
+def _solve(design: Counted, scratch: Scratch, tolerance: float) -> DataFrame:
+    """The ``value`` of every unknown.
+
+    Team mates are stored together, so a step moves a number per side of a match and per player and club, and none per
+    appearance. The matches of a club that would overfill its lot are dealt out over all lots.
+    """
+    lots = max(math.ceil(design.size / APPEARANCES_PER_LOT), 1)
+    longest = max(APPEARANCES_PER_LOT, design.size // MAX_LISTED_GROUPS)
+    hot = oversized_groups(design.rows, ["club"], longest) if lots > 1 else None
+    lot = f"int(pmod(xxhash64(club, IF({hot or 'false'}, match_id, NULL)), {lots}))"
+    entries = Counted(with_columns(design.rows, lot=lot), design.size)
+    members = scratch.keep_and_count(entries.rows.select("lot", *_UNKNOWN).distinct())
+    member = {"member_is_player": "is_player", "member_id": "player_id"}
+    members = Counted(with_columns(members.rows, **member, weight="1D"), members.size)
+
+    to_lots = SparseMatrix(members, ["lot", *member], _UNKNOWN, scratch)
+    sides = Counted(with_columns(entries.rows, side="lot"), entries.size)
+    to_matches = SparseMatrix(sides, ["match_id", "side"], ["lot", *_UNKNOWN], scratch, together="lot")
+    to_players = SparseMatrix(entries, _UNKNOWN, ["lot", "match_id"], scratch, together="lot")
+
+    def multiply(ratings: DataFrame) -> DataFrame:
+        terms = to_matches.times(to_lots.times(ratings).toDF("lot", *_UNKNOWN, "value"))
+        margins = terms.groupBy("match_id").agg(*sums("value"), *named(lots="array(min(side), max(side))"))
+        margins = margins.selectExpr("explode(array_distinct(lots)) AS lot", "match_id", "value")
+        return to_players.times(margins).union(ratings.selectExpr(*_UNKNOWN, f"IF(is_player, {PENALTY}, 0) * value"))
+
+    # Team mates are told apart mostly by the penalty, so it preconditions better than their playing time does.
+    # A tenth of their spread brings the axes of regulars into the range that the other players then cover.
+    terms = named(diagonal=f"IF(is_player, {PENALTY} + max(spread) / 10, count(*))", constant="sum(weight * margin)")
+    with to_matches.iterating():
+        return solve_linear(design.rows.groupBy(*_UNKNOWN).agg(*terms), _UNKNOWN, multiply, tolerance)
+
+
+def _squad_axes(appearances: DataFrame) -> DataFrame:
+    """The principal axes of the playing time in each squad of regulars, with every player's ``loading`` on them.
+
+    The more matches some team mates share, the more steps it takes to tell them apart. Along these axes they are
+    independent, and the ``spread`` of an axis preconditions it, so the steps no longer grow with the matches. A
+    rotation keeps the sum of squares, and so the penalty and the solution. Each ``axis`` borrows one player's id.
+    """
+    usual_clubs = last_per(appearances.groupBy("player_id", "club").count(), "player_id", ["count", "club"])
+    place = "row_number() OVER (PARTITION BY club ORDER BY count DESC, player_id)"
+    squads = usual_clubs.select("player_id", *named(usual_club="club", squad=f"({place} - 1) DIV {SQUAD_SIZE}"))
+    squad = ["usual_club", "squad"]
+    products = (
+        appearances.join(F.broadcast(squads), "player_id")
+        .groupBy(*squad, "match_id", "player_id")
+        .agg(*sums("weight"))
+        .groupBy(*squad, "match_id")
+        .agg(*named(mates="collect_list(struct(player_id, weight))"))
+        .selectExpr(*squad, "mates", "inline(mates)")
+        .selectExpr(*squad, "player_id", "weight", "inline(mates) AS (mate_id, mate_weight)")
+        .groupBy(*squad, "player_id", "mate_id")
+        .agg(*named(product="sum(weight * mate_weight)"))
+    )
+
+    def decompose(pairs: pa.Table) -> pa.Table:
+        ids, places = np.unique(pairs["player_id"].to_numpy(), return_inverse=True)
+        gram = np.zeros((len(ids), len(ids)))
+        gram[places, np.searchsorted(ids, pairs["mate_id"].to_numpy())] = pairs["product"].to_numpy()
+        spreads, loadings = np.linalg.eigh(gram)
+        player, axis = np.indices(gram.shape).reshape(2, -1)
+        found = {"loading": loadings[player, axis], "spread": spreads.clip(0)[axis]}
+        return pa.table({"player_id": ids[player], "axis": ids[axis], **found})
+
+    axes = products.groupBy(*squad).applyInArrow(decompose, "player_id long, axis long, loading double, spread double")
+    return with_columns(axes, is_player="true")
+
+
+def _to_axes(design: DataFrame, axes: DataFrame) -> DataFrame:
+    """The design with the axes of the regulars in their place."""
+    rotated = (
+        design.join(axes, _UNKNOWN)
+        .groupBy("match_id", "margin", "club", "is_player", "axis", "spread")
+        .agg(*named(weight="sum(weight * loading)"))
+        .withColumnRenamed("axis", "player_id")
+    )
+    others = with_columns(design.join(axes, _UNKNOWN, "left_anti"), spread="0D")
+    return rotated.union(others.select(*rotated.columns))
+
+
+def _from_axes(solution: DataFrame, axes: DataFrame) -> DataFrame:
+    """The solution with the regulars back in the place of their axes."""
+    terms = solution.withColumnRenamed("player_id", "axis").join(axes, ["is_player", "axis"], "left")
+    per_player = terms.groupBy("is_player", *named(player_id="coalesce(player_id, axis)"))
+    return per_player.agg(*named(value="sum(value * coalesce(loading, 1))"))

@@ -68,3 +68,18 @@ def test_the_session_is_put_back_after_a_failed_iteration(spark, matrix):
     with pytest.raises(ArithmeticError), matrix.iterating():
         raise ArithmeticError
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("crowd", [0, 2 * BUCKET])
+def test_columns_that_belong_together_share_a_bucket_unless_they_overfill_it(spark, monkeypatch, crowd):
+    monkeypatch.setattr(sparse, "ENTRIES_PER_BUCKET", BUCKET)
+    teams = spark.range(1_000).selectExpr("id DIV 10 AS i", "id DIV 50 AS team", "id % 10 AS j", "2 AS weight")
+    entries = teams.union(spark.range(crowd).selectExpr("-1", "-1", "id", "2"))
+    with Scratch(spark, "matrix") as scratch:
+        grouped = SparseMatrix(scratch.keep_and_count(entries), ["i"], ["team", "j"], scratch, together="team")
+        with grouped.iterating():
+            terms = grouped.times(entries.selectExpr("team", "j", "j AS value").distinct())
+            found = rows(terms.selectExpr("*", "spark_partition_id() AS task").groupBy("i", "task").agg(*sums("value")))
+    assert sorted((row["i"], row["value"]) for row in found if row["i"] >= 0) == [(i, 90) for i in range(100)]
+    shares = [row["value"] for row in found if row["i"] < 0]
+    assert sum(shares) == 2 * sum(range(crowd)) and len(shares) == (7 if crowd else 0)
