@@ -25,12 +25,15 @@ from pitchledger.distributed.scratch import Scratch
 from pitchledger.distributed.sizing import task_count
 from pitchledger.functions.expressions import named, stacked, with_columns
 from pitchledger.operators.documents import fingerprint, with_claim
+from pitchledger.session import with_settings
 from pitchledger.sources.filesystem import Folder, arrow_folder
 from pitchledger.sources.landing import MATCH_FILE_SUFFIX, Batches, batch_ranks
 
 log = logging.getLogger(__name__)
 
 FILES_PER_READ = 64
+# A worker holds a few batches of contents at once, and keeps that memory for its later tasks.
+BYTES_PER_WRITE = 2 * 2**20
 # An object store answers slowly, but many requests at once.
 PARALLEL_REQUESTS = 16
 
@@ -158,7 +161,8 @@ def write_files(files: DataFrame, root: str) -> None:
                     stream.write(content.as_buffer())
             yield batch.select(["path"])
 
-    files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    with with_settings(files.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BYTES_PER_WRITE)}):
+        files.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
 class _Storage:

@@ -296,3 +296,24 @@ def test_files_are_never_written_outside_their_new_folder(spark, tmp_path):
         write_files(escaping, tmp_path / "new")
     with pytest.raises(FileExistsError):
         write_files(escaping, tmp_path)
+
+
+def test_contents_reach_the_writing_workers_in_small_batches(spark, tmp_path, monkeypatch):
+    files = spark.range(100, numPartitions=1).selectExpr(
+        "concat('raw/', id, '.json') AS path", "binary(rpad(string(id), 200000)) AS content"
+    )
+    map_in_arrow = type(files).mapInArrow
+
+    def bounded(batch):
+        if batch.nbytes > 4_000_000:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(bounded, batches)), schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", watched)
+    before = spark.conf.getAll
+    write_files(files, tmp_path / "new")
+    assert [file.stat().st_size for file in (tmp_path / "new/raw").iterdir()] == [200_000] * 100
+    assert spark.conf.getAll == before
