@@ -6,6 +6,7 @@ import pytest
 
 from pitchledger.distributed import scratch
 from pitchledger.plans import analysis, intake, reports
+from pitchledger.sources.versions import with_content
 from tests.compare import physical_plan
 
 
@@ -52,3 +53,9 @@ def test_rival_claims_are_thinned_out_on_narrow_rows_and_only_owners_are_validat
     (ownership,) = stored
     assert re.search(r"Arguments: \[claim#.*row_number\(\), 1, Partial", ownership) and "events" not in ownership
     assert "Window" not in validation and validation.count("from_json(") == 1
+
+
+def test_contents_are_not_sorted_for_a_list_of_files_that_is_too_long_to_broadcast(spark):
+    versions = spark.range(10**9).selectExpr("id AS version_id", "binary(string(id)) AS content")
+    plan = physical_plan(with_content(versions, spark.range(10**9).selectExpr("2 * id AS version_id"), 10**9))
+    assert "ShuffledHashJoin Inner BuildRight" in plan and "Sort" not in plan and "Broadcast" not in plan
