@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from pitchledger.functions.checks import Check
 from pitchledger.operators import flatten, quality, validation
 from pitchledger.operators.documents import with_claim, with_document
 from pitchledger.operators.validation import validate
@@ -276,3 +277,14 @@ def test_schema_drift_counts_unknown_keys_of_objects_only(spark):
         ("root", "venue", 2, 2),
         ("score", "Home", 1, 1),
     ]
+
+
+def test_only_the_doubtful_elements_of_a_faulty_document_are_examined(spark, monkeypatch):
+    def with_trap(name: str, condition: str) -> None:
+        checks = [Check(condition, "examined", "", "is sound"), *getattr(validation, name)()]
+        monkeypatch.setattr(validation, name, lambda: checks)
+
+    with_trap("_player_checks", "true")
+    with_trap("_event_checks", "i != 2")
+    content = altered(("events[2].x", "101"))
+    assert fault_of(examine(spark, [content])[content]) == ("out_of_range", "events[2].x")
