@@ -25,7 +25,7 @@ from pitchledger.distributed.skew import look_up
 from pitchledger.functions.expressions import computed_once, named, stacked, sums, with_columns
 from pitchledger.llm.documents import KEY, Steps, keyed, once_with_facts, texts, unpacked, with_facts
 
-# Rows of a few numbers, so about 100 MB. A larger index is broadcast in lots of this size. The corpus is read once for
+# Keys of a few numbers, so under 100 MB. A larger index is broadcast in lots of this size. The corpus is read once for
 # each and fingerprinted at that lot's window sizes only, since shuffling its fingerprints would cost far more.
 MAX_BROADCAST_ENTRIES = 1_500_000
 
@@ -34,6 +34,10 @@ _PRINT_BYTES = 8
 # Window sizes in words. They are odd, so that no bit of a fingerprint is a tie. Size 0 serves items of one word.
 _SIZES = (0, 1, 3, 5, 9, 13, 19, 27, 41, 61)
 _BLOCKS = 4
+# The page of the index that holds a key, the key's bit there, and the bits of the keys before it.
+_PAGE = "shiftright(key, 6)"
+_KEY_BIT = "shiftleft(1L, int(key & 63))"
+_EARLIER_BITS = "~shiftleft(-1L, int(key & 63))"
 _LETTER = r"\\p{L}\\p{M}\\p{N}"
 # Scripts without spaces: Thai and Lao, Myanmar, Khmer, Tai and Balinese, kana, Han and Yi, Javanese, and variants.
 _UNSPACED = (
@@ -121,9 +125,11 @@ def with_simhash(rows: DataFrame, widest: int) -> DataFrame:
 
 
 def hamming_index(prints: DataFrame, radius: int, blocks: int, family: str = "0") -> DataFrame:
-    """Every ``print``, ``indexed`` under each block ``key`` by which a fingerprint within ``radius`` may look for it.
+    """Every ``print``, ``indexed`` under each block key by which a fingerprint within ``radius`` may look for it.
 
-    Only fingerprints for which the SQL ``family`` gives the same small number meet.
+    Only fingerprints for which the SQL ``family`` gives the same small number meet. Most keys hold one fingerprint,
+    and a row for each would be several times its size. So 64 neighbouring keys share a ``page``: its bits ``in_use``
+    tell which of them hold any, and ``starts`` where their fingerprints begin.
     """
     flips = [
         f"array({', '.join(f'{sum(1 << bit for bit in bits)}L' for bits in _choices(width, radius // blocks))})"
@@ -131,13 +137,19 @@ def hamming_index(prints: DataFrame, radius: int, blocks: int, family: str = "0"
     ]
     keys = prints.selectExpr("*", f"posexplode({_block_keys(blocks, family)}) AS (block, key)")
     flipped = keys.selectExpr("*", f"explode(array({', '.join(flips)})[block]) AS flip")
-    return flipped.groupBy(*named(key="key ^ flip")).agg(*named(indexed="collect_set(print)"))
+    pages = with_columns(flipped, key="key ^ flip").groupBy(*named(page=_PAGE))
+    pages = pages.agg(*named(in_use=f"bit_or({_KEY_BIT})", entries="sort_array(collect_set(struct(key, print)))"))
+    starts = "filter(sequence(1, size(entries) + 1), at -> NOT get(entries, at - 1).key <=> get(entries, at - 2).key)"
+    return pages.select("page", "in_use", *named(starts=starts, indexed="entries.print"))
 
 
 def hamming_join(prints: DataFrame, index: DataFrame, radius: int, blocks: int, family: str = "0") -> DataFrame:
     """Every row with each ``indexed_print`` within ``radius`` of its ``print``, once per block that finds it."""
     probes = prints.selectExpr("*", f"explode({_block_keys(blocks, family)}) AS key")
-    met = probes.join(index, "key").selectExpr(*prints.columns, "explode(indexed) AS indexed_print")
+    paged = probes.join(index, F.expr(f"{_PAGE} = page AND (in_use & {_KEY_BIT}) != 0"))
+    ranked = with_columns(paged, earlier=f"bit_count(in_use & {_EARLIER_BITS})")
+    own = "slice(indexed, starts[earlier], starts[earlier + 1] - starts[earlier])"
+    met = ranked.selectExpr(*prints.columns, f"explode({own}) AS indexed_print")
     return met.where(f"bit_count(print ^ indexed_print) <= {radius}")
 
 

@@ -108,7 +108,7 @@ def train_languages(
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         languages = sorted(language for language, _ in sides)
         learning = ~F.col("aside") | F.col("lang").isin([language for language, aside in sides if aside])
-        counts = _all_orders(counted.where(learning), order)
+        counts = steps.keep(_all_orders(counted.where(learning), order))
         grams = _kneser_ney(counts, _most_frequent(counts, max_grams // max(len(languages), 1))).toArrow()
         _report_pruning(counted.where(learning), grams.filter(pc.field("length") == order))
         levels = [_levels(grams.filter(pc.field("lang") == language), order) for language in languages]

@@ -215,3 +215,10 @@ def test_the_plan_finds_the_quoted_items_of_the_sample_without_python(spark, sam
     assert quoting and quoting == {row["doc_id"] for row in found if row["similarity"] == 1}
     assert len(found) <= 1.2 * len(quoting)
     assert not re.search("Python|Pandas|Arrow", "".join([*executed, physical_plan(result)]))
+
+
+def test_the_index_to_broadcast_shares_its_rows_among_many_keys(spark):
+    prints = spark.range(500).selectExpr("xxhash64(id) AS print")
+    rows, entries = hamming_index(prints, 11, 4).selectExpr("count(*)", "sum(size(indexed))").first()
+    assert entries == 500 * 4 * (1 + 16 + 120)
+    assert rows <= 4 * 2**16 // 64

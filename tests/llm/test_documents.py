@@ -1,7 +1,7 @@
 import pytest
 
 from pitchledger.llm import documents as carrying
-from pitchledger.llm.documents import KEY, keyed, once_with_facts, with_facts
+from pitchledger.llm.documents import KEY, Steps, keyed, once_with_facts, with_facts
 from tests.compare import physical_plan
 from tests.llm.corpus import documents
 
@@ -17,3 +17,18 @@ def test_facts_reach_their_rows_however_full_the_bitmap_is(spark, monkeypatch, b
     assert sorted(once.collect()) == [(n, n + 1) for n in range(300)]
     assert with_facts(docs, facts, "left").selectExpr("count(*)", "count(fact)").first() == (601, 500)
     assert with_facts(docs, facts, "left_anti").count() == 101
+
+
+def test_a_stored_step_leaves_no_old_garbage_on_the_driver_of_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    jvm = spark.sparkContext._jvm
+    holder = jvm.java.util.concurrent.atomic.AtomicReference(leftover := jvm.java.lang.Object())
+    watched = jvm.java.lang.ref.WeakReference(leftover)
+    spark.sparkContext._gateway.detach(leftover)
+    # Like the broadcasts of a long job, it has survived a collection before it is let go.
+    jvm.System.gc()
+    holder.set(None)
+
+    with Steps(spark, "released") as steps:
+        assert steps.keep(spark.range(10)).count() == 10
+    assert watched.get() is None
