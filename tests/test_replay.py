@@ -1,5 +1,6 @@
 """Dealing a table out to increments takes no memory that grows with a task's rows."""
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from pitchledger.streaming.replay import replay
@@ -26,3 +27,18 @@ def test_rows_are_dealt_out_to_their_increments_without_a_sort(spark, tmp_path,
     assert arrived == [list(range(start, 300, 3)) for start in range(3)]
     (plan,) = plans
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize(("size", "tasks"), [(1_000, 8), (12_000_000, 12)])
+def test_the_state_of_a_longer_feed_is_shared_among_more_tasks(spark, tmp_path, size, tasks):
+    counted = []
+
+    def note(increment, number):
+        counted.append(increment.selectExpr("sum(count)", "max(task) + 1").first())
+
+    def job(stream):
+        counts = stream.groupBy("key").count().selectExpr("count", "spark_partition_id() AS task")
+        return counts.writeStream.outputMode("update").option("checkpointLocation", str(tmp_path)).foreachBatch(note)
+
+    replay(spark.range(size).selectExpr("id % 1000 AS key"), "0", job)
+    assert counted == [(size, tasks)]
