@@ -288,3 +288,13 @@ def test_only_the_doubtful_elements_of_a_faulty_document_are_examined(spark, mon
     with_trap("_event_checks", "i != 2")
     content = altered(("events[2].x", "101"))
     assert fault_of(examine(spark, [content])[content]) == ("out_of_range", "events[2].x")
+
+
+def test_the_numbers_of_sound_events_are_screened_list_by_list(spark, monkeypatch):
+    doubted = altered(("events[0].event_id", str(1 - 2**31)))
+    assert examine(spark, [doubted])[doubted]["events"][0]["event_id"] == 1 - 2**31
+
+    monkeypatch.setattr(validation, "with_document", lambda rows, wanted: with_document(rows, "false"))
+    monkeypatch.setattr(validation, "_is_plain_event", lambda name: "false")
+    contents = [SOUND, altered(("events", "[]")), altered(("events[2].xg", ABSENT), ("events[0].outcome", "null"))]
+    assert [verdict["fault"] for verdict in examine(spark, contents).values()] == [None, None, None]
