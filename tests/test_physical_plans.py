@@ -59,3 +59,10 @@ def test_contents_are_not_sorted_for_a_list_of_files_that_is_too_long_to_broadca
     versions = spark.range(10**9).selectExpr("id AS version_id", "binary(string(id)) AS content")
     plan = physical_plan(with_content(versions, spark.range(10**9).selectExpr("2 * id AS version_id"), 10**9))
     assert "ShuffledHashJoin Inner BuildRight" in plan and "Sort" not in plan and "Broadcast" not in plan
+
+
+def test_unwanted_contents_are_dropped_before_the_shuffle_for_a_long_list_of_files(spark):
+    versions = spark.range(900_000).selectExpr("id AS version_id", "binary(string(id)) AS content")
+    fetched = with_content(versions, spark.range(300_001).selectExpr("2 * id AS version_id", "id"), 300_001)
+    assert re.search(r"Exchange.*\n(.*Project.*\n)?.*BroadcastHashJoin LeftSemi", physical_plan(fetched))
+    assert fetched.selectExpr("count(*)", "count_if(string(content) = string(2 * id))").first() == (300_001, 300_001)
