@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.events import IS_SHOT, event_totals
+from pitchledger.functions.events import IS_SHOT, XG_LIMBS, event_totals
 from pitchledger.functions.expressions import named, sums
-from pitchledger.functions.fixed_point import exact, from_units, rounded_exact, to_units
+from pitchledger.functions.fixed_point import exact, from_limbs, from_units, rounded_exact, to_units
 
 XG_PERCENTILES = (10, 25, 50, 75, 90, 99)
 # The inverse of the greatest rank error of a percentile: a tenth of a percentage point.
@@ -24,12 +24,14 @@ def matches_per_competition(headers: DataFrame) -> DataFrame:
 def goals_per_competition(headers: DataFrame, events: DataFrame) -> DataFrame:
     """Goals, shots and mean chance quality per competition that has events, most goals first."""
     per_match = events.groupBy("match_id").agg(
-        *named(**event_totals("goals", "shots", "xg"), rated=f"count_if({IS_SHOT} AND xg IS NOT NULL)")
+        *named(**event_totals("goals", "shots"), **XG_LIMBS, rated=f"count_if({IS_SHOT} AND xg IS NOT NULL)")
     )
+    mean = named(avg_xg_per_shot=rounded_exact(f"try_divide({from_limbs('xg')}, rated)", 3))
     return (
         per_match.join(headers, "match_id")
         .groupBy("competition")
-        .agg(*sums("goals", "shots"), *named(avg_xg_per_shot=rounded_exact("try_divide(sum(xg), sum(rated))", 3)))
+        .agg(*sums("goals", "shots", "rated", *XG_LIMBS))
+        .select("competition", "goals", "shots", *mean)
         .orderBy(F.desc("goals"), "competition")
     )
 

@@ -21,23 +21,31 @@ def top_scorers(match_stats: DataFrame, limit: int = 10) -> DataFrame:
 
 def top_xg(match_stats: DataFrame, limit: int = 10, min_shots: int = 3) -> DataFrame:
     """The highest total expected goals among players with at least ``min_shots`` shots."""
-    shooters = _candidates(match_stats).where(F.col("shots") >= min_shots)
+    counting = _with_any(match_stats, "shots", "goals", "xg") if min_shots > 0 else match_stats
+    shooters = _candidates(counting).where(F.col("shots") >= min_shots)
     return _board(shooters, ["xg"], limit, ["xg", "goals", "shots"])
 
 
 def best_pass_completion(match_stats: DataFrame, limit: int = 10, min_passes: int = 30) -> DataFrame:
     """The most accurate passers among players with at least ``min_passes`` passes, and at least one."""
-    passers = _candidates(match_stats).where(F.col("passes") >= max(min_passes, 1))
+    counting = _with_any(match_stats, "passes", "passes_completed")
+    passers = _candidates(counting).where(F.col("passes") >= max(min_passes, 1))
     return _board(passers, ["pass_completion_pct"], limit, ["passes", "completed", "pass_completion_pct"])
 
 
 def top_tacklers(match_stats: DataFrame, limit: int = 10, min_tackles: int = 10) -> DataFrame:
     """The best tackle success rates among players with at least ``min_tackles`` tackles, and at least one."""
-    tacklers = _candidates(match_stats).where(F.col("tackles") >= max(min_tackles, 1))
+    counting = _with_any(match_stats, "tackles", "tackles_won")
+    tacklers = _candidates(counting).where(F.col("tackles") >= max(min_tackles, 1))
     shown = ["tackles", "tackles_won", "tackle_win_pct"]
     return _board(tacklers, ["tackle_win_pct", "tackles_won"], limit, shown)
 
 
+def _with_any(match_stats: DataFrame, *figures: str) -> DataFrame:
+    """Without the appearances that add nothing to any of these figures."""
+    return match_stats.where(" OR ".join(f"{figure} != 0" for figure in figures))
+
+
 def _candidates(match_stats: DataFrame) -> DataFrame:
     """The figures of all boards. Spark prunes those that a board does not use."""
     totals = match_stats.groupBy(*_CANDIDATE).agg(

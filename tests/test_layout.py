@@ -22,7 +22,7 @@ from pitchledger.sources import warehouse as warehouse_module
 from pitchledger.sources.buckets import Buckets
 from pitchledger.sources.dataset import Dataset
 from pitchledger.sources.warehouse import EVENTS, MATCH_TABLES, MATCHES, PLAYER_MATCH_STATS, Warehouse
-from tests.builders import document, export, frame
+from tests.builders import arrow_table, document, event, export, frame, in_match, write_dataset
 from tests.compare import assert_matches_sql, assert_rows, physical_plan, rows
 
 # As with tables of any real size: no side is small enough to broadcast, and no shuffle shrinks to one task.
@@ -158,3 +158,22 @@ def test_a_purge_from_a_folder_frees_nothing_and_lists_exactly_the_spare_folders
     assert purged.spare_bytes == sum(file.stat().st_size for folder in earlier for file in folder.glob("*.parquet"))
     (current,) = set(tmp_path.glob("events/*")) - earlier
     assert_matches_sql(spark.read.parquet(str(current)), data.folder, "merged_events")
+
+
+def test_the_match_metrics_of_a_competition_and_season_lie_together(spark, warehouse):
+    with with_settings(spark, LARGE):
+        rebuild_metrics(warehouse)
+    files = Path(warehouse.root, PLAYER_MATCH_STATS.name).rglob("*.parquet")
+    held = [{(row["competition"], row["season"]) for row in pq.read_table(file).to_pylist()} for file in files]
+    assert sum(map(len, held)) == len(set().union(*held)) > 1
+
+
+def test_a_copy_sorts_a_bounded_share_of_the_events_in_each_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pitchledger.sources.parquet.MIN_BYTES_PER_TASK", 1)
+    monkeypatch.setattr("pitchledger.sources.parquet.MAX_BYTES_PER_SORT", 2_048, raising=False)
+    data = Dataset(spark, write_dataset(tmp_path / "data"))
+    events = arrow_table(schemas.EVENTS, in_match(1, *(event(n, 9, "pass", "complete") for n in range(4_000))))
+    pq.write_table(events, data.path("match_events"), row_group_size=1_000)
+    Warehouse.copied_from(data, tmp_path / "copy")
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("copy/events/*/*.parquet")]
+    assert list(filter(None, sizes)) == [1_000] * 4

@@ -1,15 +1,18 @@
 """Player metrics and leaderboards on matches that are small enough to work out by hand."""
 
+import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from pitchledger import schemas
-from pitchledger.functions.fixed_point import exact, percentage, rounded, rounded_exact, to_units
+from pitchledger.functions.events import XG_LIMBS
+from pitchledger.functions.expressions import named
+from pitchledger.functions.fixed_point import exact, from_limbs, percentage, rounded, rounded_exact, to_units
 from pitchledger.operators import competitions, leaderboards, matches
 from pitchledger.operators.metrics import player_event_counts, player_match_stats, player_season_stats
 from tests.builders import event, header, in_match, match_tables, player
-from tests.compare import rows
+from tests.compare import physical_plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -133,3 +136,19 @@ def test_a_sum_of_a_million_goals_is_exact_however_it_is_split(spark, partitions
         "1 AS match_id", "9 AS player_id", "'shot' AS type", "'goal' AS outcome", "0.99999999977D AS xg"
     )
     assert player_event_counts(shots).first().xg == 1_199_999.999724
+
+
+def test_match_xg_is_added_in_whole_numbers_and_equals_decimal_arithmetic(spark):
+    chance = random.Random(3)
+    sums = [[0.00004999999999999, 1e-17], [0.00004999999999999, 9e-18], [0.00005, 1e-24], [0.00005, -1e-24], [-0.00005]]
+    sums += [[round(chance.random(), chance.choice([2, 5, 5, 8, 9, 17])) for _ in range(n % 4)] for n in range(2_000)]
+    shots = [event(1, scorer, "shot", "goal", xg=xg) for scorer, values in enumerate(sums) for xg in values]
+    stored = match_tables(spark, [header(1)], in_match(1, *map(player, range(len(sums)))), in_match(1, *shots))
+    stats = player_match_stats(*stored)
+    assert "isEmpty" not in physical_plan(stats), "only a sum of decimals has such a buffer"
+    for row in rows(stats):
+        total = sum((Decimal(repr(xg)) for xg in sums[row["player_id"]]), Decimal(0))
+        wanted = [float(value.quantize(Decimal("1e-4"), ROUND_HALF_UP)) for value in (total, row["goals"] - total)]
+        assert [row["xg"], row["goals_minus_xg"]] == wanted
+    whole = stored.events.agg(*named(**XG_LIMBS)).selectExpr(from_limbs("xg")).first()[0]
+    assert whole == sum(Decimal(repr(shot["xg"])) for shot in shots)
