@@ -298,3 +298,10 @@ def test_the_numbers_of_sound_events_are_screened_list_by_list(spark, monkeypatc
     monkeypatch.setattr(validation, "_is_plain_event", lambda name: "false")
     contents = [SOUND, altered(("events", "[]")), altered(("events[2].xg", ABSENT), ("events[0].outcome", "null"))]
     assert [verdict["fault"] for verdict in examine(spark, contents).values()] == [None, None, None]
+
+
+def test_no_element_after_the_first_fault_is_examined(spark, monkeypatch):
+    checks = [Check("IF(i > 1, raise_error('examined'), false)", "", "", ""), *validation._event_checks()]
+    monkeypatch.setattr(validation, "_event_checks", lambda: checks)
+    content = altered(("events[1].x", '"50"'), ("events[2].y", '"50"'))
+    assert fault_of(examine(spark, [content])[content]) == ("wrong_type", "events[1].x")
