@@ -11,13 +11,21 @@ from pitchledger.operators.validation import validate
 from pitchledger.sources.dataset import Dataset
 from pitchledger.sources.folders import FolderLanding, write_files
 from pitchledger.sources.store import TableStore
-from pitchledger.sources.versions import VersionLanding, current_versions, match_files, with_content, with_path
+from pitchledger.sources.versions import (
+    VersionLanding,
+    current_files,
+    current_versions,
+    match_files,
+    with_content,
+    with_path,
+)
 
 
 def restore_storage(data: Dataset, delivery: int | None = None) -> FolderLanding:
     """Lay the landing storage out as real files, as it stood after a delivery, by default the last."""
     root = scratch_path(data.spark, "landing")
-    write_files(current_versions(spread(with_path(data.file_versions), "path"), delivery), root)
+    with Scratch(data.spark, "storage") as scratch:
+        write_files(current_files(data.file_versions, scratch, delivery), root)
     return FolderLanding(data.spark, root, data.batch_ranks())
 
 

@@ -6,8 +6,10 @@ import pytest
 
 from pitchledger.distributed import scratch
 from pitchledger.plans import analysis, intake, reports
+from pitchledger.sources.dataset import Dataset
 from pitchledger.sources.versions import with_content
-from tests.compare import physical_plan
+from tests.builders import file_versions, write_dataset
+from tests.compare import physical_plan, rows
 
 
 @pytest.mark.parametrize(
@@ -66,3 +68,16 @@ def test_unwanted_contents_are_dropped_before_the_shuffle_for_a_long_list_of_fil
     fetched = with_content(versions, spark.range(300_001).selectExpr("2 * id AS version_id", "id"), 300_001)
     assert re.search(r"Exchange.*\n(.*Project.*\n)?.*BroadcastHashJoin LeftSemi", physical_plan(fetched))
     assert fetched.selectExpr("count(*)", "count_if(string(content) = string(2 * id))").first() == (300_001, 300_001)
+
+
+@pytest.mark.parametrize(("delivery", "wanted"), [(1, {"1": b"old", "2": b"gone"}), (None, {"1": b"new", "3": b""})])
+def test_a_storage_is_laid_out_without_sorting_its_contents(spark, tmp_path, monkeypatch, delivery, wanted):
+    # Made-up files: one is rewritten, one deleted, and one arrives empty.
+    changes = [(1, "1", b"old"), (1, "2", b"gone"), (2, "1", b"new"), (2, "2", None), (2, "3", b"")]
+    versions = file_versions(*((number, f"raw/a/{name}", content) for number, name, content in changes))
+    written = []
+    monkeypatch.setattr(intake, "write_files", lambda files, root: written.extend([physical_plan(files), rows(files)]))
+    intake.restore_storage(Dataset(spark, write_dataset(tmp_path, match_files=versions)), delivery)
+    plan, files = written
+    assert sorted((file["path"].removeprefix("raw/a/"), file["content"]) for file in files) == sorted(wanted.items())
+    assert "Sort" not in plan
