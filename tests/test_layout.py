@@ -177,3 +177,22 @@ def test_a_copy_sorts_a_bounded_share_of_the_events_in_each_task(spark, tmp_path
     Warehouse.copied_from(data, tmp_path / "copy")
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("copy/events/*/*.parquet")]
     assert list(filter(None, sizes)) == [1_000] * 4
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 1_000_000])
+def test_a_refresh_adds_up_seasons_before_it_shuffles_them(spark, data, warehouse, monkeypatch, most_broadcast):
+    written, append = [], warehouse.append
+
+    def recording(table, new_rows, *replacing):
+        written.append(physical_plan(new_rows))
+        return append(table, new_rows, *replacing)
+
+    rebuild_metrics(warehouse)
+    change = upsert_matches(warehouse, data.exports)
+    monkeypatch.setattr(metrics, "MAX_BROADCAST_ROWS", most_broadcast, raising=False)
+    monkeypatch.setattr(warehouse, "append", recording)
+    with with_settings(spark, LARGE):
+        update_metrics(warehouse, change)
+    (plan,) = written
+    assert "SortMergeJoin LeftSemi" not in plan[plan.index("SortAggregate") :]
+    assert audit_metrics(spark, warehouse.root).passed
